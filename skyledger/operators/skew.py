@@ -1,0 +1,12 @@
+"""Keeping joins safe when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own grouping key, to rows that may be skewed on that key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate is already
+    partitioned by the key and would go without one, so its partitioning is given up here.
+    """
+    return lookup.hint("rebalance")
