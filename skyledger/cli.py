@@ -6,7 +6,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.climate import jobs as climate_jobs
 from skyledger.learning import jobs as learning_jobs
@@ -70,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the start of its result or save all of it."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
-    result = job(build_session(f"skyledger {job.__name__}"), **options)
+    result = job(SparkSession.getActiveSession() or build_session(f"skyledger {job.__name__}"), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
