@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of_hour, hour_start, month_of
-from skyledger.operators.locations import current_cities
+from skyledger.operators.locations import latest_cities
 from skyledger.operators.running import with_earlier_sum
 from skyledger.operators.series import by_hour, hourly_readings, plausible_temperature, with_family, with_run
 from skyledger.sources.scratch import materialize
@@ -70,7 +70,7 @@ def rank_cities(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rated"), F.count_if(fine).alias("fine"))
     )
     cities = materialize(
-        locations.join(current_cities(readings), "location_id")
+        locations.join(latest_cities(readings), "location_id")
         .groupBy("local_month", "city")
         .agg(F.count("*").alias("locations"), F.sum("rated").alias("rated_hours"), F.sum("fine").alias("fine_hours"))
         .withColumn("fine_share", F.col("fine_hours") / F.col("rated_hours"))

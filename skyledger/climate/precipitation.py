@@ -14,6 +14,7 @@ from skyledger.operators.series import (
     day_curves,
     hourly_readings,
     hourly_series,
+    moving_sum,
     with_run,
 )
 
@@ -22,13 +23,15 @@ WET_DAY_MM = 1.0
 
 def heaviest_periods(readings: DataFrame, durations: Sequence[int] = (1, 3, 6, 24, 72)) -> DataFrame:
     """Each location's greatest total over each number of clock hours, and the earliest period that reached it."""
+    # An absurdly large value is summed apart from the others, so that it cannot swamp the periods that lack it.
+    parts = (F.expr("IF(abs(mm) < 1e4, mm, 0)"), F.expr("IF(abs(mm) < 1e4, 0, mm)"))
 
     def period_ending_here(hours: int) -> Column:
-        period = by_hour().rangeBetween(1 - hours, 0)
+        ordinary, absurd, present = (moving_sum(part, by_hour(), 1 - hours, 0) for part in (*parts, F.lit(1)))
         return F.struct(
-            rounded_total(F.sum("mm").over(period)).alias("peak_mm"),
+            rounded_total(ordinary + absurd).alias("peak_mm"),
             (-F.col("hour_no")).alias("earliness"),
-            F.count("mm").over(period).cast("int").alias("hours_present"),
+            present.cast("int").alias("hours_present"),
             F.lit(hours).alias("duration_hours"),
         )
 
@@ -78,7 +81,7 @@ def balance_soil_water(readings: DataFrame, capacity_mm: float = 20.0, loss_mm_p
     """Topsoil water carried from day to day, starting full, with each day's runoff and deficit.
 
     Any stretch of days acts like a single one: it adds its net total, limited by where empty and full soil would end
-    up. Months are reduced to those three numbers, so a day's water follows from its own month and a row per earlier one.
+    up. Months are reduced to those three numbers, so a day needs only its own month and a row per earlier one.
     """
 
     def after(start: Column, days: Column) -> Column:
@@ -96,7 +99,9 @@ def balance_soil_water(readings: DataFrame, capacity_mm: float = 20.0, loss_mm_p
     month_days = F.col("days")
     effect = F.struct("net", after(empty, month_days).alias("low"), after(full, month_days).alias("high"))
     earlier = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.aggregate("earlier", full, lambda water, month: _limited(water + month["net"], month["low"], month["high"]))
+    opening = F.aggregate(
+        "earlier", full, lambda water, month: _limited(water + month["net"], month["low"], month["high"])
+    )
     months = months.withColumn("earlier", F.collect_list(effect).over(earlier)).withColumn("opening", opening)
 
     days = months.select("location_id", "opening", "days", F.posexplode("days").alias("days_before", "day"))

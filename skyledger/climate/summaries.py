@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.climate.precipitation import WET_DAY_MM
 from skyledger.functions.clock import day_of_hour, month_of
 from skyledger.functions.numbers import finite, rounded_total, within
-from skyledger.operators.series import by_hour, hourly_readings, hourly_series, plausible_temperature, with_family
+from skyledger.operators.series import hourly_readings, hourly_series, hours_later, plausible_temperature, with_family
 
 WIND_HEIGHTS_M = (10, 100)
 WIND_SECTORS = 16
@@ -16,8 +16,8 @@ WIND_BANDS = (0, 5, 10, 20, 30, 50)
 
 def summarise_days(readings: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Humidity, sunshine, wind, wet hours and the prevailing weather per location and day."""
-    measures = ("is_day", "precipitation", "relative_humidity_2m", "sunshine_duration", "wind_speed_10m", "weather_code")
-    hours = with_family(hourly_readings(readings, *measures), weather_codes)
+    measures = ("is_day", "precipitation", "relative_humidity_2m", "sunshine_duration", "wind_speed_10m")
+    hours = with_family(hourly_readings(readings, "weather_code", *measures), weather_codes)
     return hours.groupBy("location_id", day_of_hour("hour_no").alias("local_day")).agg(
         F.count("*").cast("int").alias("hours_present"),
         F.count_if(F.col("is_day") == 1).cast("int").alias("daylight_hours"),
@@ -78,9 +78,7 @@ def _daily_extremes(readings: DataFrame) -> DataFrame:
 
 def count_transitions(readings: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """How often, and how likely, each family of weather follows another from one hour to the next."""
-    hours = hourly_series(readings, F.col("weather_code"), "code")
-    follows_at_once = F.lead("hour_no").over(by_hour()) == F.col("hour_no") + 1
-    steps = hours.withColumn("next_code", F.when(follows_at_once, F.lead("code").over(by_hour())))
+    steps = hourly_series(readings, F.col("weather_code"), "code").withColumn("next_code", hours_later("code", 1))
     by_code = steps.groupBy("location_id", "code", "next_code").count()
     named = by_code.join(weather_codes.selectExpr("weather_code AS code", "family AS from_family"), "code").join(
         weather_codes.selectExpr("weather_code AS next_code", "family AS to_family"), "next_code"

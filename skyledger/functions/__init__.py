@@ -1,4 +1,8 @@
-"""Column expressions. They run in the JVM and do not depend on the session's time zone or ANSI mode."""
+"""Column expressions. They run in the JVM and do not depend on the session's time zone or ANSI mode.
+
+Those that are applied to many columns at once take a column name and are written as SQL, because every method call on
+a Column is several messages to the JVM, and thousands of them would take seconds before a job even starts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +13,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """Keep Spark from copying a costly expression, such as a JSON parse, into every filter on its result."""
+    return F.explode(F.array(value))

@@ -32,7 +32,7 @@ def plus_seconds(time: ColumnOrName, seconds: ColumnOrName) -> Column:
     return F.try_add(time, F.try_multiply(interval(1, "second"), seconds))
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+def from_epoch_seconds(seconds: str) -> Column:
     """The UTC time that seconds since 1970 name; null outside the years 1 to 9999, as for milliseconds."""
     return plus_seconds(epoch(), within(seconds, -62_135_596_800, 253_402_300_799))
 
@@ -56,6 +56,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def each_day(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """A generator: one row for every day from one time's to another's."""
+    return F.explode(F.sequence(day_of(start), day_of(end)))
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")
@@ -91,14 +96,18 @@ def format_utc(time: ColumnOrName) -> Column:
     return F.concat(format_local(time), F.lit("+00:00"))
 
 
-def parse_local(text: ColumnOrName) -> Column:
+def parse_local(name: str) -> Column:
     """The wall clock that an ISO date and time shows, ignoring any offset; null if unreadable."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"{_WALL_CLOCK}{_ZONE}?\z"), text.try_cast("timestamp_ntz"))
+    return F.expr(rf"IF({name} RLIKE r'{_WALL_CLOCK}{_ZONE}?\z', try_cast({name} AS TIMESTAMP_NTZ), NULL)")
 
 
-def parse_utc(text: ColumnOrName) -> Column:
+def parse_utc(name: str) -> Column:
     """An ISO date and time converted to UTC by its offset (none means UTC); null if unreadable."""
-    text = as_column(text)
-    zoned = utc_wall_clock(text.try_cast("timestamp_ltz"))
-    return F.when(text.rlike(rf"{_WALL_CLOCK}{_ZONE}\z"), zoned).otherwise(parse_local(text))
+    text = F.col(name)
+    # Looking up a zone takes longer than the rest of the parse, and the usual wire text needs none.
+    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return (
+        F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\+00:00\z"), wall_clock)
+        .when(text.rlike(rf"{_WALL_CLOCK}{_ZONE}\z"), utc_wall_clock(text.try_cast("timestamp_ltz")))
+        .otherwise(parse_local(name))
+    )

@@ -5,24 +5,22 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions import ColumnOrName, as_column
+from skyledger.functions import ColumnOrName
 
 EARTH_RADIUS_KM = 6371.0
 
 
-def is_valid_position(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
-    return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
+def is_valid_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    return F.expr(f"{latitude} >= -90 AND {latitude} <= 90 AND {longitude} >= -180 AND {longitude} <= 180")
 
 
-def great_circle_km(
-    latitude: ColumnOrName, longitude: ColumnOrName, other_latitude: ColumnOrName, other_longitude: ColumnOrName
-) -> Column:
+def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
     """The distance between two positions along the surface, by the haversine formula."""
-    north = F.sin(F.radians(as_column(other_latitude) - as_column(latitude)) / 2)
-    east = F.sin(F.radians(as_column(other_longitude) - as_column(longitude)) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * F.pow(east, 2)
+    north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
+    east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
+    haversine = f"{north} + cos(radians({latitude})) * cos(radians({other_latitude})) * {east}"
     # Between antipodes the haversine can exceed 1 by an ulp, where asin gives NaN.
-    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
 def chord_km(surface_km: float) -> float:
@@ -30,13 +28,12 @@ def chord_km(surface_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def to_cartesian(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> dict[str, Column]:
+def to_cartesian(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """Earth-centred `x`, `y` and `z` in km, in which neither the poles nor the 180th meridian are special."""
-    from_axis = F.cos(F.radians(latitude)) * EARTH_RADIUS_KM
     return {
-        "x": from_axis * F.cos(F.radians(longitude)),
-        "y": from_axis * F.sin(F.radians(longitude)),
-        "z": F.sin(F.radians(latitude)) * EARTH_RADIUS_KM,
+        "x": F.expr(f"{EARTH_RADIUS_KM}D * cos(radians({latitude})) * cos(radians({longitude}))"),
+        "y": F.expr(f"{EARTH_RADIUS_KM}D * cos(radians({latitude})) * sin(radians({longitude}))"),
+        "z": F.expr(f"{EARTH_RADIUS_KM}D * sin(radians({latitude}))"),
     }
 
 

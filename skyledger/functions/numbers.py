@@ -1,30 +1,35 @@
 """Cleaning, converting and rounding numbers."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from skyledger.functions import ColumnOrName, as_column
 
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?\z"
+_ANY_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?\z"
+
+# The usual spelling, which is quicker to recognise and cannot overflow.
+_SHORT_DECIMAL = r"^-?[0-9.]{1,30}\z"
 
 
-def within(value: ColumnOrName, low: float, high: float) -> Column:
+def within(name: str, low: float, high: float) -> Column:
     """The value if it lies in low..high, else null. NaN lies in no range."""
-    value = as_column(value)
-    return F.when(value.between(low, high), value)
+    return F.expr(f"IF({name} >= {low} AND {name} <= {high}, {name}, NULL)")
 
 
-def finite(value: ColumnOrName) -> Column:
+def finite(name: str) -> Column:
     """The value unless it is NaN or infinite."""
-    return within(value, -sys.float_info.max, sys.float_info.max)
+    return F.expr(f"IF({_is_finite(name)}, {name}, NULL)")
+
 
+def _is_finite(sql: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs(double({sql})) < double('Infinity')"
 
-def nan_to_null(value: ColumnOrName) -> Column:
+
+def nan_to_null(name: str) -> Column:
     """The value unless it is NaN, which would otherwise win every maximum and spoil every sum."""
-    return F.nanvl(value, F.lit(None))
+    return F.expr(f"nanvl({name}, NULL)")
 
 
 def rounded_total(total: ColumnOrName) -> Column:
@@ -36,39 +41,44 @@ def rounded_total(total: ColumnOrName) -> Column:
     return F.rint(total * 100 + F.signum(total) * 1e-8) / 100 + 0.0
 
 
-def widen_float(value: ColumnOrName) -> Column:
-    """A 32-bit float as the double of its shortest decimal text, so 0.1 stays 0.1; null unless finite."""
-    value = as_column(value)
-    exact, size = value.cast("double"), F.abs(value)
-    # Floats below 2^14 lie less than 0.001 apart, so a match at three decimals is the only one and needs no text.
-    three_decimals = F.rint(exact * 1000) / 1000
-    widened = F.when((size < 2**14) & (three_decimals.cast("float") == value), three_decimals)
-    widened = widened.when(size.between(1e-7, 2**24), value.cast("string").cast("double"))
-    widened = widened.when(finite(value).isNull(), None)
-    # Outside that range Java before version 19 prints needless digits, so try each length in turn.
-    for decimals in (5, 6, 7, 8):
-        shortened = F.format_string(f"%.{decimals}e", exact).cast("double")
-        widened = widened.when(shortened.cast("float") == value, shortened)
-    return widened
-
+def widen_float(name: str) -> Column:
+    """A 32-bit float as the double of its shortest decimal text, so 0.1 stays 0.1; null unless finite.
 
-def truncate_to_int(value: ColumnOrName) -> Column:
+    Floats below 2^14 lie less than 0.001 apart, so a match at three decimals is the only one and needs no text. For
+    very large and very small floats Java before version 19 prints needless digits, so each length is tried in turn.
+    """
+    three_decimals = f"rint(double({name}) * 1000) / 1000"
+    each_length = f"transform(sequence(0, 8), digits -> double(format_string('%.' || digits || 'e', double({name}))))"
+    return F.expr(f"""
+        CASE
+            WHEN abs({name}) < 16384 AND float({three_decimals}) = {name} THEN {three_decimals}
+            WHEN abs({name}) >= 1e-7 AND abs({name}) <= 1e7 THEN double(string({name}))
+            WHEN {_is_finite(name)} THEN get(filter({each_length}, shortened -> float(shortened) = {name}), 0)
+        END
+    """)
+
+
+def truncate_to_int(name: str) -> Column:
     """A float cut toward zero; null if it is not finite or does not fit 32 bits."""
-    return as_column(value).try_cast("int")
+    return F.expr(f"try_cast({name} AS INT)")
 
 
-def parse_double(text: ColumnOrName) -> Column:
+def parse_double(name: str) -> Column:
     """The finite number that a decimal text spells, else null. Padding, `NaN`, `inf` and `12,5` all fail."""
-    text = as_column(text)
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = f"try_cast({name} AS DOUBLE)"
+    return F.expr(f"""
+        CASE
+            WHEN {name} RLIKE r'{_SHORT_DECIMAL}' THEN {number}
+            WHEN {name} RLIKE r'{_ANY_DECIMAL}' AND {_is_finite(number)} THEN {number}
+        END
+    """)
 
 
-def parse_whole_number(text: ColumnOrName, data_type: DataType) -> Column:
+def parse_whole_number(name: str, data_type: DataType) -> Column:
     """The integer that a decimal text spells, else null: `3` and `3.0` give 3, while `3.5` and overflows fail."""
-    text = as_column(text)
-    exact = text.try_cast("decimal(38, 18)")
-    whole = F.coalesce(text.try_cast(data_type), F.when(exact % 1 == 0, exact.try_cast(data_type)))
-    return F.when(text.rlike(DECIMAL_NUMBER), whole)
+    exact, kind = f"try_cast({name} AS DECIMAL(38, 18))", data_type.simpleString()
+    whole = f"coalesce(try_cast({name} AS {kind}), IF({exact} % 1 = 0, try_cast({exact} AS {kind}), NULL))"
+    return F.expr(f"IF({name} RLIKE r'{_ANY_DECIMAL}', {whole}, NULL)")
 
 
 def array_total(values: ColumnOrName) -> Column:

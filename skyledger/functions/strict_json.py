@@ -28,15 +28,15 @@ def parse_document(text: ColumnOrName, object_type: DataType) -> Column:
     return F.from_json(envelope, schema, _OPTIONS)
 
 
-def document_object(document: Column) -> Column:
-    """The parsed object; null unless the text was one complete JSON object and nothing else."""
-    complete = document["end_of_envelope"].isNotNull() & (F.size(document["values"]) == 1)
-    return F.when(complete, F.get(document["values"], 0))
+def document_object(document: str) -> Column:
+    """The object in a parsed column; null unless the text was one complete JSON object and nothing else."""
+    complete = f"{document}.end_of_envelope IS NOT NULL AND size({document}.values) = 1"
+    return F.expr(f"IF({complete}, get({document}.values, 0), NULL)")
 
 
-def has_mistyped_field(document: Column) -> Column:
-    """Whether some value did not fit the type declared for it."""
-    return document["mistyped"].isNotNull()
+def has_mistyped_field(document: str) -> Column:
+    """Whether some value in a parsed column did not fit the type declared for it."""
+    return F.isnotnull(f"{document}.mistyped")
 
 
 def parse_marked_fields(text: ColumnOrName) -> Column:

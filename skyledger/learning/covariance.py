@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import computed_once
 from skyledger.functions.clock import hour_start
 from skyledger.functions.numbers import finite
 from skyledger.operators.series import hourly_readings, plausible_humidity, plausible_temperature
@@ -38,7 +39,7 @@ def find_unusual_hours(readings: DataFrame, max_score: float = 25.0) -> DataFram
     scored = hours.join(_sweep(_moments(hours), _VARIABLES), "location_id")
     apart = {name: F.col(name) - F.col(f"mean_{name}") for name in _VARIABLES}
     form = sum(apart[a] * apart[b] * _entry(a, b) * (-1 if a == b else -2) for a, b in _pairs())
-    score = form * (1 - 1 / F.col("hour_count"))
+    score = computed_once(form * (1 - 1 / F.col("hour_count")))
     scores = scored.select("location_id", hour_start("hour_no").alias("local_hour"), score.alias("score"))
     return scores.where(F.col("score") > max_score)
 
@@ -84,7 +85,8 @@ def _sweep(moments: DataFrame, pivots: Sequence[str]) -> DataFrame:
     matrix = moments.withColumns({f"variance_{name}": _entry(name, name) for name in pivots})
     for pivot in pivots:
         diagonal = _entry(pivot, pivot)
-        matrix = matrix.withColumn("inverse", F.when(diagonal > F.col(f"variance_{pivot}") * SINGULAR_BELOW, 1 / diagonal))
+        independent = diagonal > F.col(f"variance_{pivot}") * SINGULAR_BELOW
+        matrix = matrix.withColumn("inverse", F.when(independent, 1 / diagonal))
         matrix = matrix.withColumns({_name(a, b): _swept_entry(a, b, pivot) for a, b in _pairs()})
     return matrix
 

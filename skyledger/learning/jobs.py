@@ -39,7 +39,8 @@ def weather_code_imputation(
 
 def weather_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 6) -> DataFrame:
     """Cluster location-days into typical kinds of weather."""
-    return regimes.find_regimes(read_readings(spark, data_dir), output_folder(spark, output_dir, "models/regimes"), count)
+    model_path = output_folder(spark, output_dir, "models/regimes")
+    return regimes.find_regimes(read_readings(spark, data_dir), model_path, count)
 
 
 def apparent_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from skyledger.operators.series import (
     hourly_readings,
     hourly_series,
     hours_later,
+    moving_average,
     plausible_humidity,
     plausible_temperature,
     with_family,
@@ -125,17 +126,20 @@ class TemperatureForecast(Predictor):
         hours = hours.withColumns(
             {
                 "actual": hours_later(now, self.lead_hours),
-                "above_last_day": now - F.avg(now).over(by_hour().rangeBetween(1 - HOURS_PER_DAY, 0)),
+                "above_last_day": now - moving_average(now, by_hour(), 1 - HOURS_PER_DAY, 0),
                 **{f"change_{lag}h": now - hours_later(now, -lag) for lag in (1, 3, 24)},
             }
         )
         same_hour = Window.partitionBy("location_id", hour_of_day("hour_no")).orderBy("hour_no")
-        past_week, past_fortnight = (same_hour.rangeBetween(-days * HOURS_PER_DAY, -HOURS_PER_DAY) for days in (7, 14))
+
+        def usual(value: Column, days: int) -> Column:
+            return moving_average(value, same_hour, -days * HOURS_PER_DAY, -HOURS_PER_DAY)
+
         hours = hours.withColumns(
             {
-                "usual_change": F.avg(F.col("actual") - now).over(past_fortnight),
-                "above_usual": now - F.avg(now).over(past_fortnight),
-                "above_last_week": now - F.avg(now - F.col("above_last_day")).over(past_week),
+                "usual_change": usual(F.col("actual") - now, days=14),
+                "above_usual": now - usual(now, days=14),
+                "above_last_week": now - usual(now - F.col("above_last_day"), days=7),
             }
         )
         angle = hour_of_day("hour_no") * (2 * math.pi / HOURS_PER_DAY)
@@ -175,7 +179,8 @@ class RainProbability(Predictor):
         self.lead_hours = lead_hours
 
     def cases(self, readings: DataFrame) -> DataFrame:
-        hours = hourly_readings(readings, "precipitation", "weather_code", "wind_speed_10m", percent=plausible_humidity())
+        measures = ("precipitation", "weather_code", "wind_speed_10m")
+        hours = hourly_readings(readings, *measures, percent=plausible_humidity())
         ahead = by_hour().rangeBetween(1, self.lead_hours)
         all_known = F.count("precipitation").over(ahead) == self.lead_hours
         return hours.dropna(subset="precipitation").select(
@@ -251,7 +256,8 @@ class FamilyImputer(Predictor):
         # Weighing a family by the root of its size keeps rare weather from being outvoted, without flooding the rest.
         weight = F.col("count") / F.sqrt(F.sum("count").over(Window.partitionBy("known_family")))
         with cached(counts.withColumn("weight", weight)) as weighted:
-            indexer = StringIndexer(inputCol="known_family", outputCol="label", stringOrderType="alphabetAsc").fit(weighted)
+            numbering = StringIndexer(inputCol="known_family", outputCol="label", stringOrderType="alphabetAsc")
+            indexer = numbering.fit(weighted)
             tree = DecisionTreeClassifier(weightCol="weight", maxDepth=8, maxBins=TREE_BINS)
             naming = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=indexer.labels)
             return Pipeline(stages=[self.assembler(), tree, naming]).fit(indexer.transform(weighted))

@@ -12,38 +12,37 @@ from skyledger.functions.text import utf8_text
 from skyledger.operators.geocoding import with_nearest_place
 from skyledger.schema import MEASURE_FIELDS, MEASURES, RECORD_COLUMNS
 from skyledger.sources.archive_service import HTTP_OK
+from skyledger.sources.scratch import materialize
 
 RESPONSE_ATTRIBUTES = ("location_id", "latitude", "longitude", "elevation", "city", "timezone", "utc_offset_seconds")
 
+_HAS_AXIS = "hourly.step_seconds > 0 AND hourly.time_end >= hourly.time_start"
 
-def successful(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("http_status") == HTTP_OK)
+# The length is computed, never enumerated, because an end given in milliseconds implies millions of instants.
+_SPAN = "try_subtract(hourly.time_end, hourly.time_start)"
+_AXIS_LENGTH = f"IF({_HAS_AXIS}, {_SPAN} DIV hourly.step_seconds + int({_SPAN} % hourly.step_seconds > 0), NULL)"
 
 
-def _has_valid_axis() -> Column:
-    return F.coalesce(F.expr("hourly.step_seconds > 0 AND hourly.time_end >= hourly.time_start"), F.lit(False))
+def successful(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("http_status") == HTTP_OK)
 
 
 def axis_length() -> Column:
-    """The number of instants on a response's axis, whose end is excluded; null if the axis makes no sense.
-
-    The length is computed, never enumerated, because an end given in milliseconds implies millions of instants.
-    """
-    span, step = F.try_subtract("hourly.time_end", "hourly.time_start"), F.col("hourly.step_seconds")
-    return F.when(_has_valid_axis(), F.call_function("div", span, step) + (span % step > 0).cast("long"))
+    """The number of instants on a response's axis, whose end is excluded; null if the axis makes no sense."""
+    return F.expr(_AXIS_LENGTH)
 
 
 def shape_verdict() -> Column:
     """'ok' if a response's arrays fit its axis, else the first thing that is wrong."""
-    arrays, length = F.col("hourly.variables"), axis_length()
-    lengths = F.array(*[F.array_size(F.get(arrays, position)) for position in range(len(MEASURES))])
-    return (
-        F.when(F.col("hourly").isNull(), "no_hourly")
-        .when(~_has_valid_axis(), "bad_axis")
-        .when(~F.array_size(arrays).eqNullSafe(len(MEASURES)), "wrong_count")
-        .when(length.isNotNull() & (F.array_distinct(lengths) == F.array(length)), "ok")
-        .otherwise("wrong_length")
-    )
+    return F.expr(f"""
+        CASE
+            WHEN hourly IS NULL THEN 'no_hourly'
+            WHEN ({_HAS_AXIS}) IS NOT TRUE THEN 'bad_axis'
+            WHEN array_size(hourly.variables) IS DISTINCT FROM {len(MEASURES)} THEN 'wrong_count'
+            WHEN forall(hourly.variables, series -> array_size(series) = {_AXIS_LENGTH}) THEN 'ok'
+            ELSE 'wrong_length'
+        END
+    """)
 
 
 def well_formed(responses: DataFrame) -> DataFrame:
@@ -57,33 +56,46 @@ def malformed(responses: DataFrame) -> DataFrame:
 
 def unnest(responses: DataFrame, keep: Sequence[str] = ("response_id", "location_id")) -> DataFrame:
     """One row per well-formed response and instant: the `keep` columns, `date_utc` and the twelve measures."""
-    arrays = [F.col("hourly.variables")[position].alias(name) for position, name in enumerate(MEASURES)]
-    rows = (
+    return _convert_measures(_zip_arrays(responses, keep))
+
+
+def hourly_records(responses: DataFrame, gazetteer: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
+    """The 21-column records of all well-formed responses, after their `response_id`."""
+    # The city is looked up before unnesting multiplies the rows.
+    named = with_nearest_place(_with_zone(successful(responses)), gazetteer, "city")
+    return _as_records(unnest(named, ("response_id", *RESPONSE_ATTRIBUTES)), offset_seconds)
+
+
+def sample_records(responses: DataFrame, gazetteer: DataFrame, size: int, seed: int) -> DataFrame:
+    """A sample of `hourly_records`. Only the hours drawn are converted and geocoded."""
+    keep = ["response_id", *[name for name in RESPONSE_ATTRIBUTES if name != "city"]]
+    drawn = sample_exactly(_zip_arrays(_with_zone(responses), keep), size, seed, key=["response_id", "date_utc"])
+    return _as_records(_convert_measures(with_nearest_place(materialize(drawn), gazetteer, "city")))
+
+
+def _zip_arrays(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+    arrays = [f"hourly.variables[{position}] AS {name}" for position, name in enumerate(MEASURES)]
+    return (
         well_formed(responses)
-        .select(*keep, "hourly.time_start", "hourly.step_seconds", F.arrays_zip(*arrays).alias("readings"))
-        .select(*keep, "time_start", "step_seconds", F.posexplode_outer("readings").alias("position", "reading"))
-        .where(F.col("position").isNotNull())
+        .selectExpr(*keep, "hourly.time_start", "hourly.step_seconds", *arrays)
+        .select(*keep, "time_start", "step_seconds", F.posexplode(F.arrays_zip(*MEASURES)).alias("position", "values"))
+        .selectExpr(*keep, "time_start + step_seconds * position AS date_utc", "values.*")
+        .withColumn("date_utc", from_epoch_seconds("date_utc"))
     )
-    measures = [
-        (truncate_to_int if field.is_integer else widen_float)(f"reading.{field.name}").alias(field.name)
-        for field in MEASURE_FIELDS
-    ]
-    instant = from_epoch_seconds(F.col("time_start") + F.col("step_seconds") * F.col("position"))
-    return rows.select(*keep, instant.alias("date_utc"), *measures)
 
 
-def with_location(responses: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add each response's `city` and `timezone`, before unnesting multiplies its rows."""
-    named = with_nearest_place(responses, gazetteer, "city")
-    return named.withColumn("timezone", utf8_text("timezone_abbreviation"))
+def _convert_measures(hours: DataFrame) -> DataFrame:
+    return hours.withColumns(
+        {field.name: (truncate_to_int if field.is_integer else widen_float)(field.name) for field in MEASURE_FIELDS}
+    )
 
 
-def hourly_records(
-    responses: DataFrame, gazetteer: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS
-) -> DataFrame:
-    """The 21-column records of all well-formed responses, after their `response_id`."""
-    rows = unnest(with_location(successful(responses), gazetteer), ("response_id", *RESPONSE_ATTRIBUTES))
-    return rows.withColumn("date_local", local_time("date_utc", offset_seconds)).select("response_id", *RECORD_COLUMNS)
+def _with_zone(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("timezone", utf8_text("timezone_abbreviation"))
+
+
+def _as_records(hours: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
+    return hours.withColumn("date_local", local_time("date_utc", offset_seconds)).select("response_id", *RECORD_COLUMNS)
 
 
 def combine_extracts(extracts: Iterable[DataFrame]) -> DataFrame:

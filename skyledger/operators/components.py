@@ -23,7 +23,7 @@ def with_component(rows: DataFrame, edges: DataFrame, node: str = "node") -> Dat
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each `node` of the edges `a, b` (64-bit ids) with its `component`, the id of one of its members.
 
-    The graph is contracted in passes. Each task joins up a bounded share of the edges, even those of one hub, and the
+    The graph is condensed in passes. Each task joins up a bounded share of the edges, even those of one hub, and the
     pieces that share a node become the next, smaller graph. A piece is named after a random member, which shrinks even
     a long chain by a constant factor in each pass. Every pass is written to shared storage.
     """

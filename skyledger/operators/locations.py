@@ -1,6 +1,6 @@
 """What the attributes repeated on every reading say about the locations themselves."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, epoch
@@ -23,17 +23,11 @@ def location_positions(readings: DataFrame) -> DataFrame:
     )
 
 
-def city_by_recency() -> Column:
-    """A struct whose minimum holds the `city` named last, and of those the least; null for a nameless reading."""
-    age = epoch() - F.col("date_local")
-    return F.when(F.col("city") != "", F.struct(age.alias("age"), "city"))
-
-
-def current_cities(readings: DataFrame) -> DataFrame:
-    """The latest `city` of each location that has a name."""
-    last_used = placed_in_time(readings).groupBy("location_id", "city").agg(F.max("date_local").alias("date_local"))
-    named = last_used.where(F.col("city") != "").groupBy("location_id")
-    return named.agg(F.min(city_by_recency())["city"].alias("city"))
+def latest_cities(readings: DataFrame, *also_by: str) -> DataFrame:
+    """The non-empty `city` that each location, or each part of it, used last; of several, the least."""
+    named = placed_in_time(readings).where(F.col("city") != "")
+    last_used = named.groupBy("location_id", *also_by, "city").agg((epoch() - F.max("date_local")).alias("age"))
+    return last_used.groupBy("location_id", *also_by).agg(F.min_by("city", F.struct("age", "city")).alias("city"))
 
 
 def attribute_versions(readings: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The warehouse models, and the dashboard series drawn from them."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
@@ -52,19 +51,22 @@ def fact_model(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return daily.join(locations, "location_id").select(*FACT_COLUMNS)
 
 
-def temperature_trend(fact: DataFrame, month: date, cities: Sequence[str] | None = None) -> DataFrame:
-    """The highest and lowest temperature per day and city in one month."""
-    days = _dashboard_rows(fact, month, cities).groupBy("Date", "city")
-    return days.agg(F.max("MaxTemperature").alias("MaxTemperature"), F.min("MinTemperature").alias("MinTemperature"))
+def temperature_trend(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
+    """The fact's highest and lowest temperature per day and city in one month."""
+    extremes = [F.max("MaxTemperature").alias("MaxTemperature"), F.min("MinTemperature").alias("MinTemperature")]
+    return _city_days(daily, locations, month, city).agg(*extremes)
 
 
-def daily_precipitation(fact: DataFrame, month: date, cities: Sequence[str] | None = None) -> DataFrame:
-    """The precipitation per day and city in one month, summed over the city's fact rows."""
-    days = _dashboard_rows(fact, month, cities).groupBy("Date", "city")
-    return days.agg(rounded_total(F.sum("AccumPrecipitation")).alias("AccumPrecipitation"))
+def daily_precipitation(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
+    """The precipitation per day and city in one month, summed over the city's fact rows, identical ones included."""
+    total = rounded_total(F.sum(F.col("AccumPrecipitation") * F.col("fact_rows")))
+    return _city_days(daily, locations, month, city).agg(total.alias("AccumPrecipitation"))
 
 
-def _dashboard_rows(fact: DataFrame, month: date, cities: Sequence[str] | None) -> DataFrame:
+def _city_days(daily: DataFrame, locations: DataFrame, month: date, city: str | None) -> GroupedData:
+    """The fact grouped by day and city. Its repeated rows are counted in `fact_rows` instead of being produced."""
     first_day = F.lit(month.replace(day=1))
-    rows = fact.where(F.col("Date").between(first_day, F.last_day(first_day)))
-    return rows if cities is None else rows.where(F.col("city").isin(*cities))
+    chosen = locations if city is None else locations.where(F.col("city") == city)
+    names = chosen.groupBy("location_id", "city").agg(F.count("*").alias("fact_rows"))
+    days = daily.where(F.col("Date").between(first_day, F.last_day(first_day)))
+    return days.join(names, "location_id").groupBy("Date", "city")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from skyledger.functions import clock
+from skyledger.functions import clock, computed_once
 from skyledger.functions.strict_json import document_object, has_mistyped_field, parse_document
 from skyledger.functions.text import message_key, utf8_text
 from skyledger.schema import LANDING_COLUMNS, RECORD_FIELDS, WIRE_NAMES, Field
@@ -27,12 +27,12 @@ def parse_times(records: DataFrame) -> DataFrame:
 
 def to_wire(records: DataFrame) -> DataFrame:
     """The 21 record columns under their wire names, with the times as text."""
-    return format_times(records).select([field.name for field in RECORD_FIELDS]).toDF(*WIRE_NAMES)
+    return format_times(records).selectExpr(*[f"{field.name} AS {field.wire_name}" for field in RECORD_FIELDS])
 
 
 def from_wire(wire_records: DataFrame) -> DataFrame:
     """The inverse of `to_wire`."""
-    return parse_times(wire_records.select(*WIRE_NAMES).toDF(*[field.name for field in RECORD_FIELDS]))
+    return parse_times(wire_records.selectExpr(*[f"{field.wire_name} AS {field.name}" for field in RECORD_FIELDS]))
 
 
 def encode_messages(wire_records: DataFrame) -> DataFrame:
@@ -43,11 +43,6 @@ def encode_messages(wire_records: DataFrame) -> DataFrame:
     )
 
 
-def computed_once(value: Column) -> Column:
-    """Keep Spark from copying a costly expression, such as a JSON parse, into every filter on its result."""
-    return F.explode(F.array(value))
-
-
 def with_payload(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
     """Add `payload`, a struct of wire fields that is null unless `msg_value` is a complete JSON object.
 
@@ -56,13 +51,12 @@ def with_payload(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -
     text = utf8_text("msg_value")
     typed = StructType([StructField(field.wire_name, field.wire_type) for field in fields])
     untyped = StructType([StructField(field.wire_name, VariantType()) for field in fields])
-    document = F.col("_document")
     # The typed parser skips a mistyped value, and so keeps an earlier one of the same name.
     # The few messages with a mistyped value are parsed again, untyped, to see what came last.
     parsed = messages.withColumn("_document", parse_document(text, typed)).withColumns(
         {
-            "_typed": document_object(document),
-            "_untyped": F.when(has_mistyped_field(document), F.from_json(text, untyped)),
+            "_typed": document_object("_document"),
+            "_untyped": F.when(has_mistyped_field("_document"), F.from_json(text, untyped)),
         }
     )
     rechecked = F.expr(f"struct({', '.join(_last_value(field) for field in fields)})")
@@ -76,7 +70,8 @@ def _last_value(field: Field) -> str:
         value = f"try_cast(_untyped.{name} AS {field.data_type.simpleString()})"
         return f"IF(schema_of_variant(_untyped.{name}) = 'BIGINT', {value}, NULL) AS {name}"
     if field.is_number:
-        return f"IF(left(schema_of_variant(_untyped.{name}), 3) IN ('BIG', 'DEC', 'DOU'), _typed.{name}, NULL) AS {name}"
+        is_number = f"schema_of_variant(_untyped.{name}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+        return f"IF({is_number}, _typed.{name}, NULL) AS {name}"
     return f"_typed.{name} AS {name}"
 
 
@@ -86,10 +81,9 @@ def unpack_messages(messages: DataFrame, columns: Sequence[str] = LANDING_COLUMN
     `columns` may name record columns, `payload`, and columns of the message itself. Only the named fields are parsed.
     """
     fields = [field for field in RECORD_FIELDS if field.name in columns]
-    derived = {field.name: F.col(f"payload.{field.wire_name}") for field in fields}
-    derived["msg_key"] = utf8_text("msg_key")
-    selected = [derived[name].alias(name) if name in derived else name for name in columns]
-    return with_payload(messages, fields).select(selected)
+    lifted = {field.name: f"payload.{field.wire_name} AS {field.name}" for field in fields}
+    keyed = with_payload(messages, fields).withColumn("msg_key", utf8_text("msg_key"))
+    return keyed.selectExpr(*[lifted.get(name, name) for name in columns])
 
 
 def decode_messages(messages: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ boxes of small cubes ("blocks"), of which only a bounded number can lie near any
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,7 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_km: float, on: Seq
     """
     reach = chord_km(radius_km) + _MARGIN_KM
     near = _grid_join(_placed(points), _as_others(_placed(others), on), "other_{}", reach, on)
-    apart = _length(lambda axis: F.col(axis) - F.col(f"other_{axis}"))
-    near = near.where(apart <= reach).drop(*_AXES, *[f"other_{axis}" for axis in _AXES])
+    near = near.where(_length("{0} - other_{0}") <= reach).drop(*_AXES, *[f"other_{axis}" for axis in _AXES])
     return near.withColumn("distance_km", _distance_to_other()).where(F.col("distance_km") <= radius_km)
 
 
@@ -44,7 +43,7 @@ def nearest_within(points: DataFrame, others: DataFrame, radius_km: float, tie_b
     block_km = radius_km / 16
     blocked = with_block(others, block_km)
     boxes = _boxes_in_reach(_placed(points.select(position).distinct()), _boxes(blocked), radius_km, block_km)
-    farthest = _length(lambda axis: F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)))
+    farthest = _length("greatest({0} - low_{0}, high_{0} - {0})")
     promising = (
         boxes.select(*position, "block", "gap_km", farthest.alias("farthest_km"))
         .withColumn("bound_km", F.min("farthest_km").over(Window.partitionBy(position)))
@@ -76,9 +75,10 @@ def link_points(points: DataFrame, radius_km: float, on: Sequence[str] = ()) ->
     members = blocked.join(boxes.select(*block_key, "node"), block_key).drop("block")
 
     other_boxes = boxes.drop("block").withColumnRenamed("node", "b")
-    probes = members.select(*on, "latitude", "longitude", *_AXES, F.col("node").alias("a"))
+    spots = members.select(*on, "node", "latitude", "longitude").distinct()
+    probes = _placed(spots).withColumnRenamed("node", "a")
     probes = _boxes_in_reach(probes, other_boxes, radius_km, block_km, on).where(F.col("a") < F.col("b"))
-    residents = _as_others(members.select("node", "latitude", "longitude"))
+    residents = _as_others(spots)
     has_close_resident = (F.col("b") == F.col("other_node")) & (_distance_to_other() <= radius_km)
     edges = probes.join(residents, has_close_resident, "left_semi").select("a", "b")
     return members.drop(*_AXES), edges
@@ -86,7 +86,7 @@ def link_points(points: DataFrame, radius_km: float, on: Sequence[str] = ()) ->
 
 def with_block(points: DataFrame, block_km: float) -> DataFrame:
     """Add `x`, `y` and `z`, and `block`, which names the cube of that edge length in which the point lies."""
-    block = F.struct(*[F.floor(F.col(axis) / block_km).alias(axis) for axis in _AXES])
+    block = F.struct(*[F.expr(f"floor({axis} / {block_km}D) AS {axis}") for axis in _AXES])
     return _placed(points).withColumn("block", block)
 
 
@@ -102,9 +102,9 @@ def _distance_to_other() -> Column:
     return great_circle_km("latitude", "longitude", "other_latitude", "other_longitude")
 
 
-def _length(component: Callable[[str], Column]) -> Column:
-    x, y, z = (F.pow(component(axis), 2) for axis in _AXES)
-    return F.sqrt(x + y + z)
+def _length(component: str) -> Column:
+    """The length of a vector, given as the SQL for one component with `{0}` for the axis."""
+    return F.expr("sqrt(" + " + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES) + ")")
 
 
 def _boxes(blocked: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -118,9 +118,7 @@ def _boxes_in_reach(
 ) -> DataFrame:
     """Each point with the boxes that come within the radius, and `gap_km`, its straight-line distance to the box."""
     reach = chord_km(radius_km) + _MARGIN_KM
-    gap = _length(
-        lambda axis: F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
-    )
+    gap = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
     near = _grid_join(points, boxes, "low_{}", reach + block_km, on)
     return near.withColumn("gap_km", gap).where(F.col("gap_km") <= reach)
 
@@ -132,8 +130,8 @@ def _grid_join(points: DataFrame, others: DataFrame, anchor: str, reach_km: floa
     """
     width = 2 * reach_km
     for axis in _AXES:
-        lower = F.floor((F.col(axis) - reach_km) / width)
-        points = points.withColumn(f"grid_{axis}", F.explode(F.array(lower, lower + 1)))
-    others = others.withColumns({f"grid_{axis}": F.floor(F.col(anchor.format(axis)) / width) for axis in _AXES})
+        lower = f"floor(({axis} - {reach_km}D) / {width}D)"
+        points = points.withColumn(f"grid_{axis}", F.expr(f"explode(array({lower}, {lower} + 1))"))
+    others = others.selectExpr("*", *[f"floor({anchor.format(axis)} / {width}D) AS grid_{axis}" for axis in _AXES])
     cube = [f"grid_{axis}" for axis in _AXES]
     return points.join(others, [*on, *cube]).drop(*cube)

@@ -1,12 +1,11 @@
 """What archive requests cover, compared with what has landed."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of, month_of
+from skyledger.functions.clock import day_of, each_day, month_of
 from skyledger.functions.numbers import finite
 from skyledger.operators.running import id_tiers, with_earlier_sum
 from skyledger.operators.series import HOURS_PER_DAY, count_hours, placed_in_time, with_run
@@ -16,11 +15,6 @@ from skyledger.sources.scratch import materialize
 DAILY_REQUEST_QUOTA = 10_000
 
 
-def on_local_days(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The records of a range of local days, both ends included."""
-    return records.where(day_of("date_local").between(first_day, last_day))
-
-
 def build_requests(
     locations: DataFrame, variables: Sequence[str] = MEASURES, timezone: str = "Asia/Tokyo"
 ) -> DataFrame:
@@ -41,7 +35,7 @@ def requested_days(requests: DataFrame) -> DataFrame:
         .groupBy("location_id", "start_date", "end_date")
         .agg(F.bit_or(bits).alias("measure_bits"))
     )
-    days = ranges.withColumn("local_day", F.explode(F.sequence("start_date", "end_date")))
+    days = ranges.withColumn("local_day", each_day("start_date", "end_date"))
     return days.groupBy("location_id", "local_day").agg(F.bit_or("measure_bits").alias("measure_bits"))
 
 
@@ -62,7 +56,7 @@ def requested_readings(readings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def plan_backfill(requests: DataFrame, readings: DataFrame, daily_quota: int = DAILY_REQUEST_QUOTA) -> DataFrame:
-    """One request per run of wanted, incomplete days within a month, numbered oldest first and spread over the quota."""
+    """One request per run of wanted, incomplete days in a month, numbered oldest first and spread over the quota."""
     landed = (
         placed_in_time(readings)
         .groupBy("location_id", day_of("date_local").alias("local_day"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of_hour, hour_number
+from skyledger.functions.clock import day_of, day_of_hour, hour_number
 from skyledger.functions.numbers import finite, rounded_total
-from skyledger.operators.locations import city_by_recency
+from skyledger.operators.locations import latest_cities
 from skyledger.operators.series import by_day, placed_in_time, plausible_temperature
 from skyledger.operators.staging import distinct_readings
 
@@ -23,17 +23,17 @@ def resolved_days(readings: DataFrame) -> DataFrame:
             F.max(plausible_temperature()).alias("temperature"),
             F.max(finite("precipitation")).alias("precipitation"),
             F.sum(finite("precipitation")).alias("all_versions"),
-            F.min(city_by_recency()).alias("name"),
         )
     )
     days = hours.groupBy("location_id", day_of_hour("hour_no").alias("local_day")).agg(
-        F.min("name")["city"].alias("city"),
         F.round(F.max("temperature"), 2).alias("max_temperature"),
         F.round(F.min("temperature"), 2).alias("min_temperature"),
         rounded_total(F.sum("precipitation")).alias("precipitation_mm"),
         rounded_total(F.sum("all_versions") - F.sum("precipitation")).alias("overcount_mm"),
     )
-    return days.withColumn("city", F.last("city", ignorenulls=True).over(by_day()))
+    names = latest_cities(readings.withColumn("local_day", day_of("date_local")), "local_day")
+    named = names.join(days, ["location_id", "local_day"], "right")
+    return named.withColumn("city", F.last("city", ignorenulls=True).over(by_day()))
 
 
 def latest_versions(messages: DataFrame, *key: str) -> DataFrame:

@@ -14,13 +14,17 @@ def id_tiers(column: str) -> list[Column]:
     return [F.shiftright(column, 42), F.shiftright(column, 21), F.col(column)]
 
 
-def with_earlier_sum(rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+def with_earlier_sum(
+    rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Add the sum of `value` over all earlier rows of the same `by` group; 0 for the first."""
     summed = _scan(rows.withColumn("_value", value), tiers, by, F.sum, lambda a, b: F.coalesce(a + b, a, b))
     return summed.select(*rows.columns, F.coalesce("_earlier", F.lit(0)).alias(name))
 
 
-def with_earlier_max(rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+def with_earlier_max(
+    rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Add the greatest `value` of all earlier rows of the same `by` group; null for the first."""
     scanned = _scan(rows.withColumn("_value", value), tiers, by, F.max, F.greatest)
     return scanned.select(*rows.columns, F.col("_earlier").alias(name))

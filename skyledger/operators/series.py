@@ -6,6 +6,7 @@ a year at most. Windows over one location's series are safe for that reason.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import ColumnOrName, as_column
 from skyledger.functions.clock import day_of, hour_number
 from skyledger.functions.numbers import array_total, finite, within
+from skyledger.operators.shuffles import spread_by
 
 HOURS_PER_DAY = 24
 
@@ -30,6 +32,11 @@ def placed_in_time(readings: DataFrame) -> DataFrame:
     return readings.where("location_id IS NOT NULL AND date_local IS NOT NULL")
 
 
+def on_local_days(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The records of a range of local days, both ends included."""
+    return records.where(day_of("date_local").between(first_day, last_day))
+
+
 def hourly_readings(readings: DataFrame, *measures: str, **values: Column) -> DataFrame:
     """One row per `location_id` and `hour_no` with any reading.
 
@@ -70,7 +77,7 @@ def complete_days(readings: DataFrame) -> DataFrame:
 
 def hourly_series(readings: DataFrame, value: Column, name: str) -> DataFrame:
     """One row per `location_id` and `hour_no` that has the value, partitioned for windows over a location."""
-    days = day_curves(readings, value).repartition("location_id")
+    days = spread_by(day_curves(readings, value), "location_id")
     hours = days.select("location_id", "local_day", F.posexplode_outer("curve").alias("hour", name))
     hour_no = F.unix_date("local_day").cast("long") * HOURS_PER_DAY + F.col("hour")
     return hours.where(F.col(name).isNotNull()).select("location_id", hour_no.alias("hour_no"), name)
@@ -88,9 +95,30 @@ def by_day() -> WindowSpec:
 
 def hours_later(value: ColumnOrName, hours: int) -> Column:
     """The value exactly that many clock hours later (earlier if negative); null if that hour is absent."""
+    if abs(hours) == 1:
+        # That hour can only be the adjacent row, which is much quicker to reach than a range.
+        is_adjacent = F.lead("hour_no", hours).over(by_hour()) == F.col("hour_no") + hours
+        return F.when(is_adjacent, F.lead(value, hours).over(by_hour()))
     return F.max(value).over(by_hour().rangeBetween(hours, hours))
 
 
+def moving_sum(value: ColumnOrName, window: WindowSpec, start: int, end: int) -> Column:
+    """The sum over a range of the window; 0 if that is empty.
+
+    Spark adds a sliding range up afresh for every row. The difference of two running sums costs the same for any
+    length, and is as exact as long as the values are of like magnitude.
+    """
+    to_end = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, end))
+    to_start = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, start - 1))
+    return F.coalesce(to_end - to_start, to_end, F.lit(0))
+
+
+def moving_average(value: Column, window: WindowSpec, start: int, end: int) -> Column:
+    """The mean over a range of the window; null if that has no value."""
+    values = moving_sum(value.isNotNull().cast("int"), window, start, end)
+    return F.try_divide(moving_sum(value, window, start, end), values)
+
+
 def with_run(
     rows: DataFrame, by: Sequence[str], start: ColumnOrName, max_step: int | Column = 1, end: ColumnOrName | None = None
 ) -> DataFrame:

@@ -6,7 +6,8 @@ SELECT
     date_trunc('month', date_local)::DATE AS local_month,
     max(temperature_2m) FILTER (isfinite(temperature_2m) AND temperature_2m BETWEEN -90 AND 60) AS temperature,
     max(temperature_2m) FILTER (isfinite(temperature_2m)) AS any_temperature,
-    max(relative_humidity_2m) FILTER (isfinite(relative_humidity_2m) AND relative_humidity_2m BETWEEN 0 AND 100) AS humidity,
+    max(relative_humidity_2m)
+        FILTER (isfinite(relative_humidity_2m) AND relative_humidity_2m BETWEEN 0 AND 100) AS humidity,
     max(relative_humidity_2m) FILTER (isfinite(relative_humidity_2m)) AS any_humidity,
     max(apparent_temperature) FILTER (isfinite(apparent_temperature)) AS apparent,
     max(precipitation) FILTER (isfinite(precipitation)) AS mm,

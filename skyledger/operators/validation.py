@@ -4,15 +4,15 @@ Each `judge_*` function adds two columns: `record`, a struct of the 21 wire fiel
 the failing fields joined by commas, or '' for an accepted record. Ranges and time formats are not checked.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
+from skyledger.functions import computed_once
 from skyledger.functions.numbers import finite, parse_double, parse_whole_number
-from skyledger.functions.strict_json import document_object, parse_document
-from skyledger.operators.messages import computed_once
+from skyledger.functions.strict_json import document_object, has_mistyped_field, parse_document
 from skyledger.schema import RECORD_FIELDS, WIRE_NAMES, Field
 from skyledger.sources.csv_files import DIALECT
 
@@ -28,9 +28,10 @@ def accepted_records(judged: DataFrame, *keep: str) -> DataFrame:
     return judged.where(is_accepted()).select(*keep, "record.*")
 
 
-def null_names(values: Mapping[str, Column]) -> Column:
-    """The names whose value is null, joined by commas."""
-    return F.concat_ws(",", *[F.when(value.isNull(), name) for name, value in values.items()])
+def null_names(columns: Mapping[str, str]) -> Column:
+    """The names whose column is null, joined by commas."""
+    names = ", ".join(f"IF({column} IS NULL, '{name}', NULL)" for name, column in columns.items())
+    return F.expr(f"concat_ws(',', {names})")
 
 
 def judge_posts(posts: DataFrame) -> DataFrame:
@@ -38,20 +39,26 @@ def judge_posts(posts: DataFrame) -> DataFrame:
 
     Text fields must be strings. Number fields may be numbers or strings that spell one.
     """
-    loose = StructType(
-        [StructField(field.wire_name, StringType() if field.is_number else VariantType()) for field in RECORD_FIELDS]
+    typed = StructType(
+        [StructField(field.wire_name, field.data_type if field.is_number else VariantType()) for field in RECORD_FIELDS]
     )
+    as_text = ", ".join(f"{field.wire_name} STRING" for field in RECORD_FIELDS if field.is_number)
+    # Most bodies have the declared types. Only the others are parsed again, as text to be coerced.
+    parsed = posts.withColumn("_document", parse_document("body", typed)).withColumns(
+        {
+            "_typed": document_object("_document"),
+            "_text": F.when(has_mistyped_field("_document"), F.from_json("body", as_text)),
+        }
+    )
+    as_declared = F.isnull("_text")
 
-    def coerce(field: Field) -> Column:
-        value = F.col(f"_fields.{field.wire_name}")
+    def value(field: Field) -> Column:
+        sent = f"_typed.{field.wire_name}"
         if field.is_number:
-            return _parse_number(value, field)
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+            return F.when(as_declared, finite(sent)).otherwise(_number_from_text(field))
+        return F.expr(f"IF(schema_of_variant({sent}) = 'STRING', string({sent}), NULL)")
 
-    parsed = posts.withColumn("_document", parse_document("body", loose))
-    parsed = parsed.withColumn("_fields", document_object(F.col("_document"))).drop("_document")
-    record = F.struct(*[coerce(field).alias(field.wire_name) for field in RECORD_FIELDS])
-    return _judge(parsed, record, F.when(F.col("_fields").isNull(), "body")).drop("_fields")
+    return _judge(parsed, value, F.when(F.isnull("_typed"), "body")).drop("_document", "_typed", "_text")
 
 
 def judge_csv_lines(lines: DataFrame) -> DataFrame:
@@ -59,31 +66,33 @@ def judge_csv_lines(lines: DataFrame) -> DataFrame:
 
     A line without exactly 21 fields has the error 'field_count'. Only the city may be empty; nothing is trimmed.
     """
-    as_text = StructType([StructField(name, StringType()) for name in (*WIRE_NAMES, "miscounted")])
+    as_text = ", ".join(f"{name} STRING" for name in (*WIRE_NAMES, "miscounted"))
+    parsed = lines.where(~F.col("line_text").isin("", CSV_HEADER)).withColumn(
+        "_text", F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    )
 
-    def coerce(field: Field) -> Column:
-        value = F.col(f"_fields.{field.wire_name}")
+    def value(field: Field) -> Column:
         if field.is_number:
-            return _parse_number(value, field)
-        return F.coalesce(value, F.lit("")) if field.name == "city" else value
+            return _number_from_text(field)
+        return F.expr("nvl(_text.city, '')" if field.name == "city" else f"_text.{field.wire_name}")
 
-    parsed = lines.where(~F.col("line_text").isin("", CSV_HEADER)).withColumn(
-        "_fields", F.from_csv("line_text", as_text.toDDL(), {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
-    )
-    record = F.struct(*[coerce(field).alias(field.wire_name) for field in RECORD_FIELDS])
-    return _judge(parsed, record, F.when(F.col("_fields.miscounted").isNotNull(), "field_count")).drop("_fields")
+    return _judge(parsed, value, F.when(F.isnotnull("_text.miscounted"), "field_count")).drop("_text")
 
 
 def judge_typed_records(wire_records: DataFrame) -> DataFrame:
     """Judge wire records that already have their types, so that only nulls and non-finite numbers can fail."""
-    errors = null_names({name: finite(name) if kind == "double" else F.col(name) for name, kind in wire_records.dtypes})
-    return wire_records.select(F.struct(*WIRE_NAMES).alias("record"), errors.alias("errors"))
+    numbers = {name: finite(name) for name, kind in wire_records.dtypes if kind == "double"}
+    checked = wire_records.withColumns({"record": F.struct(*WIRE_NAMES), **numbers})
+    return checked.select("record", null_names(dict(zip(WIRE_NAMES, WIRE_NAMES))).alias("errors"))
 
 
-def _parse_number(text: Column, field: Field) -> Column:
+def _number_from_text(field: Field) -> Column:
+    text = f"_text.{field.wire_name}"
     return parse_whole_number(text, field.data_type) if field.is_integer else parse_double(text)
 
 
-def _judge(rows: DataFrame, record: Column, shape_error: Column) -> DataFrame:
-    field_errors = null_names({name: F.col(f"record.{name}") for name in WIRE_NAMES})
-    return rows.withColumn("record", computed_once(record)).withColumn("errors", F.coalesce(shape_error, field_errors))
+def _judge(rows: DataFrame, value: Callable[[Field], Column], shape_error: Column) -> DataFrame:
+    record = F.named_struct(*[part for field in RECORD_FIELDS for part in (F.lit(field.wire_name), value(field))])
+    judged = rows.withColumns({"record": computed_once(record), "errors": shape_error})
+    field_errors = null_names({name: f"record.{name}" for name in WIRE_NAMES})
+    return judged.withColumn("errors", F.coalesce("errors", field_errors))

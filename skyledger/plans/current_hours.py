@@ -9,39 +9,35 @@ from skyledger.functions.clock import hour_number
 from skyledger.operators import archive
 from skyledger.schema import MEASURE_FIELDS, MEASURES
 from skyledger.sources.period_table import PeriodTable
+from skyledger.sources.scratch import cached
 
 _KEY = ("location_id", "date_utc")
-_VERSION = "fetched_at: TIMESTAMP_NTZ, response_id: BIGINT"
-_SCHEMA = f"location_id BIGINT, date_utc TIMESTAMP_NTZ, newest STRUCT<{_VERSION}>, " + ", ".join(
-    f"{field.name} STRUCT<{_VERSION}, value: {field.data_type.simpleString()}>" for field in MEASURE_FIELDS
-)
+_VERSION = ("fetched_at", "response_id")
+_VALUES = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in MEASURE_FIELDS)
+_SCHEMA = f"""
+    location_id BIGINT, date_utc TIMESTAMP_NTZ, {_VALUES}, response_id BIGINT, fetched_at TIMESTAMP_NTZ,
+    sources ARRAY<STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>>
+"""
 
 
 class CurrentHours:
     """For each location and instant, every measure from the newest response that has it, so a hole never erases.
 
-    Each value is stored with the response it came from. A merge is then a maximum, and loads may come in any order
-    and any number of times.
+    A row names its newest response. The few rows that keep a value from an older one also list the `sources` of their
+    measures. A merge is then a maximum, and loads may come in any order and any number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PeriodTable(spark, path, _SCHEMA, "date_utc", "month")
 
     def read(self) -> DataFrame:
-        values = [F.col(f"{name}.value").alias(name) for name in MEASURES]
-        return self._table.read().select(*_KEY, *values, "newest.response_id")
+        return self._table.read().drop("fetched_at", "sources")
 
     def merge(self, responses: DataFrame) -> None:
         """Insert the new hours of one load and update the known ones."""
-        version = ("fetched_at", "response_id")
-        hours = archive.unnest(responses, ("location_id", *version)).dropna(subset=_KEY)
-        versioned = hours.select(
-            *_KEY,
-            F.struct(*version).alias("newest"),
-            *[F.when(F.isnotnull(name), F.struct(*version, F.col(name).alias("value"))).alias(name) for name in MEASURES],
-        )
-        newest = [F.max(name).alias(name) for name in ("newest", *MEASURES)]
-        self._table.merge(versioned, lambda rows: rows.groupBy(*_KEY).agg(*newest))
+        hours = archive.unnest(responses, ("location_id", *_VERSION)).dropna(subset=_KEY)
+        with cached(hours) as load:
+            self._table.merge(load.withColumn("sources", F.lit(None)), _newest_values)
 
     def merge_in_loads(self, responses: DataFrame, loads: int) -> None:
         """Work off a backlog of responses in loads of about equal size, oldest first."""
@@ -50,3 +46,17 @@ class CurrentHours:
         last_hours = sorted(set(responses.agg(F.percentile_approx(fetched, fractions)).first()[0] or []))
         for after, until in pairwise([-(2**62), *last_hours[:-1], 2**62]):
             self.merge(responses.where((fetched > after) & (fetched <= until)))
+
+
+def _newest_values(rows: DataFrame) -> DataFrame:
+    def versioned(position: int, name: str) -> str:
+        source = ", ".join(f"nvl(sources[{position}].{part}, {part}) AS {part}" for part in _VERSION)
+        return f"max(IF({name} IS NULL, NULL, struct({source}, {name} AS value))) AS {name}"
+
+    merged = rows.groupBy(*_KEY).agg(
+        F.max(F.struct(*_VERSION)).alias("newest"), *[F.expr(versioned(*measure)) for measure in enumerate(MEASURES)]
+    )
+    inherits = " OR ".join(f"{name}.response_id != newest.response_id" for name in MEASURES)
+    sources = ", ".join(f"struct({name}.fetched_at, {name}.response_id)" for name in MEASURES)
+    values = [f"{name}.value AS {name}" for name in MEASURES]
+    return merged.selectExpr(*_KEY, *values, "newest.*", f"IF({inherits}, array({sources}), NULL) AS sources")

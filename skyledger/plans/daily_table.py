@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
 from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
-from skyledger.operators.series import placed_in_time
+from skyledger.operators.series import on_local_days, placed_in_time
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from skyledger.sources.files import SharedPath
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
+from skyledger.sources.tables import store
 
 
 class DailyTable:
@@ -21,7 +22,6 @@ class DailyTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None):
-        self._spark = spark
         self._history = None if history is None else placed_in_time(history).select(*LANDING_COLUMNS)
         self._merged = PeriodTable(spark, f"{folder}/merged_readings", LANDING_SCHEMA, "date_local", "day")
         self._days = PeriodTable(spark, f"{folder}/daily", DAILY_SCHEMA, "Date", "month")
@@ -34,7 +34,9 @@ class DailyTable:
     def build_once(self) -> None:
         """Compute the whole table, unless an earlier run has finished doing so."""
         if not self._built.exists():
-            self._days.overwrite(daily_model(distinct_readings(self._readings())))
+            merged = self._merged.read()
+            readings = merged if self._history is None else merged.unionByName(self._history)
+            self._days.overwrite(daily_model(distinct_readings(readings)))
             self._built.write_text("")
 
     def merge(self, readings: DataFrame) -> None:
@@ -48,32 +50,25 @@ class DailyTable:
         measures = F.struct(*DAILY_MEASURES)
         with cached(placed_in_time(readings)) as new:
             touched = _location_days(new)
-            before = self._days.read(self._days.periods_of(touched)).select(*DAILY_KEY, measures.alias("before"))
+            before = self._days.read_for_update(near=touched).select(*DAILY_KEY, measures.alias("before"))
             compared = self._recompute(new, touched).join(before, list(DAILY_KEY), "left")
             kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
             changes = compared.where(~measures.eqNullSafe(F.col("before"))).withColumn("change_kind", kind)
-            changes.drop("before").write.mode("overwrite").parquet(self._changes_path)
-        changes = self._spark.read.schema(f"{DAILY_SCHEMA}, change_kind STRING").parquet(self._changes_path)
+            changes = store(changes.drop("before"), self._changes_path)
         self._days.upsert(changes.drop("change_kind"), DAILY_KEY, changes.select(*DAILY_KEY))
         kinds = changes.select(*DAILY_KEY, "change_kind")
         return self.read().join(kinds, list(DAILY_KEY), "left").fillna({"change_kind": "unchanged"})
 
     def _recompute(self, new: DataFrame, touched: DataFrame) -> DataFrame:
         """Keep the new readings, and compute the touched location-days from all their readings."""
+        earlier = self._merged.read_for_update(near=new)
+        if self._history is not None:
+            # As constants, the first and last day let the scan skip the rest of the history.
+            first_day, last_day = touched.agg(F.min("Date"), F.max("Date")).first()
+            earlier = earlier.unionByName(on_local_days(self._history, first_day, last_day))
         self._merged.append(new)
-        candidates = self._readings(self._merged.periods_of(new)).withColumn("Date", day_of("date_local"))
-        return daily_model(distinct_readings(candidates.join(touched, list(DAILY_KEY), "left_semi")))
-
-    def _readings(self, days: list[str] | None = None) -> DataFrame:
-        merged = self._merged.read(days)
-        if self._history is None or days == []:
-            return merged
-        if days is None:
-            return merged.unionByName(self._history)
-        # The range reaches the file scan; the list then picks the days within it.
-        day = day_of("date_local")
-        wanted = day.between(F.lit(min(days)).cast("date"), F.lit(max(days)).cast("date")) & day.cast("string").isin(days)
-        return merged.unionByName(self._history.where(wanted))
+        earlier = earlier.withColumn("Date", day_of("date_local")).join(touched, list(DAILY_KEY), "left_semi")
+        return daily_model(distinct_readings(earlier.drop("Date").unionByName(new)))
 
 
 def _location_days(readings: DataFrame) -> DataFrame:

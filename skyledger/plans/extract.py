@@ -6,11 +6,13 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators import archive
 from skyledger.operators.messages import from_wire, to_wire
+from skyledger.operators.shuffles import join_skewed
 from skyledger.schema import REQUEST_PARAMETERS, REQUEST_SCHEMA, RESPONSE_SCHEMA, WIRE_SCHEMA
 from skyledger.sources.archive_service import HTTP_OK, ArchiveService
 from skyledger.sources.csv_files import read_csv, write_csv
+from skyledger.sources.parallel import side_by_side
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import read_if_present, spread
+from skyledger.sources.tables import read_if_present, spread, store
 
 
 class ResponseCache:
@@ -37,7 +39,7 @@ class ResponseCache:
         Failures are not stored, so the next run tries them again.
         """
         stored = self.read().groupBy("parameters").agg(F.min("response_id").alias("stored_id"))
-        asked = _questions(requests).join(stored, "parameters", "left")
+        asked = join_skewed(_questions(requests), stored, ["parameters"], "left")
         answers = service.answer(asked.where(F.col("stored_id").isNull()).drop("stored_id"))
         answered_id = F.when(F.col("http_status") == HTTP_OK, F.col("response_id")).alias("answered_id")
         tried = materialize(asked.join(answers.select("request_id", "calls", answered_id), "request_id", "left"))
@@ -66,9 +68,14 @@ def _questions(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "requested_at", F.struct(*REQUEST_PARAMETERS).alias("parameters"))
 
 
-def set_malformed_aside(responses: DataFrame, path: str) -> None:
-    """Store the responses that give no hourly rows, with the reason, in place of the previous extract's."""
-    archive.malformed(responses).write.mode("overwrite").parquet(path)
+def to_records(responses: DataFrame, gazetteer: DataFrame, malformed_path: str) -> DataFrame:
+    """The hourly records of the responses. Malformed ones are stored with the reason, replacing earlier ones."""
+    records, _ = side_by_side(
+        responses.sparkSession,
+        lambda: archive.hourly_records(responses, gazetteer),
+        lambda: store(archive.malformed(responses), malformed_path),
+    )
+    return records
 
 
 def write_hourly_csv(records: DataFrame, path: str) -> None:

@@ -22,7 +22,7 @@ from skyledger.plans.daily_table import DailyTable
 from skyledger.plans.site import Site
 from skyledger.sources.archive_service import RecordedArchive
 from skyledger.sources.database import landing_database
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.scratch import output_folder
 from skyledger.sources.tables import read_readings, read_spread, read_table, stream_table
 
 FIRST_DAY = date(2024, 1, 1)
@@ -46,9 +46,8 @@ def reverse_geocode(spark: SparkSession, data_dir: str, max_km: float = 25.0) ->
 def archive_to_hourly_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn nested archive responses into hourly records with city and local time, and replace the CSV hand-off."""
     site = Site.in_folder(spark, output_dir)
-    responses = read_spread(spark, data_dir, "archive_responses")
-    extract.set_malformed_aside(responses, site.path("malformed_responses"))
-    records = archive.hourly_records(responses, read_table(spark, data_dir, "gazetteer"))
+    responses, gazetteer = read_spread(spark, data_dir, "archive_responses"), read_table(spark, data_dir, "gazetteer")
+    records = extract.to_records(responses, gazetteer, site.path("malformed_responses"))
     extract.write_hourly_csv(records, site.path("hourly_csv"))
     return extract.read_hourly_csv(spark, site.path("hourly_csv"))
 
@@ -63,8 +62,7 @@ def sample_fixed_n(
 ) -> DataFrame:
     """Export a repeatable random sample of an extract's hourly records as a CSV test file."""
     responses, gazetteer = read_spread(spark, data_dir, "archive_responses"), read_table(spark, data_dir, "gazetteer")
-    records = archive.hourly_records(responses, gazetteer)
-    sample = materialize(archive.sample_exactly(records, size, seed, key=["response_id", "date_utc"]))
+    sample = archive.sample_records(responses, gazetteer, size, seed)
     extract.write_hourly_csv(sample, output_folder(spark, output_dir, "sample_csv"))
     return sample
 
@@ -166,18 +164,22 @@ def archive_to_fact(
     return pipeline.run_all(*_archive_inputs(spark, data_dir), first_day, last_day, site)
 
 
-def dashboard_temperature_trend(spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH) -> DataFrame:
+def dashboard_temperature_trend(
+    spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH, city: str | None = None
+) -> DataFrame:
     """The line chart: daily highest and lowest temperature per city over one month."""
     readings = read_readings(spark, data_dir)
     # Replays cannot move an extreme, so there is no need to remove them first.
-    return marts.temperature_trend(marts.fact_model(marts.daily_model(readings), marts.location_model(readings)), month)
+    return marts.temperature_trend(marts.daily_model(readings), marts.location_model(readings), month, city)
 
 
-def dashboard_daily_precipitation(spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH) -> DataFrame:
+def dashboard_daily_precipitation(
+    spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH, city: str | None = None
+) -> DataFrame:
     """The bar chart: accumulated precipitation per day and city over one month."""
     readings = read_readings(spark, data_dir)
     daily = marts.daily_model(distinct_readings(readings))
-    return marts.daily_precipitation(marts.fact_model(daily, marts.location_model(readings)), month)
+    return marts.daily_precipitation(daily, marts.location_model(readings), month, city)
 
 
 def fact_weather_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,5 +225,5 @@ def landing_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _archive_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedArchive, DataFrame]:
-    service = RecordedArchive(read_table(spark, data_dir, "archive_responses"))
+    service = RecordedArchive(read_spread(spark, data_dir, "archive_responses"))
     return read_table(spark, data_dir, "archive_requests"), service, read_table(spark, data_dir, "gazetteer")

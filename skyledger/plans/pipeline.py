@@ -8,13 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators import archive
-from skyledger.operators.requests import on_local_days
-from skyledger.plans.extract import ResponseCache, set_malformed_aside, write_hourly_csv
+from skyledger.operators.messages import to_wire
+from skyledger.operators.series import on_local_days
+from skyledger.plans.extract import ResponseCache, to_records
 from skyledger.plans.publish import publish_records
 from skyledger.plans.site import Site
 from skyledger.plans.warehouse import load_staging, run_models
 from skyledger.sources.archive_service import ArchiveService
+from skyledger.sources.csv_files import write_csv
+from skyledger.sources.scratch import cached
 from skyledger.streaming.landing import Ingest
 
 
@@ -24,11 +26,10 @@ def run_extract(
     """Fetch the requests, and publish their hourly records for a range of local days."""
     cache = ResponseCache(requests.sparkSession, site.path("responses"))
     cache.fetch(requests, service)
-    responses = cache.responses_to(requests)
-    set_malformed_aside(responses, site.path("malformed_responses"))
-    records = on_local_days(archive.hourly_records(responses, gazetteer), first_day, last_day)
-    write_hourly_csv(records, site.path("hourly_csv"))
-    publish_records(records, site.topic, site.path("rejected_records"))
+    records = to_records(cache.responses_to(requests), gazetteer, site.path("malformed_responses"))
+    with cached(to_wire(on_local_days(records, first_day, last_day))) as wire_records:
+        write_csv(wire_records, site.path("hourly_csv"))
+        publish_records(wire_records, site.topic, site.path("rejected_records"))
 
 
 def run_refresh(messages: DataFrame, site: Site) -> DataFrame:

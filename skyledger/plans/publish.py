@@ -1,12 +1,11 @@
 """Publishing records that passed validation, and keeping those that did not."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import validation
-from skyledger.operators.messages import encode_messages, to_wire
+from skyledger.operators.messages import encode_messages
+from skyledger.sources.parallel import side_by_side
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import store
 from skyledger.sources.topic import Topic
@@ -14,36 +13,42 @@ from skyledger.sources.topic import Topic
 
 def publish_posts(posts: DataFrame, topic: Topic, rejected_path: str) -> None:
     """Publish the coerced values of posted JSON bodies."""
-    _publish(validation.judge_posts(posts), topic, rejected_path, evidence=posts.columns)
+    _publish_parsed(validation.judge_posts(posts), "body", topic, rejected_path)
 
 
 def publish_csv_lines(lines: DataFrame, topic: Topic, rejected_path: str) -> None:
     """Publish the lines of CSV hand-off files."""
-    _publish(validation.judge_csv_lines(lines), topic, rejected_path, evidence=lines.columns)
+    _publish_parsed(validation.judge_csv_lines(lines), "line_text", topic, rejected_path)
 
 
-def publish_records(records: DataFrame, topic: Topic, rejected_path: str) -> None:
-    """Publish typed hourly records."""
-    _publish(validation.judge_typed_records(to_wire(records)), topic, rejected_path, evidence=["record"])
+def publish_records(wire_records: DataFrame, topic: Topic, rejected_path: str) -> None:
+    """Publish typed wire records. They are read twice, so cache them if they are costly to make."""
+    judged = validation.judge_typed_records(wire_records)
+    _publish(judged, judged, topic, rejected_path)
 
 
-def _publish(judged: DataFrame, topic: Topic, rejected_path: str, evidence: Sequence[str]) -> None:
-    """Append accepted records to the topic, and the `evidence` columns and errors of the others to a table."""
-    accepted = validation.is_accepted()
-    needed = judged.select(
-        "errors",
-        F.when(accepted, F.col("record")).alias("record"),
-        F.when(~accepted, F.struct(*evidence)).alias("evidence"),
+def _publish_parsed(judged: DataFrame, text_column: str, topic: Topic, rejected_path: str) -> None:
+    with cached(_without_accepted_text(judged, text_column)) as verdicts:
+        _publish(verdicts, verdicts.drop("record"), topic, rejected_path)
+
+
+def _publish(judged: DataFrame, evidence: DataFrame, topic: Topic, rejected_path: str) -> None:
+    """Append the accepted records to the topic, and the evidence on the others to a table."""
+    side_by_side(
+        judged.sparkSession,
+        lambda: evidence.where(~validation.is_accepted()).write.mode("append").parquet(rejected_path),
+        lambda: topic.publish(encode_messages(validation.accepted_records(judged))),
     )
-    with cached(needed) as verdicts:
-        verdicts.where(~accepted).select("evidence.*", "errors").write.mode("append").parquet(rejected_path)
-        topic.publish(encode_messages(validation.accepted_records(verdicts)))
+
+
+def _without_accepted_text(judged: DataFrame, text_column: str) -> DataFrame:
+    return judged.withColumn(text_column, F.when(~validation.is_accepted(), F.col(text_column)))
 
 
 def store_verdicts(posts: DataFrame, path: str) -> DataFrame:
     """Validate posts in one pass: typed records go to `accepted=true`, bodies and errors to `accepted=false`."""
     accepted = validation.is_accepted()
-    verdicts = validation.judge_posts(posts).withColumns(
-        {"accepted": accepted, "record": F.when(accepted, F.col("record")), "body": F.when(~accepted, F.col("body"))}
+    verdicts = _without_accepted_text(validation.judge_posts(posts), "body").withColumns(
+        {"accepted": accepted, "record": F.when(accepted, F.col("record"))}
     )
     return store(verdicts, path, partition_by="accepted")

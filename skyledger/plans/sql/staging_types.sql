@@ -2,7 +2,7 @@
 SELECT
     IF(regexp_full_match(msg_key, '[0-9]+'), TRY_CAST(msg_key AS BIGINT), NULL) AS msg_key,
     date_utc,
-    IF(isnan(COLUMNS('_2m$|^apparent_temperature$|^precipitation$')), NULL, COLUMNS('_2m$|^apparent_temperature$|^precipitation$')),
+    IF(isnan(COLUMNS('_2m$|^apparent|^precipitation')), NULL, COLUMNS('_2m$|^apparent|^precipitation')),
     weather_code::BIGINT AS weather_code,
     IF(isnan(COLUMNS('^wind_')), NULL, COLUMNS('^wind_')),
     is_day::BIGINT AS is_day,

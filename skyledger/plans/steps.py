@@ -12,7 +12,7 @@ from skyledger.plans.site import Site
 from skyledger.schema import LANDING_SCHEMA, RECORD_COLUMNS
 from skyledger.sources.csv_files import read_csv, write_csv
 from skyledger.sources.database import landing_database
-from skyledger.sources.scratch import output_folder
+from skyledger.sources.scratch import cached, output_folder
 from skyledger.sources.tables import read_readings, read_spread, read_table, stream_table
 from skyledger.streaming.landing import Ingest, TopicArchive
 
@@ -137,8 +137,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill a topic from the landing table, as for a new consumer: one message for each distinct valid row."""
     site = Site.in_folder(spark, output_dir)
-    records = staging.distinct_readings(read_readings(spark, data_dir))
-    publish.publish_records(records, site.topic, site.path("rejected_records"))
+    with cached(messages.to_wire(staging.distinct_readings(read_readings(spark, data_dir)))) as wire_records:
+        publish.publish_records(wire_records, site.topic, site.path("rejected_records"))
     return messages.decode_messages(site.topic.read(spark))
 
 
@@ -163,7 +163,8 @@ def warehouse_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the staging table directly, without the CSV export, and read it from its namespace."""
-    return warehouse.load_staging(read_readings(spark, data_dir), Site.in_folder(spark, output_dir, namespace).warehouse)
+    tables = Site.in_folder(spark, output_dir, namespace).warehouse
+    return warehouse.load_staging(read_readings(spark, data_dir), tables)
 
 
 def materialize_table(
@@ -173,7 +174,8 @@ def materialize_table(
     tables = Site.in_folder(spark, output_dir, namespace).warehouse
     built = warehouse.rebuild_model_tables(staging.to_staging(read_readings(spark, data_dir)), tables)
     sizes = [F.count("*").alias("row_count"), F.count_distinct("location_id").alias("locations")]
-    return reduce(DataFrame.union, [table.agg(F.lit(name).alias("table_name"), *sizes) for name, table in built.items()])
+    reports = [table.agg(F.lit(name).alias("table_name"), *sizes) for name, table in built.items()]
+    return reduce(DataFrame.union, reports)
 
 
 def materialize_view(

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_start
 from skyledger.functions.numbers import finite, sorted_percentile
-from skyledger.operators.series import by_hour, hourly_series, plausible_temperature
+from skyledger.operators.series import by_hour, hourly_series, hours_later, plausible_temperature, with_run
 
 
 def find_gaps(readings: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def find_flatlines(
     """Runs of consecutive hours in which a measure stays exactly the same, as a stuck sensor's does."""
 
     def flatlines_of(measure: str) -> DataFrame:
-        # Among the hours with one value, consecutive ones keep the same distance from their rank.
-        rank = F.row_number().over(Window.partitionBy("location_id", "reading").orderBy("hour_no"))
-        hours = hourly_series(readings, finite(measure), "reading").withColumn("run", F.col("hour_no") - rank)
-        runs = hours.groupBy("location_id", "reading", "run").agg(
-            hour_start(F.min("hour_no")).alias("first_hour"),
+        hours = hourly_series(readings, finite(measure), "reading").withColumn("before", hours_later("reading", -1))
+        repeats = with_run(hours.where(F.col("reading") == F.col("before")), ["location_id"], "hour_no")
+        # A run starts one hour before its first repeat.
+        runs = repeats.groupBy("location_id", "reading", "run").agg(
+            hour_start(F.min("hour_no") - 1).alias("first_hour"),
             hour_start(F.max("hour_no")).alias("last_hour"),
-            F.count("*").alias("run_hours"),
+            (F.count("*") + 1).alias("run_hours"),
         )
         return runs.where(F.col("run_hours") >= min_hours).select(
             "location_id", F.lit(measure).alias("measure"), "first_hour", "last_hour", "run_hours", "reading"

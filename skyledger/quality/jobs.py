@@ -9,7 +9,7 @@ from skyledger.sources.tables import read_readings, read_spread, read_table
 
 def response_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each archive response's arrays fit its time axis before anything is unnested."""
-    return responses.audit_shapes(read_table(spark, data_dir, "archive_responses"))
+    return responses.audit_shapes(read_spread(spark, data_dir, "archive_responses"))
 
 
 def topic_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

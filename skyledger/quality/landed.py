@@ -7,9 +7,10 @@ from skyledger.functions.clock import format_local, hour_number, hour_start, mon
 from skyledger.functions.numbers import finite
 from skyledger.functions.text import message_key, numeric_key
 from skyledger.operators.series import placed_in_time, with_family
-from skyledger.operators.skew import splittable
+from skyledger.operators.shuffles import join_skewed
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LANDING_COLUMNS, MEASURE_FIELDS, MEASURES
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import store
 
 
@@ -42,7 +43,7 @@ def find_revision_conflicts(landed: DataFrame) -> DataFrame:
 
     differing = [F.when(varies(name), name) for name in LANDING_COLUMNS if name not in key]
     return (
-        versions.join(splittable(revised), key)
+        join_skewed(versions, revised, key)
         .groupBy(key)
         .agg(
             F.count("*").alias("versions"),
@@ -60,7 +61,8 @@ def profile_measures(landed: DataFrame) -> DataFrame:
     )
     # Measures repeat a lot, so a histogram is small and everything else follows from it.
     group = ["local_month", "measure"]
-    histogram = wide.unpivot("local_month", list(MEASURES), "measure", "value").groupBy(*group, "value").count()
+    long = wide.unpivot("local_month", list(MEASURES), "measure", "value")
+    histogram = materialize(long.groupBy(*group, "value").count())
     value, rows = finite("value"), F.col("count")
 
     def rows_where(condition: Column) -> Column:
@@ -116,6 +118,7 @@ def quarantine(landed: DataFrame, weather_codes: DataFrame, path: str) -> DataFr
     Returns the number of rows that break each rule, per location and time.
     """
     verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
-    stored = store(with_broken_rules(landed, weather_codes).withColumn("verdict", verdict), path, partition_by="verdict")
+    checked = with_broken_rules(landed, weather_codes).withColumn("verdict", verdict)
+    stored = store(checked, path, partition_by="verdict")
     breaches = stored.where(F.col("verdict") == "quarantined").withColumn("rule_name", F.explode("broken_rules"))
     return breaches.groupBy("location_id", "date_local", "rule_name").agg(F.count("*").alias("bad_rows"))

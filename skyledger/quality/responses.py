@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import finite
 from skyledger.operators import archive
 
 
@@ -11,7 +10,8 @@ def audit_shapes(responses: DataFrame) -> DataFrame:
     """For each successful response: whether its arrays fit its axis, and how many values are null or not finite."""
 
     def add_missing(total: Column, values: Column) -> Column:
-        return F.coalesce(total + F.array_size(F.filter(values, lambda value: finite(value).isNull())), total)
+        missing = F.filter(values, lambda value: value.isNull() | F.isnan(value) | (F.abs(value) == float("inf")))
+        return F.coalesce(total + F.array_size(missing), total)
 
     none = F.lit(0).cast("long")
     return archive.successful(responses).select(

@@ -1,6 +1,8 @@
 -- uses: hourly_values
 WITH present AS (
-    UNPIVOT (SELECT location_id, local_hour, any_temperature AS temperature_2m, wind AS wind_speed_10m FROM hourly_values)
+    UNPIVOT (
+        SELECT location_id, local_hour, any_temperature AS temperature_2m, wind AS wind_speed_10m FROM hourly_values
+    )
     ON temperature_2m, wind_speed_10m INTO NAME measure VALUE reading
 ), labelled AS (
     SELECT

@@ -1,6 +1,7 @@
 -- uses: decoded_messages
 WITH sent AS (
-    SELECT msg_offset, msg_key, struct_pack(*COLUMNS(* EXCLUDE (msg_offset, appended_at))) AS whole FROM decoded_messages
+    SELECT msg_offset, msg_key, struct_pack(*COLUMNS(* EXCLUDE (msg_offset, appended_at))) AS whole
+    FROM decoded_messages
 ), landed AS (
     SELECT whole, count(*) AS copies FROM (SELECT struct_pack(*COLUMNS(*)) AS whole FROM weather_data) GROUP BY whole
 )

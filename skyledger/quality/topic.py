@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import computed_once
 from skyledger.functions.clock import seconds_between
 from skyledger.functions.strict_json import document_object, field_name, json_type, parse_marked_fields
 from skyledger.functions.text import utf8_text
-from skyledger.operators.messages import computed_once, decode_messages
+from skyledger.operators.messages import decode_messages
 from skyledger.operators.running import id_tiers, with_earlier_max
-from skyledger.operators.skew import splittable
+from skyledger.operators.shuffles import join_skewed, narrowed_if_few
 from skyledger.operators.staging import count_copies
 from skyledger.schema import LANDING_COLUMNS, RECORD_FIELDS, WIRE_NAMES
 from skyledger.sources.scratch import materialize
@@ -19,16 +20,15 @@ LATENESS_LIMITS_SECONDS = {"late_over_hour": 3_600, "late_over_day": 86_400, "la
 def reconcile(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """For each message: 'landed' if a landed row equals it, 'differs' if one only shares its key, else 'missing'."""
     decoded = decode_messages(messages, ["msg_offset", *LANDING_COLUMNS])
+    relevant = narrowed_if_few(landed, F.xxhash64("msg_key"), messages.select(F.xxhash64(utf8_text("msg_key"))))
     # Whole rows are compared as structs, in which nulls equal nulls.
     row = F.struct(*LANDING_COLUMNS).alias("row")
-    copies = count_copies(landed).select(row, "copies")
-    keys = landed.select("msg_key", F.lit(True).alias("key_landed")).distinct()
+    copies = count_copies(relevant).select(row, "copies")
+    keys = relevant.select("msg_key", F.lit(True).alias("key_landed")).distinct()
+    matched = join_skewed(decoded.select("msg_offset", "msg_key", row), copies, ["row"], "left")
     status = F.when(F.col("copies") > 0, "landed").when(F.col("key_landed"), "differs").otherwise("missing")
-    return (
-        decoded.select("msg_offset", "msg_key", row)
-        .join(copies, "row", "left")
-        .join(splittable(keys), "msg_key", "left")
-        .select("msg_offset", "msg_key", status.alias("status"), F.coalesce("copies", F.lit(0)).alias("landed_copies"))
+    return join_skewed(matched, keys, ["msg_key"], "left").select(
+        "msg_offset", "msg_key", status.alias("status"), F.coalesce("copies", F.lit(0)).alias("landed_copies")
     )
 
 
@@ -48,9 +48,8 @@ def measure_lateness(messages: DataFrame) -> DataFrame:
 
 def find_schema_drift(messages: DataFrame) -> DataFrame:
     """Every field name and JSON type seen on the topic, how often and between which offsets, and if it is declared."""
-    document = F.col("document")
     parsed = messages.select("msg_offset", computed_once(parse_marked_fields(utf8_text("msg_value"))).alias("document"))
-    fields = document_object(document)
+    fields = document_object("document")
     # Nearly all messages share a few shapes, so shapes are counted first and only those are taken apart.
     shapes = parsed.groupBy(
         F.map_keys(fields).alias("names"), F.transform(F.map_values(fields), json_type).alias("types")

@@ -161,7 +161,8 @@ def _choose_cells(
             visit = (border < reach[:, None]) & (known.first_day_of_cell < days[:, None])
             visit[np.arange(len(batch)), home] = False
             offsets = np.concatenate([[0], visit.sum(axis=1).cumsum()]).astype(np.int32)
-            yield batch.drop_columns("bound").append_column("cells", pa.ListArray.from_arrays(offsets, visit.nonzero()[1]))
+            cells = pa.ListArray.from_arrays(offsets, visit.nonzero()[1])
+            yield batch.drop_columns("bound").append_column("cells", cells)
 
 
 def _bound_from_early_curves(index: _Index, curves: np.ndarray, days: np.ndarray, count: int) -> np.ndarray:

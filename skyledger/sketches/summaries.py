@@ -47,13 +47,16 @@ def summarise_days(landed: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_LOG2_BUCKETS)
 
     days = landed.where(F.isnotnull("date_local")).groupBy(day_of("date_local").alias("local_day"))
-    return days.agg(F.count("*").alias("rows"), sketch("msg_key").alias("keys"), sketch("location_id").alias("locations"))
+    return days.agg(
+        F.count("*").alias("rows"), sketch("msg_key").alias("keys"), sketch("location_id").alias("locations")
+    )
 
 
 def distinct_counts(day_summaries: DataFrame) -> DataFrame:
     """Distinct keys and locations per day, per month and overall, from the daily summaries alone."""
     starts = {"day": F.col("local_day"), "month": month_of("local_day"), "all": F.lit(None).cast("date")}
-    periods = day_summaries.withColumns(starts).unpivot(["rows", "keys", "locations"], list(starts), "grain", "period_start")
+    labelled = day_summaries.withColumns(starts)
+    periods = labelled.unpivot(["rows", "keys", "locations"], list(starts), "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(
         F.sum("rows").alias("landed_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),

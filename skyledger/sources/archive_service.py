@@ -80,7 +80,8 @@ class CalledArchive:
         in_order = Window.partitionBy("parameters").orderBy("requested_at", "request_id")
         firsts = requests.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") == 1).drop("turn")
         first_answers = self._call_in_turn(firsts)
-        failed = requests.join(first_answers.where(~F.col("http_status").eqNullSafe(HTTP_OK)), "request_id", "left_semi")
+        refusals = first_answers.where(~F.col("http_status").eqNullSafe(HTTP_OK))
+        failed = requests.join(refusals, "request_id", "left_semi")
         repeats = requests.join(failed.select("parameters"), "parameters", "left_semi")
         return first_answers.unionByName(self._call_in_turn(repeats.join(first_answers, "request_id", "left_anti")))
 

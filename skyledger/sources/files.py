@@ -1,6 +1,6 @@
 """Small file operations on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -45,3 +45,20 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+def replace_files(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None, **options: object
+) -> None:
+    """Write rows in place of an earlier output of the same kind. A folder that holds anything else is refused."""
+
+    def is_earlier_output(name: str) -> bool:
+        if name.startswith("part-"):
+            return f".{file_format}" in name
+        return name in ("_SUCCESS", "_temporary") or name.startswith((f"{partition_by}=", ".spark-staging-"))
+
+    strangers = [name for name in SharedPath(rows.sparkSession, path).child_names() if not is_earlier_output(name)]
+    if strangers:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {strangers[0]}.")
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
+    writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)

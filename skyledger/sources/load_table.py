@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import replace_files
 from skyledger.sources.tables import read_if_present
 
 
@@ -27,7 +28,7 @@ class LoadTable:
     schema: StructType | str
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.mode("overwrite").parquet(self._load_path(load_id))
+        replace_files(rows, self._load_path(load_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_if_present(spark, self.path, self.schema).drop("load_id")

@@ -1,15 +1,15 @@
 """A Parquet table partitioned by day or month, in which a change costs only the periods it touches."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import day_of, month_of
-from skyledger.sources.files import SharedPath
+from skyledger.sources.files import SharedPath, replace_files
 from skyledger.sources.tables import empty_table
 
 _PERIOD = "period"
@@ -19,7 +19,7 @@ class PeriodTable:
     """Upserts by dynamic partition overwrite, for one writer at a time.
 
     Spark swaps partitions one by one, so a crash could lose rows that stood nowhere else. New content is therefore
-    staged beside the table and noted as pending first; the next use of the table completes a swap that was cut short.
+    staged beside the table and noted as pending first; the next write completes a swap that was cut short.
     The time column must not be null. Lists of periods are bounded by the calendar, not by the rows.
     """
 
@@ -38,36 +38,44 @@ class PeriodTable:
         self._staged_path = f"{path}.staged"
         self._pending = SharedPath(spark, f"{path}.pending")
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that rows with the table's time column fall in."""
-        return [row[0] for row in rows.select(self._period).distinct().collect()]
+    def read(self) -> DataFrame:
+        """The whole table. This never writes: periods in mid-swap are read from their staged copy."""
+        swapping = self._swapping_periods()
+        settled = self._read(self._path, self._stored_periods(self._path) - swapping)
+        return settled.unionByName(self._read(self._staged_path, swapping)) if swapping else settled
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only some of its periods."""
+    def read_for_update(self, near: DataFrame | None = None) -> DataFrame:
+        """For the writer: the whole table, or the periods that the `near` rows fall in. Later appends don't show."""
         self._finish_swap()
-        return self._read(self._path, periods).drop(_PERIOD)
+        stored = self._stored_periods(self._path)
+        return self._read(self._path, self._periods_of(near) if stored and near is not None else stored)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows, which are read twice and so should be cached."""
         self._finish_swap()
-        self._writer(rows).mode("append").parquet(self._path)
+        # Ranges give every task a like share, whether the rows fill one period or are strewn over many.
+        shares = self._labelled(rows).repartitionByRange(_PERIOD, F.xxhash64(*self._schema.names))
+        shares.write.partitionBy(_PERIOD).mode("append").parquet(self._path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not depend on it."""
         self._finish_swap()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path)
+        replace_files(self._labelled(rows).hint("rebalance", _PERIOD), self._path, partition_by=_PERIOD)
 
     def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that the `touched` rows fall in by `change(their stored rows)`."""
         self._finish_swap()
         if not self._stored_periods(self._path):
-            self.append(change(empty_table(self._spark, self._schema)))
+            self.append(change(self._no_rows()))
             return
-        periods = self.periods_of(touched)
+        periods = self._periods_of(touched)
         if not periods:
             return
-        changed = change(self.read(periods))
-        self._writer(changed).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staged_path)
-        self._pending.write_text(json.dumps(periods))
+        changed = self._labelled(change(self._read(self._path, periods)))
+        # Every task writes a file for each period it holds. With many periods, gathering them first is worth a shuffle.
+        gathered = changed.hint("rebalance", _PERIOD) if len(periods) > 4 else changed
+        replace_files(gathered, self._staged_path, partition_by=_PERIOD)
+        self._pending.write_text(json.dumps(sorted(periods)))
         self._finish_swap()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -78,33 +86,36 @@ class PeriodTable:
         """Replace the stored rows whose keys occur in `touched` by `rows`; a touched key without a row is deleted."""
         self.rewrite(touched, lambda stored: stored.join(touched, list(keys), "left_anti").unionByName(rows))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives each period few files, yet spreads a very large period over many tasks.
-        labelled = rows.select(*self._schema.names, self._period.alias(_PERIOD))
-        return labelled.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD)
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, self._period.alias(_PERIOD))
 
     def _stored_periods(self, path: str) -> set[str]:
         prefix = f"{_PERIOD}="
         names = SharedPath(self._spark, path).child_names()
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _read(self, path: str, periods: Collection[str] | None = None) -> DataFrame:
-        stored = self._stored_periods(path)
-        wanted = sorted(stored if periods is None else stored.intersection(periods))
-        schema = StructType([*self._schema, StructField(_PERIOD, StringType())])
-        if not wanted:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*[f"{path}/{_PERIOD}={period}" for period in wanted])
+    def _periods_of(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._period).distinct().collect()}
 
-    def _finish_swap(self) -> None:
+    def _read(self, path: str, periods: set[str]) -> DataFrame:
+        folders = [f"{path}/{_PERIOD}={period}" for period in sorted(periods & self._stored_periods(path))]
+        return self._spark.read.schema(self._schema).parquet(*folders) if folders else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        return empty_table(self._spark, self._schema)
+
+    def _swapping_periods(self) -> set[str]:
+        """A note that was cut short counts as none, because the swap only begins once the note is whole."""
         note = self._pending.read_text()
-        if not note.endswith("]"):
+        return set(json.loads(note)) if note.endswith("]") else set()
+
+    def _finish_swap(self) -> None:
+        swapping = self._swapping_periods()
+        if not swapping:
             return
-        staged = self._read(self._staged_path).write.partitionBy(_PERIOD)
-        staged.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        swap = self._labelled(self._read(self._staged_path, swapping)).write.partitionBy(_PERIOD)
+        swap.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
         # A dynamic overwrite leaves a period alone if it has no rows for it.
-        emptied = (set(json.loads(note)) - self._stored_periods(self._staged_path)) & self._stored_periods(self._path)
-        for period in emptied:
-            empty_table(self._spark, self._schema).write.mode("overwrite").parquet(f"{self._path}/{_PERIOD}={period}")
+        for period in (swapping - self._stored_periods(self._staged_path)) & self._stored_periods(self._path):
+            replace_files(self._no_rows(), f"{self._path}/{_PERIOD}={period}")
         self._pending.write_text("")

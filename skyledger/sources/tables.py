@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schema
-from skyledger.sources.files import SharedPath
+from skyledger.sources.files import SharedPath, replace_files
 
 TABLE_SCHEMAS = {
     "weather_data": schema.LANDING_SCHEMA,
@@ -39,16 +39,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle. A large table has enough splits and is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Repartition rows whose file scan would leave cores idle. A large table has enough splits and is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).select().rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as the whole content of a Parquet table, and return that table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    replace_files(rows, path, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,7 +74,7 @@ def stream_parquet(
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a plain path to be a folder; a pattern matches a single file as well.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return spread(reader.parquet(f"{parent}{separator}{{{name}}}"), read_if_present(spark, path, table_schema))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

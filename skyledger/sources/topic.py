@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_wall_clock
 from skyledger.schema import MESSAGE_SCHEMA
+from skyledger.sources.files import SharedPath
 from skyledger.sources.tables import read_if_present, stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
@@ -48,6 +49,7 @@ class FolderTopic:
         return read_if_present(spark, self.path, MESSAGE_SCHEMA)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        SharedPath(spark, self.path).make_folder()
         return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
 
 

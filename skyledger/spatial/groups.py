@@ -10,7 +10,7 @@ from skyledger.operators.components import with_component
 from skyledger.operators.locations import location_positions
 from skyledger.operators.proximity import link_points
 from skyledger.operators.series import hourly_readings, hours_later
-from skyledger.operators.skew import splittable
+from skyledger.operators.shuffles import join_skewed
 
 
 def cluster_locations(readings: DataFrame, link_km: float = 10.0) -> DataFrame:
@@ -18,12 +18,12 @@ def cluster_locations(readings: DataFrame, link_km: float = 10.0) -> DataFrame:
     reported = readings.where(F.isnotnull("location_id") & is_valid_position())
     points, near = link_points(reported.select("location_id", "latitude", "longitude").distinct(), link_km)
     ids = points.groupBy("location_id").agg(F.min("node").alias("node"))
-    moved = points.withColumnRenamed("node", "a").join(splittable(ids.withColumnRenamed("node", "b")), "location_id")
+    moved = join_skewed(points.withColumnRenamed("node", "a"), ids.withColumnRenamed("node", "b"), ["location_id"])
     members = with_component(ids, near.unionByName(moved.select("a", "b")))
     clusters = members.groupBy("component").agg(
         F.min("location_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(splittable(clusters), "component").select("location_id", "cluster_id", "cluster_size")
+    return join_skewed(members, clusters, ["component"]).select("location_id", "cluster_id", "cluster_size")
 
 
 def wet_cells(readings: DataFrame, positions: DataFrame, min_mm: float) -> DataFrame:

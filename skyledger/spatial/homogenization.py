@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.shuffles import spread_by
 from skyledger.sources.scratch import materialize
 from skyledger.spatial.neighbours import sea_level_days, with_neighbour_median
 
@@ -32,7 +33,8 @@ def homogenize(readings: DataFrame, radius_km: float = 50.0, min_shift: float =
 
     # A location has one element per calendar day.
     day = F.struct("local_day", F.col("mean").alias("mean_temperature"), "neighbours", "departure")
-    series = departures.groupBy("location_id").agg(F.sort_array(F.collect_list(day)).alias("day"))
+    locations = spread_by(departures, "location_id").groupBy("location_id")
+    series = locations.agg(F.sort_array(F.collect_list(day)).alias("day"))
     days = (
         series.withColumn("step", shifts_of("day.departure"))
         .select("location_id", F.inline(F.arrays_zip("day", "step")))

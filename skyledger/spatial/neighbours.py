@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import finite
 from skyledger.operators.locations import location_positions
 from skyledger.operators.proximity import pairs_within
-from skyledger.operators.series import HOURS_PER_DAY, by_day, complete_days, day_curves
+from skyledger.operators.series import HOURS_PER_DAY, complete_days, day_curves
+from skyledger.operators.shuffles import spread_by
 from skyledger.sources.scratch import materialize
 
 LAPSE_RATE_PER_METRE = 0.0065
@@ -78,9 +79,9 @@ def correlate_with_lags(
         .where("location_a < location_b")
     )
     days = day_curves(readings, finite("precipitation")).select("location_id", "local_day", "curve")
-    matched = pairs.join(days.toDF("location_a", "local_day", "curve_a"), "location_a").join(
-        _three_days_around(days).toDF("location_b", "local_day", "curve_b"), ["location_b", "local_day"]
-    )
+    second_key = ["location_b", "local_day"]
+    with_first = spread_by(pairs.join(days.toDF("location_a", "local_day", "curve_a"), "location_a"), *second_key)
+    matched = with_first.join(_three_days_around(days).toDF(*second_key, "curve_b"), second_key)
     hours = (
         matched.withColumn("lag_hours", F.explode(F.lit(list(range(-max_lag_hours, max_lag_hours + 1)))))
         .select("*", F.posexplode("curve_a").alias("hour", "a"))
@@ -95,11 +96,8 @@ def correlate_with_lags(
 
 def _three_days_around(days: DataFrame) -> DataFrame:
     """For each day with a curve, or next to one: the 72 hours from the day before to the day after."""
+    shifted = days.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
     no_hours = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
-    shift = F.col("shift")
-    padded = days.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).select(
-        "location_id", F.date_add("local_day", shift).alias("local_day"), F.when(shift == 0, F.col("curve")).alias("curve")
-    )
-    padded = padded.repartition("location_id").groupBy("location_id", "local_day").agg(F.max("curve").alias("curve"))
-    around = [F.coalesce(F.max("curve").over(by_day().rangeBetween(day, day)), no_hours) for day in (-1, 0, 1)]
-    return padded.select("location_id", "local_day", F.concat(*around))
+    curves = [F.first(F.when(F.col("shift") == shift, F.col("curve")), ignorenulls=True) for shift in (-1, 0, 1)]
+    around = [F.coalesce(curve, no_hours) for curve in curves]
+    return shifted.groupBy("location_id", F.date_sub("local_day", "shift")).agg(F.concat(*around))

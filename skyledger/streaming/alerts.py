@@ -1,24 +1,19 @@
 """Alerts on the weather itself: heavy precipitation, strong wind and unusual temperatures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of, hour_number, hour_of_day, hour_start, interval
+from skyledger.functions.clock import day_of, each_day, hour_number, hour_of_day, hour_start, interval
 from skyledger.functions.numbers import finite, rounded_total
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import hourly_series, placed_in_time, plausible_temperature, with_run
-from skyledger.sources.files import SharedPath
+from skyledger.sources.files import SharedPath, replace_files
 from skyledger.sources.load_table import LoadTable
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
 from skyledger.streaming.base import StreamJob
 
 
-def _each_day(start: Column, end: Column) -> Column:
-    """A row for every day from one time's to another's."""
-    return F.explode(F.sequence(day_of(start), day_of(end)))
-
-
 class RainAlerts(StreamJob):
     """Alerts for sliding periods whose precipitation reaches a threshold.
 
@@ -43,12 +38,14 @@ class RainAlerts(StreamJob):
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         hour, reach = F.col("local_hour"), interval(self.period_hours - 1, "hour")
         with cached(self._latest(batch)) as new:
-            self.hours.append(new)
-            touched = new.select("location_id", _each_day(hour - reach, hour).alias("day")).distinct()
+            start_days = each_day(hour - reach, hour)
+            touched = new.select("location_id", start_days.alias("day")).distinct()
             last_needed = F.date_add(day_of(hour), 1).cast("timestamp_ntz") + reach
-            days = self.hours.periods_of(new.select(_each_day(hour - reach, last_needed).alias("local_hour")))
-            hours = self.hours.read(days).withColumn("day", _each_day(hour - reach, hour))
-            hours = self._latest(hours.join(touched, ["location_id", "day"], "left_semi"), "day")
+            needed = new.select(each_day(hour - reach, last_needed).alias("local_hour"))
+            earlier = self.hours.read_for_update(near=needed)
+            earlier = earlier.withColumn("day", start_days).join(touched, ["location_id", "day"], "left_semi")
+            self.hours.append(new)
+            hours = self._latest(earlier.unionByName(new.withColumn("day", start_days)), "day")
             self.alerts.upsert(self._alerts(hours), ["location_id", "day"], touched)
 
     def result(self) -> DataFrame:
@@ -66,7 +63,10 @@ class RainAlerts(StreamJob):
         return (
             periods.where(day_of("period.start") == F.col("day"))
             .groupBy("location_id", "day", F.col("period.start").alias("period_start"))
-            .agg(rounded_total(F.sum("precipitation")).alias("total_mm"), F.count("*").cast("int").alias("hours_present"))
+            .agg(
+                rounded_total(F.sum("precipitation")).alias("total_mm"),
+                F.count("*").cast("int").alias("hours_present"),
+            )
             .where(F.col("total_mm") >= self.threshold_mm)
         )
 
@@ -95,12 +95,12 @@ class WindEpisodes(StreamJob):
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         time, key, by_day = F.col("date_local"), ["location_id", "first_time"], ["location_id", "day"]
         with cached(batch) as new:
-            self.readings.append(new)
-            near = new.select("location_id", _each_day(time - self.max_pause, time + self.max_pause).alias("day"))
-            spanned = self.episodes.read().withColumn("day", _each_day(F.col("first_time"), F.col("last_time")))
+            near = new.select("location_id", each_day(time - self.max_pause, time + self.max_pause).alias("day"))
+            spanned = self.episodes.read_for_update().withColumn("day", each_day("first_time", "last_time"))
             dissolved = spanned.join(near.distinct(), by_day, "left_semi").select(key).distinct()
             days = spanned.join(dissolved, key, "left_semi")
-            stored = self.readings.read(self.readings.periods_of(days.select(F.col("day").alias("date_local"))))
+            stored = self.readings.read_for_update(near=days.select(F.col("day").alias("date_local")))
+            self.readings.append(new)
             freed = stored.withColumn("day", day_of(time)).join(days, by_day)
             freed = freed.where(time.between(F.col("first_time"), F.col("last_time"))).select(new.columns)
             with cached(self._episodes(new.unionByName(freed))) as formed:
@@ -175,6 +175,6 @@ class BaselineDepartures(StreamJob):
         path = f"{self.folder}/baseline"
         built = SharedPath(self.spark, f"{path}.built")
         if not built.exists():
-            baseline.write.mode("overwrite").parquet(path)
+            replace_files(baseline, path)
             built.write_text("")
         return self.spark.read.schema(baseline.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import with_family
 from skyledger.plans.daily_table import DailyTable
+from skyledger.sources.files import replace_files
 from skyledger.sources.tables import read_if_present
 from skyledger.streaming.base import StreamJob
 
@@ -51,7 +52,7 @@ class CurrentConditions(StreamJob):
         return readings.groupBy("location_id").agg(newest.alias("newest")).select("newest.*")
 
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
-        with_family(batch, self.weather_codes).select(self._columns).write.mode("overwrite").parquet(self._path)
+        replace_files(with_family(batch, self.weather_codes).select(self._columns), self._path)
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, self._path, self.SCHEMA)

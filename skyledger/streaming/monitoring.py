@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import epoch, hour_number, hour_start, interval, seconds_between
+from skyledger.functions.clock import each_day, epoch, hour_number, hour_start, interval, seconds_between
 from skyledger.operators.messages import decode_messages, unpack_messages
 from skyledger.operators.series import with_run
 from skyledger.operators.validation import accepted_records, judge_posts
@@ -42,13 +42,13 @@ class IngestMetrics(StreamJob):
             F.count_if(F.isnull("location_id") | F.isnull("date_local")).alias("unusable"),
             F.count_if(F.col("appended_at") - F.col("date_utc") > interval(24, "hour")).alias("backfilled"),
         )
-        with cached(tallies):
-            self.tallies.append(tallies.withColumn("load_id", F.lit(load_id)))
-            touched = tallies.select("arrival_hour").distinct()
-            # A batch that is delivered again leaves the same tallies under the same load id, so they count once.
-            stored = self.tallies.read(self.tallies.periods_of(touched)).join(touched, "arrival_hour", "left_semi")
+        with cached(tallies.withColumn("load_id", F.lit(load_id))) as new:
+            touched = new.select("arrival_hour").distinct()
+            earlier = self.tallies.read_for_update(near=new).join(touched, "arrival_hour", "left_semi")
+            self.tallies.append(new)
             totals = [F.sum(name).alias(name) for name in ("messages", "value_bytes", "unusable", "backfilled")]
-            hours = stored.distinct().groupBy("arrival_hour")
+            # A batch that is delivered again leaves the same tallies under the same load id, so they count once.
+            hours = earlier.unionByName(new).distinct().groupBy("arrival_hour")
             metrics = hours.agg(F.count_distinct("location_id").alias("locations"), *totals)
             self.metrics.upsert(metrics, ["arrival_hour"], touched)
 
@@ -87,7 +87,7 @@ class FeedOutages(StreamJob):
         with cached(hours):
             unsettled = F.isnull("resumed_at") | (F.col("resumed_at") >= _time_literal(hours, F.min("alive_from")))
             unsettled = F.coalesce(unsettled, F.lit(False))
-            reopened = self.spells.read().where(unsettled).select(hours.columns)
+            reopened = self.spells.read_for_update().where(unsettled).select(hours.columns)
             signs_of_life = reopened.unionByName(hours)
             spells = self._spells(signs_of_life, now=_time_literal(signs_of_life, F.max("silent_from")))
             self.spells.rewrite(signs_of_life, lambda stored: stored.where(~unsettled).unionByName(spells))
@@ -139,11 +139,12 @@ class DeliveryCheck(StreamJob):
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         at, reach = F.col("at"), interval(2 * self.deadline_seconds, "second")
         with cached(batch) as new:
+            needed = new.select(each_day(at - reach, at + reach).alias("at"))
+            earlier = self._slotted(self.events.read_for_update(near=needed))
             self.events.append(new)
-            days = F.explode(F.sequence((at - reach).cast("date"), (at + reach).cast("date")))
-            stored = self.events.read(self.events.periods_of(new.select(days.alias("at"))))
-            touched = self._slotted(new).select(*self.SLOT_KEY).distinct()
-            events = self._slotted(stored).join(touched, list(self.SLOT_KEY), "left_semi").distinct()
+            arrived = self._slotted(new)
+            touched = arrived.select(*self.SLOT_KEY).distinct()
+            events = earlier.join(touched, list(self.SLOT_KEY), "left_semi").unionByName(arrived).distinct()
             with cached(self._match(events)) as checked:
                 self.deliveries.upsert(checked, ["post_id"], touched=checked.select("post_id", "received_at"))
 

@@ -100,7 +100,8 @@ def _readings() -> list[dict]:
     on_the_meridian = [(10.0, 179.97), (10.0, -179.97), (10.01, 180.0), (10.01, -180.0), (10.0, 179.97)]
     at_the_pole = [(90.0, 0.0), (89.95, 10.0), (89.95, -170.0), (89.9, 100.0)]
     for number, (latitude, longitude) in enumerate(on_the_meridian + at_the_pole):
-        rows += _series(9000 + number, clock_change, 6 * 24, latitude=latitude, longitude=longitude, city=f"C{number % 4}")
+        site = {"latitude": latitude, "longitude": longitude, "city": f"C{number % 4}"}
+        rows += _series(9000 + number, clock_change, 6 * 24, **site)
     rows += _series(-5, datetime(1969, 12, 29), 6 * 24, latitude=-33.0, elevation=None)
     rows += _series(2**63 - 1, datetime(2023, 12, 29), 6 * 24, latitude=91.0)
     rows += [reading(9100, hour(24 * 28 + step), is_day=1, apparent_temperature=5.0) for step in range(8 * 24)]
@@ -119,7 +120,7 @@ def _readings() -> list[dict]:
 
 def _messages() -> list[dict]:
     rows = [message(FIRST_ID + number, value) for number, value in enumerate([*ODD_BODIES, b"\x81\xff{}"])]
-    rows += [message(FIRST_ID + 500 + number, reading(), msg_key=key) for number, key in enumerate([None, b"", b"\xff"])]
+    rows += [message(FIRST_ID + 500 + at, reading(), msg_key=key) for at, key in enumerate([None, b"", b"\xff"])]
     stormy = [reading(9200, hour(at), precipitation=2.5, wind_speed_10m=30.0) for at in (21, 24, 27.0001, 27.5, 40, 21)]
     stormy += [reading(9200, hour(27), precipitation=0.0), reading(9201, datetime(1969, 12, 31, 23), precipitation=5.0)]
     rows += [message(number - 10, row, hour(3 * number + number // 4)) for number, row in enumerate(stormy)]
@@ -176,7 +177,7 @@ def _responses() -> list[dict]:
     rows = [response(FIRST_ID + number, **change) for number, change in enumerate(changes)]
     scripts = {100: [500] * 6 + [200], 101: [429, 200], 102: [502, 504, 500, 500, 500, 200], 103: [200], 105: [500]}
     for asked, statuses in scripts.items():
-        rows += [response(FIRST_ID + asked * 10 + call, FIRST_ID + asked, status) for call, status in enumerate(statuses)]
+        rows += [response(FIRST_ID + asked * 10 + at, FIRST_ID + asked, status) for at, status in enumerate(statuses)]
     return rows
 
 
@@ -206,7 +207,7 @@ def _places() -> list[dict]:
         place(FIRST_ID + 6, 131.2, 34.0, city="Swapped"),
         {**place(FIRST_ID + 7, -33.0), "address": None},
     ]
-    return rows + [place(FIRST_ID + 10 + number, -40.0, float(number), city=text) for number, text in enumerate(ODD_TEXTS)]
+    return rows + [place(FIRST_ID + 10 + at, -40.0, float(at), city=text) for at, text in enumerate(ODD_TEXTS)]
 
 
 def write_awkward_tables(source_dir: str, folder: Path) -> None:

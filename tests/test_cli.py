@@ -13,7 +13,8 @@ def test_help_lists_every_job_with_its_purpose():
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, folder):
-    main(["dashboard_temperature_trend", "--data-dir", small_dir, "--month", "2024-03-01", "--save-to", f"{folder}/out"])
+    options = ["--data-dir", small_dir, "--month", "2024-03-01", "--save-to", f"{folder}/out"]
+    main(["dashboard_temperature_trend", *options])
     assert {at.replace(day=1) for at in column(spark.read.parquet(f"{folder}/out"), "Date")} == {date(2024, 3, 1)}
 
 

@@ -30,7 +30,8 @@ def assert_blind_to_the_future(spark, data_dir, predictor, model_path, result, o
     known = read_readings(spark, data_dir).where("date_local < TIMESTAMP_NTZ '2024-03-05 13:00:00'")
     scored = {row[:2]: row[output] for row in predictor.score(known, model_path).collect()}
     at_the_edge = [row for row in result if row.issue_hour == datetime(2024, 3, 5, 12)]
-    assert at_the_edge and [scored[row[:2]] for row in at_the_edge] == pytest.approx([row[output] for row in at_the_edge])
+    assert at_the_edge
+    assert [scored[row[:2]] for row in at_the_edge] == pytest.approx([row[output] for row in at_the_edge])
 
 
 def test_the_temperature_forecast_beats_persistence(spark, medium_dir, folder):
@@ -68,11 +69,14 @@ def test_imputed_families_are_mostly_right_without_seeing_the_code(spark, medium
     assert np.mean([np.mean(found) for found in hits.values() if len(found) >= 0.02 * len(result)]) >= 0.6
 
     uncoded = read_readings(spark, medium_dir).withColumn("weather_code", F.lit(None).cast("int"))
-    scored = FamilyImputer(read_table(spark, medium_dir, "weather_codes")).score(uncoded, f"{folder}/models/weather_family")
+    imputer = FamilyImputer(read_table(spark, medium_dir, "weather_codes"))
+    scored = imputer.score(uncoded, f"{folder}/models/weather_family")
     assert imputed.drop("family").exceptAll(scored.drop("family")).isEmpty()
 
 
-@pytest.mark.parametrize("job", [jobs.temperature_forecast, jobs.rain_probability_forecast, jobs.weather_code_imputation])
+@pytest.mark.parametrize(
+    "job", [jobs.temperature_forecast, jobs.rain_probability_forecast, jobs.weather_code_imputation]
+)
 def test_odd_rows_get_predictions_too(spark, awkward_dir, job):
     predictions = [row[-1] for row in job(spark, awkward_dir).collect()]
     assert predictions and all(isinstance(value, str) or np.isfinite(value) for value in predictions)
@@ -88,7 +92,8 @@ def test_without_training_cases_the_forecast_is_persistence(spark, small_dir):
 def test_regimes_are_tight_and_stored(spark, medium_dir, folder):
     hours = defined_rows(medium_dir, "hourly_values", "location_id, local_day, temperature, humidity, wind, mm")
     days = grouped((row[:2], *row[2:]) for row in hours if None not in row)
-    expected = [(*key, *(np.mean(rows, axis=0) * [1, 1, 1, 24]).tolist()) for key, rows in days.items() if len(rows) == 24]
+    complete = {key: rows for key, rows in days.items() if len(rows) == 24}
+    expected = [(*key, *(np.mean(rows, axis=0) * [1, 1, 1, 24]).tolist()) for key, rows in complete.items()]
     result = jobs.weather_regimes(spark, medium_dir, folder).collect()
     assert_same_rows([row[:6] for row in result], expected)
     features, regime = np.array([row[2:6] for row in result]), np.array([row.regime for row in result])

@@ -1,6 +1,9 @@
+import io
 import json
 from datetime import UTC, date, datetime
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from hypothesis import given
@@ -9,7 +12,8 @@ from hypothesis import strategies as st
 from skyledger.operators.messages import decode_messages, encode_messages, to_wire
 from skyledger.plans import steps
 from skyledger.schema import WIRE_NAMES
-from skyledger.sources.csv_files import read_csv, write_csv
+from skyledger.sources import archive_http
+from skyledger.sources.csv_files import read_csv, read_lines, write_csv
 from skyledger.sources.database import landing_database
 from skyledger.sources.files import SharedPath
 from skyledger.sources.load_table import LoadTable
@@ -17,7 +21,7 @@ from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import materialize, shared_root
 from skyledger.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import column, frame, hour, landed, reading
+from tests.builders import column, frame, hour, landed, reading, request
 from tests.compare import assert_same_rows
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 5), date(2024, 2, 5), date(2024, 3, 5)
@@ -41,9 +45,49 @@ def test_csv_is_replaced_and_a_wrong_header_is_an_error(spark, folder):
         read_csv(spark, folder, rows.select("b", "a").schema).collect()
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, folder):
+    Path(folder, "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), folder)
+    assert Path(folder, "notes.txt").exists()
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
+    for name, lines in (("long.csv", 3000), ("short.csv", 2)):
+        Path(folder, name).write_text("".join(f"{name} {number + 1}\n" for number in range(lines)))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    lines = read_lines(small_splits, folder).collect()
+    assert len(lines) == 3002
+    assert all(line.line_text == f"{Path(line.file_name).name} {line.line_no}" for line in lines)
+
+
+def test_an_http_answer_becomes_a_response(monkeypatch):
+    asked = []
+    answer = {
+        "latitude": 34.02,
+        "timezone_abbreviation": "JST",
+        "hourly": {"time": [0, 3600], "is_day": [0, 1], "precipitation": [0.1, None]},
+    }
+
+    def fake_urlopen(url, timeout):
+        asked.append(parse_qs(urlsplit(url).query))
+        if len(asked) > 1:
+            raise HTTPError(url, 429, "Too Many Requests", None, None)
+        return io.BytesIO(json.dumps(answer).encode())
+
+    monkeypatch.setattr(archive_http, "urlopen", fake_urlopen)
+    call = archive_http.HttpCall("https://archive.invalid/v1/archive")
+    response = call(request(1, variables=["precipitation", "is_day"]))
+    assert (asked[0]["hourly"], asked[0]["start_date"]) == (["precipitation,is_day"], ["2024-01-01"])
+    assert (response["location_id"], response["latitude"], response["timezone_abbreviation"]) == (1, 34.02, b"JST")
+    assert list(response["hourly"].values()) == [0, 7200, 3600, [[0.1, None], [0, 1]]]
+    assert call(request(2)) == {"http_status": 429}
+
+
 @given(st.lists(st.tuples(st.text(), st.floats(allow_nan=False, allow_infinity=False)), min_size=50, max_size=50))
 def test_decoding_undoes_encoding(spark, values):
-    rows = landed(spark, [reading(at, hour(at), city=city, elevation=metres) for at, (city, metres) in enumerate(values)])
+    rows = landed(spark, [reading(at, hour(at), city=city, elevation=size) for at, (city, size) in enumerate(values)])
     assert_same_rows(decode_messages(encode_messages(to_wire(rows))), rows, tolerance=0)
 
 
@@ -66,7 +110,8 @@ def test_folder_topic_appends_with_rising_offsets(spark, folder):
 def test_kafka_records_get_unique_offsets_and_utc_times(spark):
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     sent = datetime(2024, 1, 1, tzinfo=UTC)
-    messages = from_kafka_records(frame(spark, schema, [(b"k", b"v", part, at, sent) for part in (0, 1) for at in (0, 1)]))
+    records = [(b"k", b"v", partition, offset, sent) for partition in (0, 1) for offset in (0, 1)]
+    messages = from_kafka_records(frame(spark, schema, records))
     assert len(set(column(messages, "msg_offset"))) == 4
     assert set(column(messages, "appended_at")) == {datetime(2024, 1, 1)}
     assert KafkaTopic("broker:9092", "weather").read_options()["startingOffsets"] == "earliest"
@@ -122,11 +167,11 @@ def months(spark, folder):
 
 
 def test_an_upsert_leaves_the_files_of_other_periods_alone(spark, months):
-    january = months.read(["2024-01-01"]).inputFiles()
+    january = {name for name in months.read().inputFiles() if "period=2024-01" in name}
     rows = frame(spark, DAYS, [(FEBRUARY, 1, 7), (MARCH, 1, 8)])
     months.upsert(rows, ["day", "id"], touched=rows.select("day", "id"))
     assert_same_rows(months.read(), [(JANUARY, 1, 0), (FEBRUARY, 1, 7), (FEBRUARY, 2, 0), (MARCH, 1, 8)])
-    assert months.read(["2024-01-01"]).inputFiles() == january
+    assert january and january <= set(months.read().inputFiles())
 
 
 def test_an_upsert_can_empty_a_period(spark, months):
@@ -134,7 +179,7 @@ def test_an_upsert_can_empty_a_period(spark, months):
     assert_same_rows(months.read(), [(JANUARY, 1, 0)])
 
 
-def test_a_swap_cut_short_is_completed_by_the_next_use(spark, folder, months, monkeypatch):
+def test_a_swap_cut_short_loses_nothing(spark, folder, months, monkeypatch):
     write_text = SharedPath.write_text
 
     def stop_once_noted(self, text):
@@ -149,4 +194,5 @@ def test_a_swap_cut_short_is_completed_by_the_next_use(spark, folder, months, mo
     for file in Path(folder, "table", "period=2024-02-01").iterdir():
         file.unlink()
     reopened = PeriodTable(spark, f"{folder}/table", DAYS, "day", "month")
-    assert_same_rows(reopened.read(), [(JANUARY, 1, 0), (FEBRUARY, 1, 7), (FEBRUARY, 2, 0)])
+    for read in (reopened.read, reopened.read_for_update, reopened.read):
+        assert_same_rows(read(), [(JANUARY, 1, 0), (FEBRUARY, 1, 7), (FEBRUARY, 2, 0)])

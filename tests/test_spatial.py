@@ -80,7 +80,8 @@ def test_a_storm_is_followed_through_a_split_and_a_merge(spark):
 
 def test_expected_arrivals_beat_chance(spark, medium_dir, folder):
     jobs.storm_tracks(spark, medium_dir, folder)
-    wet = {row[:2]: (row[2] or 0) > 0 for row in defined_rows(medium_dir, "hourly_values", "location_id, local_hour, mm")}
+    hours = defined_rows(medium_dir, "hourly_values", "location_id, local_hour, mm")
+    wet = {row[:2]: (row[2] or 0) > 0 for row in hours}
     arrivals = spark.read.parquet(f"{folder}/storm_arrivals").select("location_id", "expected_at").collect()
     assert np.mean([wet[tuple(row)] for row in arrivals if tuple(row) in wet]) > 2 * np.mean(list(wet.values()))
 
@@ -93,7 +94,8 @@ def test_a_planted_shift_is_removed_and_the_neighbours_are_left_alone(spark):
         latitude = 50.0 if station == 6 else 34 + station / 50
         for number in range(20 if station == 5 else 0, 40):
             level = weather[number] + station + chance.gauss(0, 0.15) + 2.5 * (station in (0, 6) and number >= 15)
-            rows += [reading(station, hour(24 * number + at), temperature_2m=level, latitude=latitude) for at in range(24)]
+            steady = {"temperature_2m": level, "latitude": latitude}
+            rows += [reading(station, hour(24 * number + at), **steady) for at in range(24)]
     result = homogenize(landed(spark, rows)).collect()
     assert len(result) == 6 * 40 + 20
     assert [(row.location_id, row.local_day) for row in result if row.shift] == [(0, day(15))]

@@ -145,7 +145,8 @@ def test_the_delivery_deadline_includes_both_ends(spark, folder):
     job = DeliveryCheck(spark, folder)
     posts = frame(spark, "posted_records", [(1, minute(-3), body()), (2, minute(60), body())])
     arrivals = {1: -3.001, 2: 7.001, 3: 7, 4: -3}
-    messages = frame(spark, "topic_messages", [message(offset, reading(), minute(at)) for offset, at in arrivals.items()])
+    sent = [message(offset, reading(), minute(at)) for offset, at in arrivals.items()]
+    messages = frame(spark, "topic_messages", sent)
     job.write_batch(job.transform(posts, messages.limit(0)), "posts")
     assert column(job.undelivered(), "post_id") == [1, 2]
     job.write_batch(job.transform(posts.limit(0), messages), "messages")
