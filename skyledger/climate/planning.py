@@ -7,6 +7,7 @@ from skyledger.functions.clock import day_of_hour, hour_start, month_of
 from skyledger.operators.locations import latest_cities
 from skyledger.operators.running import with_earlier_sum
 from skyledger.operators.series import by_hour, hourly_readings, plausible_temperature, with_family, with_run
+from skyledger.operators.shuffles import join_skewed
 from skyledger.sources.scratch import materialize
 
 CALM_BELOW_KMH = 20
@@ -75,9 +76,8 @@ def rank_cities(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("locations"), F.sum("rated").alias("rated_hours"), F.sum("fine").alias("fine_hours"))
         .withColumn("fine_share", F.col("fine_hours") / F.col("rated_hours"))
     )
-    # Distinct shares are ranked in narrow bands, so neither a month nor a large tie has to fit one task.
-    share = F.col("fine_share")
-    shares = cities.groupBy("local_month", "fine_share").count()
-    ranked = with_earlier_sum(shares, "ahead", F.col("count"), [F.floor(-share * 4096), -share], by=["local_month"])
-    ranks = ranked.select("local_month", "fine_share", (F.col("ahead") + 1).alias("rank_no"))
-    return cities.join(ranks, ["local_month", "fine_share"]).select(*cities.columns, "rank_no")
+    # Ranking the distinct shares means that neither a month nor a large tie has to fit one task.
+    tie = ["local_month", "fine_share"]
+    shares = cities.groupBy(tie).count()
+    ranked = with_earlier_sum(shares, "ahead", F.col("count"), order=[F.desc("fine_share")], by=["local_month"])
+    return join_skewed(cities, ranked, tie).select(*cities.columns, (F.col("ahead") + 1).alias("rank_no"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, each_day, month_of
 from skyledger.functions.numbers import finite
-from skyledger.operators.running import id_tiers, with_earlier_sum
+from skyledger.operators.running import with_earlier_sum
 from skyledger.operators.series import HOURS_PER_DAY, count_hours, placed_in_time, with_run
 from skyledger.schema import MEASURES
 from skyledger.sources.scratch import materialize
@@ -78,7 +78,7 @@ def plan_backfill(requests: DataFrame, readings: DataFrame, daily_quota: int = D
         )
         .drop("month", "run")
     )
-    numbered = with_earlier_sum(materialize(runs), "earlier", F.lit(1), [F.col("start_date"), *id_tiers("location_id")])
+    numbered = with_earlier_sum(runs, "earlier", F.lit(1), order=["start_date", "location_id"])
     earlier = F.col("earlier")
     return numbered.select(
         *runs.columns, (earlier + 1).alias("request_no"), (F.floor(earlier / daily_quota) + 1).alias("run_day")

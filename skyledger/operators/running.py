@@ -1,53 +1,46 @@
-"""Running totals and ranks over an order too long for one task."""
+"""Running totals and ranks over an order too long for one task.
+
+The rows are cut into ranges of about equal size. Windows run within a range, and what came before it is carried in
+from the ranges' totals, of which there is one for each task. The order must tell all rows of a `by` group apart.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Aggregate = Callable[[str], Column]
-Combine = Callable[[Column, Column], Column]
-
-
-def id_tiers(column: str) -> list[Column]:
-    """Tiers for ascending 64-bit ids: whatever the ids, no tier splits into more than 2^22 parts."""
-    return [F.shiftright(column, 42), F.shiftright(column, 21), F.col(column)]
+from skyledger.functions import ColumnOrName
+from skyledger.sources.scratch import cached, materialize
 
 
 def with_earlier_sum(
-    rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of `value` over all earlier rows of the same `by` group; 0 for the first."""
-    summed = _scan(rows.withColumn("_value", value), tiers, by, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-    return summed.select(*rows.columns, F.coalesce("_earlier", F.lit(0)).alias(name))
+    parts = _earlier_parts(rows, value, order, by, F.sum).fillna(0, ["_in_range", "_before_range"])
+    return parts.select(*rows.columns, (F.col("_in_range") + F.col("_before_range")).alias(name))
 
 
 def with_earlier_max(
-    rows: DataFrame, name: str, value: Column, tiers: Sequence[Column], by: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the greatest `value` of all earlier rows of the same `by` group; null for the first."""
-    scanned = _scan(rows.withColumn("_value", value), tiers, by, F.max, F.greatest)
-    return scanned.select(*rows.columns, F.col("_earlier").alias(name))
-
-
-def _scan(rows: DataFrame, tiers: Sequence[Column], by: Sequence[str], total: Aggregate, combine: Combine) -> DataFrame:
-    """Rows are ordered by the tiers, coarse to fine, which must be non-null and together tell all rows apart.
-
-    A window only ever spans the parts of one part of the tier above. What came before that part is carried in from
-    the same scan over the parts' totals. The rows are read more than once, so they should be cheap to produce.
-    """
-    names = [f"_tier_{depth}" for depth in range(len(tiers))]
-    levels = [rows.withColumns(dict(zip(names, tiers)))]
-    for depth in range(len(tiers) - 1, 0, -1):
-        levels.insert(0, levels[0].groupBy(*by, *names[:depth]).agg(total("_value").alias("_value")))
-
-    scanned = None
-    for depth, level in enumerate(levels):
-        parent = [*by, *names[:depth]]
-        siblings = Window.partitionBy(*parent).orderBy(names[depth]).rowsBetween(Window.unboundedPreceding, -1)
-        level = level.withColumn("_earlier", total("_value").over(siblings))
-        if scanned is not None:
-            carried = scanned.select(*parent, F.col("_earlier").alias("_carried"))
-            level = level.join(carried, parent).withColumn("_earlier", combine(F.col("_earlier"), F.col("_carried")))
-        scanned = level
-    return scanned
+    parts = _earlier_parts(rows, value, order, by, F.max)
+    return parts.select(*rows.columns, F.greatest("_in_range", "_before_range").alias(name))
+
+
+def _earlier_parts(
+    rows: DataFrame, value: Column, order: Sequence[ColumnOrName], by: Sequence[str], total: Callable[[str], Column]
+) -> DataFrame:
+    # The ranges come from a random sample, so they are written down before anything relies on them.
+    with cached(rows.withColumn("_value", value)) as valued:
+        ranged = materialize(valued.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+
+    def earlier(within: Sequence[str], in_order: Sequence[ColumnOrName]) -> Column:
+        window = Window.partitionBy(*within).orderBy(*in_order)
+        return total("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    part = [*by, "_range"]
+    totals = ranged.groupBy(part).agg(total("_value").alias("_value"))
+    carried = totals.select(*part, earlier(by, ["_range"]).alias("_before_range"))
+    return ranged.withColumn("_in_range", earlier(part, order)).join(carried, part)

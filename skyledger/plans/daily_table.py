@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of
 from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
 from skyledger.operators.series import on_local_days, placed_in_time
+from skyledger.operators.shuffles import join_skewed
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from skyledger.sources.files import SharedPath
@@ -41,14 +42,14 @@ class DailyTable:
 
     def merge(self, readings: DataFrame) -> None:
         """Bring the location-days of new readings up to date."""
-        with cached(placed_in_time(readings)) as new:
+        with cached(distinct_readings(placed_in_time(readings))) as new:
             touched = _location_days(new)
             self._days.upsert(self._recompute(new, touched), DAILY_KEY, touched)
 
     def merge_and_compare(self, readings: DataFrame) -> DataFrame:
         """Merge, and return the table with each row's `change_kind`: 'inserted', 'updated' or 'unchanged'."""
         measures = F.struct(*DAILY_MEASURES)
-        with cached(placed_in_time(readings)) as new:
+        with cached(distinct_readings(placed_in_time(readings))) as new:
             touched = _location_days(new)
             before = self._days.read_for_update(near=touched).select(*DAILY_KEY, measures.alias("before"))
             compared = self._recompute(new, touched).join(before, list(DAILY_KEY), "left")
@@ -67,7 +68,7 @@ class DailyTable:
             first_day, last_day = touched.agg(F.min("Date"), F.max("Date")).first()
             earlier = earlier.unionByName(on_local_days(self._history, first_day, last_day))
         self._merged.append(new)
-        earlier = earlier.withColumn("Date", day_of("date_local")).join(touched, list(DAILY_KEY), "left_semi")
+        earlier = join_skewed(earlier.withColumn("Date", day_of("date_local")), touched, DAILY_KEY, "left_semi")
         return daily_model(distinct_readings(earlier.drop("Date").unionByName(new)))
 
 

@@ -8,11 +8,10 @@ from skyledger.functions.clock import seconds_between
 from skyledger.functions.strict_json import document_object, field_name, json_type, parse_marked_fields
 from skyledger.functions.text import utf8_text
 from skyledger.operators.messages import decode_messages
-from skyledger.operators.running import id_tiers, with_earlier_max
+from skyledger.operators.running import with_earlier_max
 from skyledger.operators.shuffles import join_skewed, narrowed_if_few
 from skyledger.operators.staging import count_copies
 from skyledger.schema import LANDING_COLUMNS, RECORD_FIELDS, WIRE_NAMES
-from skyledger.sources.scratch import materialize
 
 LATENESS_LIMITS_SECONDS = {"late_over_hour": 3_600, "late_over_day": 86_400, "late_over_week": 604_800}
 
@@ -35,7 +34,7 @@ def reconcile(messages: DataFrame, landed: DataFrame) -> DataFrame:
 def measure_lateness(messages: DataFrame) -> DataFrame:
     """Per location, how far readings arrived behind the newest one on the topic: what a cut-off would lose."""
     timed = decode_messages(messages, ["msg_offset", "location_id", "date_utc"]).where(F.isnotnull("date_utc"))
-    compared = with_earlier_max(materialize(timed), "newest", F.col("date_utc"), id_tiers("msg_offset"))
+    compared = with_earlier_max(timed, "newest", F.col("date_utc"), order=["msg_offset"])
     late = compared.select(
         "location_id", F.floor(seconds_between("date_utc", F.greatest("newest", "date_utc"))).cast("long").alias("late")
     )

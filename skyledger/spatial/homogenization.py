@@ -1,7 +1,5 @@
 """Finding lasting level shifts, as from a moved or replaced sensor, and taking them out of a series."""
 
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -61,8 +59,8 @@ def _departures(days: DataFrame, radius_km: float) -> DataFrame:
 def find_shifts(departures: np.ndarray, min_shift: float, min_days: int) -> np.ndarray:
     """For each day, the size of the level shift that starts on it, else 0. NaN days are skipped.
 
-    The series is split at its most significant step, and so are the parts in turn. Steps too small to matter are then
-    dropped, smallest first, so that a level which comes and goes again is found as well.
+    The series is split at its most significant step, and so are the parts in turn. Steps too small or too doubtful are
+    then dropped, weakest first, so that a level which comes and goes again is found as well.
     """
     known = np.flatnonzero(~np.isnan(departures))
     values = departures[known]
@@ -76,14 +74,24 @@ def find_shifts(departures: np.ndarray, min_shift: float, min_days: int) -> np.n
     cuts.sort()
     shifts = np.zeros(len(departures))
     while cuts:
-        steps = np.diff([np.median(values[start:end]) for start, end in pairwise([0, *cuts, len(values)])])
-        if np.abs(steps).min() >= min_shift:
+        levels = np.split(values, cuts)
+        steps = np.diff([np.median(level) for level in levels])
+        strength = np.abs(steps) / np.maximum(min_shift, MIN_T_STATISTIC * _step_errors(levels))
+        if strength.min() >= 1:
             shifts[known[cuts]] = steps
             break
-        del cuts[np.abs(steps).argmin()]
+        del cuts[strength.argmin()]
     return shifts
 
 
+def _step_errors(levels: list[np.ndarray]) -> np.ndarray:
+    """The standard error of each step. Local weather lasts for days, so successive days count as fewer samples."""
+    noise = np.concatenate([level - level.mean() for level in levels])
+    persistence = np.clip(noise[1:] @ noise[:-1] / max(noise @ noise, 1e-12), 0, 0.95)
+    days = np.array([len(level) for level in levels]) * (1 - persistence) / (1 + persistence)
+    return noise.std() * np.sqrt(1 / days[1:] + 1 / days[:-1])
+
+
 def _best_cut(values: np.ndarray, min_days: int) -> int | None:
     """Where two levels explain the values best, if they do so significantly better than one."""
     count = len(values)

@@ -94,7 +94,7 @@ class WindEpisodes(StreamJob):
 
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         time, key, by_day = F.col("date_local"), ["location_id", "first_time"], ["location_id", "day"]
-        with cached(batch) as new:
+        with cached(batch.distinct()) as new:
             near = new.select("location_id", each_day(time - self.max_pause, time + self.max_pause).alias("day"))
             spanned = self.episodes.read_for_update().withColumn("day", each_day("first_time", "last_time"))
             dissolved = spanned.join(near.distinct(), by_day, "left_semi").select(key).distinct()

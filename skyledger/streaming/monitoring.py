@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import each_day, epoch, hour_number, hour_start, interval, seconds_between
 from skyledger.operators.messages import decode_messages, unpack_messages
 from skyledger.operators.series import with_run
+from skyledger.operators.shuffles import join_skewed
 from skyledger.operators.validation import accepted_records, judge_posts
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
@@ -44,7 +45,7 @@ class IngestMetrics(StreamJob):
         )
         with cached(tallies.withColumn("load_id", F.lit(load_id))) as new:
             touched = new.select("arrival_hour").distinct()
-            earlier = self.tallies.read_for_update(near=new).join(touched, "arrival_hour", "left_semi")
+            earlier = join_skewed(self.tallies.read_for_update(near=new), touched, ["arrival_hour"], "left_semi")
             self.tallies.append(new)
             totals = [F.sum(name).alias(name) for name in ("messages", "value_bytes", "unusable", "backfilled")]
             # A batch that is delivered again leaves the same tallies under the same load id, so they count once.
@@ -144,7 +145,7 @@ class DeliveryCheck(StreamJob):
             self.events.append(new)
             arrived = self._slotted(new)
             touched = arrived.select(*self.SLOT_KEY).distinct()
-            events = earlier.join(touched, list(self.SLOT_KEY), "left_semi").unionByName(arrived).distinct()
+            events = join_skewed(earlier, touched, self.SLOT_KEY, "left_semi").unionByName(arrived).distinct()
             with cached(self._match(events)) as checked:
                 self.deliveries.upsert(checked, ["post_id"], touched=checked.select("post_id", "received_at"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components, with_component
 from skyledger.operators.proximity import link_points, nearest_within, pairs_within
-from skyledger.operators.running import id_tiers, with_earlier_max, with_earlier_sum
+from skyledger.operators.running import with_earlier_max, with_earlier_sum
 from tests.brute_force import components, grouped, kilometres
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -65,12 +65,14 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_per_task
     assert set(map(frozenset, found.values())) == components(nodes, edges)
 
 
-def test_running_values_carry_across_all_tiers(spark):
+def test_running_values_carry_across_ranges(spark):
     chance = random.Random(7)
     ids = sorted({chance.randrange(-(2**bits), 2**bits) for bits in (5, 22, 43, 63) for _ in range(50)})
     values = [chance.randrange(-50, 50) for _ in ids]
-    rows = frame(spark, "id BIGINT, value BIGINT", zip(ids, values))
-    sums = with_earlier_sum(rows, "earlier", F.col("value"), id_tiers("id"))
+    many_ranges = spark.newSession()
+    many_ranges.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = frame(many_ranges, "id BIGINT, value BIGINT", zip(ids, values))
+    sums = with_earlier_sum(rows, "earlier", F.col("value"), ["id"])
     assert_same_rows(sums, zip(ids, values, [0, *accumulate(values)]))
-    greatest = with_earlier_max(rows, "earlier", F.col("value"), id_tiers("id"))
+    greatest = with_earlier_max(rows, "earlier", F.col("value"), ["id"])
     assert_same_rows(greatest, zip(ids, values, [None, *accumulate(values, max)]))
