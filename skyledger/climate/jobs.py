@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.climate import planning, precipitation, summaries, temperature
+from skyledger.climate import evapotranspiration, planning, precipitation, summaries, temperature
 from skyledger.sources.tables import read_readings, read_table
 
 
@@ -71,6 +71,11 @@ def soil_water_balance(spark: SparkSession, data_dir: str, capacity_mm: float =
     return precipitation.balance_soil_water(read_readings(spark, data_dir), capacity_mm)
 
 
+def daily_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The water that grass loses each day to sun, wind and dry air, for irrigation planning."""
+    return evapotranspiration.estimate_evapotranspiration(read_readings(spark, data_dir))
+
+
 def outdoor_event_windows(spark: SparkSession, data_dir: str, min_hours: int = 4) -> DataFrame:
     """Find stretches of dry, calm, mild daylight long enough for an outdoor event."""
     return planning.find_event_windows(read_readings(spark, data_dir), min_hours)

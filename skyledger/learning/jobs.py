@@ -58,6 +58,11 @@ def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind_resource.assess_wind(read_readings(spark, data_dir))
 
 
+def wind_energy_yield(spark: SparkSession, data_dir: str, rated_mw: float = 3.0) -> DataFrame:
+    """Estimate a turbine's monthly energy and capacity factor at each location, with the hours it would stand still."""
+    return wind_resource.estimate_yield(read_readings(spark, data_dir), wind_resource.Turbine(rated_mw))
+
+
 def smoothing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a simple forecast of the next daily high for each location by replaying its history."""
     return smoothing.backtest_smoothing(read_readings(spark, data_dir))

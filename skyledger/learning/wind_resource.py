@@ -1,12 +1,14 @@
 """The wind resource of each location at turbine height."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import day_of_hour, month_of
 from skyledger.functions.numbers import finite
 from skyledger.operators.series import hourly_series
 
@@ -14,6 +16,16 @@ KMH_PER_METRE_PER_SECOND = 3.6
 AIR_DENSITY = 1.225
 
 
+@dataclass(frozen=True)
+class Turbine:
+    """Power grows with the cube of the speed from `cut_in` to `rated_speed`, and stops above `cut_out` (all in m/s)."""
+
+    rated_mw: float = 3.0
+    cut_in: float = 3.0
+    rated_speed: float = 12.0
+    cut_out: float = 25.0
+
+
 def assess_wind(readings: DataFrame, min_hours: int = 48) -> DataFrame:
     """Mean speed, power density and the fitted Weibull distribution of the hours with wind at 100 metres.
 
@@ -44,6 +56,21 @@ def assess_wind(readings: DataFrame, min_hours: int = 48) -> DataFrame:
     return fitted.select("location_id", "hour_count", "mean_speed", "power_density", "fit.*")
 
 
+def estimate_yield(readings: DataFrame, turbine: Turbine = Turbine()) -> DataFrame:
+    """What a turbine with its hub at 100 metres would have produced per location and month, over the known hours."""
+    speed = F.col("speed")
+    ramp = (F.pow(speed, 3) - turbine.cut_in**3) / (turbine.rated_speed**3 - turbine.cut_in**3)
+    load = F.when(speed.between(turbine.cut_in, turbine.cut_out), F.least(ramp, F.lit(1.0))).otherwise(0.0)
+    hours = hourly_series(readings, finite("wind_speed_100m") / KMH_PER_METRE_PER_SECOND, "speed").where(speed >= 0)
+    return hours.groupBy("location_id", month_of(day_of_hour("hour_no")).alias("local_month")).agg(
+        F.count("*").alias("hour_count"),
+        F.count_if(speed < turbine.cut_in).alias("calm_hours"),
+        F.count_if(speed > turbine.cut_out).alias("storm_hours"),
+        (F.sum(load) * turbine.rated_mw).alias("energy_mwh"),
+        F.avg(load).alias("capacity_factor"),
+    )
+
+
 def fit_weibull(speeds: np.ndarray, counts: np.ndarray) -> tuple[float, float] | tuple[None, None]:
     """The maximum-likelihood shape and scale for distinct positive speeds and how often each occurs.
 

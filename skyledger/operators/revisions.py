@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, day_of_hour, hour_number
 from skyledger.functions.numbers import finite, rounded_total
+from skyledger.operators import archive
 from skyledger.operators.locations import latest_cities
 from skyledger.operators.series import by_day, placed_in_time, plausible_temperature
 from skyledger.operators.staging import distinct_readings
+from skyledger.schema import MEASURES
+
+SOURCES_TYPE = "ARRAY<STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>>"
+
+_HOUR_KEY = ("location_id", "date_utc")
+_VERSION = ("fetched_at", "response_id")
 
 
 def resolved_days(readings: DataFrame) -> DataFrame:
@@ -41,3 +48,28 @@ def latest_versions(messages: DataFrame, *key: str) -> DataFrame:
     others = [name for name in messages.columns if name not in key]
     latest = messages.groupBy(*key).agg(F.max_by(F.struct(*others), "msg_offset").alias("latest"))
     return latest.select(*key, "latest.*").select(messages.columns)
+
+
+def versioned_hours(responses: DataFrame) -> DataFrame:
+    """The hourly rows of responses with a location, each naming its response.
+
+    `sources` stays null until a row keeps a value from an older response. It then names the response of each measure.
+    """
+    hours = archive.unnest(responses, ("location_id", *_VERSION)).dropna(subset=_HOUR_KEY)
+    return hours.withColumn("sources", F.lit(None).cast(SOURCES_TYPE))
+
+
+def newest_values(rows: DataFrame) -> DataFrame:
+    """Reduce versioned hours to one per location and instant, each measure from the newest response that has it."""
+
+    def versioned(position: int, name: str) -> str:
+        source = ", ".join(f"nvl(sources[{position}].{part}, {part}) AS {part}" for part in _VERSION)
+        return f"max(IF({name} IS NULL, NULL, struct({source}, {name} AS value))) AS {name}"
+
+    merged = rows.groupBy(*_HOUR_KEY).agg(
+        F.max(F.struct(*_VERSION)).alias("newest"), *[F.expr(versioned(*measure)) for measure in enumerate(MEASURES)]
+    )
+    inherits = " OR ".join(f"{name}.response_id != newest.response_id" for name in MEASURES)
+    sources = ", ".join(f"struct({name}.fetched_at, {name}.response_id)" for name in MEASURES)
+    values = [f"{name}.value AS {name}" for name in MEASURES]
+    return merged.selectExpr(*_HOUR_KEY, *values, "newest.*", f"IF({inherits}, array({sources}), NULL) AS sources")

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number
-from skyledger.operators import archive
-from skyledger.schema import MEASURE_FIELDS, MEASURES
+from skyledger.operators.revisions import SOURCES_TYPE, newest_values, versioned_hours
+from skyledger.schema import MEASURE_FIELDS
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
 
-_KEY = ("location_id", "date_utc")
-_VERSION = ("fetched_at", "response_id")
 _VALUES = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in MEASURE_FIELDS)
 _SCHEMA = f"""
     location_id BIGINT, date_utc TIMESTAMP_NTZ, {_VALUES}, response_id BIGINT, fetched_at TIMESTAMP_NTZ,
-    sources ARRAY<STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>>
+    sources {SOURCES_TYPE}
 """
 
 
@@ -35,9 +33,8 @@ class CurrentHours:
 
     def merge(self, responses: DataFrame) -> None:
         """Insert the new hours of one load and update the known ones."""
-        hours = archive.unnest(responses, ("location_id", *_VERSION)).dropna(subset=_KEY)
-        with cached(hours) as load:
-            self._table.merge(load.withColumn("sources", F.lit(None)), _newest_values)
+        with cached(versioned_hours(responses)) as load:
+            self._table.merge(load, newest_values)
 
     def merge_in_loads(self, responses: DataFrame, loads: int) -> None:
         """Work off a backlog of responses in loads of about equal size, oldest first."""
@@ -46,17 +43,3 @@ class CurrentHours:
         last_hours = sorted(set(responses.agg(F.percentile_approx(fetched, fractions)).first()[0] or []))
         for after, until in pairwise([-(2**62), *last_hours[:-1], 2**62]):
             self.merge(responses.where((fetched > after) & (fetched <= until)))
-
-
-def _newest_values(rows: DataFrame) -> DataFrame:
-    def versioned(position: int, name: str) -> str:
-        source = ", ".join(f"nvl(sources[{position}].{part}, {part}) AS {part}" for part in _VERSION)
-        return f"max(IF({name} IS NULL, NULL, struct({source}, {name} AS value))) AS {name}"
-
-    merged = rows.groupBy(*_KEY).agg(
-        F.max(F.struct(*_VERSION)).alias("newest"), *[F.expr(versioned(*measure)) for measure in enumerate(MEASURES)]
-    )
-    inherits = " OR ".join(f"{name}.response_id != newest.response_id" for name in MEASURES)
-    sources = ", ".join(f"struct({name}.fetched_at, {name}.response_id)" for name in MEASURES)
-    values = [f"{name}.value AS {name}" for name in MEASURES]
-    return merged.selectExpr(*_KEY, *values, "newest.*", f"IF({inherits}, array({sources}), NULL) AS sources")

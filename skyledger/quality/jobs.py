@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.requests import DAILY_REQUEST_QUOTA
 from skyledger.quality import assertions, continuity, landed, responses, topic
 from skyledger.sources.scratch import output_folder
 from skyledger.sources.tables import read_readings, read_spread, read_table
@@ -12,6 +13,17 @@ def response_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.audit_shapes(read_spread(spark, data_dir, "archive_responses"))
 
 
+def archive_call_report(spark: SparkSession, data_dir: str, daily_quota: int = DAILY_REQUEST_QUOTA) -> DataFrame:
+    """Show per day how many archive calls were made, how they ended and how much of the quota they used."""
+    return responses.report_calls(read_table(spark, data_dir, "archive_responses"), daily_quota)
+
+
+def archive_landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the location-days on which the archive's latest values are missing from the landing table, or stale."""
+    answers = read_spread(spark, data_dir, "archive_responses")
+    return responses.find_unlanded_days(answers, read_readings(spark, data_dir))
+
+
 def topic_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every message on the topic whether it reached the landing table, and how often."""
     return topic.reconcile(read_spread(spark, data_dir, "topic_messages"), read_readings(spark, data_dir))

@@ -1,9 +1,17 @@
-"""Checking archive responses before anything is unnested."""
+"""Audits of the archive: the shape of its answers, its reliability, and whether its latest values have landed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import day_of, local_time
 from skyledger.operators import archive
+from skyledger.operators.revisions import newest_values, versioned_hours
+from skyledger.operators.shuffles import join_skewed
+from skyledger.schema import MEASURES
+from skyledger.sources.archive_service import HTTP_OK
+from skyledger.sources.scratch import materialize
+
+HTTP_TOO_MANY_REQUESTS = 429
 
 
 def audit_shapes(responses: DataFrame) -> DataFrame:
@@ -20,3 +28,39 @@ def audit_shapes(responses: DataFrame) -> DataFrame:
         archive.axis_length().alias("axis_length"),
         F.coalesce(F.aggregate("hourly.variables", none, add_missing), none).alias("missing_values"),
     )
+
+
+def report_calls(responses: DataFrame, daily_quota: int) -> DataFrame:
+    """Per UTC day: the calls made, how they ended, and the share of the quota that they used."""
+    status = F.col("http_status")
+    endings = {
+        "answered": status == HTTP_OK,
+        "rate_limited": status == HTTP_TOO_MANY_REQUESTS,
+        "server_errors": status >= 500,
+        "refused": (status < 500) & ~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS),
+    }
+    return responses.groupBy(day_of("fetched_at").alias("call_day")).agg(
+        F.count("*").alias("calls"),
+        F.count_distinct("request_id").alias("requests"),
+        *[F.count_if(ending).alias(name) for name, ending in endings.items()],
+        (F.count("*") / daily_quota).alias("quota_share"),
+    )
+
+
+def find_unlanded_days(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """The location-days to publish again, because the archive's latest values are not all in the landing table.
+
+    An hour is missing if nothing landed for it, and stale if no landed version has all the values the archive has.
+    """
+    key = ["location_id", "date_utc"]
+    current = materialize(newest_values(versioned_hours(responses)).select(*key, *MEASURES))
+    agrees = F.expr(" AND ".join(f"({name} IS NULL OR {name} <=> version.{name})" for name in MEASURES))
+    versions = join_skewed(landed.select(*key, F.struct(*MEASURES).alias("version")), current, key)
+    checked = versions.groupBy(key).agg(F.bool_or(agrees).alias("agrees"))
+    hours = current.join(checked, key, "left")
+    days = hours.groupBy("location_id", day_of(local_time("date_utc")).alias("local_day")).agg(
+        F.count("*").alias("archive_hours"),
+        F.count_if(F.isnull("agrees")).alias("missing_hours"),
+        F.count_if(~F.col("agrees")).alias("stale_hours"),
+    )
+    return days.where("missing_hours > 0 OR stale_hours > 0")

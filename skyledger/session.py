@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the batches of a stream, and the stages of a long job, reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,121 +1,163 @@
-"""Earlier days with the most similar temperature curve, found through an inverted-file index.
+"""Earlier days with the most similar temperature curve, found through a tree of sampled pivots.
 
-Sampled curves act as pivots, and each curve belongs to the cell of its nearest pivot. A curve searches its own cell
-first, which bounds how far away its best matches can be. It then searches every other cell whose border lies within
-a share of that bound. There is no limit on the number of cells, and with a share of 1 the search is exact.
+Each level of the tree splits every cell among a few of its own curves, the pivots, and a curve belongs to the nearest
+one. A curve searches its own leaf first, which bounds how far away its best matches can be. It then walks down from
+the root again, into every cell whose border lies within a share of that bound. There is no limit on the number of
+cells, and with a share of 1 the search is exact. The tree is a table per level, so it grows with the data.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.series import HOURS_PER_DAY, complete_days
+from skyledger.operators.shuffles import join_skewed
 from skyledger.sources.scratch import materialize
 
-# This bounds what is broadcast: the pivots, and a few curves for each. Cells then grow, and are split into shards.
-MAX_CELLS = 2**15
-
-# The curves of either kind that one task compares at a time, and the distances that it holds in memory.
-SHARD_ROWS = 20_000
-DISTANCES_AT_ONCE = 2**21
-
 _KEY = ["location_id", "local_day"]
+_CURVE = [*_KEY, "curve", "cell"]
 _MATCH_SCHEMA = "location_id BIGINT, local_day DATE, similar_location_id BIGINT, similar_day DATE, distance DOUBLE"
-
-
-class _Index(NamedTuple):
-    """The pivots, and each cell's earliest curves, which give a bound to curves that found too few in their own."""
-
-    pivots: np.ndarray
-    early_curves: np.ndarray
-    early_days: np.ndarray
-    first_day_of_cell: np.ndarray
+_DISTANCES_AT_ONCE = 2**20
 
 
 def find_similar_days(readings: DataFrame, count: int = 5, thoroughness: float = 0.4) -> DataFrame:
     """For every complete day, the `count` nearest curves of any location on earlier days, by Euclidean distance."""
-    return nearest_earlier_curves(complete_days(readings).select(*_KEY, "curve"), count, thoroughness)
-
-
-def nearest_earlier_curves(
-    curves: DataFrame, count: int, thoroughness: float, shard_rows: int = SHARD_ROWS
-) -> DataFrame:
-    """The search itself, over rows of `location_id, local_day, curve`."""
-    context = curves.sparkSession.sparkContext
-    curves = materialize(curves)
-    pivots = _sample_pivots(curves)
-    assign = partial(_assign_cells, pivots=context.broadcast(pivots))
-    curves = materialize(curves.mapInArrow(assign, f"{curves.schema.toDDL()}, cell BIGINT"))
-    # Of identical curves only the earliest can ever be needed as matches.
-    candidates = materialize(_earliest(curves, "curve", count))
-    search = partial(_search, candidates=candidates, count=count, shard_rows=shard_rows)
-
-    at_home = materialize(_best(search(curves), count))
-    bounds = at_home.where(F.col("rank_no") == count).select(*_KEY, F.col("distance").alias("bound"))
-    index = context.broadcast(tuple(_build_index(pivots, _earliest(candidates, "cell", count).toArrow())))
-    choose = partial(_choose_cells, index=index, count=count, thoroughness=thoroughness)
-    visits = curves.join(bounds, _KEY, "left").mapInArrow(choose, f"{curves.schema.toDDL()}, cells ARRAY<BIGINT>")
-    away = search(materialize(visits).withColumn("cell", F.explode("cells")).drop("cells"))
-    return _best(at_home.drop("rank_no").unionByName(away), count)
-
-
-def _sample_pivots(curves: DataFrame) -> np.ndarray:
-    cells = min(math.ceil(math.sqrt(curves.count()) / 4), MAX_CELLS)
-    sample = curves.orderBy(F.xxhash64(*_KEY)).limit(cells).select("curve").toArrow()
-    return np.unique(_matrix(sample), axis=0)
-
-
-def _build_index(pivots: np.ndarray, early: pa.Table) -> _Index:
-    first_day = np.full(len(pivots), np.iinfo(np.int32).max)
-    np.minimum.at(first_day, early["cell"].to_numpy(), _days(early))
-    return _Index(pivots, _matrix(early), _days(early), first_day)
-
-
-def _earliest(curves: DataFrame, per: str, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(per).orderBy("local_day", "location_id"))
-    return curves.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    match = ["similar_location_id", "similar_day"]
-    rank = F.row_number().over(Window.partitionBy(_KEY).orderBy("distance", *match))
-    return matches.select(*_KEY, rank.alias("rank_no"), *match, "distance").where(F.col("rank_no") <= count)
-
-
-def _search(seekers: DataFrame, candidates: DataFrame, count: int, shard_rows: int) -> DataFrame:
-    """Each seeker's best matches in its `cell`. A crowded cell is cut into shards on both sides."""
-
-    def shards(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias(name))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        layout = shards(seekers, "seeker_shard").join(shards(candidates, "candidate_shard"), "cell")
-        rows = rows.join(F.broadcast(layout), "cell").withColumn(own, F.pmod(F.xxhash64(*_KEY), own))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _nearest_in_shard(left, right, count)
-
-    task = ["cell", "seeker_shard", "candidate_shard"]
-    left = dealt(seekers, "seeker_shard", "candidate_shard").groupBy(task)
-    right = dealt(candidates, "candidate_shard", "seeker_shard").groupBy(task)
-    return left.cogroup(right).applyInArrow(compare, _MATCH_SCHEMA)
+    return CurveSearch(count, thoroughness).run(complete_days(readings).select(*_KEY, "curve"))
+
+
+@dataclass(frozen=True)
+class CurveSearch:
+    """The search and its settings. No task holds more than about `shard_rows` curves of either kind."""
+
+    count: int
+    thoroughness: float
+    leaf_rows: int = 512
+    fan_out: int = 512
+    shard_rows: int = 10_000
+
+    def run(self, curves: DataFrame) -> DataFrame:
+        """The ranked matches for rows of `location_id, local_day, curve`."""
+        root = F.lit(0).cast("long")
+        curves, levels = self._grow_tree(materialize(curves.withColumns({"cell": root, "path": F.array(root)})))
+        # Of identical curves only the earliest can ever be needed as matches.
+        candidates = materialize(self._earliest(curves, "curve"))
+        # A cell's pioneers are its earliest curves. They are filed under the cell above it.
+        steps = F.arrays_zip(F.slice("path", 1, len(levels)), F.slice("path", 2, len(levels)))
+        filed = candidates.select(*_KEY, "curve", F.inline(steps).alias("cell", "child"))
+        pioneers = materialize(self._earliest(filed, "child"))
+        spans = pioneers.groupBy("child").agg(
+            F.min("local_day").alias("first_day"), F.max("local_day").alias("filled_by"), F.count("*").alias("pioneers")
+        )
+
+        # A curve whose leaf has too few earlier ones also searches the pioneers filed along its path.
+        is_served = (F.col("pioneers") == self.count) & (F.col("filled_by") < F.col("local_day"))
+        starts = F.explode(F.when(is_served, F.array("cell")).otherwise(F.col("path")))
+        seekers = join_skewed(curves, spans.withColumnRenamed("child", "cell"), ["cell"], "left")
+        on_every_level = candidates.select(_CURVE).union(pioneers.select(_CURVE))
+        nearby = materialize(self._best(self._search(seekers.withColumn("cell", starts), on_every_level)))
+
+        bounded = curves.join(nearby.where(F.col("rank_no") == self.count), _KEY)
+        reach = (F.col("distance") * self.thoroughness).alias("reach")
+        seekers = bounded.select(*_KEY, "curve", F.col("cell").alias("home"), root.alias("cell"), reach)
+        for pivots in levels:
+            seekers = self._descend(seekers, pivots.join(spans.select("child", "first_day"), "child"))
+        away = self._search(seekers.where(F.col("cell") != F.col("home")), candidates)
+        return self._best(nearby.drop("rank_no").unionByName(away))
+
+    def _grow_tree(self, curves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The curves with their leaf `cell` and the `path` to it, and each level's pivots."""
+        total = max(curves.count(), 1)
+        leaves = max(total / self.leaf_rows, 2)
+        depth = math.ceil(math.log(leaves, self.fan_out))
+        levels = []
+        for level in range(1, depth + 1):
+            named = curves.select("cell", "curve", F.xxhash64(*_KEY, F.lit(level)).alias("child"))
+            ranked = named.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("child")))
+            is_drawn = F.col("child") / 2.0**64 + 0.5 < leaves ** (level / depth) / total
+            pivots = ranked.where((F.col("rank") <= self.fan_out) & (is_drawn | (F.col("rank") == 1))).drop("rank")
+            levels.append(materialize(pivots))
+            curves = self._descend(curves, levels[-1]).withColumn("path", F.array_append("path", F.col("cell")))
+        return curves, levels
+
+    def _descend(self, curves: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Move curves one level down: to the nearest pivot's cell, or with a `reach`, to all cells within it."""
+        kept = [name for name in curves.columns if name != "cell"]
+
+        def choose(rows: pa.Table, cell_pivots: pa.Table) -> pa.Table:
+            return rows.select(kept).append_column("cell", _child_cells(rows, cell_pivots))
+
+        schema = f"{curves.select(kept).schema.toDDL()}, cell ARRAY<BIGINT>"
+        chosen = self._per_cell(curves, pivots, choose, schema, right_rows=self.fan_out)
+        return materialize(chosen).withColumn("cell", F.explode("cell"))
+
+    def _search(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _nearest_earlier(left, right, self.count)
+
+        sides = seekers.select(_CURVE), candidates.select(_CURVE)
+        return self._per_cell(*sides, compare, _MATCH_SCHEMA, right_rows=self.shard_rows)
+
+    def _per_cell(
+        self, left: DataFrame, right: DataFrame, function: Callable, schema: str, right_rows: int
+    ) -> DataFrame:
+        """Apply a function to both sides of each `cell`. A crowded cell is cut into shards, and each meets each."""
+
+        def shards(rows: DataFrame, name: str, size: int) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            dice = F.xxhash64(*[name for name in rows.columns if name != "curve"])
+            rows = rows.join(layout, "cell").withColumn(own, F.pmod(dice, own))
+            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+        layout = materialize(shards(left, "left", self.shard_rows).join(shards(right, "right", right_rows), "cell"))
+        task = ["cell", "left", "right"]
+        groups = dealt(left, "left", "right").groupBy(task).cogroup(dealt(right, "right", "left").groupBy(task))
+        return groups.applyInArrow(function, schema)
+
+    def _earliest(self, curves: DataFrame, per: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(per).orderBy("local_day", "location_id"))
+        return curves.withColumn("rank", rank).where(F.col("rank") <= self.count).drop("rank")
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        match = ["similar_location_id", "similar_day"]
+        rank = F.dense_rank().over(Window.partitionBy(_KEY).orderBy("distance", *match))
+        ranked = matches.select(*_KEY, rank.alias("rank_no"), *match, "distance")
+        return ranked.where(F.col("rank_no") <= self.count).distinct()
+
+
+def _child_cells(rows: pa.Table, pivots: pa.Table) -> pa.ListArray:
+    pivots = pivots.sort_by("child")
+    centres, distinct = np.unique(_matrix(pivots), axis=0, return_index=True)
+    pivots, curves = pivots.take(distinct), _matrix(rows)
+    visits = np.zeros((len(rows), len(pivots)), dtype=bool)
+    for part in _slices(len(rows), len(pivots)):
+        squares = _squared_distances(curves[part], centres)
+        nearest = squares.argmin(axis=1)
+        if "reach" in rows.column_names:
+            # The border with another cell is the plane halfway between the two pivots.
+            spacing = np.sqrt(np.maximum(_squared_distances(centres[nearest], centres), 1e-12))
+            border = (squares - squares.min(axis=1, keepdims=True)) / (2 * spacing)
+            has_earlier = _days(pivots, "first_day") < _days(rows[part])[:, None]
+            visits[part] = (border <= rows["reach"][part].to_numpy()[:, None]) & has_earlier
+        else:
+            np.put_along_axis(visits[part], nearest[:, None], True, axis=1)
+    offsets = np.concatenate([[0], visits.sum(axis=1).cumsum()]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pivots["child"].to_numpy()[visits.nonzero()[1]])
 
 
-def _nearest_in_shard(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+def _nearest_earlier(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     curves, days = _matrix(seekers), _days(seekers)
     others, other_days = _matrix(candidates), _days(candidates)
     wanted = min(count, len(others))
     found = [np.empty((2, 0), dtype=np.int64)]
-    for part in _slices(len(curves) if wanted else 0, len(others)):
+    for part in _slices(len(curves), len(others)):
         squares = _squared_distances(curves[part], others)
         squares[days[part, None] <= other_days] = np.inf
         nearest = np.argpartition(squares, wanted - 1, axis=1)[:, :wanted]
@@ -133,46 +175,6 @@ def _nearest_in_shard(seekers: pa.Table, candidates: pa.Table, count: int) -> pa
     )
 
 
-def _assign_cells(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in _slices(len(batch), len(pivots.value)):
-            nearest = _squared_distances(_matrix(batch[part]), pivots.value).argmin(axis=1)
-            yield batch[part].append_column("cell", pa.array(nearest))
-
-
-def _choose_cells(
-    batches: Iterator[pa.RecordBatch], index: Broadcast, count: int, thoroughness: float
-) -> Iterator[pa.RecordBatch]:
-    """Add the other `cells` that hold earlier curves and whose border is near enough."""
-    known = _Index(*index.value)
-    for whole in batches:
-        for part in _slices(len(whole), len(known.early_curves)):
-            batch = whole[part]
-            curves, days, home = _matrix(batch), _days(batch), batch["cell"].to_numpy()
-            reach = batch["bound"].fill_null(np.inf).to_numpy() * thoroughness
-            # A curve that is still short of matches searches its whole bound, so it is sure to get them all.
-            short = np.isinf(reach)
-            reach[short] = _bound_from_early_curves(known, curves[short], days[short], count) + 1e-3
-
-            # The border with another cell is the plane halfway between the two pivots.
-            squares = _squared_distances(curves, known.pivots)
-            spacing = np.sqrt(np.maximum(_squared_distances(known.pivots[home], known.pivots), 1e-12))
-            border = (squares - squares.min(axis=1, keepdims=True)) / (2 * spacing)
-            visit = (border < reach[:, None]) & (known.first_day_of_cell < days[:, None])
-            visit[np.arange(len(batch)), home] = False
-            offsets = np.concatenate([[0], visit.sum(axis=1).cumsum()]).astype(np.int32)
-            cells = pa.ListArray.from_arrays(offsets, visit.nonzero()[1])
-            yield batch.drop_columns("bound").append_column("cells", cells)
-
-
-def _bound_from_early_curves(index: _Index, curves: np.ndarray, days: np.ndarray, count: int) -> np.ndarray:
-    if len(index.early_curves) < count:
-        return np.full(len(curves), np.inf)
-    squares = _squared_distances(curves, index.early_curves)
-    squares[days[:, None] <= index.early_days] = np.inf
-    return np.sqrt(np.maximum(np.partition(squares, count - 1, axis=1)[:, count - 1], 0))
-
-
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     squares = (-2 * rows) @ others.T
     squares += np.square(rows).sum(axis=1)[:, None]
@@ -181,13 +183,14 @@ def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _slices(rows: int, columns: int) -> list[slice]:
-    step = max(1, DISTANCES_AT_ONCE // max(columns, 1))
-    return [slice(start, start + step) for start in range(0, rows, step)]
+    """Parts of the rows whose distances to all columns fit in memory; none without columns."""
+    step = max(1, _DISTANCES_AT_ONCE // max(columns, 1))
+    return [slice(start, start + step) for start in range(0, rows if columns else 0, step)]
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["curve"]).to_numpy().reshape(-1, HOURS_PER_DAY)
 
 
-def _days(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return rows["local_day"].cast(pa.int32()).to_numpy()
+def _days(rows: pa.Table, name: str = "local_day") -> np.ndarray:
+    return rows[name].cast(pa.int32()).to_numpy()

@@ -7,7 +7,8 @@ class SharedPath:
     """A path on storage that all machines of the cluster see."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -15,9 +16,18 @@ class SharedPath:
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+        # The paths come over as one text, because fetching them one by one would take several calls for each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number of files in this folder, and their total size."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

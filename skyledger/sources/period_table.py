@@ -14,6 +14,10 @@ from skyledger.sources.tables import empty_table
 
 _PERIOD = "period"
 
+# A period is compacted once it has this many files more than its size calls for.
+MAX_SPARE_FILES = 200
+MIN_FILE_BYTES = 8 * 2**20
+
 
 class PeriodTable:
     """Upserts by dynamic partition overwrite, for one writer at a time.
@@ -45,10 +49,17 @@ class PeriodTable:
         return settled.unionByName(self._read(self._staged_path, swapping)) if swapping else settled
 
     def read_for_update(self, near: DataFrame | None = None) -> DataFrame:
-        """For the writer: the whole table, or the periods that the `near` rows fall in. Later appends don't show."""
+        """For the writer: the whole table, or the periods that the `near` rows fall in. Later appends don't show.
+
+        Periods near the rows are compacted first if many appends have left them in small files.
+        """
         self._finish_swap()
-        stored = self._stored_periods(self._path)
-        return self._read(self._path, self._periods_of(near) if stored and near is not None else stored)
+        periods = self._stored_periods(self._path)
+        if periods and near is not None:
+            periods &= self._periods_of(near)
+            if scattered := set(filter(self._is_scattered, periods)):
+                self._swap_in(scattered, self._labelled(self._read(self._path, scattered)).hint("rebalance", _PERIOD))
+        return self._read(self._path, periods)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which are read twice and so should be cached."""
@@ -73,10 +84,7 @@ class PeriodTable:
             return
         changed = self._labelled(change(self._read(self._path, periods)))
         # Every task writes a file for each period it holds. With many periods, gathering them first is worth a shuffle.
-        gathered = changed.hint("rebalance", _PERIOD) if len(periods) > 4 else changed
-        replace_files(gathered, self._staged_path, partition_by=_PERIOD)
-        self._pending.write_text(json.dumps(sorted(periods)))
-        self._finish_swap()
+        self._swap_in(periods, changed.hint("rebalance", _PERIOD) if len(periods) > 4 else changed)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in. `combine` reduces stored and new rows, taken together, to those that stay."""
@@ -104,6 +112,15 @@ class PeriodTable:
     def _no_rows(self) -> DataFrame:
         return empty_table(self._spark, self._schema)
 
+    def _is_scattered(self, period: str) -> bool:
+        files, size = SharedPath(self._spark, f"{self._path}/{_PERIOD}={period}").files_and_bytes()
+        return files > size / MIN_FILE_BYTES + MAX_SPARE_FILES
+
+    def _swap_in(self, periods: set[str], labelled: DataFrame) -> None:
+        replace_files(labelled, self._staged_path, partition_by=_PERIOD)
+        self._pending.write_text(json.dumps(sorted(periods)))
+        self._finish_swap()
+
     def _swapping_periods(self) -> set[str]:
         """A note that was cut short counts as none, because the swap only begins once the note is whole."""
         note = self._pending.read_text()

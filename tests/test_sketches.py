@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.sketches import jobs
-from skyledger.sketches.analogues import nearest_earlier_curves
+from skyledger.sketches.analogues import CurveSearch
 from skyledger.sketches.summaries import MAIN_MEASURES, PERCENTILES, heavy_locations
 from tests.brute_force import grouped
 from tests.builders import day, frame
@@ -94,9 +94,10 @@ def test_similar_days_are_nearly_all_true_neighbours(spark, data_dir):
     assert share_of_true_neighbours(jobs.approx_similar_days(spark, data_dir).collect(), curves) >= 0.9
 
 
-def test_a_thorough_search_is_exact_with_shards_and_many_equal_curves(spark):
+def test_a_thorough_search_is_exact_with_two_levels_shards_and_many_equal_curves(spark):
     noise = np.random.default_rng(10)
     curves = [(key, day(at), noise.normal(0, 1, 24).cumsum().tolist()) for key in range(30) for at in range(20)]
     curves += [(key, day(at), [1.0] * 24) for key in range(30, 45) for at in range(20)] + [(0, day(-1), [9.0] * 24)]
-    result = nearest_earlier_curves(frame(spark, CURVES, curves), 5, thoroughness=1.0, shard_rows=50)
+    search = CurveSearch(count=5, thoroughness=1.0, leaf_rows=30, fan_out=8, shard_rows=50)
+    result = search.run(frame(spark, CURVES, curves))
     assert share_of_true_neighbours(result.collect(), curves) == 1

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from skyledger.operators.messages import decode_messages, encode_messages, to_wire
 from skyledger.plans import steps
 from skyledger.schema import WIRE_NAMES
-from skyledger.sources import archive_http
+from skyledger.sources import archive_http, period_table
 from skyledger.sources.csv_files import read_csv, read_lines, write_csv
 from skyledger.sources.database import landing_database
 from skyledger.sources.files import SharedPath
@@ -154,6 +154,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_listing_keeps_odd_names_whole(spark, folder):
+    names = ["a,b", "{c}", "d e"]
+    for name in names:
+        Path(folder, name).touch()
+    assert sorted(SharedPath(spark, folder).child_names()) == sorted(names)
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(spark, folder):
     with pytest.raises(FileExistsError):
         SharedPath(spark, folder).make_temporary_folder()
@@ -179,6 +186,15 @@ def test_an_upsert_can_empty_a_period(spark, months):
     assert_same_rows(months.read(), [(JANUARY, 1, 0)])
 
 
+def test_a_period_in_many_small_files_is_compacted_before_it_is_read(spark, months, monkeypatch):
+    monkeypatch.setattr(period_table, "MAX_SPARE_FILES", 2)
+    rows = frame(spark, DAYS, [(JANUARY, 1, 0)])
+    for _ in range(3):
+        months.append(rows)
+    january = months.read_for_update(near=rows)
+    assert (january.count(), len(january.inputFiles())) == (4, 1)
+
+
 def test_a_swap_cut_short_loses_nothing(spark, folder, months, monkeypatch):
     write_text = SharedPath.write_text
 
