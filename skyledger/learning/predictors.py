@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import ColumnOrName, as_column
 from skyledger.functions.clock import hour_of_day, hour_start
 from skyledger.functions.numbers import within
+from skyledger.learning.model_files import save_model
 from skyledger.operators.series import (
     HOURS_PER_DAY,
     by_hour,
@@ -67,7 +68,7 @@ class Predictor(ABC):
         training = cases.where(self.is_training_case(cut_off_hour))
         model = None if training.isEmpty() else self.fit(training)
         if model:
-            model.write().overwrite().save(model_path)
+            save_model(readings.sparkSession, model, model_path)
         return self.predict(cases.where(self.is_test_case(cut_off_hour)), model)
 
     def score(self, readings: DataFrame, model_path: str) -> DataFrame:
@@ -256,8 +257,9 @@ class FamilyImputer(Predictor):
         # Weighing a family by the root of its size keeps rare weather from being outvoted, without flooding the rest.
         weight = F.col("count") / F.sqrt(F.sum("count").over(Window.partitionBy("known_family")))
         with cached(counts.withColumn("weight", weight)) as weighted:
+            # Keeping a spare label gives the tree the two classes it needs, even if only one family was seen.
             numbering = StringIndexer(inputCol="known_family", outputCol="label", stringOrderType="alphabetAsc")
-            indexer = numbering.fit(weighted)
+            indexer = numbering.setHandleInvalid("keep").fit(weighted)
             tree = DecisionTreeClassifier(weightCol="weight", maxDepth=8, maxBins=TREE_BINS)
             naming = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=indexer.labels)
             return Pipeline(stages=[self.assembler(), tree, naming]).fit(indexer.transform(weighted))

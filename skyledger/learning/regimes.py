@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of_hour
+from skyledger.learning.model_files import save_model
 from skyledger.operators.series import HOURS_PER_DAY, hourly_readings, plausible_humidity, plausible_temperature
 from skyledger.sources.scratch import materialize
 
@@ -37,8 +38,9 @@ def find_regimes(readings: DataFrame, model_path: str, regimes: int = 6, seed: i
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(k=regimes, seed=seed, tol=0.01, maxIter=30, predictionCol="regime"),
+        # The block solver fails when there are fewer distinct days than regimes.
+        KMeans(k=regimes, seed=seed, tol=0.01, maxIter=30, solver="row", predictionCol="regime"),
     ]
     model = Pipeline(stages=stages).fit(days)
-    model.write().overwrite().save(model_path)
+    save_model(readings.sparkSession, model, model_path)
     return model.transform(days).select(*days.columns, "regime")

@@ -32,7 +32,7 @@ def placed_in_time(readings: DataFrame) -> DataFrame:
     return readings.where("location_id IS NOT NULL AND date_local IS NOT NULL")
 
 
-def on_local_days(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def on_local_days(records: DataFrame, first_day: date | Column, last_day: date | Column) -> DataFrame:
     """The records of a range of local days, both ends included."""
     return records.where(day_of("date_local").between(first_day, last_day))
 

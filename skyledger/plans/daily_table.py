@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
+from skyledger.operators.constants import constants_of
 from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
 from skyledger.operators.series import on_local_days, placed_in_time
 from skyledger.operators.shuffles import join_skewed
@@ -65,7 +66,7 @@ class DailyTable:
         earlier = self._merged.read_for_update(near=new)
         if self._history is not None:
             # As constants, the first and last day let the scan skip the rest of the history.
-            first_day, last_day = touched.agg(F.min("Date"), F.max("Date")).first()
+            first_day, last_day = constants_of(touched, F.min("Date"), F.max("Date"))
             earlier = earlier.unionByName(on_local_days(self._history, first_day, last_day))
         self._merged.append(new)
         earlier = join_skewed(earlier.withColumn("Date", day_of("date_local")), touched, DAILY_KEY, "left_semi")

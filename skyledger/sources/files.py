@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +26,12 @@ class SharedPath:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
+    def require_only(self, is_earlier_output: Callable[[str], bool]) -> None:
+        """Refuse to go on if replacing this folder would destroy something other than an earlier output."""
+        for name in self.child_names():
+            if not is_earlier_output(name):
+                raise FileExistsError(f"{self._path.toString()} is not an earlier output: it holds {name}.")
+
     def files_and_bytes(self) -> tuple[int, int]:
         """The number of files in this folder, and their total size."""
         summary = self._file_system.getContentSummary(self._path)
@@ -67,8 +75,6 @@ def replace_files(
             return f".{file_format}" in name
         return name in ("_SUCCESS", "_temporary") or name.startswith((f"{partition_by}=", ".spark-staging-"))
 
-    strangers = [name for name in SharedPath(rows.sparkSession, path).child_names() if not is_earlier_output(name)]
-    if strangers:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {strangers[0]}.")
+    SharedPath(rows.sparkSession, path).require_only(is_earlier_output)
     writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import each_day, epoch, hour_number, hour_start, interval, seconds_between
+from skyledger.operators.constants import constants_of
 from skyledger.operators.messages import decode_messages, unpack_messages
 from skyledger.operators.series import with_run
 from skyledger.operators.shuffles import join_skewed
@@ -86,11 +87,12 @@ class FeedOutages(StreamJob):
             .drop("hour_no")
         )
         with cached(hours):
-            unsettled = F.isnull("resumed_at") | (F.col("resumed_at") >= _time_literal(hours, F.min("alive_from")))
-            unsettled = F.coalesce(unsettled, F.lit(False))
+            (batch_start,) = constants_of(hours, F.min("alive_from"))
+            unsettled = F.isnull("resumed_at") | (batch_start.isNotNull() & (F.col("resumed_at") >= batch_start))
             reopened = self.spells.read_for_update().where(unsettled).select(hours.columns)
             signs_of_life = reopened.unionByName(hours)
-            spells = self._spells(signs_of_life, now=_time_literal(signs_of_life, F.max("silent_from")))
+            (now,) = constants_of(signs_of_life, F.max("silent_from"))
+            spells = self._spells(signs_of_life, now)
             self.spells.rewrite(signs_of_life, lambda stored: stored.where(~unsettled).unionByName(spells))
 
     def result(self) -> DataFrame:
@@ -107,11 +109,6 @@ class FeedOutages(StreamJob):
         )
 
 
-def _time_literal(rows: DataFrame, aggregate: Column) -> Column:
-    """The value of a time aggregate as a constant. It travels as text, which no time zone can alter."""
-    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
-
-
 class DeliveryCheck(StreamJob):
     """For every accepted post, the messages that carried its reading within a deadline.
 

@@ -15,6 +15,8 @@ from tests.builders import INF, NAN, body, day, hour, hourly, message, place, re
 
 FIRST_ID = 9 * 10**15
 
+EXTREME_TIMES = [datetime(1, 1, 9), datetime(9999, 12, 20)]
+
 ODD_TEXTS = ["", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "\\N", "back\\slash", "#tag", "é", "é", "😀"]
 
 ODD_BODIES = [
@@ -109,6 +111,7 @@ def _readings() -> list[dict]:
     rows += [reading(9102, hour(24 * 40), city=text) for text in [None, *ODD_TEXTS]]
     rows += [reading(9103, hour(step), temperature_2m=float(step)) for step in (0, 0.5, 0.5001, 7, 15, 24 * 400)]
     rows += [reading(9104, hour(24 * step), temperature_2m=tie) for step, tie in enumerate((1.005, -0.125, -0.001))]
+    rows += [reading(9108, at, precipitation=6.0) for at in EXTREME_TIMES]
     doubles = [field.name for field in RECORD_FIELDS if field.is_number and not field.is_integer]
     for step, odd in enumerate((NAN, INF, -INF, -999.0)):
         rows += [reading(9105, hour(24 * step + offset // 2), **{name: odd}) for offset, name in enumerate(doubles)]
@@ -123,6 +126,7 @@ def _messages() -> list[dict]:
     rows += [message(FIRST_ID + 500 + at, reading(), msg_key=key) for at, key in enumerate([None, b"", b"\xff"])]
     stormy = [reading(9200, hour(at), precipitation=2.5, wind_speed_10m=30.0) for at in (21, 24, 27.0001, 27.5, 40, 21)]
     stormy += [reading(9200, hour(27), precipitation=0.0), reading(9201, datetime(1969, 12, 31, 23), precipitation=5.0)]
+    stormy += [reading(9108, at, precipitation=6.0, wind_speed_10m=30.0) for at in EXTREME_TIMES]
     rows += [message(number - 10, row, hour(3 * number + number // 4)) for number, row in enumerate(stormy)]
     return rows + [message(2**62, None, datetime(2024, 4, 1))]
 

@@ -11,9 +11,10 @@ from skyledger.learning import jobs
 from skyledger.learning.covariance import fit_apparent_temperature
 from skyledger.learning.network_index import fit_network_index
 from skyledger.learning.predictors import FamilyImputer, RainProbability, TemperatureForecast
+from skyledger.learning.regimes import find_regimes
 from skyledger.sources.tables import read_readings, read_table
 from tests.brute_force import components, grouped
-from tests.builders import day, hour, landed, reading
+from tests.builders import column, day, frame, hour, landed, reading
 from tests.compare import assert_same_rows, defined_rows
 
 CUT_OFF = datetime(2024, 3, 1)
@@ -89,6 +90,18 @@ def test_without_training_cases_the_forecast_is_persistence(spark, small_dir):
     assert {row.predicted_family for row in imputed} == {None}
 
 
+def test_one_day_of_unchanging_weather_is_enough_to_train_on(spark, folder):
+    readings = landed(spark, [reading(1, hour(at)) for at in range(36)])
+    learned = {
+        "predicted": TemperatureForecast(),
+        "probability": RainProbability(),
+        "predicted_family": FamilyImputer(frame(spark, "weather_codes", [(3, "cloud")])),
+    }
+    results = [set(column(model.train_and_test(readings, day(1), folder), name)) for name, model in learned.items()]
+    assert results == [{5.25}, {0.0}, {"cloud"}]
+    assert column(find_regimes(readings, folder), "regime") == [0]
+
+
 def test_regimes_are_tight_and_stored(spark, medium_dir, folder):
     hours = defined_rows(medium_dir, "hourly_values", "location_id, local_day, temperature, humidity, wind, mm")
     days = grouped((row[:2], *row[2:]) for row in hours if None not in row)
