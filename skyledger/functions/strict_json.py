@@ -30,8 +30,12 @@ def parse_document(text: ColumnOrName, object_type: DataType) -> Column:
 
 def document_object(document: str) -> Column:
     """The object in a parsed column; null unless the text was one complete JSON object and nothing else."""
-    complete = f"{document}.end_of_envelope IS NOT NULL AND size({document}.values) = 1"
-    return F.expr(f"IF({complete}, get({document}.values, 0), NULL)")
+    complete = F.expr(f"{document}.end_of_envelope IS NOT NULL AND size({document}.values) = 1")
+    # The parser also recovers from some syntax errors inside a value, as if it were mistyped. It does not while it only
+    # skips values, so such documents, whose text `mistyped` holds, are skipped through once more.
+    skipped_through = F.from_json(f"{document}.mistyped", "end_of_envelope STRING", _OPTIONS)["end_of_envelope"]
+    well_formed = ~has_mistyped_field(document) | skipped_through.isNotNull()
+    return F.when(complete & well_formed, F.get(f"{document}.values", 0))
 
 
 def has_mistyped_field(document: str) -> Column:

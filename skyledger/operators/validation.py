@@ -18,6 +18,10 @@ from skyledger.sources.csv_files import DIALECT
 
 CSV_HEADER = ",".join(WIRE_NAMES)
 
+# The CSV parser would take a line cut off inside quotes, and fail on one with thousands of fields.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_CSV_RECORD = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(WIRE_NAMES) - 1}}}\z"
+
 
 def is_accepted() -> Column:
     return F.col("errors") == ""
@@ -64,11 +68,13 @@ def judge_posts(posts: DataFrame) -> DataFrame:
 def judge_csv_lines(lines: DataFrame) -> DataFrame:
     """Judge the CSV in `line_text`, leaving out empty lines and headers.
 
-    A line without exactly 21 fields has the error 'field_count'. Only the city may be empty; nothing is trimmed.
+    A line that is not exactly 21 properly quoted fields has the error 'fields'. Only the city may be empty, and
+    nothing is trimmed.
     """
-    as_text = ", ".join(f"{name} STRING" for name in (*WIRE_NAMES, "miscounted"))
-    parsed = lines.where(~F.col("line_text").isin("", CSV_HEADER)).withColumn(
-        "_text", F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    as_text = ", ".join(f"{name} STRING" for name in WIRE_NAMES)
+    line = F.col("line_text")
+    parsed = lines.where(~line.isin("", CSV_HEADER)).withColumn(
+        "_text", F.when(line.rlike(_CSV_RECORD), F.from_csv(line, as_text, DIALECT))
     )
 
     def value(field: Field) -> Column:
@@ -76,7 +82,7 @@ def judge_csv_lines(lines: DataFrame) -> DataFrame:
             return _number_from_text(field)
         return F.expr("nvl(_text.city, '')" if field.name == "city" else f"_text.{field.wire_name}")
 
-    return _judge(parsed, value, F.when(F.isnotnull("_text.miscounted"), "field_count")).drop("_text")
+    return _judge(parsed, value, F.when(F.isnull("_text"), "fields")).drop("_text")
 
 
 def judge_typed_records(wire_records: DataFrame) -> DataFrame:

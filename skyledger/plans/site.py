@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from skyledger.schema import LANDING_SCHEMA
+from skyledger.sources.files import SharedPath
 from skyledger.sources.load_table import AppendTable, LoadTable
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.topic import FolderTopic, Topic
@@ -28,6 +29,8 @@ class Site:
         if root is None:
             root = scratch_folder(spark)
             namespace = namespace or root.rpartition("/")[2].replace("-", "_")
+        # The catalog would resolve a relative path against its own warehouse folder.
+        root = SharedPath(spark, root).absolute()
         return cls(
             root,
             FolderTopic(f"{root}/topic"),

@@ -12,9 +12,10 @@ from skyledger.plans.site import Site
 from skyledger.sources.scratch import output_folder, scratch_folder
 from skyledger.sources.tables import read_readings, read_table, stream_table
 from skyledger.streaming.alerts import BaselineDepartures, RainAlerts, WindEpisodes
+from skyledger.streaming.delivery import DeliveryCheck
 from skyledger.streaming.landing import ConsoleWatch, DeadLetterRouter, Ingest, ReadingUpsert
 from skyledger.streaming.live_tables import CurrentConditions, DailyRollup
-from skyledger.streaming.monitoring import DeliveryCheck, FeedOutages, IngestMetrics
+from skyledger.streaming.monitoring import FeedOutages, IngestMetrics
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Watching the feed itself: its volume, its silences and its lost records."""
+"""Watching the feed itself: its volume and its silences."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import each_day, epoch, hour_number, hour_start, interval, seconds_between
+from skyledger.functions.clock import hour_number, hour_start, interval
 from skyledger.operators.constants import constants_of
-from skyledger.operators.messages import decode_messages, unpack_messages
+from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import with_run
 from skyledger.operators.shuffles import join_skewed
-from skyledger.operators.validation import accepted_records, judge_posts
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
 from skyledger.streaming.base import StreamJob
@@ -107,74 +106,3 @@ class FeedOutages(StreamJob):
             .withColumn("is_outage", F.isnotnull("location_id") & (now - F.col("silent_from") > self.max_silence))
             .drop("run")
         )
-
-
-class DeliveryCheck(StreamJob):
-    """For every accepted post, the messages that carried its reading within a deadline.
-
-    A stream-stream join would pair every repeat of a post with every repeat of its message, and hold back undelivered
-    posts until a watermark passes. Here both streams are kept as events in slots as long as the deadline. A post's
-    matches are the rest of its own slot and the start of the next, which two running aggregates count without pairs.
-    """
-
-    EVENT_SCHEMA = "location_id BIGINT, date_text STRING, at TIMESTAMP_NTZ, post_id BIGINT, msg_offset BIGINT"
-    SCHEMA = "post_id BIGINT, received_at TIMESTAMP_NTZ, matches BIGINT, msg_offset BIGINT, delay_seconds DOUBLE"
-    SLOT_KEY = ("location_id", "date_text", "slot")
-
-    def __init__(self, spark: SparkSession, folder: str, deadline_minutes: int = 10):
-        super().__init__(spark, folder)
-        self.deadline_seconds = deadline_minutes * 60
-        self.events = PeriodTable(spark, f"{folder}/events", self.EVENT_SCHEMA, "at", "day")
-        self.deliveries = PeriodTable(spark, f"{folder}/deliveries", self.SCHEMA, "received_at", "day")
-
-    def transform(self, posts: DataFrame, messages: DataFrame) -> DataFrame:
-        accepted = accepted_records(judge_posts(posts), "post_id", "received_at")
-        posted = accepted.selectExpr("location_id", "date AS date_text", "received_at AS at", "post_id")
-        sent = unpack_messages(messages, ["location_id", "date_local", "appended_at", "msg_offset"]).dropna()
-        sent = sent.withColumnsRenamed({"date_local": "date_text", "appended_at": "at"})
-        return posted.unionByName(sent, allowMissingColumns=True)
-
-    def write_batch(self, batch: DataFrame, load_id: str) -> None:
-        at, reach = F.col("at"), interval(2 * self.deadline_seconds, "second")
-        with cached(batch) as new:
-            needed = new.select(each_day(at - reach, at + reach).alias("at"))
-            earlier = self._slotted(self.events.read_for_update(near=needed))
-            self.events.append(new)
-            arrived = self._slotted(new)
-            touched = arrived.select(*self.SLOT_KEY).distinct()
-            events = join_skewed(earlier, touched, self.SLOT_KEY, "left_semi").unionByName(arrived).distinct()
-            with cached(self._match(events)) as checked:
-                self.deliveries.upsert(checked, ["post_id"], touched=checked.select("post_id", "received_at"))
-
-    def result(self) -> DataFrame:
-        return self.deliveries.read().drop("received_at")
-
-    def undelivered(self) -> DataFrame:
-        """The posts without a message so far. The newest of them may still be within their deadline."""
-        return self.deliveries.read().where(F.col("matches") == 0).select("post_id", "received_at")
-
-    def _slotted(self, events: DataFrame) -> DataFrame:
-        """Put each event in its `slot`, at `phase` seconds from its start, and each message in the slot before too."""
-        seconds = seconds_between(epoch(), "at")
-        lags = F.when(F.isnull("post_id"), F.lit([0, 1])).otherwise(F.lit([0]))
-        phased = events.withColumns({"phase": F.pmod(seconds, F.lit(self.deadline_seconds)), "lag": F.explode(lags)})
-        return phased.withColumn("slot", (seconds - F.col("phase")).cast("long") - F.col("lag") * self.deadline_seconds)
-
-    def _match(self, events: DataFrame) -> DataFrame:
-        slot = Window.partitionBy(*self.SLOT_KEY)
-        from_here_on, up_to_here = slot.orderBy(F.desc("phase")), slot.orderBy("phase")
-        message = F.when(F.isnull("post_id"), F.struct("msg_offset", "at"))
-        own, following = F.when(F.col("lag") == 0, message), F.when(F.col("lag") == 1, message)
-        counted = events.withColumns(
-            {
-                "matches": F.count(own).over(from_here_on) + F.count(following).over(up_to_here),
-                "first": F.least(F.min(own).over(from_here_on), F.min(following).over(up_to_here)),
-            }
-        )
-        return counted.where(F.isnotnull("post_id")).select(
-            "post_id",
-            F.col("at").alias("received_at"),
-            "matches",
-            "first.msg_offset",
-            seconds_between("at", "first.at").cast("double").alias("delay_seconds"),
-        )

@@ -17,6 +17,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """The session's zone has daylight saving time, so any result that depended on the zone would show."""
     home = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home / 'derby.log'}"
     session = build_session(
         "skyledger tests",
         "local[*]",
@@ -25,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home / 'derby.log'}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -64,6 +64,10 @@ def test_the_fact_on_a_case_worked_out_by_hand(spark):
     assert kinds == {"stg_cities": "EXTERNAL", "stg_temperatures": "EXTERNAL", "fact_weather": "VIEW"}
 
 
+def test_a_relative_site_keeps_its_warehouse_beside_its_other_files(spark):
+    assert Site.in_folder(spark, "site").warehouse.folder == f"file:{Path.cwd()}/site/warehouse"
+
+
 def test_cities_are_presented_by_id_with_nulls_first(spark, awkward_dir):
     ids = [row.location_id for row in jobs.stg_cities(spark, awkward_dir).collect()]
     assert ids == sorted(ids, key=lambda value: -math.inf if value is None else value)

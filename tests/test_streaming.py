@@ -1,5 +1,7 @@
 """Batch boundaries, the order of arrival and restarts, even in mid-batch, must not change a result."""
 
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from skyledger.schema import LANDING_SCHEMA
 from skyledger.sources.load_table import LoadTable
 from skyledger.sources.tables import read_readings, read_table, stream_table, table_path
-from skyledger.streaming import jobs
+from skyledger.streaming import delivery, jobs
 from skyledger.streaming.alerts import BaselineDepartures, RainAlerts, WindEpisodes
+from skyledger.streaming.delivery import DeliveryCheck
 from skyledger.streaming.landing import DeadLetterRouter, Ingest, ReadingUpsert
 from skyledger.streaming.live_tables import CurrentConditions, DailyRollup
-from skyledger.streaming.monitoring import DeliveryCheck, FeedOutages, IngestMetrics
+from skyledger.streaming.monitoring import FeedOutages, IngestMetrics
 from tests.builders import body, column, frame, hour, message, reading
 from tests.compare import assert_matches_definition, assert_same_rows
 
@@ -151,3 +154,23 @@ def test_the_delivery_deadline_includes_both_ends(spark, folder):
     assert column(job.undelivered(), "post_id") == [1, 2]
     job.write_batch(job.transform(posts.limit(0), messages), "messages")
     assert_same_rows(job.result(), [(1, 2, 3, 600.0), (2, 0, None, None)])
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_storm_of_retries_is_matched_alike_in_whole_slots_and_in_parts(spark, folder, monkeypatch, limit):
+    monkeypatch.setattr(delivery, "MAX_EVENTS_IN_WHOLE_SLOTS", limit)
+    chance = random.Random(13)
+    posted, sent = (
+        [hour(0) + timedelta(minutes=chance.randrange(40), milliseconds=chance.randrange(30)) for _ in range(300)]
+        for _ in range(2)
+    )
+    expected = []
+    for post_id, at in enumerate(posted):
+        offsets = [offset for offset, arrival in enumerate(sent) if at <= arrival <= at + timedelta(minutes=10)]
+        first = (offsets[0], (sent[offsets[0]] - at).total_seconds()) if offsets else (None, None)
+        expected.append((post_id, len(offsets), *first))
+    posts = frame(spark, "posted_records", [(post_id, at, body()) for post_id, at in enumerate(posted)])
+    messages = frame(spark, "topic_messages", [message(offset, reading(), at) for offset, at in enumerate(sent)])
+    job = DeliveryCheck(spark, folder)
+    job.write_batch(job.transform(posts, messages), "storm")
+    assert_same_rows(job.result(), expected)
