@@ -1,6 +1,7 @@
 """Where a deployment keeps its topic, tables and files."""
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +30,9 @@ class Site:
         if root is None:
             root = scratch_folder(spark)
             namespace = namespace or root.rpartition("/")[2].replace("-", "_")
-        # The catalog would resolve a relative path against its own warehouse folder.
-        root = SharedPath(spark, root).absolute()
+        if not urlsplit(root).scheme:
+            # The catalog would resolve a relative path against its own warehouse folder.
+            root = SharedPath(spark, root).absolute()
         return cls(
             root,
             FolderTopic(f"{root}/topic"),

@@ -39,11 +39,12 @@ class Tracking:
 def track_storms(readings: DataFrame, settings: Tracking = Tracking()) -> tuple[DataFrame, DataFrame]:
     """Returns the tracks, with a row per area and hour, and the arrivals expected at locations that are still dry.
 
-    An area's motion and arrivals rest only on its own and earlier hours.
+    An area's motion and arrivals rest only on its own and earlier hours. Motion is that of the centre of the measured
+    precipitation, so an area that reaches beyond the network seems slower than it is.
     """
     positions = materialize(location_positions(readings))
-    cells = wet_cells(readings, positions, settings.min_mm)
-    patches = materialize(_patches(cells, settings))
+    cells, links = link_points(wet_cells(readings, positions, settings.min_mm), settings.link_km, on=["hour_no"])
+    patches = materialize(_patches(with_component(cells, links), settings))
     areas = materialize(_with_kin(_areas(patches), _contacts(patches, settings)))
     moving = materialize(_with_motion(_with_tracks(areas), _steps(areas), settings))
     arrivals = materialize(_arrivals(moving, patches, positions, cells, settings))
@@ -55,8 +56,7 @@ def _centre(weight: str) -> list[Column]:
 
 
 def _patches(cells: DataFrame, settings: Tracking) -> DataFrame:
-    members = with_component(*link_points(cells, settings.link_km, on=["hour_no"]))
-    blocks = with_block(members, settings.patch_km).groupBy(F.col("component").alias("area"), "hour_no", "block")
+    blocks = with_block(cells, settings.patch_km).groupBy(F.col("component").alias("area"), "hour_no", "block")
     patches = blocks.agg(
         F.min("location_id").alias("first_id"),
         F.count("*").alias("locations"),
