@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,12 @@ def test_help_lists_every_job_with_its_purpose():
         assert f"{name} {job.__doc__.split()[0]}" in text
 
 
+def test_the_documented_list_of_jobs_is_current():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
+    rows = [f"| `{name}` | {job.__doc__} |" for name, job in find_jobs().items()]
+    assert [line for line in listed if line.startswith("| `")] == rows
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, folder):
     options = ["--data-dir", small_dir, "--month", "2024-03-01", "--save-to", f"{folder}/out"]
     main(["dashboard_temperature_trend", *options])

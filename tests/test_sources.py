@@ -2,6 +2,7 @@ import io
 import json
 from datetime import UTC, date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -154,6 +155,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_listing_keeps_odd_names_whole(spark, folder):
     names = ["a,b", "{c}", "d e"]
     for name in names:
