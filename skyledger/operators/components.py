@@ -25,12 +25,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     The graph is condensed in passes. Each task joins up a bounded share of the edges, even those of one hub, and the
     pieces that share a node become the next, smaller graph. A piece is named after a random member, which shrinks even
-    a long chain by a constant factor in each pass. Every pass is written to shared storage.
+    a long chain by a constant factor in each pass. The first pass always uses the whole cluster, and only a condensed
+    remainder ends in one task. Every pass is written to shared storage.
     """
     passes: list[DataFrame] = []
+    cores = max(2, edges.sparkSession.sparkContext.defaultParallelism)
     edges = materialize(_simplified(edges))
     while True:
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        tasks = max(1 if passes else cores, math.ceil(edges.count() / edges_per_task))
         join_up = partial(_join_up, seed=len(passes))
         pieces = materialize(edges.repartitionByRange(tasks, "a", "b").mapInArrow(join_up, "node BIGINT, piece BIGINT"))
         if tasks == 1:
@@ -53,7 +55,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _join_up(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """The components of one task's edges, by hooking roots together and jumping pointers."""
+    """The components of one task's edges."""
     received = list(batches)
     if not received:
         return
@@ -62,14 +64,18 @@ def _join_up(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Record
     by_priority = np.argsort(_scrambled(nodes, seed))
     left, right = np.split(np.argsort(by_priority)[ends], 2)
     nodes = nodes[by_priority]
+    yield pa.record_batch({"node": nodes, "piece": nodes[least_connected(len(nodes), left, right)]})
 
-    root = np.arange(len(nodes))
+
+def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least node of each node's component in a graph in memory, by hooking roots together and jumping pointers."""
+    root = np.arange(n_nodes)
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pa.record_batch({"node": nodes, "piece": nodes[root]})
+    return root
 
 
 def _scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
