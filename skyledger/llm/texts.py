@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.arrays import GOLDEN, bounds_of, chain, mix, numbers, owners_of, portions, ranges, sliding
+from skyledger.llm.arrays import GOLDEN, bounds_of, chain, mix, numbers, portions, ranges, sliding
 
 # Tasks work on this much text at a time. A longer text is taken whole, so memory follows the longest text.
 PORTION_BYTES = 2**20

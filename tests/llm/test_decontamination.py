@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from skyledger.llm.decontamination import contamination, drop_contaminated
 from skyledger.llm.postings import PositionalIndex
 from tests.llm.corpora import bag, corpus, odd_rows, prose, words

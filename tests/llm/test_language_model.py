@@ -30,7 +30,8 @@ def counts_of(texts):
 
 
 def evidence_of(ngrams, counts):
-    return np.array([[[counts[0][ngram], counts[1][ngram[:-1]]] for ngram in order] for order in ngrams]).transpose(2, 0, 1)
+    pairs = [[(counts[0][ngram], counts[1][ngram[:-1]]) for ngram in order] for order in ngrams]
+    return np.array(pairs).transpose(2, 0, 1)
 
 
 def plain_model(texts):

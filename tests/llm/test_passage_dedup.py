@@ -46,7 +46,8 @@ def removed_words(row):
 
 def test_windows_give_the_min_hash_of_every_passage_once():
     chance, span = np.random.default_rng(0), 8
-    texts = [mix(chance.integers(kinds, size=size)) for kinds, size in [(10**9, 900), (3, 200), (1, 99), (9, 7), (9, 8)]]
+    shapes = [(10**9, 900), (3, 200), (1, 99), (9, 7), (9, 8)]
+    texts = [mix(chance.integers(kinds, size=size)) for kinds, size in shapes]
     windows = compact_windows(np.concatenate(texts), np.array([len(text) for text in texts]), span, 2)
     found = [(owner, at, value) for value, owner, _, first, end in zip(*windows) for at in range(first, end)]
     expected = [
@@ -73,8 +74,8 @@ def test_near_repeats_are_found_and_their_evidence_holds(spark):
     rule, rows = PassageRule(), []
     for n in range(40):
         passage = words(70, n)
-        altered = [passage[:35] + passage[36:], passage[:35] + ["new"] + passage[35:], passage[:35] + ["new"] + passage[36:]]
-        rows += [(n, " ".join(words(20, 100 + n) + passage)), (50 + n, " ".join(altered[n % 3] + words(30, 200 + n)))]
+        altered = passage[:35] + [[], ["new", passage[35]], ["new"]][n % 3] + passage[36:]
+        rows += [(n, " ".join(words(20, 100 + n) + passage)), (50 + n, " ".join(altered + words(30, 200 + n)))]
         rows += [(100 + n, edited(" ".join(passage), 12, n))]
     verbatim, similar = by_all_passages(rows, rule)
     assert not verbatim

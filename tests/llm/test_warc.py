@@ -31,7 +31,8 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
     records = read_archives(spark, folder)
     assert records.where("record_type = 'revisit' AND payload IS NOT NULL").isEmpty()
 
-    found = resolve_revisits(records, "payload").select("page_id", "payload", "record_type", "refers_to", "url").collect()
+    resolved = resolve_revisits(records, "payload").select("page_id", "payload", "record_type", "refers_to", "url")
+    found = resolved.collect()
     expected = [(page_id, (html or "").encode(), "response", None) for page_id, html in responses]
     expected += [(page_id, html.encode(), "revisit", first) for (page_id, html), first in revisits.items()]
     assert bag(row[:4] for row in found) == bag(expected)
