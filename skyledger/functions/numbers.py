@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 from skyledger.functions import ColumnOrName, as_column
 
-_ANY_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?\z"
+_ANY_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # The usual spelling, which is quicker to recognise and cannot overflow.
 _SHORT_DECIMAL = r"^-?[0-9.]{1,30}\z"
@@ -35,10 +35,12 @@ def nan_to_null(name: str) -> Column:
 def rounded_total(total: ColumnOrName) -> Column:
     """A floating-point sum to 2 places, halves away from zero, whatever order it was added up in.
 
-    A sum that is a tie in decimal can land a hair to either side of it, so it is nudged outwards first.
+    A sum that is a tie in decimal can land a hair to either side of it, so it is first nudged outwards by a trillionth
+    of its size. The nudge is bounded, so that it never reaches the second place of a huge total.
     """
     total = as_column(total)
-    return F.rint(total * 100 + F.signum(total) * 1e-8) / 100 + 0.0
+    size = F.least(F.greatest(F.abs(total), F.lit(1.0)), F.lit(1e7))
+    return F.round(total + F.signum(total) * size * 1e-12, 2)
 
 
 def widen_float(name: str) -> Column:
@@ -75,10 +77,24 @@ def parse_double(name: str) -> Column:
 
 
 def parse_whole_number(name: str, data_type: DataType) -> Column:
-    """The integer that a decimal text spells, else null: `3` and `3.0` give 3, while `3.5` and overflows fail."""
-    exact, kind = f"try_cast({name} AS DECIMAL(38, 18))", data_type.simpleString()
-    whole = f"coalesce(try_cast({name} AS {kind}), IF({exact} % 1 = 0, try_cast({exact} AS {kind}), NULL))"
-    return F.expr(f"IF({name} RLIKE r'{_ANY_DECIMAL}', {whole}, NULL)")
+    """The integer that a decimal text spells, else null: `3` and `3.0` give 3, while `3.5` and overflows fail.
+
+    The decision is made on the digits: the exponent must move the point past the last one that is not zero.
+    """
+    kind = data_type.simpleString()
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({name}, r'^([+-]?)([0-9]*)\\.?([0-9]*)[eE]?(.*)', {group})" for group in range(1, 5)
+    )
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    zeros = f"length({whole}) - length({digits}) + nvl(try_cast({exponent} AS DOUBLE), 0)"
+    return F.expr(f"""
+        CASE
+            WHEN NOT {name} RLIKE r'{_ANY_DECIMAL}' THEN NULL
+            WHEN {name} RLIKE '^-?[0-9]+$' THEN try_cast({name} AS {kind})
+            WHEN {digits} = '' THEN CAST(0 AS {kind})
+            WHEN abs({zeros} - 10) <= 10 THEN try_cast({sign} || {digits} || repeat('0', int({zeros})) AS {kind})
+        END
+    """)
 
 
 def array_total(values: ColumnOrName) -> Column:

@@ -1,8 +1,10 @@
 """Strict JSON parsing. On its own, `from_json` accepts single quotes, bare NaN and junk after the closing brace."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from skyledger.functions import ColumnOrName
 
@@ -12,30 +14,46 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "mistyped",
 }
 
+# The envelope's names are drawn anew in each process and appear in no output, so no text can imitate them.
+_SEAL = f"s{secrets.token_hex(8)}"
+_VALUES = f"v{secrets.token_hex(8)}"
+
 
-def parse_document(text: ColumnOrName, object_type: DataType) -> Column:
-    """Parse JSON text for `document_object` and `has_mistyped_field` to look at.
+def parse_document(text: ColumnOrName, object_type: StructType | MapType) -> Column:
+    """Parse JSON text for `document_record` or `document_map`, and `has_mistyped_field`, to look at.
 
-    The text is parsed inside an envelope whose last field is only reached if the text is exactly one JSON value.
+    The text is put into a list, ahead of a seal. The seal comes out as that list's second element only if the text is
+    exactly one JSON value: one that adds elements moves it, and one that closes the list leaves it outside.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":""}'))
-    schema = (
-        StructType()
-        .add("values", ArrayType(object_type))
-        .add("end_of_envelope", StringType())
-        .add("mistyped", StringType())
-    )
+    envelope = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_SEAL}":""}}],"{_SEAL}":""}}'))
+    if isinstance(object_type, StructType):
+        object_type = StructType([*object_type, StructField(_SEAL, StringType())])
+    schema = StructType().add(_VALUES, ArrayType(object_type)).add(_SEAL, StringType()).add("mistyped", StringType())
     return F.from_json(envelope, schema, _OPTIONS)
 
 
-def document_object(document: str) -> Column:
-    """The object in a parsed column; null unless the text was one complete JSON object and nothing else."""
-    complete = F.expr(f"{document}.end_of_envelope IS NOT NULL AND size({document}.values) = 1")
+def document_record(document: str) -> Column:
+    """The struct in a parsed column; null unless the text was one complete JSON object and nothing else."""
+    return F.when(_is_one_value(document), F.get(f"{document}.{_VALUES}", 0).dropFields(_SEAL))
+
+
+def document_map(document: str) -> Column:
+    """Like `document_record`, for a column that was parsed into a map."""
+    return F.when(_is_one_value(document), F.get(f"{document}.{_VALUES}", 0))
+
+
+def _is_one_value(document: str) -> Column:
+    values = f"{document}.{_VALUES}"
+    sealed = f"{document}.{_SEAL} IS NOT NULL AND size({values}) = 2 AND get({values}, 1)['{_SEAL}'] IS NOT NULL"
     # The parser also recovers from some syntax errors inside a value, as if it were mistyped. It does not while it only
     # skips values, so such documents, whose text `mistyped` holds, are skipped through once more.
-    skipped_through = F.from_json(f"{document}.mistyped", "end_of_envelope STRING", _OPTIONS)["end_of_envelope"]
-    well_formed = ~has_mistyped_field(document) | skipped_through.isNotNull()
-    return F.when(complete & well_formed, F.get(f"{document}.values", 0))
+    skipped_through = F.from_json(f"{document}.mistyped", f"{_SEAL} STRING", _OPTIONS)[_SEAL]
+    return F.expr(sealed) & (~has_mistyped_field(document) | skipped_through.isNotNull())
+
+
+def with_quoted_numbers(text: ColumnOrName) -> Column:
+    """JSON text with each number as a string of the digits that were sent. The parser would round them to a double."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
 
 
 def has_mistyped_field(document: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from skyledger.functions import clock, computed_once
-from skyledger.functions.strict_json import document_object, has_mistyped_field, parse_document
+from skyledger.functions.strict_json import document_record, has_mistyped_field, parse_document
 from skyledger.functions.text import message_key, utf8_text
 from skyledger.schema import LANDING_COLUMNS, RECORD_FIELDS, WIRE_NAMES, Field
 
@@ -25,9 +25,9 @@ def parse_times(records: DataFrame) -> DataFrame:
     return records.withColumns({name: _PARSE_TIME[name](name) for name in records.columns if name in _PARSE_TIME})
 
 
-def to_wire(records: DataFrame) -> DataFrame:
-    """The 21 record columns under their wire names, with the times as text."""
-    return format_times(records).selectExpr(*[f"{field.name} AS {field.wire_name}" for field in RECORD_FIELDS])
+def to_wire(records: DataFrame, *keep: str) -> DataFrame:
+    """The 21 record columns under their wire names, with the times as text, after the columns named in `keep`."""
+    return format_times(records).selectExpr(*keep, *[f"{field.name} AS {field.wire_name}" for field in RECORD_FIELDS])
 
 
 def from_wire(wire_records: DataFrame) -> DataFrame:
@@ -35,9 +35,10 @@ def from_wire(wire_records: DataFrame) -> DataFrame:
     return parse_times(wire_records.selectExpr(*[f"{field.wire_name} AS {field.name}" for field in RECORD_FIELDS]))
 
 
-def encode_messages(wire_records: DataFrame) -> DataFrame:
+def encode_messages(wire_records: DataFrame, *keep: str) -> DataFrame:
     """One message for each wire record: a UTF-8 key and a UTF-8 JSON object of exactly the 21 fields."""
     return wire_records.select(
+        *keep,
         message_key("date", "location_id").cast("binary").alias("msg_key"),
         F.to_json(F.struct(*WIRE_NAMES), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
     )
@@ -55,7 +56,7 @@ def with_payload(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -
     # The few messages with a mistyped value are parsed again, untyped, to see what came last.
     parsed = messages.withColumn("_document", parse_document(text, typed)).withColumns(
         {
-            "_typed": document_object("_document"),
+            "_typed": document_record("_document"),
             "_untyped": F.when(has_mistyped_field("_document"), F.from_json(text, untyped)),
         }
     )

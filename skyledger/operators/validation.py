@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from skyledger.functions import computed_once
 from skyledger.functions.numbers import finite, parse_double, parse_whole_number
-from skyledger.functions.strict_json import document_object, has_mistyped_field, parse_document
+from skyledger.functions.strict_json import document_record, has_mistyped_field, parse_document, with_quoted_numbers
 from skyledger.schema import RECORD_FIELDS, WIRE_NAMES, Field
 from skyledger.sources.csv_files import DIALECT
 
@@ -50,8 +50,8 @@ def judge_posts(posts: DataFrame) -> DataFrame:
     # Most bodies have the declared types. Only the others are parsed again, as text to be coerced.
     parsed = posts.withColumn("_document", parse_document("body", typed)).withColumns(
         {
-            "_typed": document_object("_document"),
-            "_text": F.when(has_mistyped_field("_document"), F.from_json("body", as_text)),
+            "_typed": document_record("_document"),
+            "_text": F.when(has_mistyped_field("_document"), F.from_json(with_quoted_numbers("body"), as_text)),
         }
     )
     as_declared = F.isnull("_text")

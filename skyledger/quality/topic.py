@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import computed_once
 from skyledger.functions.clock import seconds_between
-from skyledger.functions.strict_json import document_object, field_name, json_type, parse_marked_fields
+from skyledger.functions.strict_json import document_map, field_name, json_type, parse_marked_fields
 from skyledger.functions.text import utf8_text
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.running import with_earlier_max
-from skyledger.operators.shuffles import join_skewed, narrowed_if_few
+from skyledger.operators.shuffles import join_skewed
 from skyledger.operators.staging import count_copies
 from skyledger.schema import LANDING_COLUMNS, RECORD_FIELDS, WIRE_NAMES
+from skyledger.sources.scratch import materialize
 
 LATENESS_LIMITS_SECONDS = {"late_over_hour": 3_600, "late_over_day": 86_400, "late_over_week": 604_800}
 
@@ -19,7 +20,9 @@ LATENESS_LIMITS_SECONDS = {"late_over_hour": 3_600, "late_over_day": 86_400, "la
 def reconcile(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """For each message: 'landed' if a landed row equals it, 'differs' if one only shares its key, else 'missing'."""
     decoded = decode_messages(messages, ["msg_offset", *LANDING_COLUMNS])
-    relevant = narrowed_if_few(landed, F.xxhash64("msg_key"), messages.select(F.xxhash64(utf8_text("msg_key"))))
+    # Hashes are compact and let null keys match. The exact comparisons follow.
+    sent_keys = materialize(messages.select(F.xxhash64(utf8_text("msg_key")).alias("sent_key")).distinct())
+    relevant = landed.join(sent_keys, F.xxhash64("msg_key") == F.col("sent_key"), "left_semi")
     # Whole rows are compared as structs, in which nulls equal nulls.
     row = F.struct(*LANDING_COLUMNS).alias("row")
     copies = count_copies(relevant).select(row, "copies")
@@ -48,7 +51,7 @@ def measure_lateness(messages: DataFrame) -> DataFrame:
 def find_schema_drift(messages: DataFrame) -> DataFrame:
     """Every field name and JSON type seen on the topic, how often and between which offsets, and if it is declared."""
     parsed = messages.select("msg_offset", computed_once(parse_marked_fields(utf8_text("msg_value"))).alias("document"))
-    fields = document_object("document")
+    fields = document_map("document")
     # Nearly all messages share a few shapes, so shapes are counted first and only those are taken apart.
     shapes = parsed.groupBy(
         F.map_keys(fields).alias("names"), F.transform(F.map_values(fields), json_type).alias("types")

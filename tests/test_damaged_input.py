@@ -7,10 +7,13 @@ import random
 import re
 from decimal import Decimal
 
-from skyledger.operators.messages import unpack_messages
+from skyledger.operators.messages import decode_messages, unpack_messages
 from skyledger.operators.validation import judge_csv_lines, judge_posts
+from skyledger.quality.topic import find_schema_drift
 from skyledger.schema import RECORD_FIELDS, WIRE_NAMES, Field
-from tests.builders import body, frame, message, wire
+from skyledger.streaming.landing import DeadLetterRouter
+from tests.builders import body, column, frame, message, wire
+from tests.compare import assert_same_rows
 
 NUMBER_FIELDS = [field for field in RECORD_FIELDS if field.is_number]
 SPLINTERS = [*'"{}[],:\\-.eE0 9\tx\'', "", "null", "true", "NaN", '"city": 1,', '"is_day": "1",', '"is_day": 2,', "]}"]
@@ -78,6 +81,31 @@ def test_validation_agrees_with_a_strict_parser(spark):
         assert row.errors == ("body" if sent is None else errors_of(sent)), row.body
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark, folder):
+    tails = ['],"x":[1', f'],"more":[{body()}', '],"end_of_envelope":""}', ',{}],"x":[{}', ",{}", "]}"]
+    forged = [body() + tail for tail in tails] + [f'1],"values":[{body()}']
+    messages = frame(spark, "topic_messages", [message(offset, text) for offset, text in enumerate(forged)])
+    assert set(column(judge_posts(frame(spark, "body STRING", zip(forged))), "errors")) == {"body"}
+    assert decode_messages(messages).drop("msg_key").dropna(how="all").isEmpty()
+    assert set(column(DeadLetterRouter(spark, folder).transform(messages), "reason")) == {"unreadable"}
+    assert column(find_schema_drift(messages), "json_type") == ["unreadable"]
+
+
+def test_wholeness_is_decided_on_the_digits_that_were_sent(spark):
+    cases = {
+        "9007199254740993.0": 2**53 + 1,
+        "9.007199254740993e15": 2**53 + 1,
+        "-1200e-2": -12,
+        '"+0.00300E3"': 3,
+        "0e99999": 0,
+        **dict.fromkeys(["1e-30", "1e-400", "1e19", '"3.0000000000000000001"', f"3.{'0' * 50}1"]),
+    }
+    bodies = [(sent, body(city='12 "3"', tail=f'"location_id": {sent}')) for sent in cases]
+    judged = judge_posts(frame(spark, "sent STRING, body STRING", bodies))
+    expected = [(sent, value, "location_id" if value is None else "") for sent, value in cases.items()]
+    assert_same_rows(judged.select("sent", "record.location_id", "errors"), expected)
+
+
 def test_csv_validation_agrees_with_a_strict_parser(spark):
     def expected(line: str) -> str:
         try:

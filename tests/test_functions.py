@@ -47,6 +47,11 @@ def test_totals_take_halves_away_from_zero_despite_float_noise(check):
     check(numbers.rounded_total, "DOUBLE", {1.005: 1.01, 1.0049999999999: 1.01, 1.004999: 1.0, -0.125: -0.13, INF: INF})
 
 
+def test_the_allowance_for_noise_follows_the_size_of_a_total(check):
+    cases = {2000000.125: 2000000.13, 1.00499999995: 1.0, 1e307: 1e307, 1e12 + 0.004: 1e12, None: None}
+    check(numbers.rounded_total, "DOUBLE", cases)
+
+
 def test_only_plain_decimal_text_is_a_number(check):
     cases = {"1.5": 1.5, "-.5e1": -5.0, "1.": 1.0, **dict.fromkeys(["", " 1", "1\n", "1d", "NaN", "1e999", "12,5"])}
     check(numbers.parse_double, "STRING", cases)

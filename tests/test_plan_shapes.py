@@ -59,7 +59,8 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_reconciling_gives_the_same_rows_when_the_keys_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(shuffles, "MAX_BROADCAST_HASHES", 0)
-    result = quality_jobs.topic_landing_reconcile(spark, awkward_dir)
+def test_reconciling_gives_the_same_rows_when_the_keys_are_too_many_to_broadcast(spark, awkward_dir):
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = quality_jobs.topic_landing_reconcile(no_broadcasts, awkward_dir)
     assert_matches_definition(result, awkward_dir, "topic_landing_reconcile")
