@@ -1,9 +1,5 @@
 """One temperature series for the whole network that doesn't jump when locations join or drop out."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +7,6 @@ from skyledger.operators.components import with_component
 from skyledger.operators.series import by_day, complete_days
 from skyledger.sources.scratch import cached, materialize
 
-# The model has one coefficient per day, and these are broadcast. A thousand years of them take a few megabytes.
-MAX_DAYS = 366_000
-
 # Solving stops when no day's mean residual is above this many degrees.
 TOLERANCE = 1e-11
 
@@ -25,25 +18,13 @@ def fit_network_index(readings: DataFrame) -> DataFrame:
     solved by conjugate gradients, each step one pass over the location-days. The level is then set so that offsets
     sum to zero within each group of locations that share days.
     """
-    spark = readings.sparkSession
     observed = materialize(complete_days(readings).select("location_id", "local_day", "mean"))
     with cached(observed.repartition("location_id")) as by_location:
-        totals = _centred_totals(by_location, "mean").orderBy("local_day").limit(MAX_DAYS + 1).toArrow()
-        if len(totals) > MAX_DAYS:
-            raise ValueError(f"The readings cover more than {MAX_DAYS} days.")
-
-        def as_table(levels: np.ndarray) -> DataFrame:
-            return F.broadcast(spark.createDataFrame(pa.table({"local_day": totals["local_day"], "level": levels})))
-
-        def left_side(levels: np.ndarray) -> np.ndarray:
-            applied = _centred_totals(by_location.join(as_table(levels), "local_day"), "level")
-            return applied.toArrow().sort_by("local_day")["total"].to_numpy()
-
-        levels = as_table(_conjugate_gradients(left_side, totals["total"].to_numpy(), totals["locations"].to_numpy()))
+        levels = _conjugate_gradients(by_location)
 
     day_no = F.unix_date("local_day").cast("long")
     shared = observed.select(day_no.alias("a"), F.lag(day_no).over(by_day()).alias("b")).dropna()
-    fitted = observed.join(F.broadcast(with_component(levels.withColumn("node", day_no), shared)), "local_day")
+    fitted = observed.join(with_component(levels.withColumn("node", day_no), shared), "local_day")
     offsets = fitted.groupBy("component", "location_id").agg(F.avg(F.col("mean") - F.col("level")).alias("offset"))
     corrections = offsets.groupBy("component").agg(F.avg("offset").alias("correction"))
     days = fitted.groupBy("local_day", "component", "level").agg(
@@ -60,17 +41,26 @@ def _centred_totals(location_days: DataFrame, value: str) -> DataFrame:
     return centred.groupBy("local_day").agg(F.sum("centred").alias("total"), F.count("*").alias("locations"))
 
 
-def _conjugate_gradients(
-    left_side: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros(len(right_side)), right_side
-    direction = scaled = residual / weights
-    for _ in range(10 * len(right_side) + 1):
-        if np.abs(scaled).max(initial=0) <= TOLERANCE:
-            return solution
-        effect, progress = left_side(direction), residual @ scaled
-        step = progress / (direction @ effect)
-        solution, residual = solution + step * direction, residual - step * effect
-        scaled = residual / weights
-        direction = scaled + direction * (residual @ scaled) / progress
+def _conjugate_gradients(observed: DataFrame) -> DataFrame:
+    """The `level` of each day. The solver's vectors are columns of a table, and only their dot products leave it."""
+    residual, direction, effect, weight = map(F.col, ("residual", "direction", "total", "locations"))
+    start = {"level": F.lit(0.0), "residual": effect, "direction": effect / weight}
+    days = materialize(_centred_totals(observed, "mean").withColumns(start)).drop("total")
+    for _ in range(10 * days.count() + 1):
+        effects = _centred_totals(observed.join(days.select("local_day", "direction"), "local_day"), "direction")
+        days = materialize(days.join(effects.drop("locations"), "local_day"))
+        worst, progress, curvature, overlap, spread = days.agg(
+            F.max(F.abs(residual / weight)),
+            F.sum(residual * residual / weight),
+            F.sum(direction * effect),
+            F.sum(residual * effect / weight),
+            F.sum(effect * effect / weight),
+        ).first()
+        if (worst or 0) <= TOLERANCE:
+            return days.select("local_day", "level")
+        step = progress / curvature
+        carried = max(0.0, progress - 2 * step * overlap + step**2 * spread) / progress
+        left = residual - step * effect
+        moved = {"level": F.col("level") + step * direction, "direction": left / weight + carried * direction}
+        days = days.withColumns({**moved, "residual": left}).drop("total")
     raise ArithmeticError("The network index did not converge.")

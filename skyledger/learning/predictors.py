@@ -216,9 +216,12 @@ class RainProbability(Predictor):
 
 
 class FamilyImputer(Predictor):
-    """A tree that tells the family of an hour's weather from its other measures, never from its code."""
+    """A tree that tells the family of an hour's weather from the other eleven measures, never from its code."""
 
-    features = ("falling", "temperature", "humidity", "wind", "sunshine", "daylight")
+    features = (
+        *("falling", "temperature", "felt", "dew_point", "humidity", "sunshine", "daylight"),
+        *("wind", "wind_aloft", "direction", "direction_aloft"),
+    )
 
     def __init__(self, weather_codes: DataFrame):
         self.weather_codes = weather_codes
@@ -228,7 +231,12 @@ class FamilyImputer(Predictor):
             readings,
             "weather_code",
             "precipitation",
+            "apparent_temperature",
+            "dew_point_2m",
             "wind_speed_10m",
+            "wind_speed_100m",
+            "wind_direction_10m",
+            "wind_direction_100m",
             "is_day",
             degrees=plausible_temperature(),
             percent=plausible_humidity(),
@@ -242,6 +250,11 @@ class FamilyImputer(Predictor):
             _class_of("degrees", (-3, -1, 0, 0.5, 1, 1.5, 2, 4, 10, 20)).alias("temperature"),
             _step_of("percent", 40, 100, 4).alias("humidity"),
             _class_of("wind_speed_10m", (3, 6, 12, 20, 30, 38, 50)).alias("wind"),
+            _step_of("apparent_temperature", -15, 30, 5).alias("felt"),
+            _step_of("dew_point_2m", -15, 25, 2.5).alias("dew_point"),
+            _class_of("wind_speed_100m", (5, 10, 20, 35, 50, 65, 80)).alias("wind_aloft"),
+            _step_of("wind_direction_10m", 0, 359, 45).alias("direction"),
+            _step_of("wind_direction_100m", 0, 359, 45).alias("direction_aloft"),
             _class_of("seconds", (0, 900, 1800, 2700, 3300, 3599)).alias("sunshine"),
             _class_of("is_day", (0,)).alias("daylight"),
         )
@@ -255,8 +268,9 @@ class FamilyImputer(Predictor):
     def fit(self, training: DataFrame) -> PipelineModel:
         counts = training.groupBy(*self.features, F.col("family").alias("known_family")).count()
         # Weighing a family by the root of its size keeps rare weather from being outvoted, without flooding the rest.
-        weight = F.col("count") / F.sqrt(F.sum("count").over(Window.partitionBy("known_family")))
-        with cached(counts.withColumn("weight", weight)) as weighted:
+        sizes = materialize(training.groupBy(F.col("family").alias("known_family")).agg(F.count("*").alias("size")))
+        weight = F.col("count") / F.sqrt("size")
+        with cached(counts.join(sizes, "known_family").withColumn("weight", weight)) as weighted:
             # Keeping a spare label gives the tree the two classes it needs, even if only one family was seen.
             numbering = StringIndexer(inputCol="known_family", outputCol="label", stringOrderType="alphabetAsc")
             indexer = numbering.setHandleInvalid("keep").fit(weighted)

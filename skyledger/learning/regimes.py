@@ -13,6 +13,9 @@ from skyledger.sources.scratch import materialize
 
 FEATURES = ("mean_temperature", "mean_humidity", "mean_wind", "precipitation_mm")
 
+# K-means runs until its centres stand still. Needing this many steps is an error, not an answer.
+MAX_STEPS = 1000
+
 
 def describe_days(readings: DataFrame) -> DataFrame:
     """The four features of every location-day that has all four measures in all 24 hours."""
@@ -39,8 +42,10 @@ def find_regimes(readings: DataFrame, model_path: str, regimes: int = 6, seed: i
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         # The block solver fails when there are fewer distinct days than regimes.
-        KMeans(k=regimes, seed=seed, tol=0.01, maxIter=30, solver="row", predictionCol="regime"),
+        KMeans(k=regimes, seed=seed, tol=0.01, maxIter=MAX_STEPS, solver="row", predictionCol="regime"),
     ]
     model = Pipeline(stages=stages).fit(days)
+    if model.stages[-1].summary.numIter >= MAX_STEPS:
+        raise ArithmeticError(f"The regimes did not settle in {MAX_STEPS} steps.")
     save_model(readings.sparkSession, model, model_path)
     return model.transform(days).select(*days.columns, "regime")

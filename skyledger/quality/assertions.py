@@ -34,14 +34,16 @@ def warehouse_tests(landed: DataFrame) -> dict[str, DataFrame]:
     used = ["msg_key", "location_id", "date_local", "temperature_2m", "apparent_temperature", "precipitation"]
     staging = materialize(distinct_readings(landed).select(*used, *LOCATION_ATTRIBUTES))
     locations, daily = materialize(marts.location_model(staging)), materialize(marts.daily_model(staging))
+    # A day stands in the fact once for each row of its location, so the fact itself need not be built.
+    ambiguous = repeated_keys(locations.dropna(subset="location_id"), "location_id")
     return {
         "staging_key_unique": repeated_keys(staging.dropna(subset="msg_key"), "msg_key"),
         "staging_location_filled": unfilled(staging, "location_id"),
         "staging_date_filled": unfilled(staging, "date_local"),
-        "cities_id_unique": repeated_keys(locations.dropna(subset="location_id"), "location_id"),
+        "cities_id_unique": ambiguous,
         "cities_name_filled": unfilled(locations, "city"),
         "daily_has_city": orphans(daily, locations, "location_id"),
-        "fact_grain_unique": repeated_keys(marts.fact_model(daily, locations), *marts.DAILY_KEY),
+        "fact_grain_unique": daily.join(ambiguous, "location_id").select(*marts.DAILY_KEY, "count"),
     }
 
 

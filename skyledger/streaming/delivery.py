@@ -11,8 +11,7 @@ from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
 from skyledger.streaming.base import StreamJob
 
-# With more events than this, a storm of retries could overfill one slot, so slots are cut into parts.
-MAX_EVENTS_IN_WHOLE_SLOTS = 2_000_000
+# A storm of retries could overfill one slot, so slots are cut into parts.
 PARTS_PER_SECOND = 100
 
 _SLOT = ("location_id", "date_text", "slot")
@@ -75,13 +74,7 @@ def _match(events: DataFrame) -> DataFrame:
     sides = {"own": F.when(F.col("lag") == 0, message), "next": F.when(F.col("lag") == 1, message)}
     counts = {f"{side}_count": F.isnotnull(side).cast("int") for side in sides}
     marked = events.distinct().withColumns(sides).withColumns(counts)
-
-    if events.count() <= MAX_EVENTS_IN_WHOLE_SLOTS:
-        slot = Window.partitionBy(*_SLOT)
-        counted = marked.withColumns(_gathered(slot.orderBy(F.desc("phase")), slot.orderBy("phase")))
-    else:
-        counted = _gather_in_parts(marked)
-    return counted.where(F.isnotnull("post_id")).select(
+    return _gather_in_parts(marked).where(F.isnotnull("post_id")).select(
         "post_id",
         F.col("at").alias("received_at"),
         "matches",
