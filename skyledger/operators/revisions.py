@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of, day_of_hour, hour_number
+from skyledger.functions.clock import day_of, day_of_hour, from_epoch_seconds, hour_number
 from skyledger.functions.numbers import finite, rounded_total
 from skyledger.operators import archive
 from skyledger.operators.locations import latest_cities
@@ -59,6 +59,17 @@ def versioned_hours(responses: DataFrame) -> DataFrame:
     return hours.withColumn("sources", F.lit(None).cast(SOURCES_TYPE))
 
 
+def unmergeable(responses: DataFrame) -> DataFrame:
+    """The successful responses of which `versioned_hours` leaves anything out, whole, with the `reason`."""
+    last = "try_add(hourly.time_start, try_multiply(hourly.step_seconds, size(get(hourly.variables, 0)) - 1))"
+    reason = (
+        F.when(archive.shape_verdict() != "ok", archive.shape_verdict())
+        .when(F.isnull("location_id"), "no_location")
+        .when(F.isnull(from_epoch_seconds("hourly.time_start")) | F.isnull(from_epoch_seconds(last)), "off_calendar")
+    )
+    return archive.successful(responses).withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def newest_values(rows: DataFrame) -> DataFrame:
     """Reduce versioned hours to one per location and instant, each measure from the newest response that has it."""
 

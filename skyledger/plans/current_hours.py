@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number
-from skyledger.operators.revisions import SOURCES_TYPE, newest_values, versioned_hours
+from skyledger.operators.revisions import SOURCES_TYPE, newest_values, unmergeable, versioned_hours
 from skyledger.schema import MEASURE_FIELDS
+from skyledger.sources.parallel import side_by_side
 from skyledger.sources.period_table import PeriodTable
 from skyledger.sources.scratch import cached
+from skyledger.sources.tables import append_missing
 
 _VALUES = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in MEASURE_FIELDS)
 _SCHEMA = f"""
@@ -22,11 +24,13 @@ class CurrentHours:
     """For each location and instant, every measure from the newest response that has it, so a hole never erases.
 
     A row names its newest response. The few rows that keep a value from an older one also list the `sources` of their
-    measures. A merge is then a maximum, and loads may come in any order and any number of times.
+    measures. A merge is then a maximum, and loads may come in any order and any number of times. A response with
+    hours that have no place in the table is kept beside it, in `<path>.set_aside`, with the reason.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PeriodTable(spark, path, _SCHEMA, "date_utc", "month")
+        self._table = PeriodTable(spark, path, _SCHEMA, "date_utc", "month", bucket_by="location_id")
+        self._aside_path = f"{path}.set_aside"
 
     def read(self) -> DataFrame:
         return self._table.read().drop("fetched_at", "sources")
@@ -34,7 +38,11 @@ class CurrentHours:
     def merge(self, responses: DataFrame) -> None:
         """Insert the new hours of one load and update the known ones."""
         with cached(versioned_hours(responses)) as load:
-            self._table.merge(load, newest_values)
+            side_by_side(
+                responses.sparkSession,
+                lambda: self._table.merge(load, newest_values),
+                lambda: append_missing(unmergeable(responses), self._aside_path, "response_id"),
+            )
 
     def merge_in_loads(self, responses: DataFrame, loads: int) -> None:
         """Work off a backlog of responses in loads of about equal size, oldest first."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of
 from skyledger.operators.constants import constants_of
 from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
+from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import on_local_days, placed_in_time
 from skyledger.operators.shuffles import join_skewed
 from skyledger.operators.staging import distinct_readings
@@ -26,8 +27,9 @@ class DailyTable:
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None):
         self._history = None if history is None else placed_in_time(history).select(*LANDING_COLUMNS)
         self._merged = PeriodTable(spark, f"{folder}/merged_readings", LANDING_SCHEMA, "date_local", "day")
-        self._days = PeriodTable(spark, f"{folder}/daily", DAILY_SCHEMA, "Date", "month")
+        self._days = PeriodTable(spark, f"{folder}/daily", DAILY_SCHEMA, "Date", "day", bucket_by="location_id")
         self._built = SharedPath(spark, f"{folder}/daily.built")
+        self._last_offset = SharedPath(spark, f"{folder}/daily.offset")
         self._changes_path = f"{folder}/last_changes"
 
     def read(self) -> DataFrame:
@@ -61,6 +63,16 @@ class DailyTable:
         kinds = changes.select(*DAILY_KEY, "change_kind")
         return self.read().join(kinds, list(DAILY_KEY), "left").fillna({"change_kind": "unchanged"})
 
+    def merge_new_messages(self, messages: DataFrame) -> DataFrame:
+        """Like `merge_and_compare`, for the messages of a log that came after those of the last finished run."""
+        if merged_up_to := self._last_offset.read_text():
+            messages = messages.where(F.col("msg_offset") > int(merged_up_to))
+        newest = messages.agg(F.max("msg_offset")).first()[0]
+        compared = self.merge_and_compare(decode_messages(messages))
+        if newest is not None:
+            self._last_offset.write_text(str(newest))
+        return compared
+
     def _recompute(self, new: DataFrame, touched: DataFrame) -> DataFrame:
         """Keep the new readings, and compute the touched location-days from all their readings."""
         earlier = self._merged.read_for_update(near=new)
@@ -68,8 +80,8 @@ class DailyTable:
             # As constants, the first and last day let the scan skip the rest of the history.
             first_day, last_day = constants_of(touched, F.min("Date"), F.max("Date"))
             earlier = earlier.unionByName(on_local_days(self._history, first_day, last_day))
-        self._merged.append(new)
         earlier = join_skewed(earlier.withColumn("Date", day_of("date_local")), touched, DAILY_KEY, "left_semi")
+        self._merged.append_new(new, earlier)
         return daily_model(distinct_readings(earlier.drop("Date").unionByName(new)))
 
 

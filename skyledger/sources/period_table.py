@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import day_of, month_of
 from skyledger.sources.files import SharedPath, replace_files
+from skyledger.sources.scratch import cached
 from skyledger.sources.tables import empty_table
 
 _PERIOD = "period"
@@ -18,6 +19,10 @@ _PERIOD = "period"
 MAX_SPARE_FILES = 200
 MIN_FILE_BYTES = 8 * 2**20
 
+# The Spark setting for the number of buckets that a new table gets. Choose it so that a bucket's day is a few files.
+BUCKETS_SETTING = "spark.skyledger.locationBuckets"
+DEFAULT_BUCKETS = 4
+
 
 class PeriodTable:
     """Upserts by dynamic partition overwrite, for one writer at a time.
@@ -25,6 +30,8 @@ class PeriodTable:
     Spark swaps partitions one by one, so a crash could lose rows that stood nowhere else. New content is therefore
     staged beside the table and noted as pending first; the next write completes a swap that was cut short.
     The time column must not be null. Lists of periods are bounded by the calendar, not by the rows.
+
+    With `bucket_by`, each period is split by a hash of that column, and "period" below means one bucket of it.
     """
 
     def __init__(
@@ -34,11 +41,14 @@ class PeriodTable:
         schema: StructType | str,
         time_column: str,
         period: Literal["day", "month"],
+        bucket_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._period = {"day": day_of, "month": month_of}[period](time_column).cast("string")
+        if bucket_by:
+            self._period = F.concat_ws("_", self._period, F.pmod(F.xxhash64(bucket_by), F.lit(self._buckets())))
         self._staged_path = f"{path}.staged"
         self._pending = SharedPath(spark, f"{path}.pending")
 
@@ -61,6 +71,19 @@ class PeriodTable:
                 self._swap_in(scattered, self._labelled(self._read(self._path, scattered)).hint("rebalance", _PERIOD))
         return self._read(self._path, periods)
 
+    def read_onward(self, rows: DataFrame) -> DataFrame:
+        """For the writer: the period of the earliest row and all later ones."""
+        self._finish_swap()
+        first = min(self._periods_of(rows), default=None)
+        onward = {period for period in self._stored_periods(self._path) if first and period >= first}
+        return self._read(self._path, onward)
+
+    def append_new(self, rows: DataFrame, held: DataFrame) -> None:
+        """Add the rows that are not among `held`, the stored rows near them, so that a replay adds nothing."""
+        row = F.struct(*self._schema.names)
+        with cached(rows.join(held.select(row.alias("held")), row == F.col("held"), "left_anti")) as new:
+            self.append(new)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, which are read twice and so should be cached."""
         self._finish_swap()
@@ -94,6 +117,13 @@ class PeriodTable:
         """Replace the stored rows whose keys occur in `touched` by `rows`; a touched key without a row is deleted."""
         self.rewrite(touched, lambda stored: stored.join(touched, list(keys), "left_anti").unionByName(rows))
 
+    def _buckets(self) -> int:
+        """A table keeps the number that it was made with."""
+        note = SharedPath(self._spark, f"{self._path}.buckets")
+        if not note.read_text():
+            note.write_text(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return int(note.read_text())
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names, self._period.alias(_PERIOD))
 

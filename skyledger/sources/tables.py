@@ -52,6 +52,12 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str, key: str) -> None:
+    """Add the rows whose key a Parquet table lacks, so that doing it again adds nothing."""
+    held = read_if_present(rows.sparkSession, path, rows.schema)
+    rows.join(held, key, "left_anti").write.mode("append").parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
     """A Parquet table that counts as empty until it is first written."""
     reader = spark.read.schema(table_schema)

@@ -14,6 +14,9 @@ from skyledger.sources.tables import read_if_present, stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
 
+# Unless the options say otherwise, a stream works off a backlog in batches of this many messages for each core.
+BATCH_MESSAGES_PER_CORE = 500_000
+
 
 class Topic(Protocol):
     """Messages are read as `msg_offset, appended_at, msg_key, msg_value`."""
@@ -69,7 +72,9 @@ class KafkaTopic:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+        batch_size = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_size)
+        return from_kafka_records(reader.options(**self.read_options()).load())
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}

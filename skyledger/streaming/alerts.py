@@ -28,7 +28,7 @@ class RainAlerts(StreamJob):
         hour_schema = "location_id BIGINT, local_hour TIMESTAMP_NTZ, msg_offset BIGINT, precipitation DOUBLE"
         alert_schema = "location_id BIGINT, day DATE, period_start TIMESTAMP_NTZ, total_mm DOUBLE, hours_present INT"
         self.hours = PeriodTable(spark, f"{folder}/hours", hour_schema, "local_hour", "day")
-        self.alerts = PeriodTable(spark, f"{folder}/alerts", alert_schema, "day", "month")
+        self.alerts = PeriodTable(spark, f"{folder}/alerts", alert_schema, "day", "day", "location_id")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         readings = decode_messages(messages, ["msg_offset", "location_id", "date_local", "precipitation"])
@@ -44,7 +44,7 @@ class RainAlerts(StreamJob):
             needed = new.select(each_day(hour - reach, last_needed).alias("local_hour"))
             earlier = self.hours.read_for_update(near=needed)
             earlier = earlier.withColumn("day", start_days).join(touched, ["location_id", "day"], "left_semi")
-            self.hours.append(new)
+            self.hours.append_new(new, earlier)
             hours = self._latest(earlier.unionByName(new.withColumn("day", start_days)), "day")
             self.alerts.upsert(self._alerts(hours), ["location_id", "day"], touched)
 
@@ -75,6 +75,7 @@ class WindEpisodes(StreamJob):
     """Episodes of strong wind per location. A message, however late, can extend episodes or unite them.
 
     Each batch dissolves the stored episodes on the days around its readings, and forms them again with the new ones.
+    An episode is stored under every day that it spans, so only those days have to be opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_speed: float = 30.0, max_pause_hours: int = 3):
@@ -83,10 +84,11 @@ class WindEpisodes(StreamJob):
         self.max_pause = interval(max_pause_hours, "hour")
         reading_schema = "location_id BIGINT, date_local TIMESTAMP_NTZ, wind_speed_10m DOUBLE"
         episode_schema = """
-            location_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, readings BIGINT, peak_speed DOUBLE
+            location_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, readings BIGINT, peak_speed DOUBLE,
+            day DATE
         """
         self.readings = PeriodTable(spark, f"{folder}/windy_readings", reading_schema, "date_local", "day")
-        self.episodes = PeriodTable(spark, f"{folder}/episodes", episode_schema, "first_time", "month")
+        self.episodes = PeriodTable(spark, f"{folder}/episodes", episode_schema, "day", "day", "location_id")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         readings = decode_messages(messages, ["location_id", "date_local", "wind_speed_10m"])
@@ -94,20 +96,20 @@ class WindEpisodes(StreamJob):
 
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         time, key, by_day = F.col("date_local"), ["location_id", "first_time"], ["location_id", "day"]
+        spanned_days = each_day("first_time", "last_time")
         with cached(batch.distinct()) as new:
             near = new.select("location_id", each_day(time - self.max_pause, time + self.max_pause).alias("day"))
-            spanned = self.episodes.read_for_update().withColumn("day", each_day("first_time", "last_time"))
-            dissolved = spanned.join(near.distinct(), by_day, "left_semi").select(key).distinct()
-            days = spanned.join(dissolved, key, "left_semi")
-            stored = self.readings.read_for_update(near=days.select(F.col("day").alias("date_local")))
-            self.readings.append(new)
-            freed = stored.withColumn("day", day_of(time)).join(days, by_day)
+            nearby = self.episodes.read_for_update(near).join(near.distinct(), by_day, "left_semi")
+            dissolved = nearby.drop("day").distinct().withColumn("day", spanned_days)
+            stored = self.readings.read_for_update(near=dissolved.select(F.col("day").alias("date_local")))
+            freed = stored.withColumn("day", day_of(time)).join(dissolved, by_day)
             freed = freed.where(time.between(F.col("first_time"), F.col("last_time"))).select(new.columns)
-            with cached(self._episodes(new.unionByName(freed))) as formed:
-                self.episodes.upsert(formed, key, touched=dissolved.unionByName(formed.select(key)))
+            self.readings.append_new(new, freed)
+            with cached(self._episodes(new.unionByName(freed)).withColumn("day", spanned_days)) as formed:
+                self.episodes.upsert(formed, key, touched=dissolved.unionByName(formed).select(*key, "day"))
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().where(F.col("day") == day_of("first_time")).drop("day")
 
     def _episodes(self, readings: DataFrame) -> DataFrame:
         # No pause fits inside an hour, so hours can be summed up first. That bounds a location's rows by the calendar.

@@ -1,9 +1,11 @@
 """Watching the feed itself: its volume and its silences."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number, hour_start, interval
+from skyledger.functions.clock import day_of, hour_number, hour_start, interval
 from skyledger.operators.constants import constants_of
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import with_run
@@ -62,18 +64,19 @@ class FeedOutages(StreamJob):
 
     The table has a row for each unbroken spell of messages, with the silence after it. A batch can only change the
     spells whose silence had not ended before the batch began: normally one per location. Messages without a location
-    form spells too, because they move the clock.
+    form spells too, because they move the clock. Spells are stored under the day on which their silence ended, and open
+    ones under the calendar's last day, so a batch opens no settled day.
     """
 
     SCHEMA = """
         location_id BIGINT, alive_from TIMESTAMP_NTZ, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ,
-        is_outage BOOLEAN
+        is_outage BOOLEAN, settled_on DATE
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_silence_hours: int = 3):
         super().__init__(spark, folder)
         self.max_silence = interval(max_silence_hours, "hour")
-        self.spells = PeriodTable(spark, f"{folder}/spells", self.SCHEMA, "silent_from", "month")
+        self.spells = PeriodTable(spark, f"{folder}/spells", self.SCHEMA, "settled_on", "day")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode_messages(messages, ["location_id", "appended_at"])
@@ -88,11 +91,12 @@ class FeedOutages(StreamJob):
         with cached(hours):
             (batch_start,) = constants_of(hours, F.min("alive_from"))
             unsettled = F.isnull("resumed_at") | (batch_start.isNotNull() & (F.col("resumed_at") >= batch_start))
-            reopened = self.spells.read_for_update().where(unsettled).select(hours.columns)
-            signs_of_life = reopened.unionByName(hours)
+            reopened = self.spells.read_onward(hours.select(F.col("alive_from").alias("settled_on"))).where(unsettled)
+            signs_of_life = reopened.select(hours.columns).unionByName(hours)
             (now,) = constants_of(signs_of_life, F.max("silent_from"))
-            spells = self._spells(signs_of_life, now)
-            self.spells.rewrite(signs_of_life, lambda stored: stored.where(~unsettled).unionByName(spells))
+            with cached(self._spells(signs_of_life, now)) as spells:
+                touched = reopened.unionByName(spells)
+                self.spells.rewrite(touched, lambda stored: stored.where(~unsettled).unionByName(spells))
 
     def result(self) -> DataFrame:
         return self.spells.read().where("is_outage").select("location_id", "silent_from", "resumed_at")
@@ -104,5 +108,6 @@ class FeedOutages(StreamJob):
             .agg(F.min("alive_from").alias("alive_from"), F.max("silent_from").alias("silent_from"))
             .withColumn("resumed_at", F.lead("alive_from").over(Window.partitionBy("location_id").orderBy("run")))
             .withColumn("is_outage", F.isnotnull("location_id") & (now - F.col("silent_from") > self.max_silence))
+            .withColumn("settled_on", F.coalesce(day_of("resumed_at"), F.lit(date.max)))
             .drop("run")
         )

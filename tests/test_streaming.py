@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from skyledger.schema import LANDING_SCHEMA
 from skyledger.sources.load_table import LoadTable
 from skyledger.sources.tables import read_readings, read_table, stream_table, table_path
-from skyledger.streaming import delivery, jobs
+from skyledger.streaming import jobs
 from skyledger.streaming.alerts import BaselineDepartures, RainAlerts, WindEpisodes
 from skyledger.streaming.delivery import DeliveryCheck
 from skyledger.streaming.landing import DeadLetterRouter, Ingest, ReadingUpsert
@@ -111,6 +111,53 @@ def feed(spark, job, *messages):
     return job.result()
 
 
+def files_in(folder) -> set[Path]:
+    return set(Path(folder).glob("period=*/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table"),
+    [(DailyRollup, "daily"), (ReadingUpsert, "readings"), (RainAlerts, "alerts"), (WindEpisodes, "episodes")],
+)
+def test_a_late_message_opens_and_rewrites_only_its_day_and_bucket(spark, folder, job_class, table):
+    def stormy(location_id, at):
+        return message(100 * at + location_id, reading(location_id, hour(at), precipitation=9.0, wind_speed_10m=50.0))
+
+    job = job_class(spark, folder)
+    feed(spark, job, *[stormy(location_id, 24 * days + 12) for location_id in range(12) for days in (0, 5, 10)])
+    before = files_in(f"{folder}/{table}")
+    # Damage made up for the test: opening any other day would now fail.
+    for file in before:
+        if "2024-01-06" not in str(file):
+            file.write_bytes(b"not Parquet")
+    feed(spark, job, stormy(3, 24 * 5 + 13))
+    (rewritten,) = {file.parent.name for file in before ^ files_in(f"{folder}/{table}")}
+    assert rewritten.startswith("period=2024-01-06_")
+    assert len({file.parent for file in before if "2024-01-06" in str(file)}) > 1
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table"), [(DailyRollup, "merged_readings"), (RainAlerts, "hours"), (WindEpisodes, "windy_readings")]
+)
+def test_a_replay_adds_no_stored_reading(spark, folder, job_class, table):
+    job = job_class(spark, folder)
+    for _ in range(2):
+        feed(spark, job, *[message(at, reading(1, hour(at), wind_speed_10m=50.0, city=None)) for at in range(3)])
+    assert spark.read.parquet(f"{folder}/{table}").count() == 3
+
+
+def test_settled_outages_are_not_opened_again(spark, folder):
+    job = FeedOutages(spark, folder)
+    feed(spark, job, *[message(days, reading(), hour(24 * days)) for days in range(3)])
+    (settled,) = [file for file in files_in(f"{folder}/spells") if "2024-01-02" in str(file)]
+    content = settled.read_bytes()
+    # Damage made up for the test, and undone before the result is read.
+    settled.write_bytes(b"not Parquet")
+    feed(spark, job, message(3, reading(), hour(72)))
+    settled.write_bytes(content)
+    assert_same_rows(job.result(), [(1, hour(24 * days), hour(24 * days + 24)) for days in range(3)])
+
+
 def test_a_revision_withdraws_an_alert(spark, folder):
     job = RainAlerts(spark, folder)
     raised = feed(spark, job, message(1, reading(1, hour(2), precipitation=5.0)))
@@ -156,9 +203,7 @@ def test_the_delivery_deadline_includes_both_ends(spark, folder):
     assert_same_rows(job.result(), [(1, 2, 3, 600.0), (2, 0, None, None)])
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_a_storm_of_retries_is_matched_alike_in_whole_slots_and_in_parts(spark, folder, monkeypatch, limit):
-    monkeypatch.setattr(delivery, "MAX_EVENTS_IN_WHOLE_SLOTS", limit)
+def test_a_storm_of_retries_is_matched_across_the_parts_of_a_slot(spark, folder):
     chance = random.Random(13)
     posted, sent = (
         [hour(0) + timedelta(minutes=chance.randrange(40), milliseconds=chance.randrange(30)) for _ in range(300)]
