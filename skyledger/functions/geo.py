@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,30 @@ def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_lo
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
+def great_circle_matrix(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For use inside tasks: `great_circle_km` from each row `latitude, longitude` to each of the others."""
+    north, east = (np.sin(np.radians(others[:, axis] - positions[:, axis, None]) / 2) ** 2 for axis in (0, 1))
+    haversine = north + np.cos(np.radians(positions[:, :1])) * np.cos(np.radians(others[:, 0])) * east
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def east_and_north(dx: Column, dy: Column, dz: Column) -> tuple[Column, Column]:
+    """The parts of an Earth-centred vector that point east and north at the row's `latitude` and `longitude`."""
+    east, north = _local_axes()
+    return east[0] * dx + east[1] * dy, north[0] * dx + north[1] * dy + north[2] * dz
+
+
+def earth_centred(east: Column, north: Column) -> list[Column]:
+    """The inverse of `east_and_north`."""
+    return [east * to_east + north * to_north for to_east, to_north in zip(*_local_axes())]
+
+
+def _local_axes() -> tuple[list[Column], list[Column]]:
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    north = [-F.sin(latitude) * F.cos(longitude), -F.sin(latitude) * F.sin(longitude), F.cos(latitude)]
+    return [-F.sin(longitude), F.cos(longitude), F.lit(0.0)], north
+
+
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between two positions that lie `surface_km` apart."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / (2 * EARTH_RADIUS_KM), math.pi / 2))

@@ -1,13 +1,14 @@
 """What the attributes repeated on every reading say about the locations themselves."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, epoch
 from skyledger.functions.geo import is_valid_position
 from skyledger.functions.numbers import finite, nan_to_null
-from skyledger.operators.series import placed_in_time
+from skyledger.operators.series import by_day, placed_in_time
 from skyledger.schema import LOCATION_ATTRIBUTES
+from skyledger.sources.scratch import materialize
 
 
 def location_positions(readings: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def latest_cities(readings: DataFrame, *also_by: str) -> DataFrame:
 def attribute_versions(readings: DataFrame) -> DataFrame:
     """A location dimension with validity periods: a new version whenever the attributes differ from the last reading's.
 
-    Readings of one time that disagree give their least attributes. Unchanged readings are dropped within each day
-    first, so a window over a whole location sees only its changes and one row a day.
+    Readings of one time that disagree give their least attributes. Changes are numbered within each day, and what
+    came before and comes after is carried in from one row per day, so no task holds all changes of a location.
     """
     numbers = {name: nan_to_null(name) for name in ("latitude", "longitude", "elevation")}
     reported = placed_in_time(readings).withColumns(numbers).select("location_id", "date_local", *LOCATION_ATTRIBUTES)
@@ -42,17 +43,39 @@ def attribute_versions(readings: DataFrame) -> DataFrame:
     agreed = reported.groupBy("location_id", "date_local").agg(
         F.min_by(F.struct(*LOCATION_ATTRIBUTES), F.struct(*nulls_last)).alias("attributes")
     )
-    in_day = Window.partitionBy("location_id", day_of("date_local")).orderBy("date_local")
-    in_location = Window.partitionBy("location_id").orderBy("date_local")
-    return _changes(_changes(agreed, in_day), in_location).select(
+    day = ["location_id", "local_day"]
+    in_day = Window.partitionBy(day).orderBy("date_local")
+    changed = ~F.col("attributes").eqNullSafe(F.lag("attributes").over(in_day))
+    changes = agreed.withColumn("local_day", day_of("date_local")).withColumn("changed", changed).where("changed")
+    within_day = {"place": F.row_number().over(in_day), "next_in_day": F.lead("date_local").over(in_day)}
+    changes = materialize(changes.withColumns(within_day))
+    versions = changes.join(_day_borders(changes.groupBy(day)), day).where(F.col("place") > F.col("continued"))
+    return versions.select(
         "location_id",
-        F.row_number().over(in_location).alias("version_no"),
+        (F.col("versions_before") + F.col("place") - F.col("continued")).cast("int").alias("version_no"),
         "attributes.*",
         F.col("date_local").alias("valid_from"),
-        F.lead("date_local").over(in_location).alias("valid_to"),
+        F.coalesce("next_in_day", "next_start").alias("valid_to"),
     )
 
 
-def _changes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    changed = ~F.col("attributes").eqNullSafe(F.lag("attributes").over(in_order))
-    return rows.withColumn("changed", changed).where("changed").drop("changed")
+def _day_borders(changes: GroupedData) -> DataFrame:
+    """Per day: `continued` (1 if it opens with the attributes of the day before), and the versions around it."""
+    days = changes.agg(
+        F.count("*").alias("changes"),
+        F.min_by("attributes", "place").alias("opening"),
+        F.max_by("attributes", "place").alias("closing"),
+        F.min("date_local").alias("first_time"),
+        F.min("next_in_day").alias("second_time"),
+    )
+    days = days.withColumn("continued", F.col("opening").eqNullSafe(F.lag("closing").over(by_day())).cast("int"))
+    started = F.col("changes") - F.col("continued")
+    first_start = F.when(F.col("continued") == 1, F.col("second_time")).otherwise(F.col("first_time"))
+    later = Window.partitionBy("location_id").orderBy(F.desc("local_day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "location_id",
+        "local_day",
+        "continued",
+        (F.sum(started).over(by_day()) - started).alias("versions_before"),
+        F.min(first_start).over(later).alias("next_start"),
+    )

@@ -19,6 +19,8 @@ _AXES = ("x", "y", "z")
 # Straight-line tests only select candidates. This margin keeps floating-point error from losing one.
 _MARGIN_KM = 1e-6
 
+SPOTS_PER_TILE = 4096
+
 
 def pairs_within(points: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair each point with the others that share its `on` columns and lie at most `radius_km` away.
@@ -32,6 +34,23 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_km: float, on: Seq
     return near.withColumn("distance_km", _distance_to_other()).where(F.col("distance_km") <= radius_km)
 
 
+def tiles_around(points: DataFrame, radius_km: float, spots_per_tile: int = SPOTS_PER_TILE) -> DataFrame:
+    """For each distinct valid position, the tiles to send its data to: `latitude, longitude, tile, is_home`.
+
+    A position is at home in one tile, which also gets every position within the radius. A tile is a grid cube, or a
+    share of a crowded one, so each position goes to at most eight cubes whatever its number of neighbours.
+    """
+    reach = chord_km(radius_km) + _MARGIN_KM
+    spots = _placed(points.select("latitude", "longitude").distinct())
+    cube = {f"cube_{axis}": F.floor(F.col(axis) / (2 * reach)) for axis in _AXES}
+    cubes = spots.withColumns(cube).groupBy(*cube).agg(F.ceil(F.count("*") / spots_per_tile).alias("shares"))
+    near = _grid_join(spots, cubes, f"((cube_{{}} + 0.5) * {2 * reach}D)", reach, on=())
+    shared = near.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    tile = F.array(*cube, "share")
+    home = F.array(*cube.values(), F.pmod(F.xxhash64("latitude", "longitude"), "shares"))
+    return shared.select("latitude", "longitude", tile.alias("tile"), (tile == home).alias("is_home"))
+
+
 def nearest_within(points: DataFrame, others: DataFrame, radius_km: float, tie_break: str) -> DataFrame:
     """For each distinct valid position in `points`, the nearest of the others at most `radius_km` away.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.scratch import output_folder
 from skyledger.sources.tables import read_readings, read_table, store
-from skyledger.spatial import groups, homogenization, maps, neighbours, storms
+from skyledger.spatial import coverage, groups, homogenization, maps, neighbours, storms
 
 
 def temperature_grid(
@@ -29,6 +29,16 @@ def neighbour_lag_correlation(spark: SparkSession, data_dir: str, radius_km: flo
     return neighbours.correlate_with_lags(read_readings(spark, data_dir), radius_km)
 
 
+def neighbour_gap_fill(spark: SparkSession, data_dir: str, radius_km: float = 30.0) -> DataFrame:
+    """Fill long temperature gaps from the neighbours' series and the location's usual offset from each."""
+    return neighbours.fill_long_gaps(read_readings(spark, data_dir), radius_km)
+
+
+def coverage_expansion_plan(spark: SparkSession, data_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """Choose few new locations to request from the archive, so that every known place has weather from nearby."""
+    return coverage.plan_sites(read_readings(spark, data_dir), read_table(spark, data_dir, "gazetteer"), radius_km)
+
+
 def series_homogenization(
     spark: SparkSession, data_dir: str, radius_km: float = 50.0, min_shift: float = 1.0, min_days: int = 7
 ) -> DataFrame:

@@ -1,16 +1,33 @@
-"""Comparing a location's series with those of the locations around it."""
+"""Comparing a location's series with those of the locations around it.
 
-from pyspark.sql import Column, DataFrame, Window
+Series are sent to the tiles around their location and compared there, so what is shuffled grows with the locations,
+not with their pairs.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import day_of_hour, hour_start
+from skyledger.functions.geo import great_circle_km, great_circle_matrix
 from skyledger.functions.numbers import finite
 from skyledger.operators.locations import location_positions
-from skyledger.operators.proximity import pairs_within
-from skyledger.operators.series import HOURS_PER_DAY, complete_days, day_curves
+from skyledger.operators.proximity import SPOTS_PER_TILE, tiles_around
+from skyledger.operators.series import (
+    HOURS_PER_DAY,
+    by_hour,
+    complete_days,
+    day_curves,
+    hourly_series,
+    plausible_temperature,
+)
 from skyledger.operators.shuffles import spread_by
 from skyledger.sources.scratch import materialize
 
 LAPSE_RATE_PER_METRE = 0.0065
+DAYS_PER_GROUP = 32
+DISTANCES_AT_ONCE = 2**22
 
 _POSITION = ["latitude", "longitude"]
 
@@ -22,35 +39,55 @@ def sea_level_days(readings: DataFrame) -> DataFrame:
     return days.select("location_id", "local_day", *_POSITION, "mean", at_sea_level.alias("sea_level_mean"))
 
 
-def with_neighbour_median(days: DataFrame, value: str, radius_km: float) -> DataFrame:
+def with_neighbour_median(
+    days: DataFrame, value: str, radius_km: float, spots_per_tile: int = SPOTS_PER_TILE
+) -> DataFrame:
     """Add `neighbours`, the other locations in range with a value that day, and their exact `neighbour_median`.
 
     Values are ranked once per spot and day, the spot's own included. Leaving one out moves the middle by one place at
     most, so the three middle values serve every location on the spot, however many share it.
     """
-    spots = days.select(_POSITION).distinct()
-    values = days.selectExpr(
-        "latitude AS other_latitude", "longitude AS other_longitude", "local_day", f"{value} AS other_value"
-    )
-    nearby = pairs_within(spots, spots, radius_km).join(values, ["other_latitude", "other_longitude"])
-    spot_day = Window.partitionBy(*_POSITION, "local_day")
-    ranked = nearby.withColumns(
-        {"rank": F.row_number().over(spot_day.orderBy("other_value")), "neighbours": F.count("*").over(spot_day) - 1}
-    )
-    place = F.col("rank") - F.floor((F.col("neighbours") + 1) / 2)
-    middles = ranked.groupBy(*_POSITION, "local_day", "neighbours").agg(
-        *[F.max(F.when(place == at, F.col("other_value"))).alias(f"middle_{at}") for at in range(3)]
-    )
+
+    def middles_of(tile: pa.Table) -> pa.Table:
+        return _middle_values(tile, radius_km)
+
+    numbered = days.withColumn("day_no", F.unix_date("local_day"))
+    sent = numbered.join(tiles_around(days, radius_km, spots_per_tile), _POSITION)
+    sent = sent.select("tile", "is_home", *_POSITION, "day_no", F.col(value).alias("value"))
+    groups = spread_by(sent.withColumn("weeks", F.floor(F.col("day_no") / DAYS_PER_GROUP)), "tile", "weeks")
+    schema = "latitude DOUBLE, longitude DOUBLE, day_no INT, neighbours BIGINT, middles ARRAY<DOUBLE>"
+    middles = groups.groupBy("tile", "weeks").applyInArrow(middles_of, schema)
 
     def without_own(at: int) -> Column:
-        return F.when(F.col(f"middle_{at}") < F.col(value), F.col(f"middle_{at}")).otherwise(F.col(f"middle_{at + 1}"))
+        middle = F.col("middles")
+        return F.when(middle[at] < F.col(value), middle[at]).otherwise(middle[at + 1])
 
     count = F.col("neighbours")
     median = F.when(count % 2 == 1, without_own(0)).when(count > 0, (without_own(0) + without_own(1)) / 2)
-    compared = days.join(middles, [*_POSITION, "local_day"])
+    compared = numbered.join(middles, [*_POSITION, "day_no"])
     return compared.select(*days.columns, "neighbours", median.alias("neighbour_median"))
 
 
+def _middle_values(tile: pa.Table, radius_km: float) -> pa.Table:
+    """For each day of each spot at home in a tile: the number of other values in range, and the three middle ones."""
+    tile = tile.sort_by([("day_no", "ascending"), ("value", "ascending")])
+    day, value, is_home = (tile[name].to_numpy() for name in ("day_no", "value", "is_home"))
+    spots, spot = np.unique(np.stack([tile[name].to_numpy() for name in _POSITION], 1), axis=0, return_inverse=True)
+    homes, found = np.unique(spot[is_home]), []
+    for some in np.array_split(homes, len(homes) * len(spots) // DISTANCES_AT_ONCE + 1):
+        in_range = great_circle_matrix(spots[some], spots) <= radius_km
+        for rows in np.split(np.arange(len(day)), np.flatnonzero(np.diff(day)) + 1):
+            present = np.isin(some, spot[rows])
+            ranks = np.cumsum(in_range[present][:, spot[rows]], axis=1, dtype=np.int32)
+            neighbours = ranks[:, -1].astype(np.int64) - 1
+            places = np.stack([(ranks < ((neighbours + 1) // 2 + at)[:, None]).sum(axis=1) for at in range(3)], 1)
+            middles = pa.FixedSizeListArray.from_arrays(value[rows].take(places, mode="clip").ravel(), 3)
+            summary = {"day_no": day[rows[:1]].repeat(len(ranks)), "neighbours": neighbours}
+            position = dict(zip(_POSITION, spots[some[present]].T))
+            found.append(pa.table(position | summary | {"middles": middles.cast(pa.list_(pa.float64()))}))
+    return pa.concat_tables(found).combine_chunks()
+
+
 def check_against_neighbours(
     readings: DataFrame, radius_km: float = 30.0, min_neighbours: int = 3, max_difference: float = 2.0
 ) -> DataFrame:
@@ -65,39 +102,93 @@ def check_against_neighbours(
 def correlate_with_lags(
     readings: DataFrame, radius_km: float = 30.0, max_lag_hours: int = 3, min_matches: int = 48
 ) -> DataFrame:
-    """The correlation of nearby locations' hourly precipitation, with `location_b`'s taken `lag_hours` later.
-
-    Days travel through the joins as arrays. They are unpacked only inside the aggregation, so the rows of a pair's
-    hours and lags are never shuffled.
-    """
+    """The correlation of nearby locations' hourly precipitation, with `location_b`'s taken `lag_hours` later."""
     if not 0 <= max_lag_hours <= HOURS_PER_DAY:
         raise ValueError("max_lag_hours must lie in 0..24")
-    positions = materialize(location_positions(readings).drop("elevation"))
-    pairs = (
-        pairs_within(positions, positions, radius_km)
-        .selectExpr("location_id AS location_a", "other_location_id AS location_b")
-        .where("location_a < location_b")
-    )
-    days = day_curves(readings, finite("precipitation")).select("location_id", "local_day", "curve")
-    second_key = ["location_b", "local_day"]
-    with_first = spread_by(pairs.join(days.toDF("location_a", "local_day", "curve_a"), "location_a"), *second_key)
-    matched = with_first.join(_three_days_around(days).toDF(*second_key, "curve_b"), second_key)
-    hours = (
-        matched.withColumn("lag_hours", F.explode(F.lit(list(range(-max_lag_hours, max_lag_hours + 1)))))
-        .select("*", F.posexplode("curve_a").alias("hour", "a"))
-        .withColumn("b", F.get("curve_b", F.col("hour") + F.col("lag_hours") + HOURS_PER_DAY))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-    )
+    pairs = _neighbouring_years(_yearly_series(readings, finite("precipitation")), radius_km)
+    hours = _matched_hours(pairs.where("location_a < location_b"), max_lag_hours)
     correlation = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
     lags = hours.groupBy("location_a", "location_b", "lag_hours")
     correlated = lags.agg(F.count("*").alias("matched_hours"), correlation.alias("correlation"))
     return correlated.where(F.col("matched_hours") >= min_matches)
 
 
-def _three_days_around(days: DataFrame) -> DataFrame:
-    """For each day with a curve, or next to one: the 72 hours from the day before to the day after."""
-    shifted = days.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-    no_hours = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
-    curves = [F.first(F.when(F.col("shift") == shift, F.col("curve")), ignorenulls=True) for shift in (-1, 0, 1)]
-    around = [F.coalesce(curve, no_hours) for curve in curves]
-    return shifted.groupBy("location_id", F.date_sub("local_day", "shift")).agg(F.concat(*around))
+def fill_long_gaps(
+    readings: DataFrame, radius_km: float = 30.0, max_short_gap_hours: int = 6, min_shared_hours: int = 48
+) -> DataFrame:
+    """The temperature in long gaps: the median of the neighbours' values, each plus the usual offset from it.
+
+    Only hours that some neighbour has are listed, so even a gap of decades costs no more than the data around it.
+    """
+    years = _yearly_series(readings, plausible_temperature())
+    present = hourly_series(readings, plausible_temperature(), "temperature")
+    gaps = present.select(
+        F.col("location_id").alias("location_a"),
+        (F.lag("hour_no").over(by_hour()) + 1).alias("gap_start"),
+        F.col("hour_no").alias("gap_end"),
+    )
+    gaps = materialize(gaps.where(F.col("gap_end") - F.col("gap_start") > max_short_gap_hours))
+
+    shared = _matched_hours(_neighbouring_years(years, radius_km).where("location_a != location_b"), max_lag_hours=0)
+    offsets = shared.groupBy("location_a", "location_b").agg(F.expr("avg(a - b) AS offset"), F.count("*").alias("n"))
+    gap_years = F.sequence(*(F.year(day_of_hour(edge)) for edge in ("gap_start", "gap_end")))
+    wanted = gaps.join(offsets.where(F.col("n") >= min_shared_hours), "location_a")
+    wanted = wanted.withColumn("year", F.explode(gap_years))
+
+    start, end = F.greatest("gap_start", "year_start", "first_no"), F.least("gap_end", "year_end")
+    in_gap = F.slice("values", (start - F.col("first_no") + 1).cast("int"), (end - start).cast("int"))
+    lent = wanted.join(years.withColumnRenamed("location_id", "location_b"), ["location_b", "year"]).where(start < end)
+    lent = lent.select("location_a", "offset", start.alias("start"), F.posexplode(in_gap).alias("hour", "value"))
+    local_hour = hour_start(F.col("start") + F.col("hour")).alias("local_hour")
+    hours = lent.where(F.isnotnull("value")).groupBy(F.col("location_a").alias("location_id"), local_hour)
+    return hours.agg(F.count("*").alias("neighbours"), F.median(F.col("value") + F.col("offset")).alias("temperature"))
+
+
+def _yearly_series(readings: DataFrame, value: Column) -> DataFrame:
+    """One row per placed location and `year`: the hourly `values` from hour `first_no` on, null where absent.
+
+    The array reaches a day into the years before and after. The year's own hours run from `year_start` to `year_end`.
+    """
+
+    def first_hour_of(day: Column) -> Column:
+        return F.unix_date(day).cast("long") * HOURS_PER_DAY
+
+    years = F.array_distinct(F.array(*(F.year(F.date_add("local_day", shift)) for shift in (-1, 1))))
+    days = day_curves(readings, value).withColumn("year", F.explode(years))
+    entry = F.struct(first_hour_of(F.col("local_day")).alias("hour_no"), "curve")
+    listed = days.groupBy("location_id", "year").agg(F.sort_array(F.collect_list(entry)).alias("days"))
+
+    def after_absent_days(day: Column, index: Column) -> Column:
+        absent = F.coalesce(day["hour_no"] - F.get("days", index - 1)["hour_no"] - HOURS_PER_DAY, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), absent.cast("int")), day["curve"])
+
+    series = listed.join(location_positions(readings), "location_id").select(
+        "location_id",
+        *_POSITION,
+        "year",
+        first_hour_of(F.expr("make_date(year, 1, 1)")).alias("year_start"),
+        first_hour_of(F.expr("make_date(year + 1, 1, 1)")).alias("year_end"),
+        F.col("days")[0]["hour_no"].alias("first_no"),
+        F.flatten(F.transform("days", after_absent_days)).alias("values"),
+    )
+    return materialize(series)
+
+
+def _neighbouring_years(years: DataFrame, radius_km: float) -> DataFrame:
+    """Each yearly series of `location_a` beside that of every `location_b` in range, itself included."""
+    sent = spread_by(years.join(tiles_around(years, radius_km), _POSITION), "tile", "year")
+    theirs = [F.col(name).alias(f"other_{name}") for name in (*_POSITION, "first_no", "values")]
+    others = sent.select("tile", "year", F.col("location_id").alias("location_b"), *theirs)
+    pairs = sent.where("is_home").withColumnRenamed("location_id", "location_a").join(others, ["tile", "year"])
+    return pairs.where(great_circle_km(*_POSITION, "other_latitude", "other_longitude") <= radius_km)
+
+
+def _matched_hours(pairs: DataFrame, max_lag_hours: int) -> DataFrame:
+    """The values `a` and `b` of each hour and lag that both have. Aggregate these at once: they are never shuffled."""
+    hour_no = F.col("first_no") + F.col("hour")
+    return (
+        pairs.withColumn("lag_hours", F.explode(F.lit(list(range(-max_lag_hours, max_lag_hours + 1)))))
+        .select("*", F.posexplode("values").alias("hour", "a"))
+        .withColumn("b", F.get("other_values", (hour_no + F.col("lag_hours") - F.col("other_first_no")).cast("int")))
+        .where(F.isnotnull("a") & F.isnotnull("b") & (hour_no >= F.col("year_start")) & (hour_no < F.col("year_end")))
+    )

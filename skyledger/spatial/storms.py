@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import format_local, hour_start
-from skyledger.functions.geo import to_position
+from skyledger.functions.geo import earth_centred, east_and_north, to_position
 from skyledger.operators.components import with_component
 from skyledger.operators.locations import location_positions
 from skyledger.operators.proximity import link_points, pairs_within, with_block
 from skyledger.sources.scratch import materialize
+from skyledger.spatial.fronts import edge_delays, edge_velocities
 from skyledger.spatial.groups import wet_cells
 
 _AXES = ("x", "y", "z")
 
+# The paths of all hours cross the same stations, so they meet those in this many turns.
+_TURNS = 16
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -39,14 +43,17 @@ class Tracking:
 def track_storms(readings: DataFrame, settings: Tracking = Tracking()) -> tuple[DataFrame, DataFrame]:
     """Returns the tracks, with a row per area and hour, and the arrivals expected at locations that are still dry.
 
-    An area's motion and arrivals rest only on its own and earlier hours. Motion is that of the centre of the measured
-    precipitation, so an area that reaches beyond the network seems slower than it is.
+    An area's motion and arrivals rest only on its own and earlier hours. Motion is fitted to the delays with
+    which precipitation starts and stops at neighbouring stations. Only where the area's centre keeps up with that, as
+    for a shower that lies wholly within the network, is the centre's own motion taken.
     """
     positions = materialize(location_positions(readings))
     cells, links = link_points(wet_cells(readings, positions, settings.min_mm), settings.link_km, on=["hour_no"])
     patches = materialize(_patches(with_component(cells, links), settings))
     areas = materialize(_with_kin(_areas(patches), _contacts(patches, settings)))
-    moving = materialize(_with_motion(_with_tracks(areas), _steps(areas), settings))
+    delays = edge_delays(readings, positions, settings.min_mm, settings.patch_km)
+    edges = edge_velocities(areas.withColumns(to_position()), delays)
+    moving = materialize(_with_motion(_with_tracks(areas).join(edges, "area", "left"), _steps(areas), settings))
     arrivals = materialize(_arrivals(moving, patches, positions, cells, settings))
     return _report(moving, arrivals), arrivals.drop("area")
 
@@ -124,17 +131,20 @@ def _steps(areas: DataFrame) -> DataFrame:
 
 
 def _with_motion(areas: DataFrame, steps: DataFrame, settings: Tracking) -> DataFrame:
-    """Add the velocity `dx, dy, dz`, averaged over the track's last hours, and its speed and heading."""
+    """Add the velocity `dx, dy, dz` and its speed and heading. The centre's is averaged over the track's last hours."""
     recent = Window.partitionBy("track_id").orderBy("hour_no").rangeBetween(1 - settings.smoothing_hours, 0)
     smoothed = {f"d{axis}": F.avg(f"d{axis}").over(recent) for axis in _AXES}
     moving = areas.join(steps, "parent", "left").withColumns({**smoothed, **to_position()})
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    east = F.col("dy") * F.cos(longitude) - F.col("dx") * F.sin(longitude)
-    outward = F.col("dx") * F.cos(longitude) + F.col("dy") * F.sin(longitude)
-    north = F.col("dz") * F.cos(latitude) - outward * F.sin(latitude)
-    speed = F.hypot(east, north)
-    heading = F.when(speed >= settings.min_speed_kmh, (F.degrees(F.atan2(east, north)) + 360) % 360)
-    return moving.withColumns({"speed_kmh": speed, "heading_degrees": heading})
+    moving = moving.withColumns(dict(zip(("east", "north"), east_and_north(*map(F.col, smoothed)))))
+    edge_speed = F.hypot("edge_east", "edge_north")
+    keeps_up = F.expr("east * edge_east + north * edge_north") >= 0.75 * edge_speed * edge_speed
+    by_centre = F.isnull("edge_east") | (keeps_up & (F.hypot("east", "north") <= 1.5 * edge_speed))
+    braking = settings.max_speed_kmh / F.greatest(edge_speed, F.lit(settings.max_speed_kmh))
+    chosen = {way: F.when(by_centre, F.col(way)).otherwise(braking * F.col(f"edge_{way}")) for way in ("east", "north")}
+    speed = F.hypot("east", "north")
+    heading = F.when(speed >= settings.min_speed_kmh, (F.degrees(F.atan2("east", "north")) + 360) % 360)
+    velocity = dict(zip(smoothed, earth_centred(F.col("east"), F.col("north"))))
+    return moving.withColumns(chosen).withColumns({**velocity, "speed_kmh": speed, "heading_degrees": heading})
 
 
 def _arrivals(
@@ -151,10 +161,13 @@ def _arrivals(
         .withColumns(to_position(*[F.col(axis) + F.col(f"d{axis}") * lead for axis in _AXES]))
         .select("area", "track_id", "hour_no", "latitude", "longitude", F.ceil(lead).cast("int").alias("lead_hours"))
     )
+    spot = ["latitude", "longitude"]
+    spots = positions.select(spot).distinct().withColumn("turn", F.explode(F.lit(list(range(_TURNS)))))
     return (
-        pairs_within(positions, path, settings.patch_km)
-        .groupBy("location_id", *[F.col(f"other_{name}").alias(name) for name in ("area", "track_id", "hour_no")])
+        pairs_within(spots, path.withColumn("turn", F.pmod("hour_no", F.lit(_TURNS))), settings.patch_km, on=["turn"])
+        .groupBy(*spot, *[F.col(f"other_{name}").alias(name) for name in ("area", "track_id", "hour_no")])
         .agg(F.min("other_lead_hours").alias("lead_hours"))
+        .join(positions, spot)
         .join(cells, ["location_id", "hour_no"], "left_anti")
         .select(
             "area",

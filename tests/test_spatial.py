@@ -1,15 +1,20 @@
+import math
 import random
+import statistics
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
+from skyledger.operators.proximity import tiles_around
 from skyledger.spatial import jobs
+from skyledger.spatial.coverage import plan_sites
 from skyledger.spatial.homogenization import find_shifts, homogenize
+from skyledger.spatial.neighbours import correlate_with_lags, fill_long_gaps, with_neighbour_median
 from skyledger.spatial.storms import track_storms
 from tests.brute_force import components, grouped, kilometres
-from tests.builders import KM_PER_DEGREE, NAN, day, hour, landed, reading
+from tests.builders import KM_PER_DEGREE, NAN, day, frame, hour, landed, place, reading
 from tests.compare import assert_same_rows, defined_rows
 
 
@@ -86,6 +91,122 @@ def test_expected_arrivals_beat_chance(spark, medium_dir, folder):
     assert np.mean([wet[tuple(row)] for row in arrivals if tuple(row) in wet]) > 2 * np.mean(list(wet.values()))
 
 
+def test_a_front_wider_than_the_network_has_its_speed_and_heading(spark):
+    chance, speed, heading, rows = random.Random(3), 25, math.radians(60), []
+    for station in range(60):
+        east, north = chance.uniform(0, 200), chance.uniform(0, 200)
+        reached_at = 2 + (east * math.sin(heading) + north * math.cos(heading)) / speed
+        position = {"latitude": north / KM_PER_DEGREE, "longitude": east / KM_PER_DEGREE}
+        rows += [reading(station, hour(at), precipitation=2.0 * (at >= reached_at), **position) for at in range(16)]
+    tracks, _ = track_storms(landed(spark, rows))
+    late = [row for row in tracks.collect() if row.local_hour >= hour(10)]
+    assert late
+    for row in late:
+        assert row.speed_kmh == pytest.approx(speed, rel=0.15)
+        assert row.heading_degrees == pytest.approx(60, abs=10)
+
+
+def test_january_motion_lines_up_later_rain_better_than_reversed_or_no_motion(spark, large_dir):
+    """It takes the large tables, because the smaller ones cover little more than one town."""
+    tracks = jobs.storm_tracks(spark, large_dir).where("month(local_hour) = 1")
+    parts = [f"median(speed_kmh * {part}(radians(heading_degrees)))" for part in ("cos", "sin")]
+    velocity = np.array(tracks.selectExpr(*parts).first())
+
+    position = {row[0]: np.array(row[1:]) for row in defined_rows(large_dir, "location_positions")}
+    hours = defined_rows(large_dir, "hourly_values", "location_id, local_hour, mm")
+    wet = grouped((key, (at - hour(0)) // timedelta(hours=1)) for key, at, mm in hours if (mm or 0) >= 0.5)
+    later = {key: np.isin(range(31 * 24, 91 * 24), wet[key]) for key in position}
+    correlations = []
+    for a, b in permutations([key for key in later if later[key].any()], 2):
+        km = (position[b] - position[a]) * (1, math.cos(math.radians(position[a][0]))) * KM_PER_DEGREE
+        delay = round(km @ velocity / (velocity @ velocity))
+        if delay >= 4 and math.hypot(*km) <= 200 and math.hypot(*km - delay * velocity) <= 30:
+            correlations.append([np.corrcoef(np.roll(later[a], lag), later[b])[0, 1] for lag in (delay, 0, -delay)])
+    as_fitted, standing_still, backwards = np.mean(correlations, axis=0)
+    assert as_fitted > 1.1 * standing_still and as_fitted > 2 * backwards
+
+
+def town(spots: int, seed: int = 4) -> list[tuple[float, float]]:
+    chance = random.Random(seed)
+    return [(chance.gauss(60, 0.15), (chance.gauss(180, 0.3) + 180) % 360 - 180) for _ in range(spots)]
+
+
+def test_neighbour_medians_equal_a_search_over_all_pairs_in_a_sharded_town(spark):
+    chance, spots = random.Random(5), [*town(70), (0.0, 0.0)]
+    rows = [(key, day(n), *spots[key % 71], float(chance.randrange(9))) for key in range(90) for n in (0, 1, 40)]
+    rows = chance.sample(rows, 230)
+    expected = []
+    for row in rows:
+        near = [other[4] for other in rows if other != row and other[1] == row[1] and in_range(row[2:4], other[2:4])]
+        expected.append((*row, len(near), statistics.median(near) if near else None))
+    days = frame(spark, "location_id BIGINT, local_day DATE, latitude DOUBLE, longitude DOUBLE, value DOUBLE", rows)
+    assert_same_rows(with_neighbour_median(days, "value", 10.0, spots_per_tile=4), expected)
+
+
+def in_range(a, b) -> bool:
+    return kilometres(a, b) <= 10
+
+
+def test_twice_the_spots_of_a_town_send_twice_the_data(spark):
+    towns = [frame(spark, "latitude DOUBLE, longitude DOUBLE", town(spots)) for spots in (1000, 2000)]
+    few, many = (tiles_around(spots, 30.0).count() for spots in towns)
+    assert many < 2.1 * few <= 2.1 * 8 * 1000
+
+
+def test_a_lag_is_matched_across_the_turn_of_the_year(spark):
+    chance = random.Random(6)
+    fallen = {at: chance.random() for at in range(-30, 30) if at != 5}
+    rows = [reading(key, hour(at + 2 * (key == 2)), precipitation=mm) for at, mm in fallen.items() for key in (1, 2)]
+    rows += [reading(3, hour(at), precipitation=mm, latitude=35.0) for at, mm in fallen.items()]
+    expected = []
+    for lag in range(-3, 4):
+        matched = [(mm, fallen[at + lag - 2]) for at, mm in fallen.items() if at + lag - 2 in fallen]
+        expected.append((1, 2, lag, len(matched), statistics.correlation(*zip(*matched))))
+    assert_same_rows(correlate_with_lags(landed(spark, rows)), expected)
+
+
+def test_only_gaps_of_more_than_six_hours_are_filled_from_well_known_neighbours(spark):
+    absent = {*range(-3, 4), *range(20, 26)}
+    rows = [reading(1, hour(at), temperature_2m=at / 10) for at in range(-30, 40) if at not in absent]
+    rows += [reading(2, hour(at), temperature_2m=at / 10 + 2) for at in range(-30, 40) if at != 0]
+    rows += [reading(3, hour(at), temperature_2m=at / 10 - 5 + (at in absent)) for at in range(-30, 31) if at != 0]
+    rows += [reading(4, hour(at), temperature_2m=30.0) for at in range(-30, 30)]
+    expected = [(1, hour(at), 2, at / 10 + 0.5) for at in (-3, -2, -1, 1, 2, 3)]
+    assert_same_rows(fill_long_gaps(landed(spark, rows + rows)), expected)
+
+
+def test_new_sites_serve_every_place_and_are_about_as_few_as_a_plain_greedy_choice(spark):
+    chance = random.Random(7)
+    spots = [*town(150), *((chance.uniform(-0.5, 0.5), chance.uniform(-0.5, 3)) for _ in range(250)), (90.0, 5.0)]
+    spots += spots[:20]
+    gazetteer = frame(spark, "gazetteer", [place(999, None), *(place(key, *spot) for key, spot in enumerate(spots))])
+    readings = [reading(1, latitude=0.0, longitude=0.0), reading(None, latitude=0.0, longitude=1.0)]
+    plan = plan_sites(landed(spark, readings), gazetteer).collect()
+
+    unserved = {key for key, spot in enumerate(spots) if not in_range(spot, (0, 0))}
+    sites = {row.site_id for row in plan}
+    nearest = {key: min((kilometres(spots[key], spots[site]), site) for site in sites) for key in unserved}
+    assert_same_rows(plan, [(key, site, distance) for key, (distance, site) in nearest.items()])
+    assert sites <= unserved and max(nearest.values())[0] <= 10
+    reach = [{other for other in unserved if in_range(spots[key], spots[other])} for key in sorted(unserved)]
+    greedy = 0
+    while unserved:
+        unserved, greedy = unserved - max(reach, key=lambda near: len(near & unserved)), greedy + 1
+    assert len(sites) <= 1.1 * greedy
+
+
+def test_homogenized_series_have_every_complete_day_and_end_at_their_own_level(spark, medium_dir):
+    series = jobs.series_homogenization(spark, medium_dir).orderBy("local_day").collect()
+    placed = {row[0] for row in defined_rows(medium_dir, "location_positions")}
+    complete = defined_rows(medium_dir, "complete_days", "location_id, local_day, mean")
+    days = [row for row in complete if row[0] in placed]
+    assert_same_rows([(row.location_id, row.local_day, row.mean_temperature) for row in series], days)
+    for rows in grouped((row.location_id, row) for row in series).values():
+        for at, row in enumerate(rows):
+            later = sum(other.shift or 0 for other in rows[at + 1 :])
+            assert row.adjusted_temperature == pytest.approx(row.mean_temperature + later)
+
+
 def test_a_planted_shift_is_removed_and_the_neighbours_are_left_alone(spark):
     chance = random.Random(8)
     weather = [0.2 * number + chance.gauss(0, 4) for number in range(40)]
