@@ -23,21 +23,23 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One runnable statement, with everything that it uses. The name of an input table stands for that table."""
-    if not has_definition(name):
-        return f"SELECT * FROM {name}"
+    return expand(name, _statements()[name]) if has_definition(name) else f"SELECT * FROM {name}"
+
+
+def expand(name: str, statement: str) -> str:
+    """Make any statement runnable by putting those that it uses in front of it."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = _statements()[part]
+    def include(part: str, text: str) -> None:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 source, _, alias = used.partition(" as ")
                 if alias:
                     parts.setdefault(alias, definition(source))
                 else:
-                    include(source)
+                    include(source, _statements()[source])
         parts.setdefault(part, text)
 
-    include(name)
+    include(name, statement)
     clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -1,6 +1,6 @@
 """Running the pipeline against live systems: `python -m skyledger.deploy STAGE SETTINGS.toml`.
 
-`consume` runs until stopped. `extract` and `refresh` are for a scheduler to call, usually once a day.
+`consume` runs until stopped. The others are for a scheduler to call, usually once a day.
 """
 
 import argparse
@@ -14,16 +14,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.requests import build_requests
-from skyledger.plans.pipeline import run_extract
+from skyledger.plans.extract import ResponseCache
+from skyledger.plans.pipeline import publish_responses
 from skyledger.plans.publish import publish_csv_lines
 from skyledger.plans.site import Site
-from skyledger.plans.warehouse import load_staging, run_models
+from skyledger.plans.warehouse import control_totals, load_and_account, run_models, serve_dashboard
 from skyledger.schema import GAZETTEER_SCHEMA
 from skyledger.session import build_session
+from skyledger.sources.archive_batches import CalledBatches
 from skyledger.sources.archive_http import HttpCall
 from skyledger.sources.archive_service import CalledArchive
 from skyledger.sources.csv_files import read_lines
 from skyledger.sources.database import landing_database
+from skyledger.sources.tables import store
 from skyledger.sources.topic import KafkaTopic
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Ingest
@@ -52,8 +55,13 @@ def extract(spark: SparkSession, settings: Settings) -> None:
     locations = spark.read.csv(archive["locations"], schema, header=True, enforceSchema=False, mode="FAILFAST")
     requests = build_requests(locations.withColumns({"start_date": F.lit(first_day), "end_date": F.lit(last_day)}))
     gazetteer = spark.read.schema(GAZETTEER_SCHEMA).parquet(archive["gazetteer"])
-    service = CalledArchive(HttpCall(archive["url"]))
-    run_extract(requests, service, gazetteer, first_day, last_day, build_site(spark, settings))
+    site, call, connections = build_site(spark, settings), HttpCall(archive["url"]), archive.get("connections", 8)
+    cache = ResponseCache(spark, site.path("responses"))
+    if (together := archive.get("locations_per_call", 1)) > 1:
+        cache.fetch_together(requests, CalledBatches(call.together, connections=connections), together)
+    else:
+        cache.fetch(requests, CalledArchive(call, connections=connections))
+    publish_responses(cache.responses_to(requests), gazetteer, first_day, last_day, site, archive.get("replay", False))
 
 
 def publish_csv(spark: SparkSession, settings: Settings) -> None:
@@ -69,17 +77,36 @@ def consume(spark: SparkSession, settings: Settings) -> None:
     consumer.start(site.topic.stream(spark), every=settings.get("consume_every")).awaitTermination()
 
 
+def load(spark: SparkSession, settings: Settings) -> None:
+    """Replace the staging table from the landing table, and store the counts of both as `load_report`."""
+    site = build_site(spark, settings)
+    store(load_and_account(spark, site.landing, site.warehouse), site.path("load_report"))
+
+
+def models(spark: SparkSession, settings: Settings) -> None:
+    """Rebuild the models from a staging table, which is only read, and store their totals as `model_report`."""
+    site = build_site(spark, settings)
+    source = Warehouse(**settings["staging_source"]) if "staging_source" in settings else None
+    run_models(spark, site.warehouse, source)
+    store(control_totals(spark, site.warehouse, source), site.path("model_report"))
+
+
 def refresh(spark: SparkSession, settings: Settings) -> None:
-    """Replace the staging table from the landing table, and rebuild the models."""
+    """Run the load and then the models."""
+    load(spark, settings)
+    models(spark, settings)
+
+
+def dashboard(spark: SparkSession, settings: Settings) -> None:
+    """Store both charts' series as `dashboard`, from the stored models alone."""
     site = build_site(spark, settings)
-    load_staging(site.landing.read(spark), site.warehouse)
-    run_models(spark, site.warehouse)
+    store(serve_dashboard(spark, site.warehouse, **settings.get("dashboard", {})), site.path("dashboard"))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="skyledger-deploy", description=__doc__)
     commands = parser.add_subparsers(title="stages", metavar="STAGE", required=True)
-    for stage in (extract, publish_csv, consume, refresh):
+    for stage in (extract, publish_csv, consume, load, models, refresh, dashboard):
         command = commands.add_parser(stage.__name__, help=stage.__doc__, description=stage.__doc__)
         command.add_argument("settings", type=Path, help="a TOML file like examples/site.toml")
         command.set_defaults(stage=stage)

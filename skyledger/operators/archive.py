@@ -1,6 +1,7 @@
 """Archive responses, each a time axis with twelve parallel arrays, as hourly records."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from skyledger.sources.scratch import materialize
 
 RESPONSE_ATTRIBUTES = ("location_id", "latitude", "longitude", "elevation", "city", "timezone", "utc_offset_seconds")
 
+_DAY_SECONDS = 86_400
 _HAS_AXIS = "hourly.step_seconds > 0 AND hourly.time_end >= hourly.time_start"
 
 # The length is computed, never enumerated, because an end given in milliseconds implies millions of instants.
@@ -59,11 +61,26 @@ def unnest(responses: DataFrame, keep: Sequence[str] = ("response_id", "location
     return _convert_measures(_zip_arrays(responses, keep))
 
 
-def hourly_records(responses: DataFrame, gazetteer: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
-    """The 21-column records of all well-formed responses, after their `response_id`."""
+def hourly_records(
+    responses: DataFrame,
+    gazetteer: DataFrame,
+    offset_seconds: int = LOCAL_OFFSET_SECONDS,
+    days: tuple[date, date] | None = None,
+) -> DataFrame:
+    """The 21-column records of all well-formed responses, after their `response_id`.
+
+    Given a first and a last local day, only the responses that reach into them are geocoded, and only their hours on
+    those days are unnested.
+    """
+    responses, seconds = successful(responses), None
+    if days:
+        first, last = ((day - date(1970, 1, 1)).days * _DAY_SECONDS - offset_seconds for day in days)
+        seconds = range(first, last + _DAY_SECONDS)
+        responses = responses.where(f"hourly.time_start < {seconds.stop} AND hourly.time_end > {seconds.start}")
     # The city is looked up before unnesting multiplies the rows.
-    named = with_nearest_place(_with_zone(successful(responses)), gazetteer, "city")
-    return _as_records(unnest(named, ("response_id", *RESPONSE_ATTRIBUTES)), offset_seconds)
+    named = with_nearest_place(_with_zone(responses), gazetteer, "city")
+    hours = _zip_arrays(named, ("response_id", *RESPONSE_ATTRIBUTES), seconds)
+    return _as_records(_convert_measures(hours), offset_seconds)
 
 
 def sample_records(responses: DataFrame, gazetteer: DataFrame, size: int, seed: int) -> DataFrame:
@@ -73,13 +90,22 @@ def sample_records(responses: DataFrame, gazetteer: DataFrame, size: int, seed:
     return _as_records(_convert_measures(with_nearest_place(materialize(drawn), gazetteer, "city")))
 
 
-def _zip_arrays(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _zip_arrays(responses: DataFrame, keep: Sequence[str], seconds: range | None = None) -> DataFrame:
     arrays = [f"hourly.variables[{position}] AS {name}" for position, name in enumerate(MEASURES)]
+    zipped, skipped = f"arrays_zip({', '.join(MEASURES)})", "0"
+    if seconds is not None:
+        skipped, reached = (
+            f"int(ceil(least(greatest(({edge}D - time_start) / step_seconds, 0), size({MEASURES[0]}))))"
+            for edge in (seconds.start, seconds.stop)
+        )
+        zipped = f"slice({zipped}, skipped + 1, greatest({reached} - skipped, 0))"
+    axis = [*keep, "time_start", "step_seconds"]
     return (
         well_formed(responses)
         .selectExpr(*keep, "hourly.time_start", "hourly.step_seconds", *arrays)
-        .select(*keep, "time_start", "step_seconds", F.posexplode(F.arrays_zip(*MEASURES)).alias("position", "values"))
-        .selectExpr(*keep, "time_start + step_seconds * position AS date_utc", "values.*")
+        .selectExpr("*", f"{skipped} AS skipped")
+        .selectExpr(*axis, "skipped", f"posexplode({zipped}) AS (position, values)")
+        .selectExpr(*keep, "time_start + step_seconds * (skipped + position) AS date_utc", "values.*")
         .withColumn("date_utc", from_epoch_seconds("date_utc"))
     )
 

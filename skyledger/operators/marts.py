@@ -1,12 +1,14 @@
 """The warehouse models, and the dashboard series drawn from them."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of
+from skyledger.functions.clock import day_of, month_of
 from skyledger.functions.numbers import nan_to_null, rounded_total
+from skyledger.schema import LANDING_COLUMNS
 
 DAILY_KEY = ("Date", "location_id")
 
@@ -46,27 +48,48 @@ def daily_model(distinct_readings: DataFrame) -> DataFrame:
     return days.agg(*extremes, total).toDF(*DAILY_KEY, *DAILY_MEASURES)
 
 
-def fact_model(daily: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each location-day once for every set of attributes that its location has."""
-    return daily.join(locations, "location_id").select(*FACT_COLUMNS)
+def daily_versions(arrived: DataFrame) -> DataFrame:
+    """Every version of the daily model, had it been refreshed after each UTC day of the readings' `appended_at`.
 
-
-def temperature_trend(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
-    """The fact's highest and lowest temperature per day and city in one month."""
-    extremes = [F.max("MaxTemperature").alias("MaxTemperature"), F.min("MinTemperature").alias("MinTemperature")]
-    return _city_days(daily, locations, month, city).agg(*extremes)
-
-
-def daily_precipitation(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
-    """The precipitation per day and city in one month, summed over the city's fact rows, identical ones included."""
-    total = rounded_total(F.sum(F.col("AccumPrecipitation") * F.col("fact_rows")))
-    return _city_days(daily, locations, month, city).agg(total.alias("AccumPrecipitation"))
-
-
-def _city_days(daily: DataFrame, locations: DataFrame, month: date, city: str | None) -> GroupedData:
-    """The fact grouped by day and city. Its repeated rows are counted in `fact_rows` instead of being produced."""
+    A version starts when a rounded measure changes. A replay counts on the day on which its reading first came.
+    """
+    air, felt = nan_to_null("temperature_2m"), nan_to_null("apparent_temperature")
+    parts = [(F.max, air), (F.min, air), (F.max, felt), (F.min, felt), (F.sum, nan_to_null("precipitation"))]
+    firsts = arrived.groupBy(*LANDING_COLUMNS).agg(F.min(day_of("appended_at")).alias("valid_from"))
+    refreshes = firsts.groupBy(day_of("date_local").alias("Date"), "location_id", "valid_from")
+    added = refreshes.agg(*[total(value).alias(name) for name, (total, value) in zip(DAILY_MEASURES, parts)])
+
+    in_order = Window.partitionBy(*DAILY_KEY).orderBy("valid_from")
+    *extremes, fallen = (total(name).over(in_order) for name, (total, _) in zip(DAILY_MEASURES, parts))
+    rounded = [*(F.round(extreme, 2) for extreme in extremes), rounded_total(fallen)]
+    reported = added.withColumns(dict(zip(DAILY_MEASURES, rounded)))
+    measures = F.struct(*DAILY_MEASURES)
+    restated = reported.withColumn("changed", ~measures.eqNullSafe(F.lag(measures).over(in_order))).where("changed")
+    return restated.select(
+        *DAILY_KEY,
+        F.row_number().over(in_order).alias("version_no"),
+        *DAILY_MEASURES,
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )
+
+
+def dashboard(daily: DataFrame, locations: DataFrame, cities: Sequence[str | None] | None = None) -> DataFrame:
+    """The fact's extremes and precipitation per day and city. Its repeated rows count, but are never produced."""
+    if cities is not None:
+        locations = locations.where(F.coalesce(F.col("city").isin(*cities), F.isnull("city") & F.lit(None in cities)))
+    names = locations.groupBy("location_id", "city").agg(F.count("*").alias("fact_rows"))
+    city_days = daily.where(F.isnotnull("Date")).join(names, "location_id")
+    return city_days.groupBy(month_of("Date").alias("local_month"), "Date", "city").agg(
+        F.count("*").alias("locations"),
+        F.max("MaxTemperature").alias("MaxTemperature"),
+        F.min("MinTemperature").alias("MinTemperature"),
+        rounded_total(F.sum(F.col("AccumPrecipitation") * F.col("fact_rows"))).alias("AccumPrecipitation"),
+    )
+
+
+def month_chart(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
+    """The dashboard of one month, for one city or all."""
     first_day = F.lit(month.replace(day=1))
-    chosen = locations if city is None else locations.where(F.col("city") == city)
-    names = chosen.groupBy("location_id", "city").agg(F.count("*").alias("fact_rows"))
     days = daily.where(F.col("Date").between(first_day, F.last_day(first_day)))
-    return days.join(names, "location_id").groupBy("Date", "city")
+    return dashboard(days, locations, None if city is None else [city])

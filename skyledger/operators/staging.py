@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.text import numeric_key
-from skyledger.schema import LANDING_COLUMNS, STAGING_SCHEMA
+from skyledger.schema import FOREIGN_NAMES, LANDING_COLUMNS, STAGING_SCHEMA
+
+
+def with_own_names(rows: DataFrame) -> DataFrame:
+    """Rename the columns that are spelled as on the wire, such as `date_UTC`, and `key`. Others stay as they are."""
+    return rows.withColumnsRenamed({foreign: own for own, foreign in FOREIGN_NAMES.items() if own not in rows.columns})
 
 
 def distinct_readings(landed: DataFrame) -> DataFrame:

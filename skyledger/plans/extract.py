@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.geo import is_valid_position
 from skyledger.operators import archive
 from skyledger.operators.messages import from_wire, to_wire
+from skyledger.operators.running import with_earlier_sum
 from skyledger.operators.shuffles import join_skewed
 from skyledger.schema import REQUEST_PARAMETERS, REQUEST_SCHEMA, RESPONSE_SCHEMA, WIRE_SCHEMA
+from skyledger.sources.archive_batches import BatchService
 from skyledger.sources.archive_service import HTTP_OK, ArchiveService
 from skyledger.sources.csv_files import read_csv, write_csv
 from skyledger.sources.parallel import side_by_side
@@ -62,6 +65,36 @@ class ResponseCache:
             F.when(outcome != "failed", F.coalesce("stored_id", "response_id")).alias("response_id"),
         )
 
+    def fetch_together(self, requests: DataFrame, service: BatchService, locations_per_call: int = 10) -> DataFrame:
+        """Like `fetch`, with several locations in each call. Requests are 'answered', 'unanswered' or 'invalid'.
+
+        Equal requests share a slot. Slots that agree in days, variables and zone fill calls in the order of their
+        least request id, which also names the call. A slot whose answer is stored already is in no call.
+        """
+        is_complete = F.isnotnull("location_id") & is_valid_position() & (F.size("variables") > 0)
+        sendable = F.coalesce(is_complete & (F.col("start_date") <= F.col("end_date")), F.lit(False))
+        asked = _questions(requests.where(sendable))
+        slots = asked.groupBy("parameters").agg(F.min("request_id").alias("request_id"))
+        shared = F.struct(*[f"parameters.{name}" for name in ("start_date", "end_date", "variables", "timezone")])
+        slots = slots.join(self.read(), "parameters", "left_anti").withColumn("shared", shared)
+        queued = with_earlier_sum(slots, "turn", F.lit(1), order=["request_id"], by=["shared"])
+        calls = materialize(
+            queued.groupBy("shared", F.floor(F.col("turn") / locations_per_call))
+            .agg(F.sort_array(F.collect_list(F.struct("request_id", "parameters"))).alias("slots"))
+            .select(F.col("slots")[0]["request_id"].alias("call_id"), "slots")
+        )
+        placed = calls.select("call_id", F.posexplode("slots.parameters").alias("slot_no", "parameters"))
+        answers = service.answer(calls).select("call_id", F.posexplode("answers").alias("slot_no", "answer"))
+        answered = answers.where(F.isnotnull("answer")).join(placed, ["call_id", "slot_no"])
+        answered.select("answer.*", "parameters").write.mode("append").parquet(self._path)
+
+        stored = self.read().groupBy("parameters").agg(F.min("response_id").alias("response_id"))
+        outcome = F.when(F.isnull("response_id"), "unanswered").otherwise("answered").alias("outcome")
+        sent = asked.join(materialize(placed.join(stored, "parameters", "full")), "parameters", "left")
+        invalid = requests.where(~sendable).select("request_id", F.lit("invalid").alias("outcome"))
+        reported = sent.select("request_id", "call_id", "slot_no", "response_id", outcome)
+        return reported.unionByName(invalid, allowMissingColumns=True)
+
 
 def _questions(requests: DataFrame) -> DataFrame:
     """Requests with their parameters in one struct, which compares equal even where fields are null."""

@@ -14,16 +14,22 @@ from skyledger.operators.locations import attribute_versions
 from skyledger.operators.messages import decode_messages, unpack_messages
 from skyledger.operators.requests import DAILY_REQUEST_QUOTA, plan_backfill, requested_readings
 from skyledger.operators.revisions import resolved_days
+from skyledger.operators.series import placed_in_time
 from skyledger.operators.staging import count_copies, distinct_readings
 from skyledger.plans import extract, pipeline, publish, warehouse
 from skyledger.plans.compaction import compact_landing
 from skyledger.plans.current_hours import CurrentHours
 from skyledger.plans.daily_table import DailyTable
+from skyledger.plans.redrive import redrive
 from skyledger.plans.site import Site
+from skyledger.schema import LANDING_COLUMNS
+from skyledger.sources.archive_batches import RecordedBatches
 from skyledger.sources.archive_service import RecordedArchive
 from skyledger.sources.database import landing_database
 from skyledger.sources.scratch import output_folder
 from skyledger.sources.tables import read_readings, read_spread, read_table, stream_table
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.landing import DeadLetterRouter
 
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2024, 3, 31)
@@ -36,6 +42,16 @@ def archive_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     return extract.ResponseCache(spark, output_folder(spark, output_dir, "responses")).fetch(requests, service)
 
 
+def archive_batch_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, locations_per_call: int = 10
+) -> DataFrame:
+    """Fetch several locations in each archive call, to spare the quota, and hand every answer back to its request."""
+    requests = read_table(spark, data_dir, "archive_requests")
+    service = RecordedBatches(requests, read_spread(spark, data_dir, "archive_responses"))
+    cache = extract.ResponseCache(spark, output_folder(spark, output_dir, "responses"))
+    return cache.fetch_together(requests, service, locations_per_call)
+
+
 def reverse_geocode(spark: SparkSession, data_dir: str, max_km: float = 25.0) -> DataFrame:
     """Find the nearest address and its city for every position that the archive answered for."""
     answered = archive.successful(read_table(spark, data_dir, "archive_responses"))
@@ -101,6 +117,14 @@ def publish_posted_records(spark: SparkSession, data_dir: str, output_dir: str |
     return unpack_messages(site.topic.read(spark))
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the dead letters that need no guessed measure and publish them again, so that their readings land."""
+    site = Site.in_folder(spark, output_dir)
+    router = DeadLetterRouter(spark, site.path("routed"))
+    router.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return redrive(router.dead_letters.read(spark), site.topic, site.path("redriven"))
+
+
 def landing_database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Append the readings to a database table in two loads, read it back, and count the copies of each row."""
     table = landing_database(spark, url)
@@ -131,16 +155,14 @@ def stg_temperatures(
     """Rebuild the daily model: temperature extremes and total precipitation per local day and location."""
     tables = Site.in_folder(spark, output_dir, namespace).warehouse
     daily = marts.daily_model(distinct_readings(read_readings(spark, data_dir)))
-    return tables.replace_table(warehouse.DAILY_TABLE, daily)
+    return warehouse.replace_daily_table(daily, tables)
 
 
 def fact_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Stage the readings, rebuild both models and read the view of daily weather per city."""
-    tables = Site.in_folder(spark, output_dir, namespace).warehouse
-    warehouse.load_staging(read_readings(spark, data_dir), tables)
-    return warehouse.run_models(spark, tables)
+    """Rebuild both models from a namespace's staging table, or else from the readings, and read the fact view."""
+    return warehouse.run_models(spark, pipeline.staged_warehouse(spark, data_dir, output_dir, namespace))
 
 
 def topic_to_fact(
@@ -165,21 +187,36 @@ def archive_to_fact(
 
 
 def dashboard_temperature_trend(
-    spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: date = DASHBOARD_MONTH,
+    city: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """The line chart: daily highest and lowest temperature per city over one month."""
-    readings = read_readings(spark, data_dir)
-    # Replays cannot move an extreme, so there is no need to remove them first.
-    return marts.temperature_trend(marts.daily_model(readings), marts.location_model(readings), month, city)
+    """The line chart: daily highest and lowest temperature per city over one month, from stored models if named."""
+    if namespace:
+        models = warehouse.read_models(spark, Warehouse(namespace), [month])
+    else:
+        # Replays cannot move an extreme, so there is no need to remove them first.
+        readings = read_readings(spark, data_dir)
+        models = marts.daily_model(readings), marts.location_model(readings)
+    return marts.month_chart(*models, month, city).select("Date", "city", "MaxTemperature", "MinTemperature")
 
 
 def dashboard_daily_precipitation(
-    spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: date = DASHBOARD_MONTH,
+    city: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """The bar chart: accumulated precipitation per day and city over one month."""
-    readings = read_readings(spark, data_dir)
-    daily = marts.daily_model(distinct_readings(readings))
-    return marts.daily_precipitation(daily, marts.location_model(readings), month, city)
+    """The bar chart: accumulated precipitation per day and city over one month, from stored models if named."""
+    if namespace:
+        models = warehouse.read_models(spark, Warehouse(namespace), [month])
+    else:
+        readings = read_readings(spark, data_dir)
+        models = marts.daily_model(distinct_readings(readings)), marts.location_model(readings)
+    return marts.month_chart(*models, month, city).select("Date", "city", "AccumPrecipitation")
 
 
 def fact_weather_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,11 +232,20 @@ def location_history(
     return tables.replace_table("location_history", attribute_versions(read_readings(spark, data_dir)))
 
 
+def daily_model_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Store every version of the daily figures, to show how late or revised messages restated them."""
+    tables = Site.in_folder(spark, output_dir, namespace).warehouse
+    arrived = decode_messages(read_spread(spark, data_dir, "topic_messages"), ["appended_at", *LANDING_COLUMNS])
+    return tables.replace_table("daily_model_history", marts.daily_versions(placed_in_time(arrived)))
+
+
 def incremental_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the topic's messages into the stored daily table, and report which days changed."""
+    """Merge the topic's new messages into the stored daily table, and report which days changed."""
     table = DailyTable(spark, output_folder(spark, output_dir, "daily_refresh"), read_readings(spark, data_dir))
     table.build_once()
-    return table.merge_and_compare(decode_messages(read_spread(spark, data_dir, "topic_messages")))
+    return table.merge_new_messages(read_spread(spark, data_dir, "topic_messages"))
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3) -> DataFrame:

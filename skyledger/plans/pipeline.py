@@ -1,35 +1,74 @@
 """The stages in order, each waiting for the one before.
 
-Any of these functions can simply be called again after a stop. Fetched responses and the stream's position are kept,
-messages that get published twice fall away as replays, and everything further on is replaced as a whole.
+Any of these functions can simply be called again after a stop. Fetched responses, the list of those published and the
+stream's position are kept, messages that get published twice fall away as replays, and everything further on is
+replaced as a whole.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators import archive
 from skyledger.operators.messages import to_wire
-from skyledger.operators.series import on_local_days
-from skyledger.plans.extract import ResponseCache, to_records
+from skyledger.plans.extract import ResponseCache
 from skyledger.plans.publish import publish_records
 from skyledger.plans.site import Site
-from skyledger.plans.warehouse import load_staging, run_models
+from skyledger.plans.warehouse import STAGING_TABLE, load_staging, run_models
 from skyledger.sources.archive_service import ArchiveService
 from skyledger.sources.csv_files import write_csv
+from skyledger.sources.parallel import side_by_side
 from skyledger.sources.scratch import cached
+from skyledger.sources.tables import append_missing, read_if_present, read_readings
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Ingest
 
+_PUBLISHED_SCHEMA = "response_id BIGINT, first_day DATE, last_day DATE"
+
 
 def run_extract(
     requests: DataFrame, service: ArchiveService, gazetteer: DataFrame, first_day: date, last_day: date, site: Site
 ) -> None:
-    """Fetch the requests, and publish their hourly records for a range of local days."""
+    """Fetch the requests, and publish the hourly records of new responses for a range of local days."""
     cache = ResponseCache(requests.sparkSession, site.path("responses"))
     cache.fetch(requests, service)
-    records = to_records(cache.responses_to(requests), gazetteer, site.path("malformed_responses"))
-    with cached(to_wire(on_local_days(records, first_day, last_day))) as wire_records:
-        write_csv(wire_records, site.path("hourly_csv"))
-        publish_records(wire_records, site.topic, site.path("rejected_records"))
+    publish_responses(cache.responses_to(requests), gazetteer, first_day, last_day, site)
+
+
+def publish_responses(
+    responses: DataFrame, gazetteer: DataFrame, first_day: date, last_day: date, site: Site, replay: bool = False
+) -> None:
+    """Publish the responses whose records for these days have not been published yet, or with `replay` all of them.
+
+    A response is noted only after its records are out, so a stop between fetching and publishing loses nothing.
+    """
+    spark, days = responses.sparkSession, (first_day, last_day)
+    if not replay:
+        published = read_if_present(spark, site.path("published_responses"), _PUBLISHED_SCHEMA)
+        covering = published.where((F.col("first_day") <= first_day) & (F.col("last_day") >= last_day))
+        responses = responses.join(covering, "response_id", "left_anti")
+    records, _ = side_by_side(
+        spark,
+        lambda: archive.hourly_records(responses, gazetteer, days=days),
+        lambda: append_missing(archive.malformed(responses), site.path("malformed_responses"), "response_id"),
+    )
+    with cached(to_wire(records)) as wire_records:
+        side_by_side(
+            spark,
+            lambda: write_csv(wire_records, site.path("hourly_csv")),
+            lambda: publish_records(wire_records, site.topic, site.path("rejected_records")),
+        )
+    notes = responses.select("response_id", F.lit(first_day).alias("first_day"), F.lit(last_day).alias("last_day"))
+    notes.write.mode("append").parquet(site.path("published_responses"))
+
+
+def staged_warehouse(spark: SparkSession, data_dir: str, root: str | None, namespace: str | None) -> Warehouse:
+    """A warehouse with a staging table. One that a named namespace has already is left as it is."""
+    warehouse = Site.in_folder(spark, root, namespace).warehouse
+    if not (namespace and warehouse.has_table(spark, STAGING_TABLE)):
+        load_staging(read_readings(spark, data_dir), warehouse)
+    return warehouse
 
 
 def run_refresh(messages: DataFrame, site: Site) -> DataFrame:

@@ -1,5 +1,6 @@
 """Where a deployment keeps its topic, tables and files."""
 
+import hashlib
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -12,8 +13,6 @@ from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.topic import FolderTopic, Topic
 from skyledger.sources.warehouse import Warehouse
 
-DEFAULT_NAMESPACE = "weather"
-
 
 @dataclass(frozen=True)
 class Site:
@@ -26,18 +25,22 @@ class Site:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str | None = None, namespace: str | None = None) -> "Site":
-        """Everything as files under one folder. Without one, the site is new and lasts until the application ends."""
-        if root is None:
-            root = scratch_folder(spark)
-            namespace = namespace or root.rpartition("/")[2].replace("-", "_")
+        """Everything as files under one folder. Without one, the site is new and lasts until the application ends.
+
+        A namespace that is not named is the site's own, so no other table can be in its way. A named one outlives a
+        temporary site, so its tables then lie where the catalog puts them.
+        """
+        outlives_site = namespace is not None and root is None
+        root = root or scratch_folder(spark)
         if not urlsplit(root).scheme:
             # The catalog would resolve a relative path against its own warehouse folder.
             root = SharedPath(spark, root).absolute()
+        own_namespace = f"weather_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
         return cls(
             root,
             FolderTopic(f"{root}/topic"),
             LoadTable(f"{root}/landing", LANDING_SCHEMA),
-            Warehouse(namespace or DEFAULT_NAMESPACE, f"{root}/warehouse"),
+            Warehouse(namespace or own_namespace, None if outlives_site else f"{root}/warehouse"),
         )
 
     def path(self, name: str) -> str:

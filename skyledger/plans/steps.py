@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock, text
 from skyledger.operators import archive, marts, messages, staging, validation
-from skyledger.plans import publish, warehouse
+from skyledger.plans import pipeline, publish, warehouse
 from skyledger.plans.site import Site
 from skyledger.schema import LANDING_SCHEMA, RECORD_COLUMNS
 from skyledger.sources.csv_files import read_csv, write_csv
@@ -155,16 +155,16 @@ def jdbc_append(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def jdbc_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, url: str | None = None) -> DataFrame:
-    """Catch the database's landing table up with the topic, then read it in parallel into staging rows."""
-    return staging.to_staging(jdbc_append(spark, data_dir, output_dir, url))
+    """Only read the landing table at a URL into staging rows; without one, fill an embedded database and read that."""
+    landed = landing_database(spark, url).read(spark) if url else jdbc_append(spark, data_dir, output_dir)
+    return staging.to_staging(landed)
 
 
 def warehouse_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Load the staging table directly, without the CSV export, and read it from its namespace."""
-    tables = Site.in_folder(spark, output_dir, namespace).warehouse
-    return warehouse.load_staging(read_readings(spark, data_dir), tables)
+    """Read the staging table of a namespace. The readings are staged first only if no such table is named."""
+    return warehouse.read_staging(spark, pipeline.staged_warehouse(spark, data_dir, output_dir, namespace))
 
 
 def materialize_table(

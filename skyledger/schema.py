@@ -77,6 +77,9 @@ WIRE_NAMES = tuple(field.wire_name for field in RECORD_FIELDS)
 LANDING_COLUMNS = ("msg_key", *RECORD_COLUMNS)
 LOCATION_ATTRIBUTES = ("latitude", "longitude", "elevation", "city", "timezone")
 
+# How landing and staging tables that other tools made spell the columns.
+FOREIGN_NAMES = {"msg_key": "key", **{field.name: field.wire_name for field in RECORD_FIELDS if field.wire_spelling}}
+
 WIRE_SCHEMA = StructType([StructField(field.wire_name, field.wire_type) for field in RECORD_FIELDS])
 
 LANDING_SCHEMA = StructType(

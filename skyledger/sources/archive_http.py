@@ -1,7 +1,7 @@
-"""One call to a weather archive that answers HTTP requests with JSON."""
+"""Calls to a weather archive that answers HTTP requests with JSON."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Any
@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
+from skyledger.schema import MEASURES
 from skyledger.sources.archive_service import HTTP_OK
 
 HOUR_SECONDS = 3600
@@ -16,36 +17,68 @@ HOUR_SECONDS = 3600
 
 @dataclass(frozen=True)
 class HttpCall:
-    """The `call` of a `CalledArchive`. The answer's `hourly` object holds `time` and one list per variable."""
+    """The `call` of a `CalledArchive`. An answer's `hourly` object holds `time` and one list per variable.
+
+    Status 200 is a success whatever the body. What cannot be read from it is null.
+    """
 
     url: str
     timeout_seconds: float = 60.0
 
     def __call__(self, parameters: Mapping[str, Any]) -> dict[str, Any]:
-        variables = [name for name in parameters["variables"] or [] if name]
-        query = {name: parameters[name] for name in ("latitude", "longitude", "start_date", "end_date", "timezone")}
-        address = f"{self.url}?{urlencode({**query, 'hourly': ','.join(variables), 'timeformat': 'unixtime'})}"
+        status, body = self._get([parameters])
+        answer = body[0] if isinstance(body, list) and len(body) == 1 else body
+        return {"http_status": status, **(_as_response(answer, parameters) if status == HTTP_OK else {})}
+
+    def together(self, locations: Sequence[Mapping[str, Any]]) -> dict[str, Any]:
+        """The `call` of `CalledBatches`, for locations that share days, variables and zone.
+
+        Answers belong to locations by their place in the list, so a list of another length answers none of them.
+        """
+        status, body = self._get(locations)
+        answers = body if isinstance(body, list) else [body]
+        if status != HTTP_OK or len(answers) != len(locations):
+            return {"http_status": status}
+        responses = [_as_response(*pair) if isinstance(pair[0], dict) else None for pair in zip(answers, locations)]
+        return {"http_status": status, "answers": responses}
+
+    def _get(self, locations: Sequence[Mapping[str, Any]]) -> tuple[int, Any]:
+        query = {name: ",".join(str(location[name]) for location in locations) for name in ("latitude", "longitude")}
+        query |= {name: locations[0][name] for name in ("start_date", "end_date", "timezone")}
+        query |= {"hourly": ",".join(_variables(locations[0])), "timeformat": "unixtime"}
         try:
-            with urlopen(address, timeout=self.timeout_seconds) as reply:
-                answer = json.load(reply)
+            with urlopen(f"{self.url}?{urlencode(query)}", timeout=self.timeout_seconds) as reply:
+                content = reply.read()
         except HTTPError as refusal:
-            return {"http_status": refusal.code}
-        except (HTTPException, ValueError) as error:
-            raise ConnectionError("The answer was cut short or is not JSON.") from error
-
-        zone = answer.get("timezone_abbreviation")
-        return {
-            "http_status": HTTP_OK,
-            "location_id": parameters["location_id"],
-            **{name: answer.get(name) for name in ("latitude", "longitude", "elevation", "utc_offset_seconds")},
-            "timezone_abbreviation": None if zone is None else zone.encode(),
-            "hourly": _as_axis_and_arrays(answer.get("hourly") or {}, variables),
-        }
-
-
-def _as_axis_and_arrays(hourly: Mapping[str, list], variables: list[str]) -> dict[str, Any] | None:
-    times = hourly.get("time")
-    if not times:
+            return refusal.code, None
+        except HTTPException as error:
+            raise ConnectionError("The answer was cut short.") from error
+        try:
+            return HTTP_OK, json.loads(content)
+        except ValueError:
+            return HTTP_OK, None
+
+
+def _variables(parameters: Mapping[str, Any]) -> list[str]:
+    """The variables asked for, with the measures in the order by which their arrays are named later."""
+    asked = [name for name in parameters["variables"] or [] if name]
+    return sorted(asked, key=lambda name: MEASURES.index(name) if name in MEASURES else len(MEASURES))
+
+
+def _as_response(answer: Any, parameters: Mapping[str, Any]) -> dict[str, Any]:
+    fields = answer if isinstance(answer, dict) else {}
+    zone = fields.get("timezone_abbreviation")
+    return {
+        "location_id": parameters["location_id"],
+        **{name: fields.get(name) for name in ("latitude", "longitude", "elevation", "utc_offset_seconds")},
+        "timezone_abbreviation": zone.encode(errors="replace") if isinstance(zone, str) else None,
+        "hourly": _as_axis_and_arrays(fields.get("hourly"), _variables(parameters)),
+    }
+
+
+def _as_axis_and_arrays(hourly: Any, variables: list[str]) -> dict[str, Any] | None:
+    times = hourly.get("time") if isinstance(hourly, dict) else None
+    if not (times and isinstance(times, list) and all(isinstance(time, int) for time in times)):
         return None
     step = times[1] - times[0] if len(times) > 1 else HOUR_SECONDS
     arrays = [hourly.get(name) for name in variables]

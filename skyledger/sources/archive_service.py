@@ -1,10 +1,13 @@
 """The weather archive as a replaceable service: a table of recorded answers, or calls made from the executors."""
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial, reduce
+from itertools import count
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -27,6 +30,25 @@ class RetryPolicy:
     statuses: tuple[int, ...] = (500, 502, 504)
     backoff_seconds: float = 0.2
 
+    def run(self, call: Callable[[], Mapping[str, Any]]) -> dict[str, Any]:
+        """The last reply to a call, with the number of `calls` made. No error of one call escapes to stop the others.
+
+        An error leaves `http_status` null. An OSError, as for a lost connection, is retried like a server error.
+        """
+        for retry in range(self.retries + 1):
+            if retry:
+                time.sleep(self.backoff_seconds * 2 ** (retry - 1))
+            reply = {"http_status": None}
+            try:
+                reply |= call()
+            except OSError:
+                continue
+            except Exception:
+                logging.getLogger(__name__).exception("A call to the archive failed.")
+            if reply["http_status"] not in self.statuses:
+                break
+        return reply | {"calls": retry + 1}
+
 
 class ArchiveService(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -68,7 +90,6 @@ class CalledArchive:
     """Answers from a function that makes one call, run in `connections` parallel tasks.
 
     `call` takes a request's parameters and returns `http_status` and, on success, the other response columns.
-    An OSError, as for a lost connection, is retried like a server error and leaves the status null.
     """
 
     call: Callable[[Mapping[str, Any]], Mapping[str, Any]]
@@ -76,50 +97,45 @@ class CalledArchive:
     connections: int = 8
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        # Almost every first request succeeds, so its repeats, however many, never reach a calling task.
+        """Equal requests are tried in rounds until one succeeds, which almost always is the first.
+
+        From the third round on each takes twice as many, so even a flood of failing repeats is spread over all tasks.
+        """
         in_order = Window.partitionBy("parameters").orderBy("requested_at", "request_id")
-        firsts = requests.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") == 1).drop("turn")
-        first_answers = self._call_in_turn(firsts)
-        refusals = first_answers.where(~F.col("http_status").eqNullSafe(HTTP_OK))
-        failed = requests.join(refusals, "request_id", "left_semi")
-        repeats = requests.join(failed.select("parameters"), "parameters", "left_semi")
-        return first_answers.unionByName(self._call_in_turn(repeats.join(first_answers, "request_id", "left_anti")))
-
-    def _call_in_turn(self, requests: DataFrame) -> DataFrame:
-        """Call for equal requests one after the other until one succeeds. Answers are stored so no call is repeated."""
+        waiting, answers = requests, []
+        for done in count():
+            queued = waiting.withColumn("turn", F.row_number().over(in_order))
+            answers.append(self._call_each(queued.where(F.col("turn") <= 2 ** max(0, done - 1))))
+            successes = waiting.join(answers[-1].where(F.col("http_status") == HTTP_OK), "request_id", "left_semi")
+            unanswered = waiting.join(successes.select("parameters"), "parameters", "left_anti")
+            waiting = materialize(unanswered.join(answers[-1], "request_id", "left_anti"))
+            if waiting.isEmpty():
+                return reduce(DataFrame.unionByName, answers)
+
+    def _call_each(self, requests: DataFrame) -> DataFrame:
+        """The answers are stored, so that no later step repeats a call."""
         schema = StructType.fromDDL(f"{RESPONSE_SCHEMA}, calls INT")
         arrow_schema = to_arrow_schema(schema)
 
         def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            answered = None
-            for batch in batches:
-                for request in batch.to_pylist():
-                    if request["question"] != answered:
-                        response = self._call_with_retries(request["request_id"], request["parameters"])
-                        answered = request["question"] if response["http_status"] == HTTP_OK else None
-                        yield pa.RecordBatch.from_pylist([response], arrow_schema)
-
-        queue = (
-            requests.withColumn("question", F.to_json("parameters"))
-            .repartition(self.connections, "question")
-            .sortWithinPartitions("question", "requested_at", "request_id")
-        )
-        return materialize(queue.mapInArrow(call_partition, schema))
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                reply = self.policy.run(partial(self.call, request["parameters"]))
+                response = stamped_response(reply, request["request_id"], arrow_schema)
+                yield pa.RecordBatch.from_pylist([response], arrow_schema)
 
-    def _call_with_retries(self, request_id: int, parameters: Mapping[str, Any]) -> dict[str, Any]:
-        for retry in range(self.policy.retries + 1):
-            if retry:
-                time.sleep(self.policy.backoff_seconds * 2 ** (retry - 1))
-            try:
-                response = self.call(parameters)
-            except OSError:
-                response = {"http_status": None}
-            if response["http_status"] not in (None, *self.policy.statuses):
-                break
-        return {
-            "response_id": uuid.uuid4().int >> 65,
-            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-            **response,
-            "request_id": request_id,
-            "calls": retry + 1,
-        }
+        return materialize(requests.repartition(self.connections, "request_id").mapInArrow(call_partition, schema))
+
+
+def stamped_response(reply: Mapping[str, Any], request_id: int, schema: pa.Schema) -> dict[str, Any]:
+    """A reply as a row with a new id and the present time. A value that does not fit its column becomes null."""
+
+    def fitting(value: Any, kind: pa.DataType) -> Any:
+        try:
+            pa.array([value], kind)
+        except (pa.ArrowException, OverflowError, TypeError):
+            return None
+        return value
+
+    stamps = {"response_id": uuid.uuid4().int >> 65, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    row = {**stamps, **reply, "request_id": request_id}
+    return {column.name: fitting(row.get(column.name), column.type) for column in schema}

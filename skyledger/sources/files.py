@@ -22,13 +22,10 @@ class SharedPath:
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        if not len(entries):
+        if not self.exists():
             return []
-        # The paths come over as one text, because fetching them one by one would take several calls for each.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        return [paths[number].getName() for number in range(len(paths))]
 
     def require_only(self, is_earlier_output: Callable[[str], bool]) -> None:
         """Refuse to go on if replacing this folder would destroy something other than an earlier output."""
@@ -36,6 +33,16 @@ class SharedPath:
             if not is_earlier_output(name):
                 raise FileExistsError(f"{self._path.toString()} is not an earlier output: it holds {name}.")
 
+    def require_earlier_output(self, file_format: str, partition_by: str | None = None) -> None:
+        """Refuse a folder that holds anything but what Spark writes for such a table."""
+
+        def is_earlier_output(name: str) -> bool:
+            if name.startswith("part-"):
+                return f".{file_format}" in name
+            return name in ("_SUCCESS", "_temporary") or name.startswith((f"{partition_by}=", ".spark-staging-"))
+
+        self.require_only(is_earlier_output)
+
     def files_and_bytes(self) -> tuple[int, int]:
         """The number of files in this folder, and their total size."""
         summary = self._file_system.getContentSummary(self._path)
@@ -73,12 +80,6 @@ def replace_files(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None, **options: object
 ) -> None:
     """Write rows in place of an earlier output of the same kind. A folder that holds anything else is refused."""
-
-    def is_earlier_output(name: str) -> bool:
-        if name.startswith("part-"):
-            return f".{file_format}" in name
-        return name in ("_SUCCESS", "_temporary") or name.startswith((f"{partition_by}=", ".spark-staging-"))
-
-    SharedPath(rows.sparkSession, path).require_only(is_earlier_output)
+    SharedPath(rows.sparkSession, path).require_earlier_output(file_format, partition_by)
     writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)

@@ -12,15 +12,17 @@ from skyledger.sources.tables import store
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without the setting.
+
+    Its executors share the machine, so there the machine's temporary folder serves.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1,17 +1,22 @@
 """Tables and views in one namespace of the Spark catalog."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import SharedPath
+
+_SNAPSHOTS = ("first", "second")
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace, such as `weather` or `lake.weather`.
 
-    With a `folder`, each table lives in a subfolder of its name, so it can be rebuilt even after a session catalog
-    has forgotten it. `table_format` and `options` select another table format or a warehouse connector.
+    With a `folder`, each table lives in a subfolder of its name, so it can be read and rebuilt even after a session
+    catalog has forgotten it. Without one, tables lie in the namespace's own location. `table_format` and `options`
+    select another table format or a warehouse connector.
     """
 
     namespace: str
@@ -23,23 +28,62 @@ class Warehouse:
         """The quoted full name of a table or view, for use in SQL."""
         return _quote(f"{self.namespace}.{name}")
 
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        return self._is_listed(spark, name) or bool(self._noted_snapshot(spark, name))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table or view. This changes neither the catalog nor any file."""
+        if not self._is_listed(spark, name) and (snapshot := self._noted_snapshot(spark, name)):
+            return spark.read.options(**self.options).load(f"{self._home(name)}/{snapshot}", self.table_format)
         return spark.table(self.qualified(name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows as the whole new content of a table, and return that table."""
-        spark = rows.sparkSession
+    def replace_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store rows as the whole new content of a table, and return that table.
+
+        The rows are written beside the old table, which gives up its name only once they are complete. So a failed
+        load leaves the old table as it was. Two snapshot folders take turns.
+        """
+        spark, table, successor = rows.sparkSession, self.qualified(name), self.qualified(f"{name}__next")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(self.namespace)}{self._location_clause()}")
-        writer = rows.write.mode("overwrite").format(self.table_format).options(**self.options)
+        if not self.folder and (location := spark.catalog.getDatabase(_quote(self.namespace)).locationUri):
+            return replace(self, folder=location).replace_table(name, rows, partition_by)
+        writer = rows.write.options(partitionOverwriteMode="static", **self.options)
+        if self.folder:
+            snapshot = self._spare_snapshot(spark, name)
+            path = f"{self._home(name)}/{snapshot}"
+            SharedPath(spark, path).require_earlier_output(self.table_format, partition_by)
+            writer = writer.option("path", path)
+        writer.saveAsTable(successor, self.table_format, "overwrite", partition_by)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
         if self.folder:
-            writer = writer.option("path", f"{self.folder}/{name}")
-        writer.saveAsTable(self.qualified(name))
-        return self.read(spark, name)
+            self._note(spark, name).write_text(snapshot)
+        return spark.table(table)
 
     def replace_view(self, spark: SparkSession, name: str, select: str) -> DataFrame:
         """Define a view, which follows its tables when they are replaced, and return it."""
         spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
-        return self.read(spark, name)
+        return spark.table(self.qualified(name))
+
+    def _is_listed(self, spark: SparkSession, name: str) -> bool:
+        return spark.catalog.tableExists(self.qualified(name))
+
+    def _home(self, name: str) -> str:
+        return f"{self.folder}/{name}.snapshots"
+
+    def _note(self, spark: SparkSession, name: str) -> SharedPath:
+        return SharedPath(spark, f"{self._home(name)}/_current")
+
+    def _noted_snapshot(self, spark: SparkSession, name: str) -> str:
+        return self._note(spark, name).read_text() if self.folder else ""
+
+    def _spare_snapshot(self, spark: SparkSession, name: str) -> str:
+        """The snapshot that no reader uses. After a stop the catalog may be ahead of the note."""
+        in_use = self._noted_snapshot(spark, name)
+        if self._is_listed(spark, name):
+            details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+            in_use = {row.col_name: row.data_type for row in details}.get("Location", "")
+        return _SNAPSHOTS[in_use.endswith(_SNAPSHOTS[0])]
 
     def _location_clause(self) -> str:
         if not self.folder:

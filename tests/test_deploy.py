@@ -48,7 +48,9 @@ def test_the_stages_carry_an_http_answer_through_a_database_to_the_fact(spark, f
         [warehouse]
         namespace = "deployed"
     """)
-    for stage in ("extract", "publish_csv", "consume", "refresh"):
+    for stage in ("extract", "publish_csv", "consume", "refresh", "dashboard"):
         deploy.main([stage, str(settings)])
     assert spark.read.parquet(f"{folder}/site/topic").count() == 4
     assert_same_rows(spark.table("deployed.fact_weather"), [(day(0), 4, "Aoba", 34.0, 131.2, 2.0, 0.1, 2.0, 0.1, 2.1)])
+    assert_same_rows(spark.read.parquet(f"{folder}/site/load_report").select("source_rows", "staged_rows"), [(4, 2)])
+    assert_same_rows(spark.read.parquet(f"{folder}/site/dashboard"), [(day(0), day(0), "Aoba", 1, 2.0, 0.1, 2.1)])

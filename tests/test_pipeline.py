@@ -10,7 +10,7 @@ from skyledger.operators import archive
 from skyledger.operators.requests import build_requests, plan_backfill
 from skyledger.operators.staging import distinct_readings
 from skyledger.operators.validation import CSV_HEADER
-from skyledger.plans import jobs, pipeline, warehouse
+from skyledger.plans import jobs, pipeline, steps, warehouse
 from skyledger.plans.compaction import compact_landing
 from skyledger.plans.current_hours import CurrentHours
 from skyledger.plans.daily_table import DailyTable
@@ -68,8 +68,9 @@ def test_a_relative_site_keeps_its_warehouse_beside_its_other_files(spark):
     assert Site.in_folder(spark, "site").warehouse.folder == f"file:{Path.cwd()}/site/warehouse"
 
 
-def test_cities_are_presented_by_id_with_nulls_first(spark, awkward_dir):
-    ids = [row.location_id for row in jobs.stg_cities(spark, awkward_dir).collect()]
+@pytest.mark.parametrize("job", [jobs.stg_cities, steps.cities_sorted])
+def test_cities_are_presented_by_id_with_nulls_first(spark, awkward_dir, job):
+    ids = [row.location_id for row in job(spark, awkward_dir).collect()]
     assert ids == sorted(ids, key=lambda value: -math.inf if value is None else value)
     assert ids[0] is None
 
@@ -199,6 +200,16 @@ def test_current_hours_ignore_the_order_and_repetition_of_loads(spark, folder):
     assert_same_rows(table.read().select("temperature_2m", "response_id"), [(2.0, 3), (3.0, 3), (1.0, 2)])
 
 
+def test_responses_that_current_hours_cannot_hold_are_kept_with_the_reason(spark, folder):
+    far_future = hourly(time_start=10**15, time_end=10**15 + 3 * 3600)
+    odd = [response(2, hourly=far_future), response(3, location_id=None), response(4, hourly=None), response(5, 5, 500)]
+    table = CurrentHours(spark, f"{folder}/hours")
+    for _ in range(2):
+        table.merge(frame(spark, "archive_responses", [response(1), *odd]))
+    set_aside = spark.read.parquet(f"{folder}/hours.set_aside").select("response_id", "reason")
+    assert_same_rows(set_aside, [(2, "off_calendar"), (3, "no_location"), (4, "no_hourly")])
+
+
 def test_merging_into_the_daily_table_twice_changes_nothing(spark, folder):
     history = [reading(1, hour(0), precipitation=1.0), reading(2, hour(0)), reading(3, hour(0))]
     new = [history[1], reading(1, hour(0), precipitation=2.0), reading(1, hour(24 * 40)), reading(None)]
