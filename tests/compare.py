@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from skyledger.definitions import definition
-from skyledger.sources.tables import TABLE_SCHEMAS, table_path
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
@@ -16,11 +15,9 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def connect(data_dir: str):
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
+            # As on a cluster, tasks cannot import the package from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
