@@ -1,32 +1,18 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, numbers, owners_of, portions, ranges
-from skyledger.llm.frames import text_bytes
-from skyledger.llm.texts import byte_class, byte_sizes, decoded, joined_bytes, split_bytes
-
-ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 2 * 2**20
-MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 256
-
-VISIBLE = byte_class(rb"[!-~]")
-LETTER = byte_class(rb"[A-Za-z]")
-BREAK = byte_class(rb"[ \n]")
-STOP = byte_class(rb"[.,]")
-# The first bytes of U+00C0 to U+07FF, none of which is white space.
-TWO_BYTE_VISIBLE = byte_class(rb"[\xC3-\xDF]")
+from skyledger.llm.arrays import bounds_of, owners_of, portions, ranges
+from skyledger.llm.encoder import ID_TYPE, Encoder, Vocabulary
+from skyledger.llm.texts import PORTION_BYTES, byte_sizes, split_bytes
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -39,80 +25,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
     A null or empty text is the end id alone. Every row is a document of its own, even if its id is null or repeats.
     Other columns are ignored, and no documents give no pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_cut_documents, definition=definition, max_tokens=max_tokens, end_id=end_id)
-    texts = docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.of(Path(tokenizer_file).read_text("utf-8"))))
+    cut = partial(_cut_documents, vocabulary=vocabulary, max_tokens=max_tokens, end_id=end_id)
+    texts = docs.select(docs["doc_id"].cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
 
 
-class Encoder:
-    """Gives the tokenizer's ids, but asks it only once for each distinct word where words are independent."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_words_independently(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the bounds between the texts."""
-        if not self._by_word:
-            whole = [decoded(text) for text in texts.to_pylist()]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([len(each) for each in ids])
-        raw, text_bounds = joined_bytes(texts), bounds_of(byte_sizes(texts))
-        word_bounds = _word_bounds(raw, text_bounds)
-        words = split_bytes(raw, word_bounds).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_pylist()).take(words.indices)
-        id_bounds = bounds_of(byte_sizes(encoded) // ID_TYPE.itemsize)
-        return np.frombuffer(joined_bytes(encoded), ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)]
-
-    def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
-        known = self._known
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            asked = new[first : first + WORDS_PER_CALL]
-            answer = self._tokenizer.encode(list(map(decoded, asked)), is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(answer.word_ids, np.arange(len(asked) + 1)) * ID_TYPE.itemsize
-            known.update(zip(asked, numbers(split_bytes(np.array(answer.ids, ID_TYPE).tobytes(), bounds))))
-        return pa.array([known[word] for word in words], pa.binary())
-
-
-def _encodes_words_independently(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose merges never cross the cuts of `_word_bounds`."""
-    splitter = definition["pre_tokenizer"] or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    crossing = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
-        for token in definition["added_tokens"]
-    )
-    return plain and not crossing and not definition["normalizer"] and not definition["model"].get("dropout")
-
-
-def _word_bounds(raw: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space follows something visible, and where a stop or comma follows a letter."""
-    visible, two_byte_visible, letter, breaks, stop = (
-        np.frombuffer(raw.translate(table), bool) for table in (VISIBLE, TWO_BYTE_VISIBLE, LETTER, BREAK, STOP)
-    )
-    cuts = np.zeros(len(raw) + 1, bool)
-    cuts[1:-1] = visible[:-1] & breaks[1:] | letter[:-1] & stop[1:]
-    cuts[2:-1] |= two_byte_visible[:-2] & ~breaks[1:-1] & breaks[2:]
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
-
-
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_tokens: int, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition.value)
+        encoder = encoder or Encoder(Vocabulary(**vocabulary.value))
         for rows in portions(byte_sizes(batch["text"]), PORTION_BYTES):
-            ids, bounds = encoder.encode(batch["text"][rows])
-            ended, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+            ids = encoder.encode(batch["text"][rows])
+            sizes = np.array([len(each) + 1 for each in ids])
+            ended = np.insert(np.concatenate(ids), bounds_of(sizes - 1)[1:], end_id)
             counts = -(-sizes // max_tokens)
             doc, piece = owners_of(counts), ranges(0, counts)
             end = sizes[doc] - (counts[doc] - 1 - piece) * max_tokens

@@ -11,22 +11,27 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from skyledger.llm.encoder import Encoder, Vocabulary
 from skyledger.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_bins
 from skyledger.llm.tables import tokenizer_path
-from skyledger.llm.tokenizing import Encoder, token_pieces
+from skyledger.llm.tokenizing import token_pieces
 from tests.llm.corpora import bag, corpus, odd_rows, prose
 
-FRAGMENTS = [*"ab Z9\n\t.,'!é \u0085 日😀\x00", "  ", "'s", "'ll", " the", "<|endoftext|>", "...", "\r\n"]
+FRAGMENTS = [*"ab Z9\n\t.,'!é\u00a0\u0085\u2003日😀\x00", "  ", "'s", "'ll", " the", "<|endoftext|>", "...", "\r\n"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
     definition = Path(tokenizer_path()).with_name(name).read_text()
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 25))) for _ in range(4000)]
-    ids, bounds = Encoder(definition).encode(pa.array(texts).cast(pa.binary()))
+    characters = map(chr, (*range(0, 0xD800, 7), *range(0xE000, 0x20000, 7)))
+    texts += [f"a{character}'s {character}\n\n{character}" for character in characters]
+    texts += [" \u00a0" * 10_000, "x" * 10_000]
+    vocabulary = Vocabulary.of(definition)
+    assert bool(vocabulary.ranks) == name.startswith("byte")
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+    assert [ids.tolist() for ids in Encoder(vocabulary).encode(pa.array(texts))] == [each.ids for each in expected]
 
 
 @settings(max_examples=200)
