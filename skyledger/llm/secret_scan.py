@@ -36,7 +36,7 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 def find_secrets(docs: DataFrame, tagger: ChainCrf | None = None) -> DataFrame:
     """Add `findings`: the `kind, start, end` (code points) of all secrets, by start, then kind as in KINDS.
 
-    Without a tagger, one is fitted to this corpus. A `tagged` span is left out if pattern matches cover all of it.
+    Without a tagger, one is fitted to this corpus. Its spans are `tagged`, and may overlap those of the patterns.
     Each row is scanned whole and by itself, whatever its other columns hold, so repeated rows get equal findings. A
     null or empty text has none.
     """
@@ -87,11 +87,7 @@ def fit_tagger(examples: Iterable[Example]) -> ChainCrf:
 def scan(texts: Texts, tagger: ChainCrf) -> Iterator[list[Finding]]:
     """The findings of each text of a batch."""
     for start, size, tagged in zip(texts.bounds, texts.sizes, tagged_findings(texts, tagger)):
-        text = decoded(texts.raw[start : start + size])
-        findings, taken = pattern_findings(text), bytearray(len(text))
-        for finding in findings:
-            taken[finding.start : finding.end] = b"\x01" * (finding.end - finding.start)
-        findings += [finding for finding in tagged if 0 in taken[finding.start : finding.end]]
+        findings = pattern_findings(decoded(texts.raw[start : start + size])) + tagged
         yield sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 

@@ -39,7 +39,7 @@ def corpus(spark, rows, partitions: int = 3, id_name: str = "doc_id"):
 
 def odd_rows(first_id: int = 1000) -> list[tuple[int, str | None]]:
     """Null, empty, blank, tiny, repetitive, unbroken, non-ASCII and very long texts, and a repeated row."""
-    texts = [None, "", " \n\t ", "one", "ab " * 400, "x" * 5000, "İÉ ß 😀 日本語 \x00 \r\n" * 30, prose(30_000, 999)]
+    texts = [None, "", " \n\t ", "one", "ab " * 400, "x" * 5000, "İÉ ß 😀\u00a0日本語 \x00 \r\n" * 30, prose(30_000, 999)]
     rows = list(enumerate([*texts, prose(80, 998)], first_id))
     return [*rows, rows[-1]]
 

@@ -57,7 +57,7 @@ def counted_plainly(text):
 
 def test_measures_equal_plain_counting():
     chance = random.Random(0)
-    fragments = ["a ", "a", "b ", "\n", "\n", "\r", "\x0b", "é😀 ", "#", " ", "\x00", "abcdefghijklmnopq "]
+    fragments = ["a ", "a", "b ", "\n", "\n", "\r", "\x0b", "é😀 ", "#", "\u00a0", "\x00", "abcdefghijklmnopq "]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 40))) for _ in range(3000)]
     for text, found in zip(texts, measure(Texts.of(pa.array(texts)), ()).to_pylist()):
         assert counted_plainly(text).items() <= found.items(), text
