@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import text_bytes
-from skyledger.llm.spans import FINDINGS, Finding, findings_column, redact
+from skyledger.llm.spans import Finding, findings_of, redact
 from skyledger.llm.texts import ascii_outline, decoded
 
 DIGITS = frozenset(string.digits)
@@ -51,24 +50,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Findings of one kind never overlap; those of different kinds may. Each row is scanned whole and by itself, whatever
     its other columns hold, so repeated rows get equal findings. A null or empty text has none.
     """
-    return docs.withColumn("findings", personal_data(F.col("text")))
+    return docs.withColumn("findings", findings_of(F.col("text"), scan_column))
 
 
 def redact_personal_data(docs: DataFrame, placeholder: str = "[PERSONAL]") -> DataFrame:
     """The same rows with personal data in `text` replaced. A null text stays null."""
-    return docs.withColumn("text", redact(F.col("text"), personal_data(F.col("text")), placeholder))
+    return docs.withColumn("text", redact(F.col("text"), scan_column, placeholder))
 
 
-def personal_data(text: Column) -> Column:
-    """The findings of any text column."""
-
-    @F.arrow_udf(FINDINGS)
-    def expand_anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        anchors = build_anchors()
-        for texts in batches:
-            yield findings_column(scan(decoded(raw.as_py()), anchors) for raw in texts)
-
-    return expand_anchors(text_bytes(text))
+def scan_column(texts: pa.Array) -> Iterator[list[Finding]]:
+    anchors = build_anchors()
+    return (scan(decoded(raw.as_py()), anchors) for raw in texts)
 
 
 def build_anchors() -> ahocorasick.Automaton:

@@ -6,11 +6,11 @@ sure that the commonest leaks are reported whatever the tagger was trained on.
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, owners_of, streaks
@@ -18,7 +18,7 @@ from skyledger.llm.crf import ChainCrf
 from skyledger.llm.frames import bounded_sample, text_bytes
 from skyledger.llm.secret_examples import Example, planted_examples
 from skyledger.llm.secret_features import tokenize
-from skyledger.llm.spans import FINDINGS, Finding, findings_column, redact
+from skyledger.llm.spans import Finding, findings_of, redact
 from skyledger.llm.texts import CHARACTER_START, Texts, ascii_outline, decoded, text_portions
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
@@ -40,23 +40,17 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf | None = None) -> DataFrame:
     Each row is scanned whole and by itself, whatever its other columns hold, so repeated rows get equal findings. A
     null or empty text has none.
     """
-    return docs.withColumn("findings", secrets(F.col("text"), tagger or tagger_for(docs)))
+    return docs.withColumn("findings", findings_of(F.col("text"), partial(scan_column, tagger or tagger_for(docs))))
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainCrf | None = None, placeholder: str = "[SECRET]") -> DataFrame:
     """The same rows with the secrets in `text` replaced. A null text stays null."""
-    findings = secrets(F.col("text"), tagger or tagger_for(docs))
-    return docs.withColumn("text", redact(F.col("text"), findings, placeholder))
+    return docs.withColumn("text", redact(F.col("text"), partial(scan_column, tagger or tagger_for(docs)), placeholder))
 
 
-def secrets(text: Column, tagger: ChainCrf) -> Column:
-    """The findings of any text column."""
-
-    @F.arrow_udf(FINDINGS)
-    def tag_secrets(column: pa.Array) -> pa.Array:
-        return findings_column(chain.from_iterable(scan(texts, tagger) for _, texts in text_portions(column)))
-
-    return tag_secrets(text_bytes(F.make_valid_utf8(text)))
+def scan_column(tagger: ChainCrf, column: pa.Array) -> Iterator[list[Finding]]:
+    for _, texts in text_portions(column):
+        yield from scan(texts, tagger)
 
 
 def tagger_for(docs: DataFrame, sample_size: int = 800, seed: int = 0) -> ChainCrf:

@@ -1,6 +1,6 @@
-"""Spans of a text: merging them, listing them and blanking them out. Ends are exclusive."""
+"""Spans of a text: finding, blanking out, merging and listing them. Ends are exclusive."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,9 +20,37 @@ class Finding(NamedTuple):
     end: int
 
 
-def findings_column(per_text: Iterable[Sequence[Finding]]) -> pa.Array:
-    finding = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    return pa.array(list(per_text), pa.list_(finding))
+# A scanner runs in a task. It gets texts as valid UTF-8 bytes, or null, and gives the findings of each.
+Scanner = Callable[[pa.Array], Iterable[Sequence[Finding]]]
+
+
+def findings_of(text: Column, scanner: Scanner) -> Column:
+    @F.arrow_udf(FINDINGS)
+    def scan_texts(texts: pa.Array) -> pa.Array:
+        finding = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+        return pa.array(list(scanner(texts)), pa.list_(finding))
+
+    return scan_texts(F.make_valid_utf8(text).cast("binary"))
+
+
+def redact(text: Column, scanner: Scanner, placeholder: str) -> Column:
+    """The text with one placeholder for each run of overlapping findings. Without findings it stays as it is."""
+
+    def blank_out(whole: str, found: Sequence[Finding]) -> str:
+        parts, reach = [], 0
+        for start, end in sorted((finding.start, finding.end) for finding in found):
+            if start >= reach:
+                parts += [whole[reach:start], placeholder]
+            reach = max(reach, end)
+        return "".join([*parts, whole[reach:]])
+
+    @F.arrow_udf("STRING")
+    def changed_texts(texts: pa.Array) -> pa.Array:
+        scanned = zip(texts, scanner(texts))
+        changed = [blank_out(decoded(raw.as_py()), found) if found else None for raw, found in scanned]
+        return pa.array(changed, pa.string())
+
+    return F.coalesce(changed_texts(F.make_valid_utf8(text).cast("binary")), text)
 
 
 def merge_spans(spans: DataFrame, key: str) -> DataFrame:
@@ -54,22 +82,3 @@ def listing(findings: Column | str) -> Column:
     """Findings as `kind:start:end`, joined by commas."""
     entries = F.transform(findings, lambda finding: F.concat_ws(":", *(finding[name] for name in Finding._fields)))
     return F.array_join(entries, ",")
-
-
-def redact(text: Column, findings: Column, placeholder: str = "[REDACTED]") -> Column:
-    """The text with one placeholder for each run of overlapping findings. Without findings it stays as it is."""
-
-    def blank_out(raw: bytes, found: list[dict]) -> bytes:
-        whole, parts, reach = decoded(raw), [], 0
-        for start, end in sorted((finding["start"], finding["end"]) for finding in found):
-            if start >= reach:
-                parts += [whole[reach:start], placeholder]
-            reach = max(reach, end)
-        return "".join([*parts, whole[reach:]]).encode()
-
-    @F.arrow_udf("BINARY")
-    def redacted(texts: pa.Array, per_text: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), per_text.to_pylist())
-        return pa.array([blank_out(raw, found) if found else raw for raw, found in pairs], pa.binary())
-
-    return redacted(text.cast("binary"), findings).cast("string")
