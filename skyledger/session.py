@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few hundred partition folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Let the batches of a stream, and the stages of a long job, reuse generated code instead of compiling it again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",

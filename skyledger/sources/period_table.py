@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import day_of, month_of
+from skyledger.operators.shuffles import spread_by
 from skyledger.sources.files import SharedPath, replace_files
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import empty_table
@@ -19,9 +20,9 @@ _PERIOD = "period"
 MAX_SPARE_FILES = 200
 MIN_FILE_BYTES = 8 * 2**20
 
-# The Spark setting for the number of buckets that a new table gets. Choose it so that a bucket's day is a few files.
+# The Spark setting for the number of buckets that a new table gets. Without it, that follows the size of the cluster.
 BUCKETS_SETTING = "spark.skyledger.locationBuckets"
-DEFAULT_BUCKETS = 4
+CORES_PER_BUCKET = 4
 
 
 class PeriodTable:
@@ -47,6 +48,7 @@ class PeriodTable:
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._period = {"day": day_of, "month": month_of}[period](time_column).cast("string")
+        self._is_bucketed = bucket_by is not None
         if bucket_by:
             self._period = F.concat_ws("_", self._period, F.pmod(F.xxhash64(bucket_by), F.lit(self._buckets())))
         self._staged_path = f"{path}.staged"
@@ -68,7 +70,7 @@ class PeriodTable:
         if periods and near is not None:
             periods &= self._periods_of(near)
             if scattered := set(filter(self._is_scattered, periods)):
-                self._swap_in(scattered, self._labelled(self._read(self._path, scattered)).hint("rebalance", _PERIOD))
+                self._swap_in(scattered, self._gathered(self._read(self._path, scattered)))
         return self._read(self._path, periods)
 
     def read_onward(self, rows: DataFrame) -> DataFrame:
@@ -80,6 +82,9 @@ class PeriodTable:
 
     def append_new(self, rows: DataFrame, held: DataFrame) -> None:
         """Add the rows that are not among `held`, the stored rows near them, so that a replay adds nothing."""
+        if not self._stored_periods(self._path):
+            self.append(rows)
+            return
         row = F.struct(*self._schema.names)
         with cached(rows.join(held.select(row.alias("held")), row == F.col("held"), "left_anti")) as new:
             self.append(new)
@@ -87,14 +92,17 @@ class PeriodTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, which are read twice and so should be cached."""
         self._finish_swap()
-        # Ranges give every task a like share, whether the rows fill one period or are strewn over many.
-        shares = self._labelled(rows).repartitionByRange(_PERIOD, F.xxhash64(*self._schema.names))
+        if self._is_bucketed:
+            shares = self._gathered(rows)
+        else:
+            # Ranges give every task a like share, whether the rows fill one period or are strewn over many.
+            shares = self._labelled(rows).repartitionByRange(_PERIOD, F.xxhash64(*self._schema.names))
         shares.write.partitionBy(_PERIOD).mode("append").parquet(self._path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not depend on it."""
         self._finish_swap()
-        replace_files(self._labelled(rows).hint("rebalance", _PERIOD), self._path, partition_by=_PERIOD)
+        replace_files(self._gathered(rows), self._path, partition_by=_PERIOD)
 
     def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that the `touched` rows fall in by `change(their stored rows)`."""
@@ -105,9 +113,9 @@ class PeriodTable:
         periods = self._periods_of(touched)
         if not periods:
             return
-        changed = self._labelled(change(self._read(self._path, periods)))
+        changed = change(self._read(self._path, periods))
         # Every task writes a file for each period it holds. With many periods, gathering them first is worth a shuffle.
-        self._swap_in(periods, changed.hint("rebalance", _PERIOD) if len(periods) > 4 else changed)
+        self._swap_in(periods, self._gathered(changed) if len(periods) > 4 else self._labelled(changed))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in. `combine` reduces stored and new rows, taken together, to those that stay."""
@@ -121,12 +129,18 @@ class PeriodTable:
         """A table keeps the number that it was made with."""
         note = SharedPath(self._spark, f"{self._path}.buckets")
         if not note.read_text():
-            note.write_text(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            by_cores = max(2, self._spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+            note.write_text(self._spark.conf.get(BUCKETS_SETTING, str(by_cores)))
         return int(note.read_text())
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names, self._period.alias(_PERIOD))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Labelled rows, with each period in as few tasks as its size allows. A bucket is small enough for one."""
+        labelled = self._labelled(rows)
+        return spread_by(labelled, _PERIOD) if self._is_bucketed else labelled.hint("rebalance", _PERIOD)
+
     def _stored_periods(self, path: str) -> set[str]:
         prefix = f"{_PERIOD}="
         names = SharedPath(self._spark, path).child_names()
