@@ -1,7 +1,8 @@
 """DataFrame steps that the corpus operators share: stored intermediates, bounded broadcasts and document identity."""
 
-import gc
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from skyledger.sources.scratch import scratch_folder
 MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 500_000
 SIEVE_CELLS = 2**19
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_bytes(column: Column | str = "text") -> Column:
@@ -19,10 +21,22 @@ def text_bytes(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of actions in here as each ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to `path`, or to shared scratch space, and read them back. What follows survives lost executors."""
     path = path or f"{scratch_folder(rows.sparkSession)}/rows"
-    replace_files(rows, path, compression="zstd", **{"parquet.compression.codec.zstd.level": 1})
+    with freeing_shuffles(rows.sparkSession):
+        replace_files(rows, path, compression="zstd", **{"parquet.compression.codec.zstd.level": 1})
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,12 +65,6 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(cells), passes, "left_semi")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the files of finished shuffles now. It does so only after a garbage collection."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def bounded_sample(rows: DataFrame, size: int) -> list[Row]:
     """At most `size` distinct rows, chosen by their hash, so that the same input gives the same sample."""
     row_hash = F.xxhash64(*rows.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import chain, numbers, owners_of
-from skyledger.llm.frames import release_shuffles, slots_for
+from skyledger.llm.frames import freeing_shuffles, slots_for
 from skyledger.llm.interpolation import Evidence, fit_weights, probabilities
 from skyledger.llm.ngram_counts import BLOCK_BYTES, NGRAMS_PER_SLOT, Block, read_totals, store_blocks, store_totals
 
@@ -62,7 +62,6 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3, block_bytes
     training = _Training(order, n_docs or 0, n_tokens or 0, totals[0].agg(F.sum("n_seen")).first()[0] or 0)
     answers = reduce(DataFrame.union, totals)
     weights = _learn_weights(blocks.where("trains"), answers, training)
-    release_shuffles(spark)
 
     def score(block: Block, its_answers: pa.Table) -> pa.Table:
         counts = np.stack([total for total, _ in _counts(block, its_answers, order)])
@@ -125,7 +124,8 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, training: _Training) -
 
     schema = "pool BIGINT, bucket BIGINT, n BIGINT, " + ", ".join(f"{name} DOUBLE" for name in sums)
     pools = _per_block(blocks, answers, pool_deleted, schema).groupBy("pool", "bucket")
-    pools = pools.agg(*(F.sum(name).alias(name) for name in ("n", *sums))).toArrow().sort_by("pool")
+    with freeing_shuffles(blocks.sparkSession):
+        pools = pools.agg(*(F.sum(name).alias(name) for name in ("n", *sums))).toArrow().sort_by("pool")
     n = numbers(pools["n"])
     components = np.stack([np.full(len(n), training.uniform), *(numbers(pools[name]) / n for name in sums)])
     return fit_weights(numbers(pools["bucket"]), components, n)

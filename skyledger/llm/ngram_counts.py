@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, chain, lists, numbers, portions, runs
-from skyledger.llm.frames import release_shuffles, stored, text_bytes
+from skyledger.llm.frames import stored, text_bytes
 from skyledger.llm.parcels import pack, unpack
 from skyledger.llm.texts import byte_sizes, text_portions
 
@@ -76,9 +76,7 @@ def store_totals(blocks: DataFrame, order: int, slots: int) -> DataFrame:
     ask = partial(_ask, order=order, slots=slots)
     questions = blocks.mapInArrow(ask, "slot BIGINT, block BIGINT, gaps BINARY, counts BINARY")
     answers = questions.groupBy("slot").applyInArrow(_answer, "slot BIGINT, block BIGINT, totals BINARY, n_seen BIGINT")
-    totals = stored(answers.withColumn("order", F.lit(order)))
-    release_shuffles(blocks.sparkSession)
-    return totals
+    return stored(answers.withColumn("order", F.lit(order)))
 
 
 def read_totals(answers: pa.Table, order: int) -> np.ndarray:

@@ -36,7 +36,7 @@ from skyledger.llm.arrays import (
     structs,
 )
 from skyledger.llm.compact_windows import Intervals, compact_windows, passage_jaccard
-from skyledger.llm.frames import lookup_table, release_shuffles, sieve, slots_for, stored, with_place
+from skyledger.llm.frames import lookup_table, sieve, slots_for, stored, with_place
 from skyledger.llm.parcels import deal, pack, unpack
 from skyledger.llm.spans import covered, merge_spans, or_none
 from skyledger.llm.texts import PORTION_BYTES, Texts, byte_sizes, joined_bytes, split_bytes, text_portions
@@ -118,14 +118,12 @@ def passage_matches(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 def _matches(placed: DataFrame, rule: PassageRule) -> DataFrame:
     texts = placed.where(F.col("place").isNotNull()).select("place", "text")
     links = stored(_links(texts, rule))
-    release_shuffles(placed.sparkSession)
     involved = links.select(F.explode(F.array_distinct(F.array_append("links.source", F.col("place")))).alias("place"))
     texts = stored(sieve(texts, involved, "place").dropDuplicates(["place"]))
 
     candidates = links.join(texts, "place").mapInArrow(partial(_candidates, rule=rule), CANDIDATE_SCHEMA)
     sourced = candidates.join(texts.withColumnRenamed("place", "source"), "source")
     verdicts = stored(sourced.mapInArrow(partial(_verify, rule=rule), VERDICT_SCHEMA))
-    release_shuffles(placed.sparkSession)
 
     leftovers = verdicts.where(F.col("content").isNotNull()).select("content", "place", "start", "end")
     earliest = F.min(F.struct(F.col("place").alias("source"), F.col("start").alias("source_start")))
@@ -142,7 +140,6 @@ def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
     slots = slots_for(texts.sparkSession, 2 * rule.hashes * n_words // rule.span, WINDOWS_PER_SLOT)
     parcels = texts.mapInArrow(partial(_deal_windows, rule=rule, slots=slots), "slot BIGINT, windows BINARY")
     shared = stored(parcels.groupBy("slot").applyInArrow(_shared_windows, WINDOW_SCHEMA))
-    release_shuffles(texts.sparkSession)
 
     leaders = shared.where(F.col("role") == LEADS)
     leaders = leaders.select("value", F.col("place").alias("source"), F.col("pivot").alias("source_pivot"))

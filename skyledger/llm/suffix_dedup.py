@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, numbers, portions, ranges, runs, streaks
-from skyledger.llm.frames import lookup_table, release_shuffles, slots_for, stored, with_place
+from skyledger.llm.frames import lookup_table, slots_for, stored, with_place
 from skyledger.llm.parcels import deal, pack, unpack
 from skyledger.llm.run_length_index import RunLengthIndex
 from skyledger.llm.spans import covered, merge_spans, or_none
@@ -51,7 +51,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowded_stretches:
     """
     placed = with_place(docs)
     marks = stored(_marks(placed.where(F.col("place").isNotNull()).select("place", "text"), length, crowded_stretches))
-    release_shuffles(docs.sparkSession)
     marked = placed.join(lookup_table(merge_spans(marks, "place")), "place", "left")
     spans = or_none("spans")
     return marked.select(
