@@ -5,6 +5,8 @@ Neighbouring strings mostly share it, and a stretch is the text of such a run of
 anchor can thus be indexed independently without losing any match.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,10 +17,21 @@ STRETCH = np.dtype([("anchor", "u4"), ("place", "i8"), ("start", "i4"), ("size",
 STRINGS_AT_ONCE = 2**15
 
 
-def cut_stretches(
-    texts: Texts, place: np.ndarray, length: int, crowded: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The 64-bit anchor, the STRETCH record and the bytes of stretches that hold each string of `length` bytes once.
+class Stretches(NamedTuple):
+    """The 64-bit anchor and the STRETCH record of each stretch, and where it starts among the texts."""
+
+    anchor: np.ndarray
+    records: np.ndarray
+    first: np.ndarray
+    texts: Texts
+
+    def take(self, chosen: np.ndarray | slice) -> pa.Array:
+        """The bytes of some stretches. They overlap, so all together are several times the size of the texts."""
+        return self.texts.cut(self.first[chosen], self.first[chosen] + self.records["size"][chosen])
+
+
+def cut_stretches(texts: Texts, place: np.ndarray, length: int, crowded: np.ndarray) -> Stretches:
+    """Stretches that hold each string of `length` bytes once.
 
     `crowded` lists anchors, in rising order, that too many different stretches share. Each of their strings becomes a
     stretch of its own, anchored by a hash of all its bytes.
@@ -31,7 +44,7 @@ def cut_stretches(
         first, count = np.concatenate([first[~split], single]), np.concatenate([count[~split], np.ones_like(single)])
     owner, size = np.searchsorted(texts.bounds, first, "right") - 1, count + length - 1
     records = np.rec.fromarrays([anchor.astype(np.uint32), place[owner], first - texts.bounds[owner], size], STRETCH)
-    return anchor, records.view(np.ndarray), texts.cut(first, first + size)
+    return Stretches(anchor, records.view(np.ndarray), first, texts)
 
 
 def _anchor_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
@@ -23,13 +24,13 @@ from skyledger.llm.frames import lookup_table, slots_for, stored, with_place
 from skyledger.llm.parcels import deal, pack, unpack
 from skyledger.llm.run_length_index import RunLengthIndex
 from skyledger.llm.spans import covered, merge_spans, or_none
-from skyledger.llm.stretches import STRETCH, cut_stretches
+from skyledger.llm.stretches import STRETCH, Stretches, cut_stretches
 from skyledger.llm.texts import Texts, byte_sizes, joined_bytes, split_bytes, text_portions
 from skyledger.operators.components import least_connected
 
 TEXT_BYTES_PER_SLOT = 4 * 2**20
 DEALT_BYTES = 4 * 2**20
-PARCEL_BYTES_AT_ONCE = 12 * 2**20
+PARCEL_BYTES_AT_ONCE = 8 * 2**20
 # Small indexes sort within the processor's cache. An anchor with more bytes than this gets a larger one.
 INDEX_BYTES = 2**16 - 1
 
@@ -87,8 +88,8 @@ def _crowded_anchors(texts: DataFrame, length: int, crowded_stretches: int) -> n
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in text_portions(batch["text"]):
-                anchor, _, strings = cut_stretches(part, numbers(batch["place"][rows]), length, np.zeros(0, np.uint64))
-                yield pa.record_batch({"anchor": anchor.view(np.int64), "bytes": strings})
+                stretches = cut_stretches(part, numbers(batch["place"][rows]), length, np.zeros(0, np.uint64))
+                yield pa.record_batch({"anchor": stretches.anchor.view(np.int64), "bytes": stretches.take(slice(None))})
 
     one_in = max(1, crowded_stretches // STRETCHES_PER_PROBE)
     sample = texts.where(F.pmod(F.xxhash64("place"), F.lit(one_in)) == 0)
@@ -98,13 +99,17 @@ def _crowded_anchors(texts: DataFrame, length: int, crowded_stretches: int) -> n
     return np.sort(numbers(worst.toArrow()["anchor"]).view(np.uint64))
 
 
-def _first_copies(records: np.ndarray, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _first_copies(records: np.ndarray, strings: pa.Array | Stretches) -> tuple[np.ndarray, np.ndarray]:
     """The number of the earliest stretch of each content, and the records of those that come later."""
-    content = numbers(strings.dictionary_encode().indices)
-    order = np.lexsort((records["start"], records["place"], content))
+    has_rival = pd.Index(records["anchor"]).duplicated(keep=False)
+    rivals = np.flatnonzero(has_rival)
+    content = numbers(strings.take(rivals).dictionary_encode().indices)
+    order = np.lexsort((records["start"][rivals], records["place"][rivals], content))
     heads, sizes = runs(content[order])
-    ordered, earliest = records[order], np.repeat(records[order[heads]], sizes)
-    return order[heads], ordered[(ordered["place"] != earliest["place"]) | (ordered["start"] != earliest["start"])]
+    ordered = records[rivals[order]]
+    earliest = np.repeat(ordered[heads], sizes)
+    later = ordered[(ordered["place"] != earliest["place"]) | (ordered["start"] != earliest["start"])]
+    return np.sort(np.concatenate([np.flatnonzero(~has_rival), rivals[order[heads]]])), later
 
 
 def _deal_stretches(
@@ -114,11 +119,12 @@ def _deal_stretches(
     schema = pa.schema([("slot", pa.int64()), ("records", pa.binary()), ("bytes", pa.binary())])
     for batch in batches:
         for rows, texts in text_portions(batch["text"], DEALT_BYTES):
-            anchor, records, strings = cut_stretches(texts, numbers(batch["place"][rows]), length, crowded.value)
-            firsts, later = _first_copies(records, strings)
+            stretches = cut_stretches(texts, numbers(batch["place"][rows]), length, crowded.value)
+            anchor, records = stretches.anchor, stretches.records
+            firsts, later = _first_copies(records, stretches)
             parcels = [{"slot": int(anchor.sum()) % slots, "records": pack(later)}]
             for slot, chosen in deal((anchor[firsts] >> 32) % slots):
-                content = zstandard.compress(joined_bytes(strings.take(firsts[chosen])), 1)
+                content = zstandard.compress(joined_bytes(stretches.take(firsts[chosen])), 1)
                 parcels.append({"slot": slot, "records": pack(records[firsts[chosen]]), "bytes": content})
             yield pa.RecordBatch.from_pylist(parcels, schema)
 
