@@ -53,15 +53,12 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3, block_bytes
     """
     spark = docs.sparkSession
     blocks = store_blocks(docs, trains, block_bytes)
-    all_tokens, n_docs, n_tokens = blocks.agg(
-        F.sum("n_tokens"),
-        F.sum(F.when(F.col("trains"), F.size("doc_ids"))),
-        F.sum(F.when(F.col("trains"), F.col("n_tokens"))),
-    ).first()
+    sizes = [F.sum("n_tokens"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("n_tokens")))]
+    all_tokens, n_docs, n_tokens = blocks.select(F.inline("docs")).agg(*sizes).first()
     totals = [store_totals(blocks, n, slots_for(spark, all_tokens, NGRAMS_PER_SLOT)) for n in range(1, order + 1)]
-    training = _Training(order, n_docs or 0, n_tokens or 0, totals[0].agg(F.sum("n_seen")).first()[0] or 0)
+    training = _Training(order, n_docs, n_tokens or 0, totals[0].agg(F.sum("n_seen")).first()[0] or 0)
     answers = reduce(DataFrame.union, totals)
-    weights = _learn_weights(blocks.where("trains"), answers, training)
+    weights = _learn_weights(blocks, answers, training)
 
     def score(block: Block, its_answers: pa.Table) -> pa.Table:
         counts = np.stack([total for total, _ in _counts(block, its_answers, order)])
@@ -70,7 +67,7 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3, block_bytes
         return pa.table(
             {
                 "doc_id": block.doc_ids,
-                "held_out": np.full(len(block.sizes), not block.trains),
+                "held_out": ~block.trains,
                 "n_tokens": block.sizes,
                 "n_known": block.per_document(counts[0] > 0),
                 "train_tokens": np.full(len(block.sizes), training.n_tokens),
@@ -87,7 +84,7 @@ def _per_block(
     blocks: DataFrame, answers: DataFrame, apply: Callable[[Block, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     def with_answers(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return apply(Block.read(block), its_answers) if len(block) else pa.table({})
+        return apply(Block.read(block), its_answers)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_answers, schema)
 
@@ -114,12 +111,13 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, training: _Training) -
             in_document, _ = pd.factorize(chain(owner, entry))
             deleted.append(total - np.bincount(in_document)[in_document])
         evidence = _evidence(block, np.stack(deleted), training.n_tokens - block.sizes[owner], training.n_docs - 1)
-        estimates, buckets = evidence.estimates(), evidence.buckets()
+        learns = np.flatnonzero(block.trains[owner])
+        estimates, buckets = evidence.estimates().take(learns, axis=1), evidence.buckets()[learns]
         octaves = [np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0) for estimate in estimates]
         pool, keys = pd.factorize(reduce(chain, octaves, buckets + 1))
         bucket = np.empty(len(keys), np.int64)
         bucket[pool] = buckets
-        pooled = {name: np.bincount(pool, estimate) for name, estimate in zip(sums, estimates)}
+        pooled = {name: np.bincount(pool, estimate).astype(float) for name, estimate in zip(sums, estimates)}
         return pa.table({"pool": keys.view(np.int64), "bucket": bucket, "n": np.bincount(pool)} | pooled)
 
     schema = "pool BIGINT, bucket BIGINT, n BIGINT, " + ", ".join(f"{name} DOUBLE" for name in sums)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, chain, lists, numbers, portions, runs
+from skyledger.llm.arrays import bounds_of, chain, lists, numbers, portions, runs, structs
 from skyledger.llm.frames import stored, text_bytes
 from skyledger.llm.parcels import pack, unpack
 from skyledger.llm.texts import byte_sizes, text_portions
@@ -28,23 +28,23 @@ NGRAMS_PER_SLOT = 2**20
 # What stands before a text's first token, and the token after its last word.
 START, END = np.uint64(1), np.uint64(2)
 
-BLOCK_SCHEMA = "trains BOOLEAN, doc_ids ARRAY<BIGINT>, n_tokens BIGINT, sizes BINARY, vocabulary BINARY, tokens BINARY"
+BLOCK_SCHEMA = "docs ARRAY<STRUCT<doc_id: BIGINT, trains: BOOLEAN, n_tokens: BIGINT>>, vocabulary BINARY, tokens BINARY"
 
 
 @dataclass(frozen=True)
 class Block:
-    """Documents that all train the model or all do not: their ids, numbers of tokens, and token hashes."""
+    """Some documents' ids, whether each trains the model, their numbers of tokens, and the hashes of those."""
 
-    trains: bool
     doc_ids: pa.Array
+    trains: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def read(cls, blocks: pa.RecordBatch | pa.Table, row: int = 0) -> Self:
-        sizes, vocabulary, tokens = (blocks[name][row].as_py() for name in ("sizes", "vocabulary", "tokens"))
-        hashes = unpack(vocabulary, np.uint64)[unpack(tokens, np.uint32)]
-        return cls(blocks["trains"][row].as_py(), blocks["doc_ids"][row].values, unpack(sizes, np.int64), hashes)
+        doc_ids, trains, sizes = blocks["docs"][row].values.flatten()
+        vocabulary, tokens = (blocks[name][row].as_py() for name in ("vocabulary", "tokens"))
+        return cls(doc_ids, numbers(trains), numbers(sizes), unpack(vocabulary, np.uint64)[unpack(tokens, np.uint32)])
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the one before it in its document."""
@@ -87,25 +87,21 @@ def read_totals(answers: pa.Table, order: int) -> np.ndarray:
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for trains in (True, False):
-            chosen = np.flatnonzero(numbers(batch["trains"]) == trains)
-            for rows in portions(byte_sizes(batch["text"])[chosen], block_bytes):
-                yield _block_row(batch.take(chosen[rows]), trains)
+        for rows in portions(byte_sizes(batch["text"]), block_bytes):
+            yield _block_row(batch[rows])
 
 
-def _block_row(docs: pa.RecordBatch, trains: bool) -> pa.RecordBatch:
+def _block_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     tokens, sizes = [], []
     for _, texts in text_portions(docs["text"]):
         words = texts.words()
         tokens.append(np.insert(texts.lower().hashes(words), bounds_of(words.counts)[1:], END))
         sizes.append(words.counts + 1)
     entries, vocabulary = pd.factorize(np.concatenate(tokens))
+    described = structs(doc_id=docs["doc_id"], trains=docs["trains"], n_tokens=np.concatenate(sizes))
     return pa.record_batch(
         {
-            "trains": [trains],
-            "doc_ids": lists([len(docs)], docs["doc_id"]),
-            "n_tokens": [len(entries)],
-            "sizes": [pack(np.concatenate(sizes))],
+            "docs": lists([len(docs)], described),
             "vocabulary": [pack(vocabulary)],
             "tokens": [pack(entries.astype(np.uint32))],
         }
@@ -117,7 +113,10 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, slots: int) -> Iterator[
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = Block.read(batch, row)
-            hashes, counts = np.unique(next(islice(block.ngrams(), order - 1, None)), return_counts=True)
+            ngrams = next(islice(block.ngrams(), order - 1, None))
+            hashes, counts = np.unique(ngrams, return_counts=True)
+            held_out, uncounted = np.unique(ngrams[np.repeat(~block.trains, block.sizes)], return_counts=True)
+            counts[np.searchsorted(hashes, held_out)] -= uncounted
             slot = ((hashes >> 32) * slots >> 32).astype(np.int64)
             firsts, _ = runs(slot)
             yield pa.record_batch(
@@ -125,7 +124,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, slots: int) -> Iterator[
                     "slot": slot[firsts],
                     "block": np.full(len(firsts), number),
                     "gaps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, firsts[1:])],
-                    "counts": [pack(part) for part in np.split(counts * block.trains, firsts[1:])],
+                    "counts": [pack(part) for part in np.split(counts, firsts[1:])],
                 }
             )
 
