@@ -5,6 +5,7 @@ node of a text's Cartesian tree and lie within that node's subtree have the node
 shingles needs only about 2n / span windows to give the min-hash of every passage.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,28 @@ UNSCRAMBLE = pow(SCRAMBLE, -1, 2**32)
 PASSAGES_AT_ONCE = 2**12
 
 
+@dataclass(frozen=True)
+class PassageRule:
+    """A passage of `words` words repeats another if their shingles have a Jaccard index of `threshold` or more.
+
+    It becomes a candidate where `votes` of `hashes` hash functions name one source.
+    """
+
+    words: int = 50
+    shingle_words: int = 5
+    threshold: float = 0.8
+    hashes: int = 8
+    votes: int = 3
+
+    def __post_init__(self) -> None:
+        if not (1 <= self.shingle_words <= self.words < 2**15 and 1 <= self.votes <= self.hashes):
+            raise ValueError(f"{self} needs shingle_words <= words < 32768 and 1 <= votes <= hashes.")
+
+    @property
+    def span(self) -> int:
+        return self.words - self.shingle_words + 1
+
+
 class Windows(NamedTuple):
     """In text `owner`, the passages from `first` to before `end` have their least hash `value` at shingle `pivot`."""
 

@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share: stored intermediates, bounded broadcasts and document identity."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -84,6 +83,6 @@ def with_place(docs: DataFrame) -> DataFrame:
     return docs.join(lookup_table(disputed), "doc_id", "left").select("doc_id", "text", place.alias("place"))
 
 
-def slots_for(spark: SparkSession, amount: int | None, per_slot: int) -> int:
-    """Into how many groups to deal work, so that each is of bounded size and every core gets one."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil((amount or 0) / per_slot))
+def placed_texts(placed: DataFrame) -> DataFrame:
+    """`place, text` of the rows of `with_place` that have a place."""
+    return placed.where(F.col("place").isNotNull()).select("place", "text")

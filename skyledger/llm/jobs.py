@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.compact_windows import PassageRule
 from skyledger.llm.decontamination import contamination
 from skyledger.llm.frames import stored
 from skyledger.llm.jaccard_join import jaccard_classes
 from skyledger.llm.language_model import score_documents
 from skyledger.llm.minhash import Similarity
 from skyledger.llm.packing import pack_pieces
-from skyledger.llm.passage_dedup import PassageRule, remove_repeated_passages
+from skyledger.llm.passage_dedup import remove_repeated_passages
 from skyledger.llm.personal_data import CORE_KINDS, find_personal_data
 from skyledger.llm.postings import PositionalIndex
 from skyledger.llm.quality_rules import MINIMAL, POLICIES, apply_policy, passes, write_ledger

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import chain, numbers, owners_of
-from skyledger.llm.frames import freeing_shuffles, slots_for
+from skyledger.llm.frames import freeing_shuffles
 from skyledger.llm.interpolation import Evidence, fit_weights, probabilities
 from skyledger.llm.ngram_counts import BLOCK_BYTES, NGRAMS_PER_SLOT, Block, read_totals, store_blocks, store_totals
+from skyledger.llm.parcels import plan_hops
 
 SCORE_SCHEMA = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, "
@@ -55,7 +56,7 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3, block_bytes
     blocks = store_blocks(docs, trains, block_bytes)
     sizes = [F.sum("n_tokens"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("n_tokens")))]
     all_tokens, n_docs, n_tokens = blocks.select(F.inline("docs")).agg(*sizes).first()
-    totals = [store_totals(blocks, n, slots_for(spark, all_tokens, NGRAMS_PER_SLOT)) for n in range(1, order + 1)]
+    totals = [store_totals(blocks, n, plan_hops(spark, all_tokens, NGRAMS_PER_SLOT)) for n in range(1, order + 1)]
     training = _Training(order, n_docs, n_tokens or 0, totals[0].agg(F.sum("n_seen")).first()[0] or 0)
     answers = reduce(DataFrame.union, totals)
     weights = _learn_weights(blocks, answers, training)
@@ -93,7 +94,7 @@ def _counts(block: Block, answers: pa.Table, order: int) -> Iterator[tuple[np.nd
     """For each order: the training count of the n-gram at each token, and the n-gram's number within the block."""
     for n, hashes in zip(range(1, order + 1), block.ngrams()):
         entry = np.unique(hashes, return_inverse=True)[1]
-        yield read_totals(answers, n)[entry], entry
+        yield read_totals(answers.filter(numbers(answers["order"]) == n))[entry], entry
 
 
 def _evidence(block: Block, counts: np.ndarray, n_tokens: int | np.ndarray, n_docs: int) -> Evidence:

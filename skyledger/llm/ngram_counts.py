@@ -1,12 +1,12 @@
 """Counting all n-grams of a corpus, and bringing each count back to the tokens that need it.
 
 The corpus is stored as blocks of a few megabytes. For each order, a block sends its distinct n-grams with their local
-counts to slots chosen by hash. A slot adds them up and answers each block with the totals, in the order asked. Nothing
-is pruned or broadcast, and a frequent n-gram costs one record per block, not one per use. N-grams are told apart by
-64-bit hashes.
+counts to slots chosen by hash. A slot adds them up and answers each block with the totals, in the order asked. Where
+the way has several hops, each stop asks on for all that asked it, and hands the answers back. Nothing is pruned or
+broadcast, and a frequent n-gram costs one record per block, not one per use. N-grams are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, chain, lists, numbers, portions, runs, structs
+from skyledger.llm.arrays import bounds_of, chain, lists, mix, numbers, portions, runs, structs
 from skyledger.llm.frames import stored, text_bytes
-from skyledger.llm.parcels import pack, unpack
+from skyledger.llm.parcels import Hop, pack, relay, unpack
 from skyledger.llm.texts import byte_sizes, text_portions
 
 BLOCK_BYTES = 4 * 2**20
@@ -29,6 +29,7 @@ NGRAMS_PER_SLOT = 2**20
 START, END = np.uint64(1), np.uint64(2)
 
 BLOCK_SCHEMA = "docs ARRAY<STRUCT<doc_id: BIGINT, trains: BOOLEAN, n_tokens: BIGINT>>, vocabulary BINARY, tokens BINARY"
+ANSWER_SCHEMA = "slot BIGINT, asker BIGINT, totals BINARY, n_seen BIGINT"
 
 
 @dataclass(frozen=True)
@@ -71,18 +72,21 @@ def store_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def store_totals(blocks: DataFrame, order: int, slots: int) -> DataFrame:
+def store_totals(blocks: DataFrame, order: int, hops: Sequence[Hop]) -> DataFrame:
     """The answers `block, order, slot, totals`. Their `n_seen` add up to the number of n-grams that training saw."""
-    ask = partial(_ask, order=order, slots=slots)
-    questions = blocks.mapInArrow(ask, "slot BIGINT, block BIGINT, gaps BINARY, counts BINARY")
-    answers = questions.groupBy("slot").applyInArrow(_answer, "slot BIGINT, block BIGINT, totals BINARY, n_seen BIGINT")
-    return stored(answers.withColumn("order", F.lit(order)))
+    ask = partial(_ask, order=order, hop=hops[0])
+    questions = [blocks.mapInArrow(ask, "slot BIGINT, asker BIGINT, gaps BINARY, counts BINARY")]
+    for hop in hops[1:]:
+        questions.append(relay(questions[-1], hop, _ask_on))
+    answers = questions.pop().groupBy("slot").applyInArrow(_answer, ANSWER_SCHEMA)
+    for asked in reversed(questions):
+        answers = asked.groupBy("slot").cogroup(answers.groupBy("asker")).applyInArrow(_hand_back, ANSWER_SCHEMA)
+    return stored(answers.withColumnRenamed("asker", "block").withColumn("order", F.lit(order)))
 
 
-def read_totals(answers: pa.Table, order: int) -> np.ndarray:
-    """From all answers to one block, the totals of its distinct n-grams of an order, by rising hash."""
-    of_order = answers.filter(numbers(answers["order"]) == order).sort_by("slot")
-    return np.concatenate([unpack(totals, np.int64) for totals in of_order["totals"].to_pylist()])
+def read_totals(answers: pa.Table) -> np.ndarray:
+    """From the answers to one asker for one order, the totals of its distinct n-grams by rising hash."""
+    return np.concatenate([unpack(totals, np.int64) for totals in answers.sort_by("slot")["totals"].to_pylist()])
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -108,36 +112,63 @@ def _block_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, slots: int) -> Iterator[pa.RecordBatch]:
-    """A slot is a range of hashes, so its share of a block is a run of the sorted n-grams, sent as their gaps."""
+def _ask(batches: Iterator[pa.RecordBatch], order: int, hop: Hop) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, number in enumerate(batch["block"].to_pylist()):
+        askers = numbers(batch["block"])
+        for row, (asker, sender) in enumerate(zip(askers.tolist(), mix(askers).tolist())):
             block = Block.read(batch, row)
             ngrams = next(islice(block.ngrams(), order - 1, None))
             hashes, counts = np.unique(ngrams, return_counts=True)
             held_out, uncounted = np.unique(ngrams[np.repeat(~block.trains, block.sizes)], return_counts=True)
             counts[np.searchsorted(hashes, held_out)] -= uncounted
-            slot = ((hashes >> 32) * slots >> 32).astype(np.int64)
-            firsts, _ = runs(slot)
-            yield pa.record_batch(
-                {
-                    "slot": slot[firsts],
-                    "block": np.full(len(firsts), number),
-                    "gaps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, firsts[1:])],
-                    "counts": [pack(part) for part in np.split(counts, firsts[1:])],
-                }
-            )
+            yield _questions(hashes, counts, asker, hop, sender)
+
+
+def _ask_on(questions: Iterator[pa.RecordBatch], hop: Hop, sender: int) -> Iterator[pa.RecordBatch]:
+    merged = _Merged(pa.Table.from_batches(questions))
+    yield _questions(merged.hashes, merged.counts, sender, hop, sender)
+
+
+def _questions(hashes: np.ndarray, counts: np.ndarray, asker: int, hop: Hop, sender: int) -> pa.RecordBatch:
+    """A slot is a range of hashes, so its share is a run of the sorted n-grams, which are sent as their gaps."""
+    slot = hop.stops(((hashes >> 32) * hop.slots >> 32).astype(np.int64), sender)
+    firsts, _ = runs(slot)
+    return pa.record_batch(
+        {
+            "slot": slot[firsts],
+            "asker": np.full(len(firsts), asker),
+            "gaps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, firsts[1:])],
+            "counts": [pack(part) for part in np.split(counts, firsts[1:])],
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    asked = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["gaps"].to_pylist()]
-    hashes, bounds = np.concatenate(asked), bounds_of([len(part) for part in asked])
-    counts = np.concatenate([unpack(part, np.int64) for part in questions["counts"].to_pylist()])
-    order = np.argsort(hashes, kind="stable")
-    firsts, sizes = runs(hashes[order])
-    sums = np.add.reduceat(counts[order], firsts)
-    counts[order] = np.repeat(sums, sizes)
-    n_seen = np.zeros(len(asked), np.int64)
-    n_seen[0] = np.count_nonzero(sums)
-    totals = [pack(part) for part in np.split(counts, bounds[1:-1])]
-    return pa.table({"slot": questions["slot"], "block": questions["block"], "totals": totals, "n_seen": n_seen})
+    merged = _Merged(questions)
+    return merged.answers(merged.counts, np.count_nonzero(merged.counts))
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Merged(questions).answers(read_totals(answers), numbers(answers["n_seen"]).sum())
+
+
+class _Merged:
+    """The questions that reached a slot, as their distinct `hashes` in rising order and the sums of their `counts`."""
+
+    def __init__(self, questions: pa.Table):
+        asked = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["gaps"].to_pylist()]
+        counts = np.concatenate([unpack(part, np.int64) for part in questions["counts"].to_pylist()])
+        hashes = np.concatenate(asked)
+        self._askers, self._bounds = questions.select(["slot", "asker"]), bounds_of([len(part) for part in asked])
+        self._order = np.argsort(hashes, kind="stable")
+        firsts, self._repeats = runs(hashes[self._order])
+        self.hashes, self.counts = hashes[self._order[firsts]], np.add.reduceat(counts[self._order], firsts)
+
+    def answers(self, totals: np.ndarray, n_seen: int) -> pa.Table:
+        """Each asker's part of the totals of `hashes`. The least asker also gets `n_seen`."""
+        as_asked = np.empty(len(self._order), np.int64)
+        as_asked[self._order] = np.repeat(totals, self._repeats)
+        parts = pa.array([pack(part) for part in np.split(as_asked, self._bounds[1:-1])])
+        asker = numbers(self._askers["asker"])
+        seen = pa.array(np.where(asker == asker.min(), n_seen, 0))
+        return self._askers.append_column("totals", parts).append_column("n_seen", seen)

@@ -1,16 +1,67 @@
-"""Many small records as one compressed value.
+"""Shuffling many small records as compressed parcels.
 
-Operators that make several records for every word would spend most of a shuffle on per-row overhead. They put the
-records bound for one group, called a slot, into a parcel, and let Spark shuffle the parcels.
+Operators that make several records for every word would spend most of a shuffle on per-row overhead. They divide their
+keys into slots of bounded size, put the records bound for one slot into a parcel, and let Spark shuffle the parcels.
+
+A large corpus has so many slots that a task would have hardly a record for each. So parcels travel in hops, as in a
+tree aggregation: each stop merges what it gets, which also thins out hot keys, and deals it on in at most FAN_OUT
+parcels. One hop serves a thousand slots, and three serve a billion.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.arrays import runs
 
+FAN_OUT = 1024
+
+
+class Hop(NamedTuple):
+    """One leg of the way to one of `slots` slots. It ends somewhere among the `width` slots around the goal."""
+
+    slots: int
+    width: int
+
+    def stops(self, goals: np.ndarray, sender: int) -> np.ndarray:
+        return goals - goals % self.width + sender % self.width
+
+
+def plan_hops(spark: SparkSession, amount: int | None, per_slot: int) -> list[Hop]:
+    """The way to enough slots that each is of bounded size and every core gets one."""
+    slots = max(spark.sparkContext.defaultParallelism, math.ceil((amount or 0) / per_slot))
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= slots)
+    return [Hop(slots, math.ceil(slots ** (1 / n_hops)) ** left) for left in reversed(range(n_hops))]
+
+
+def dispatch(
+    texts: DataFrame, deal_out: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Make the first parcels from rows `place, text`.
+
+    What a parcel holds depends on which texts are merged ahead of it. They are sorted first, so that a task that runs
+    again after the loss of its executor sends each slot the same records as before.
+    """
+    return texts.sortWithinPartitions("place").mapInArrow(deal_out, schema)
+
+
+def relay(
+    parcels: DataFrame, hop: Hop, deal_on: Callable[[Iterator[pa.RecordBatch], Hop, int], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Gather parcels at their `slot`, and have `deal_on(parcels, hop, sender)` make those of the next hop."""
+
+    def at_stop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        yield from deal_on(chain([first], batches), hop, first["slot"][0].as_py())
+
+    return parcels.groupBy("slot").applyInArrow(at_stop, parcels.schema)
+
 
 def pack(records: np.ndarray) -> bytes:
     """Like bytes of all records are put side by side first, which makes small numbers compress well."""

@@ -12,7 +12,6 @@ occurrence is left over in the same way, and the two meet when these few leftove
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -35,23 +34,12 @@ from skyledger.llm.arrays import (
     streaks,
     structs,
 )
-from skyledger.llm.compact_windows import Intervals, compact_windows, passage_jaccard
-from skyledger.llm.frames import lookup_table, sieve, slots_for, stored, with_place
-from skyledger.llm.parcels import deal, pack, unpack
+from skyledger.llm.compact_windows import Intervals, PassageRule, passage_jaccard
+from skyledger.llm.frames import lookup_table, placed_texts, sieve, stored, with_place
 from skyledger.llm.spans import covered, merge_spans, or_none
 from skyledger.llm.texts import PORTION_BYTES, Texts, byte_sizes, joined_bytes, split_bytes, text_portions
+from skyledger.llm.window_links import link_windows
 
-DEALT_BYTES = 8 * 2**20
-WINDOWS_PER_SLOT = 2**18
-PARCEL_BYTES_AT_ONCE = 8 * 2**20
-TYPICAL_WORD_BYTES = 6
-
-# A window follows an earlier one of its value, or is the earliest so far: alone, or with others behind it.
-FOLLOWS, ALONE, LEADS = range(3)
-WINDOW = np.dtype(
-    [("value", "i8"), ("place", "i8"), ("pivot", "i4"), ("before", "i2"), ("size", "i2"), ("role", "i1")]
-)
-WINDOW_SCHEMA = "value BIGINT, place BIGINT, pivot INT, before SMALLINT, size SMALLINT, role TINYINT"
 CANDIDATE_SCHEMA = (
     "place BIGINT, source BIGINT, stretches ARRAY<STRUCT<first: BIGINT, shift: BIGINT, suspect: BINARY, text: BINARY>>"
 )
@@ -60,28 +48,6 @@ VERDICT_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """A passage of `words` words repeats another if their shingles have a Jaccard index of `threshold` or more.
-
-    It becomes a candidate where `votes` of `hashes` hash functions name one source.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 8
-    votes: int = 3
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.words < 2**15 and 1 <= self.votes <= self.hashes):
-            raise ValueError(f"{self} needs shingle_words <= words < 32768 and 1 <= votes <= hashes.")
-
-    @property
-    def span(self) -> int:
-        return self.words - self.shingle_words + 1
-
-
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Per row: `doc_id`, the `text` that is left, `n_words`, `n_removed`, the removed `spans` and their `source_ids`.
 
@@ -116,8 +82,8 @@ def passage_matches(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 
 
 def _matches(placed: DataFrame, rule: PassageRule) -> DataFrame:
-    texts = placed.where(F.col("place").isNotNull()).select("place", "text")
-    links = stored(_links(texts, rule))
+    texts = placed_texts(placed)
+    links = stored(link_windows(texts, rule))
     involved = links.select(F.explode(F.array_distinct(F.array_append("links.source", F.col("place")))).alias("place"))
     texts = stored(sieve(texts, involved, "place").dropDuplicates(["place"]))
 
@@ -134,69 +100,6 @@ def _matches(placed: DataFrame, rule: PassageRule) -> DataFrame:
     return verified.unionByName(repeats.withColumn("similarity", F.lit(1.0))).drop("content")
 
 
-def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per `place`, its windows whose value an earlier document has: that `source`, the `shift` to it, `first, size`."""
-    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TYPICAL_WORD_BYTES
-    slots = slots_for(texts.sparkSession, 2 * rule.hashes * n_words // rule.span, WINDOWS_PER_SLOT)
-    parcels = texts.mapInArrow(partial(_deal_windows, rule=rule, slots=slots), "slot BIGINT, windows BINARY")
-    shared = stored(parcels.groupBy("slot").applyInArrow(_shared_windows, WINDOW_SCHEMA))
-
-    leaders = shared.where(F.col("role") == LEADS)
-    leaders = leaders.select("value", F.col("place").alias("source"), F.col("pivot").alias("source_pivot"))
-    linked = shared.where(F.col("role") == FOLLOWS).join(leaders, "value").where(F.col("place") > F.col("source"))
-    shift, first = F.col("source_pivot") - F.col("pivot"), F.col("pivot") - F.col("before")
-    links = F.collect_set(F.struct("source", shift.alias("shift"), first.alias("first"), "size", "value"))
-    by_document = linked.groupBy("place").agg(F.transform(links, lambda link: link.dropFields("value")).alias("links"))
-    return by_document.where(F.size("links") >= rule.votes)
-
-
-def _elect(windows: np.ndarray) -> np.ndarray:
-    """The windows by value, each with its role among them."""
-    windows = windows[np.argsort(windows["value"], kind="stable")]
-    firsts, sizes = runs(windows["value"])
-    rivals = ranges(firsts[sizes > 1], sizes[sizes > 1])
-    tied = windows[rivals]
-    tied["role"] = FOLLOWS
-    windows[rivals] = tied[np.lexsort((tied["pivot"], tied["place"], tied["value"]))]
-    windows["role"][firsts[sizes > 1]] = LEADS
-    return windows
-
-
-def _deal_windows(batches: Iterator[pa.RecordBatch], rule: PassageRule, slots: int) -> Iterator[pa.RecordBatch]:
-    """Only the earliest window of a value goes to that value's slot. Its followers are scattered, so none is hot."""
-    for batch in batches:
-        for rows in portions(byte_sizes(batch["text"]), DEALT_BYTES):
-            place = numbers(batch["place"][rows])
-            parts = [_windows_of(texts, place[part], rule) for part, texts in text_portions(batch["text"][rows])]
-            windows = _elect(np.concatenate(parts))
-            salt = windows["place"] * (windows["role"] == FOLLOWS)
-            dealt = {slot: pack(windows[chosen]) for slot, chosen in deal(chain(salt, windows["value"]) % slots)}
-            if dealt:
-                yield pa.record_batch({"slot": list(dealt), "windows": list(dealt.values())})
-
-
-def _windows_of(texts: Texts, place: np.ndarray, rule: PassageRule) -> np.ndarray:
-    value, owner, pivot, first, end = compact_windows(*texts.shingles(rule.shingle_words), rule.span, rule.hashes)
-    fields = [value.view(np.int64), place[owner], pivot, pivot - first, end - first, np.full(len(value), ALONE)]
-    return np.rec.fromarrays(fields, WINDOW).view(np.ndarray)
-
-
-def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of a slot whose value occurs more than once. Only the earliest of each value is held in memory."""
-
-    def as_batch(chosen: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({name: np.ascontiguousarray(chosen[name]) for name in WINDOW.names})
-
-    earliest = np.zeros(0, WINDOW)
-    for batch in batches:
-        for rows in portions(byte_sizes(batch["windows"]), PARCEL_BYTES_AT_ONCE):
-            arrived = [unpack(parcel, WINDOW) for parcel in batch["windows"][rows].to_pylist()]
-            windows = _elect(np.concatenate([earliest, *(part[part["role"] != FOLLOWS] for part in arrived)]))
-            earliest = windows[windows["role"] != FOLLOWS]
-            yield as_batch(np.concatenate([part[part["role"] == FOLLOWS] for part in (windows, *arrived)]))
-    yield as_batch(earliest[earliest["role"] == LEADS])
-
-
 def _candidates(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_portions(batch["text"]):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from skyledger.llm.arrays import MULTIPLIERS, mix, ranges, run_heads, sliding
 from skyledger.llm.texts import BYTE_MASKS, Texts, octets_at
 
-STRETCH = np.dtype([("anchor", "u4"), ("place", "i8"), ("start", "i4"), ("size", "i4")])
+STRETCH = np.dtype([("slot", "u4"), ("anchor", "u4"), ("place", "i8"), ("start", "i4"), ("size", "i4")])
 STRINGS_AT_ONCE = 2**15
 
 
@@ -30,8 +30,8 @@ class Stretches(NamedTuple):
         return self.texts.cut(self.first[chosen], self.first[chosen] + self.records["size"][chosen])
 
 
-def cut_stretches(texts: Texts, place: np.ndarray, length: int, crowded: np.ndarray) -> Stretches:
-    """Stretches that hold each string of `length` bytes once.
+def cut_stretches(texts: Texts, place: np.ndarray, length: int, crowded: np.ndarray, slots: int = 1) -> Stretches:
+    """Stretches that hold each string of `length` bytes once, each assigned to one of `slots` by its anchor.
 
     `crowded` lists anchors, in rising order, that too many different stretches share. Each of their strings becomes a
     stretch of its own, anchored by a hash of all its bytes.
@@ -43,8 +43,8 @@ def cut_stretches(texts: Texts, place: np.ndarray, length: int, crowded: np.ndar
         anchor = np.concatenate([anchor[~split], texts.hashes(texts.pieces(single, single + length))])
         first, count = np.concatenate([first[~split], single]), np.concatenate([count[~split], np.ones_like(single)])
     owner, size = np.searchsorted(texts.bounds, first, "right") - 1, count + length - 1
-    records = np.rec.fromarrays([anchor.astype(np.uint32), place[owner], first - texts.bounds[owner], size], STRETCH)
-    return Stretches(anchor, records.view(np.ndarray), first, texts)
+    fields = [(anchor >> 32) % slots, anchor.astype(np.uint32), place[owner], first - texts.bounds[owner], size]
+    return Stretches(anchor, np.rec.fromarrays(fields, STRETCH).view(np.ndarray), first, texts)
 
 
 def _anchor_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, numbers, portions, ranges, runs, streaks
-from skyledger.llm.frames import lookup_table, slots_for, stored, with_place
-from skyledger.llm.parcels import deal, pack, unpack
+from skyledger.llm.arrays import bounds_of, mix, numbers, portions, ranges, runs, streaks
+from skyledger.llm.frames import lookup_table, placed_texts, stored, with_place
+from skyledger.llm.parcels import Hop, deal, dispatch, pack, plan_hops, relay, unpack
 from skyledger.llm.run_length_index import RunLengthIndex
 from skyledger.llm.spans import covered, merge_spans, or_none
 from skyledger.llm.stretches import STRETCH, Stretches, cut_stretches
@@ -34,6 +34,8 @@ PARCEL_BYTES_AT_ONCE = 8 * 2**20
 # Small indexes sort within the processor's cache. An anchor with more bytes than this gets a larger one.
 INDEX_BYTES = 2**16 - 1
 
+PARCELS = pa.schema([("slot", pa.int64()), ("records", pa.binary()), ("bytes", pa.binary())])
+
 CROWDED_STRETCHES = 2**14
 MAX_CROWDED_ANCHORS = 2**20
 STRETCHES_PER_PROBE = 512
@@ -51,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowded_stretches:
     another text, has no place in the order: it stays whole and is no source. Other columns are ignored.
     """
     placed = with_place(docs)
-    marks = stored(_marks(placed.where(F.col("place").isNotNull()).select("place", "text"), length, crowded_stretches))
+    marks = stored(_marks(placed_texts(placed), length, crowded_stretches))
     marked = placed.join(lookup_table(merge_spans(marks, "place")), "place", "left")
     spans = or_none("spans")
     return marked.select(
@@ -66,16 +68,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowded_stretches:
 def _marks(texts: DataFrame, length: int, crowded_stretches: int) -> DataFrame:
     """Ranges `place, start, end` of repeated bytes. They may overlap."""
     spark = texts.sparkSession
-    slots = slots_for(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0], TEXT_BYTES_PER_SLOT)
+    first_hop, *hops = plan_hops(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0], TEXT_BYTES_PER_SLOT)
     crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, length, crowded_stretches))
-    deal_out = partial(_deal_stretches, length=length, slots=slots, crowded=crowded)
+    deal_out = partial(_deal_stretches, length=length, hop=first_hop, crowded=crowded)
 
     def mark_slot(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for marks in _repeats_in_slot(parcels, length):
             start = marks["start"].astype(np.int64)
             yield pa.record_batch({"place": marks["place"].copy(), "start": start, "end": start + marks["size"]})
 
-    parcels = texts.mapInArrow(deal_out, "slot BIGINT, records BINARY, bytes BINARY")
+    parcels = dispatch(texts, deal_out, "slot BIGINT, records BINARY, bytes BINARY")
+    for hop in hops:
+        parcels = relay(parcels, hop, _deal_on)
     return parcels.groupBy("slot").applyInArrow(mark_slot, "place BIGINT, start BIGINT, end BIGINT")
 
 
@@ -113,41 +117,72 @@ def _first_copies(records: np.ndarray, strings: pa.Array | Stretches) -> tuple[n
 
 
 def _deal_stretches(
-    batches: Iterator[pa.RecordBatch], length: int, slots: int, crowded: Broadcast
+    batches: Iterator[pa.RecordBatch], length: int, hop: Hop, crowded: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels of stretches by anchor. Later copies travel without their bytes, to any slot."""
-    schema = pa.schema([("slot", pa.int64()), ("records", pa.binary()), ("bytes", pa.binary())])
     for batch in batches:
         for rows, texts in text_portions(batch["text"], DEALT_BYTES):
-            stretches = cut_stretches(texts, numbers(batch["place"][rows]), length, crowded.value)
-            anchor, records = stretches.anchor, stretches.records
-            firsts, later = _first_copies(records, stretches)
-            parcels = [{"slot": int(anchor.sum()) % slots, "records": pack(later)}]
-            for slot, chosen in deal((anchor[firsts] >> 32) % slots):
-                content = zstandard.compress(joined_bytes(stretches.take(firsts[chosen])), 1)
-                parcels.append({"slot": slot, "records": pack(records[firsts[chosen]]), "bytes": content})
-            yield pa.RecordBatch.from_pylist(parcels, schema)
+            place = numbers(batch["place"][rows])
+            stretches, sender = cut_stretches(texts, place, length, crowded.value, hop.slots), int(mix(place)[0])
+            firsts, later = _first_copies(stretches.records, stretches)
+            yield _repeats_parcel(later, sender % hop.slots)
+            yield _stretch_parcels(stretches.records, stretches, firsts, hop, sender)
+
+
+def _deal_on(parcels: Iterator[pa.RecordBatch], hop: Hop, sender: int) -> Iterator[pa.RecordBatch]:
+    held = _FirstCopies()
+    for later in held.absorb(parcels):
+        yield _repeats_parcel(later, sender)
+    yield _stretch_parcels(held.records, held.strings, np.arange(len(held.records)), hop, sender)
+
+
+def _repeats_parcel(records: np.ndarray, slot: int) -> pa.RecordBatch:
+    """Stretches that are known to be repeats travel without their bytes, to any slot."""
+    return pa.RecordBatch.from_pylist([{"slot": slot, "records": pack(records)}], PARCELS)
+
+
+def _stretch_parcels(
+    records: np.ndarray, strings: pa.Array | Stretches, chosen: np.ndarray, hop: Hop, sender: int
+) -> pa.RecordBatch:
+    parcels = []
+    for slot, share in deal(hop.stops(records["slot"][chosen], sender)):
+        content = zstandard.compress(joined_bytes(strings.take(chosen[share])), 1)
+        parcels.append({"slot": slot, "records": pack(records[chosen[share]]), "bytes": content})
+    return pa.RecordBatch.from_pylist(parcels, PARCELS)
+
+
+class _FirstCopies:
+    """The earliest copy of each stretch that has reached a slot. No other copy is held in memory."""
+
+    def __init__(self) -> None:
+        self.records, self.strings = np.zeros(0, STRETCH), pa.array([], pa.binary())
+
+    def absorb(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Take parcels in, and give out the records of the stretches that are repeats as a whole."""
+        for batch in parcels:
+            for rows in portions(byte_sizes(batch["bytes"]) + byte_sizes(batch["records"]), PARCEL_BYTES_AT_ONCE):
+                known = self._add(batch[rows])
+                firsts, later = _first_copies(self.records, self.strings)
+                self.records, self.strings = self.records[firsts], self.strings.take(firsts)
+                yield np.concatenate([later, *known])
+
+    def _add(self, parcels: pa.RecordBatch) -> list[np.ndarray]:
+        records, strings, known_repeats = [self.records], [self.strings], []
+        for parcel in parcels.to_pylist():
+            arrived = unpack(parcel["records"], STRETCH)
+            if parcel["bytes"] is None:
+                known_repeats.append(arrived)
+            else:
+                records.append(arrived)
+                strings.append(split_bytes(zstandard.decompress(parcel["bytes"]), bounds_of(arrived["size"])))
+        self.records, self.strings = np.concatenate(records), pa.concat_arrays(strings)
+        return known_repeats
 
 
 def _repeats_in_slot(parcels: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
-    """STRETCH records of all repeats in a slot. Only the earliest copy of each stretch is held in memory."""
-    records, strings = np.zeros(0, STRETCH), pa.array([], pa.binary())
-    for batch in parcels:
-        for rows in portions(byte_sizes(batch["bytes"]), PARCEL_BYTES_AT_ONCE):
-            record_parts, string_parts = [records], [strings]
-            for parcel in batch[rows].to_pylist():
-                arrived = unpack(parcel["records"], STRETCH)
-                if parcel["bytes"] is None:
-                    yield arrived
-                else:
-                    record_parts.append(arrived)
-                    string_parts.append(split_bytes(zstandard.decompress(parcel["bytes"]), bounds_of(arrived["size"])))
-            records, strings = np.concatenate(record_parts), pa.concat_arrays(string_parts)
-            del string_parts
-            firsts, later = _first_copies(records, strings)
-            records, strings = records[firsts], strings.take(firsts)
-            yield later
-
+    """STRETCH records of all repeats in a slot."""
+    held = _FirstCopies()
+    yield from held.absorb(parcels)
+    records, strings = held.records, held.strings
     by_anchor = np.argsort(records["anchor"])
     heads, sizes = runs(records["anchor"][by_anchor])
     # No stretch holds a string twice, so one that is alone under its anchor has no match.

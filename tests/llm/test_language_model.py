@@ -44,7 +44,7 @@ def plain_model(texts):
     return counts, uniform, fit_weights(evidence.buckets(), components, np.ones(components.shape[1]))
 
 
-def test_scores_equal_a_model_counted_in_memory(spark):
+def test_scores_equal_a_model_counted_in_memory(spark, any_route):
     rows = [*((n, chained_text(n)) for n in range(120)), *odd_rows(), (None, "No ID"), (1, "another first")]
     scored = score_documents(corpus(spark, rows), F.col("doc_id") % 4 != 0, block_bytes=20_000).collect()
     counts, uniform, weights = plain_model([text for doc_id, text in rows if doc_id and doc_id % 4])

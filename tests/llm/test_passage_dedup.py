@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from skyledger.llm.arrays import chain, mix
-from skyledger.llm.compact_windows import compact_windows
-from skyledger.llm.passage_dedup import PassageRule, passage_matches, remove_repeated_passages
+from skyledger.llm.compact_windows import PassageRule, compact_windows
+from skyledger.llm.passage_dedup import passage_matches, remove_repeated_passages
 from tests.llm.corpora import bag, corpus, edited, odd_rows, prose, words
 
 
@@ -60,7 +60,7 @@ def test_windows_give_the_min_hash_of_every_passage_once():
     assert len(windows.value) < 0.3 * len(expected)
 
 
-def test_no_verbatim_repeat_is_missed_in_texts_made_of_common_lines(spark):
+def test_no_verbatim_repeat_is_missed_in_texts_made_of_common_lines(spark, any_route):
     chance, rule = random.Random(0), PassageRule(words=12, shingle_words=2)
     lines = [prose(chance.randint(2, 7), seed) for seed in range(14)]
     rows = [(n, " ".join(chance.choices(lines, k=8))) for n in range(100, 190)]

@@ -56,7 +56,7 @@ def test_the_index_of_repetitive_strings_hardly_grows():
 
 
 @pytest.mark.parametrize(("length", "crowded_stretches"), [(100, 10_000), (100, 3), (14, 10_000)])
-def test_removed_bytes_equal_remembering_every_string(spark, length, crowded_stretches):
+def test_removed_bytes_equal_remembering_every_string(spark, any_route, length, crowded_stretches):
     chance, line = random.Random(0), prose(11, 1)
     rows = [
         *((n, edited(prose(150, 2), n % 5, n)) for n in range(-5, 25)),
