@@ -79,14 +79,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     while True:
         rank_bits = max(1, int(ranks.max()).bit_length())
         fields = max(2, (64 - place_bits) // rank_bits)
-        keys = ranks
+        keys = ranks.copy()
         for field in range(1, fields):
-            keys = keys << rank_bits | np.roll(ranks, -field * known)
+            keys <<= rank_bits
+            keys[: -field * known] |= ranks[field * known :]
         if fields * rank_bits + place_bits <= 64:
-            order = (np.sort(keys << place_bits | places) & (2**place_bits - 1)).astype(np.int64)
+            keys = np.sort(keys << place_bits | places)
+            order, heads = (keys & (2**place_bits - 1)).view(np.int64), run_heads(keys >> place_bits)
         else:
             order = np.argsort(keys)
-        heads = run_heads(keys[order])
+            heads = run_heads(keys[order])
         if heads.all():
             return order
         ranks[order], known = np.cumsum(heads) - 1, known * fields

@@ -4,8 +4,8 @@ One suffix array over a whole corpus fits no machine. So the corpus is cut into
 anchor, and each task builds run-length indexes over its share. Equal strings always meet in one index, and anchors
 decide only which: all matches are made on the bytes, so the result is exact.
 
-As in the prefix-free parsing with which such indexes are usually built, a stretch that occurs many times enters the
-index once, and its later copies are repeats as a whole. That happens before the shuffle as well as after it.
+Every repeated string is matched in an index. But a stretch may have a copy in a third of all documents, so only its
+earliest two enter the index, and the rest are marked like the second. That happens before the shuffle and after it.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, mix, numbers, portions, ranges, runs, streaks
+from skyledger.llm.arrays import bounds_of, mix, numbers, portions, ranges, run_heads, runs, streaks
 from skyledger.llm.frames import lookup_table, placed_texts, stored, with_place
 from skyledger.llm.parcels import Hop, deal, dispatch, pack, plan_hops, relay, unpack
 from skyledger.llm.run_length_index import RunLengthIndex
@@ -33,6 +33,7 @@ DEALT_BYTES = 4 * 2**20
 PARCEL_BYTES_AT_ONCE = 8 * 2**20
 # Small indexes sort within the processor's cache. An anchor with more bytes than this gets a larger one.
 INDEX_BYTES = 2**16 - 1
+COPIES_INDEXED = 2
 
 PARCELS = pa.schema([("slot", pa.int64()), ("records", pa.binary()), ("bytes", pa.binary())])
 
@@ -104,16 +105,15 @@ def _crowded_anchors(texts: DataFrame, length: int, crowded_stretches: int) -> n
 
 
 def _first_copies(records: np.ndarray, strings: pa.Array | Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the earliest stretch of each content, and the records of those that come later."""
+    """The numbers of the earliest stretches of each content, and the records of those that come later."""
     has_rival = pd.Index(records["anchor"]).duplicated(keep=False)
     rivals = np.flatnonzero(has_rival)
     content = numbers(strings.take(rivals).dictionary_encode().indices)
     order = np.lexsort((records["start"][rivals], records["place"][rivals], content))
-    heads, sizes = runs(content[order])
-    ordered = records[rivals[order]]
-    earliest = np.repeat(ordered[heads], sizes)
-    later = ordered[(ordered["place"] != earliest["place"]) | (ordered["start"] != earliest["start"])]
-    return np.sort(np.concatenate([np.flatnonzero(~has_rival), rivals[order[heads]]])), later
+    rivals, content = rivals[order], content[order]
+    distinct = run_heads(content, records["place"][rivals], records["start"][rivals])
+    rivals, is_early = rivals[distinct], ranges(0, runs(content[distinct])[1]) < COPIES_INDEXED
+    return np.sort(np.concatenate([np.flatnonzero(~has_rival), rivals[is_early]])), records[rivals[~is_early]]
 
 
 def _deal_stretches(
@@ -151,7 +151,7 @@ def _stretch_parcels(
 
 
 class _FirstCopies:
-    """The earliest copy of each stretch that has reached a slot. No other copy is held in memory."""
+    """The earliest copies of each stretch that has reached a slot. No other copy is held in memory."""
 
     def __init__(self) -> None:
         self.records, self.strings = np.zeros(0, STRETCH), pa.array([], pa.binary())
