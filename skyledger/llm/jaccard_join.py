@@ -23,7 +23,7 @@ from skyledger.llm.texts import PORTION_BYTES, Texts, byte_sizes, text_portions
 from skyledger.operators.components import least_connected, with_component
 from skyledger.operators.shuffles import spread_by
 
-BLOCK_NODES = 1024
+BLOCK_NODES = 256
 BLOCK_SHINGLES = 2**18
 TILE = ("band", "bucket", "low_block", "high_block")
 
