@@ -93,7 +93,7 @@ class PositionalIndex:
         n_terms = F.size("terms").alias("n_terms")
         terms = phrases.select("phrase_id", n_terms, F.posexplode("terms").alias("offset", "term"))
         used = self.postings.join(lookup_table(terms.select("term").distinct()), "term", "left_semi")
-        counted = terms.join(used.groupBy("term").count(), "term", "left")
+        counted = terms.join(lookup_table(used.groupBy("term").count()), "term", "left")
         rank = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
         return lookup_table(counted.select("phrase_id", "n_terms", "offset", "term", rank.alias("rank")))
 
