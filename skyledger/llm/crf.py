@@ -9,7 +9,7 @@ from typing import Self
 
 import numpy as np
 
-from skyledger.llm.arrays import bounds_of, lockstep
+from skyledger.llm.arrays import bounds_of, lockstep, streaks
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,27 @@ class ChainCrf:
         return marginals, expected_moves
 
     def decode(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The most probable tags of every sequence, by Viterbi."""
-        steps, scores = _steps(sizes), self.emissions(features)
+        """The most probable tags of every sequence, by Viterbi.
+
+        Most tokens favour tag 0 by more than the moves to and from another tag could gain. The best path must take
+        tag 0 there, so even a very long sequence falls apart into short stretches that are searched side by side.
+        """
+        scores, moves = self.emissions(features), self.transitions
+        greatest_gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1).clip(min=0)
+        rivals = [scores[:, tag] + greatest_gain[tag] >= scores[:, 0] for tag in range(1, len(moves))]
+        in_doubt, ends = np.flatnonzero(np.any(rivals, axis=0)), bounds_of(sizes)[1:]
+        sequence = np.searchsorted(ends, in_doubt, "right")
+        firsts, lengths = streaks(sequence, in_doubt)
+
+        lasts, stretch_scores = firsts + lengths - 1, scores[in_doubt].astype(float)
+        goes_on = in_doubt[lasts] + 1 < ends[sequence[lasts]]
+        stretch_scores[lasts[goes_on]] += moves[:, 0]
+        tags = np.zeros(len(scores), np.int8)
+        tags[in_doubt] = self._best_paths(stretch_scores, lengths)
+        return tags
+
+    def _best_paths(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        steps = _steps(sizes)
         best: list[np.ndarray] = []
         for at in steps:
             if best:
