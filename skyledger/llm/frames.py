@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.files import SharedPath, replace_files
@@ -64,11 +64,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(cells), passes, "left_semi")
 
 
-def bounded_sample(rows: DataFrame, size: int) -> list[Row]:
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows, chosen by their hash, so that the same input gives the same sample."""
     row_hash = F.xxhash64(*rows.columns)
     one_in = max(1, rows.count() // (2 * size))
-    return rows.where(F.pmod(row_hash, F.lit(one_in)) == 0).distinct().orderBy(row_hash).limit(size).collect()
+    return rows.where(F.pmod(row_hash, F.lit(one_in)) == 0).distinct().orderBy(row_hash).limit(size)
 
 
 def with_place(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from skyledger.llm.quality_rules import MINIMAL, POLICIES, apply_policy, passes,
 from skyledger.llm.secret_scan import PATTERN_KINDS, find_secrets
 from skyledger.llm.spans import listing, of_kinds
 from skyledger.llm.suffix_dedup import remove_repeated_bytes
-from skyledger.llm.tables import read_corpus_table, tokenizer_path
+from skyledger.llm.tables import flagged_words_of, read_corpus_table, tokenizer_path
 from skyledger.llm.tokenizing import token_pieces
 from skyledger.llm.warc import read_archives, resolve_revisits, write_archives
 from skyledger.sources.scratch import output_folder
@@ -59,7 +59,8 @@ def quality_verdicts(
     spark: SparkSession, data_dir: str, policy_version: int = max(POLICIES), output_dir: str | None = None
 ) -> DataFrame:
     """Store the ledger of quality rules, and say which documents a version of the policy keeps, or why not."""
-    ledger = write_ledger(read_corpus_table(spark, data_dir), output_folder(spark, output_dir, "quality_ledger"))
+    path = output_folder(spark, output_dir, "quality_ledger")
+    ledger = write_ledger(read_corpus_table(spark, data_dir), path, flagged_words=flagged_words_of(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = (~passes(MINIMAL)).alias("base_failed")
     verdicts = apply_policy(ledger, POLICIES[policy_version])

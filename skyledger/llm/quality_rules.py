@@ -50,6 +50,7 @@ RULES = (
     Rule(12, "cut_lines", lambda m: 100 * m.n_cut_lines > 30 * m.n_lines),
     Rule(13, "no_sentence", lambda m: m.n_stops == 0),
     Rule(14, "abusive", lambda m: (m.n_blocked_words >= 2) & (1000 * m.n_blocked_words >= m.n_words)),
+    Rule(15, "flagged_words", lambda m: (m.n_flagged_words >= 2) & (200 * m.n_flagged_words >= m.n_words)),
 )
 
 
@@ -83,7 +84,8 @@ WELL_FORMED = MINIMAL.revised(
     "cut_lines",
 )
 CIVIL = WELL_FORMED.revised(3, "abusive")
-POLICIES = {policy.version: policy for policy in (MINIMAL, WELL_FORMED, CIVIL)}
+MODERATED = CIVIL.revised(4, "flagged_words")
+POLICIES = {policy.version: policy for policy in (MINIMAL, WELL_FORMED, CIVIL, MODERATED)}
 
 
 def mask_of(rules: Sequence[Rule]) -> int:
@@ -94,14 +96,20 @@ def mask_of(rules: Sequence[Rule]) -> int:
 
 
 def write_ledger(
-    docs: DataFrame, path: str | None = None, rules: Sequence[Rule] = RULES, blocked_words: Sequence[str] = INSULTS
+    docs: DataFrame,
+    path: str | None = None,
+    rules: Sequence[Rule] = RULES,
+    blocked_words: Sequence[str] = INSULTS,
+    flagged_words: Sequence[str] = (),
 ) -> DataFrame:
     """Store and return `doc_id`, the measurements, `failed_rules` and `evaluated_rules` (both bit masks).
 
     There is one entry per input row, even if its id is null or repeats, and texts of any length are measured whole. A
     null or empty text measures zero throughout and is too short. Other columns are ignored.
+
+    `flagged_words` are weaker signs of abuse than `blocked_words`, such as those that `learn_flagged_words` finds.
     """
-    measured = docs.select("doc_id", measures(F.col("text"), blocked_words).alias("measured"))
+    measured = docs.select("doc_id", measures(F.col("text"), blocked_words, flagged_words).alias("measured"))
     failed = _failure_bits(F.col("measured"), rules).alias("failed_rules")
     evaluated = F.lit(mask_of(rules)).cast("long").alias("evaluated_rules")
     return stored(measured.select("doc_id", "measured.*", failed, evaluated), path)
@@ -114,7 +122,7 @@ def passes(policy: Policy) -> Column:
     return F.when(complete, F.col("failed_rules").bitwiseAND(policy.mask) == 0).otherwise(incomplete)
 
 
-def apply_policy(ledger: DataFrame, policy: Policy = CIVIL) -> DataFrame:
+def apply_policy(ledger: DataFrame, policy: Policy = MODERATED) -> DataFrame:
     """Add `kept`, `policy_version` and `reasons`, the names of the policy's failed rules joined by commas."""
     reasons = [F.when(F.col("failed_rules").bitwiseAND(rule.mask) != 0, rule.name) for rule in policy.rules]
     return ledger.withColumns(
@@ -122,13 +130,19 @@ def apply_policy(ledger: DataFrame, policy: Policy = CIVIL) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CIVIL, blocked_words: Sequence[str] = INSULTS) -> DataFrame:
+def keep_passing(
+    docs: DataFrame,
+    policy: Policy = MODERATED,
+    blocked_words: Sequence[str] = INSULTS,
+    flagged_words: Sequence[str] = (),
+) -> DataFrame:
     """The rows that a policy keeps, unchanged. Their bits are applied on the spot, so no text is shuffled."""
-    measured = docs.select(F.struct("*").alias("row"), measures(F.col("text"), blocked_words).alias("measured"))
+    counts = measures(F.col("text"), blocked_words, flagged_words)
+    measured = docs.select(F.struct("*").alias("row"), counts.alias("measured"))
     return measured.where(_failure_bits(F.col("measured"), policy.rules) == 0).select("row.*")
 
 
-def ablations(ledger: DataFrame, policy: Policy = CIVIL, rules: Sequence[Rule] = RULES) -> DataFrame:
+def ablations(ledger: DataFrame, policy: Policy = MODERATED, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per rule: how many documents fail it, and what would be kept if it alone were switched on or off.
 
     The ledger is first reduced to one row per combination of failures. An empty ledger gives no rows.

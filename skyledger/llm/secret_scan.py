@@ -59,7 +59,7 @@ def tagger_for(docs: DataFrame, sample_size: int = 800, seed: int = 0) -> ChainC
     The sample serves only as background for planted examples. Excerpts in which a pattern matches are not used.
     """
     openings = docs.select(text_bytes(F.substring("text", 1, EXCERPT_CHARACTERS)).alias("text"))
-    sample = bounded_sample(openings, sample_size)
+    sample = bounded_sample(openings, sample_size).collect()
     excerpts = [excerpt for row in sample if (excerpt := decoded(row.text)) and not pattern_findings(excerpt)]
     return fit_tagger(planted_examples(excerpts, 2 * sample_size, seed))
 

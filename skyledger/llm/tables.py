@@ -1,9 +1,10 @@
-"""The corpus tables of a data folder, and the default tokenizer."""
+"""The corpus tables of a data folder, the words that its labels flag, and the default tokenizer."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.llm.flagged_words import learn_flagged_words
 from skyledger.sources.files import SharedPath
 from skyledger.sources.tables import table_path
 
@@ -19,6 +20,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return table.repartition(cores) if files < cores and size < cores * SMALL_BYTES_PER_CORE else table
 
 
+def flagged_words_of(spark: SparkSession, data_dir: str) -> list[str]:
+    """The words that mark the folder's toxic documents; none if it has no `labels`."""
+    path = table_path(data_dir, "labels")
+    if not SharedPath(spark, path).exists():
+        return []
+    return learn_flagged_words(read_corpus_table(spark, data_dir), spark.read.parquet(path))
+
+
 def tokenizer_path(tokenizer_file: str | None = None) -> str:
     """The given file, or the byte-level BPE in the folder that the environment variable TOKENIZER_DIR names."""
     if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:

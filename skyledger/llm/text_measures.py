@@ -26,14 +26,14 @@ CHARACTER_COUNTS = {
 }
 WORD_COUNTS = ("n_words", "n_letter_words", "n_top_word", "n_repeat_words")
 LINE_COUNTS = ("n_lines", "n_dup_lines", "n_dup_line_words", "n_bullet_lines", "n_cut_lines")
-MEASURES = (*WORD_COUNTS, *CHARACTER_COUNTS, *LINE_COUNTS, "n_blocked_words")
+MEASURES = (*WORD_COUNTS, *CHARACTER_COUNTS, *LINE_COUNTS, "n_blocked_words", "n_flagged_words")
 
 LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
 REPEAT_WINDOW = 3
 BULLETS = ("-", "*", "•", "‣", "◦")
 
 
-def measures(text: Column, blocked_words: Sequence[str]) -> Column:
+def measures(text: Column, blocked_words: Sequence[str], flagged_words: Sequence[str] = ()) -> Column:
     """A struct with the fields of MEASURES.
 
     `n_repeat_words` counts the words in three-word windows that occur twice or more, `n_top_word` the uses of the
@@ -42,20 +42,20 @@ def measures(text: Column, blocked_words: Sequence[str]) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} BIGINT" for name in MEASURES))
     def measure_texts(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(texts, blocked_words) for _, texts in text_portions(column)])
+        return pa.concat_arrays([measure(texts, blocked_words, flagged_words) for _, texts in text_portions(column)])
 
     # Otherwise Spark copies the call into every filter on its result, and measures each text again.
     return measure_texts.asNondeterministic()(text_bytes(text))
 
 
-def measure(texts: Texts, blocked_words: Sequence[str]) -> pa.StructArray:
+def measure(texts: Texts, blocked_words: Sequence[str], flagged_words: Sequence[str] = ()) -> pa.StructArray:
     words = texts.words()
     hashes = texts.hashes(words)
     return structs(
         **_word_counts(texts, words, hashes),
         **{name: texts.count(texts.flags(table)) for name, table in CHARACTER_COUNTS.items()},
         **_line_counts(texts, words, hashes),
-        n_blocked_words=_count_blocked(texts, blocked_words),
+        **_listed_counts(texts, n_blocked_words=blocked_words, n_flagged_words=flagged_words),
     )
 
 
@@ -98,12 +98,15 @@ def _line_counts(texts: Texts, words: Pieces, hashes: np.ndarray) -> dict[str, n
     return {name: np.bincount(owner, values, len(texts)).astype(np.int64) for name, values in per_line.items()}
 
 
-def _count_blocked(texts: Texts, blocked_words: Sequence[str]) -> np.ndarray:
+def _listed_counts(texts: Texts, **word_lists: Sequence[str]) -> dict[str, np.ndarray]:
     """Here a word is a run of letters, so that neither case nor adjoining punctuation hides it."""
     edges = np.flatnonzero(np.diff(texts.flags(LETTER), prepend=False))
     bare = texts.pieces(edges[0::2].copy(), edges[1::2].copy())
-    blocked = pd.Index(texts.lower().hashes(bare)).isin(_hashes_of(blocked_words))
-    return np.bincount(owners_of(bare.counts)[blocked], minlength=len(texts))
+    hashes, owner = pd.Index(texts.lower().hashes(bare)), owners_of(bare.counts)
+    return {
+        name: np.bincount(owner[hashes.isin(_hashes_of(listed))], minlength=len(texts))
+        for name, listed in word_lists.items()
+    }
 
 
 def _hashes_of(words: Sequence[str]) -> np.ndarray:

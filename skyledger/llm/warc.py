@@ -110,7 +110,7 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
 def _train_dictionary(rows: DataFrame, settings: ArchiveSettings) -> bytes:
     small = rows.where(F.octet_length("payload") <= settings.sample_payload_bytes).select("page_id", "url", "payload")
     records = []
-    for page in bounded_sample(small, settings.sample_records):
+    for page in bounded_sample(small, settings.sample_records).collect():
         digest = hashlib.sha256(page.payload).hexdigest()
         records.append(_page_record(page.asDict() | {"digest": digest, "key": digest[::2]}, _date(settings)).encode())
     if len(records) < MIN_TRAINING_RECORDS:
