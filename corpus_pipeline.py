@@ -13,7 +13,7 @@ from skyledger.llm.jaccard_join import keep_one_per_class
 from skyledger.llm.packing import pack_pieces
 from skyledger.llm.quality_rules import keep_passing
 from skyledger.llm.secret_scan import redact_secrets
-from skyledger.llm.tables import read_corpus_table, tokenizer_path
+from skyledger.llm.tables import flagged_words_of, read_corpus_table, tokenizer_path
 from skyledger.llm.tokenizing import token_pieces
 from skyledger.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 2048
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the current quality policy. Null and empty texts go; ids play no part."""
-    return keep_passing(docs)
+    return keep_passing(docs, flagged_words=flagged_words_of(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
