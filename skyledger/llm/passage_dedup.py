@@ -5,10 +5,12 @@
    makes a million links, not all their pairs.
 3. An interval join over a document's links finds the passages on which enough hash functions name one source.
 4. Those candidates are verified against the source's text by their exact Jaccard index.
+5. Passages that have enough links but no source yet are compared with all earlier windows of their min-hashes.
 
-Near repeats are found with high probability, but no verbatim repeat is ever missed. It has a link under every hash
-function, and such a passage is verified against all sources that it is linked to. If none holds it, then its first
-occurrence is left over in the same way, and the two meet when these few leftovers are grouped by their content.
+So a near repeat is found whenever `votes` of its min-hashes agree with its source's, whatever else the corpus holds. By
+default, about 1 in 800 pairs just at the threshold agree on fewer. No verbatim repeat is ever missed. It has a link
+under every hash function, and such a passage is verified against all sources that it is linked to. If none holds it,
+then its first occurrence is left over in the same way, and the two meet when these leftovers are grouped by content.
 """
 
 from collections.abc import Iterator
@@ -36,9 +38,10 @@ from skyledger.llm.arrays import (
 )
 from skyledger.llm.compact_windows import Intervals, PassageRule, passage_jaccard
 from skyledger.llm.frames import lookup_table, placed_texts, sieve, stored, with_place
+from skyledger.llm.open_passages import match_open_passages
 from skyledger.llm.spans import covered, merge_spans, or_none
 from skyledger.llm.texts import PORTION_BYTES, Texts, byte_sizes, joined_bytes, split_bytes, text_portions
-from skyledger.llm.window_links import link_windows
+from skyledger.llm.window_links import link_windows, shared_windows
 
 CANDIDATE_SCHEMA = (
     "place BIGINT, source BIGINT, stretches ARRAY<STRUCT<first: BIGINT, shift: BIGINT, suspect: BINARY, text: BINARY>>"
@@ -83,7 +86,8 @@ def passage_matches(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 
 def _matches(placed: DataFrame, rule: PassageRule) -> DataFrame:
     texts = placed_texts(placed)
-    links = stored(link_windows(texts, rule))
+    windows = shared_windows(texts, rule)
+    links = stored(link_windows(windows, rule))
     involved = links.select(F.explode(F.array_distinct(F.array_append("links.source", F.col("place")))).alias("place"))
     texts = stored(sieve(texts, involved, "place").dropDuplicates(["place"]))
 
@@ -97,7 +101,8 @@ def _matches(placed: DataFrame, rule: PassageRule) -> DataFrame:
     firsts = stored(firsts.where(F.col("last") > F.col("first.source")).select("content", "first.*"))
     repeats = leftovers.join(firsts, "content").where(F.col("place") > F.col("source"))
     verified = verdicts.where(F.col("content").isNull())
-    return verified.unionByName(repeats.withColumn("similarity", F.lit(1.0))).drop("content")
+    matches = stored(verified.unionByName(repeats.withColumn("similarity", F.lit(1.0))).drop("content"))
+    return matches.unionByName(match_open_passages(texts, windows, links, matches, rule))
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -113,7 +118,7 @@ def _join_intervals(documents: pa.RecordBatch, texts: Texts, rule: PassageRule)
     """
     links = documents["links"].flatten()
     owner = owners_of(numbers(documents["links"].value_lengths()))
-    source, shift, first, size = (numbers(field).astype(np.int64) for field in links.flatten())
+    source, shift, first, size, _ = (numbers(field).astype(np.int64) for field in links.flatten())
     order = np.lexsort((shift, source, owner))
     owner, source, shift, first, end = (values[order] for values in (owner, source, shift, first, first + size))
     pair = np.cumsum(run_heads(owner, source)) - 1

@@ -27,21 +27,24 @@ WINDOW = np.dtype(
 WINDOW_SCHEMA = "value BIGINT, place BIGINT, pivot INT, before SMALLINT, size SMALLINT, role TINYINT"
 
 
-def link_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per `place`, its windows whose value an earlier document has: that `source`, the `shift` to it, `first, size`."""
+def shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stored windows whose value occurs more than once, each with its role."""
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TYPICAL_WORD_BYTES
     first_hop, *hops = plan_hops(texts.sparkSession, 2 * rule.hashes * n_words // rule.span, WINDOWS_PER_SLOT)
     parcels = dispatch(texts, partial(_deal_windows, rule=rule, hop=first_hop), "slot BIGINT, windows BINARY")
     for hop in hops:
         parcels = relay(parcels, hop, _deal_on)
-    shared = stored(parcels.groupBy("slot").applyInArrow(_shared_windows, WINDOW_SCHEMA))
+    return stored(parcels.groupBy("slot").applyInArrow(_shared_windows, WINDOW_SCHEMA))
 
+
+def link_windows(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per `place`, its windows `first, size` whose `value` an earlier document has: that `source` and the `shift`."""
     leaders = shared.where(F.col("role") == LEADS)
     leaders = leaders.select("value", F.col("place").alias("source"), F.col("pivot").alias("source_pivot"))
     linked = shared.where(F.col("role") == FOLLOWS).join(leaders, "value").where(F.col("place") > F.col("source"))
     shift, first = F.col("source_pivot") - F.col("pivot"), F.col("pivot") - F.col("before")
     links = F.collect_set(F.struct("source", shift.alias("shift"), first.alias("first"), "size", "value"))
-    by_document = linked.groupBy("place").agg(F.transform(links, lambda link: link.dropFields("value")).alias("links"))
+    by_document = linked.groupBy("place").agg(links.alias("links"))
     return by_document.where(F.size("links") >= rule.votes)
 
 

@@ -1,11 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from skyledger.llm.arrays import chain, mix
 from skyledger.llm.compact_windows import PassageRule, compact_windows
 from skyledger.llm.passage_dedup import passage_matches, remove_repeated_passages
+from skyledger.llm.texts import Texts
 from tests.llm.corpora import bag, corpus, edited, odd_rows, prose, words
 
 
@@ -89,6 +93,56 @@ def test_near_repeats_are_found_and_their_evidence_holds(spark):
     assert sum(map(len, found.values())) >= 0.99 * sum(map(len, similar.values()))
 
 
+def test_a_revision_is_matched_with_the_one_before_it(spark):
+    rows = []
+    for n in range(30):
+        first = words(50, n)
+        second = [*first[:15], "new", *first[16:]]
+        third = [*second[:35], "newer", *second[36:]]
+        rows += [(3 * n + step, " ".join(text)) for step, text in enumerate([first, second, third])]
+    expected = [(doc_id, 50, [doc_id - 1]) if doc_id % 3 else (doc_id, 0, []) for doc_id, _ in rows]
+    found = remove_repeated_passages(corpus(spark, rows)).select("doc_id", "n_removed", "source_ids")
+    assert bag(found.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "rule, share", [(PassageRule(), None), (PassageRule(words=20, shingle_words=2), 5)], ids=["whole", "tiled"]
+)
+def test_earlier_holders_of_its_min_hashes_hide_no_repeat(spark, monkeypatch, rule, share):
+    if share:
+        monkeypatch.setattr("skyledger.llm.open_passages.STRETCHES_PER_SHARE", share)
+    # Made up for the test: a chain of revisions, a group of near copies, and texts of common lines.
+    chance, texts = random.Random(1), [prose(90, 1)]
+    for seed in range(20):
+        texts.append(edited(texts[-1], 1, seed))
+    texts += [edited(prose(80, 2), seed % 3, seed) for seed in range(25)]
+    lines = [prose(chance.randint(6, 16), 10 + seed) for seed in range(5)]
+    texts += [" ".join(chance.choices(lines, k=7)) for _ in range(25)]
+    rows = list(enumerate(chance.sample(texts, len(texts))))
+
+    passages, min_hashes = {doc_id: passages_of(text, rule) for doc_id, text in rows}, defaultdict(set)
+    shingles = Texts.of(pa.array([text for _, text in rows])).shingles(rule.shingle_words)
+    for value, owner, _, first, end in zip(*compact_windows(*shingles, rule.span, rule.hashes)):
+        for at in range(first, end):
+            min_hashes[int(owner), at].add(int(value))
+    sets = {(doc_id, at): set(passages[doc_id][at]) for doc_id, at in sorted(min_hashes)}
+    similar, agreeing = set(), set()
+    for (theirs, left), (ours, right) in combinations(sets.items(), 2):
+        common = len(left & right)
+        if theirs[0] < ours[0] and common / (len(left) + len(right) - common) >= rule.threshold:
+            similar.add(ours)
+            if len(min_hashes[ours] & min_hashes[theirs]) >= rule.votes:
+                agreeing.add(ours)
+
+    found = set()
+    for doc_id, start, end, source_id, source_start, least in passage_matches(corpus(spark, rows), rule).collect():
+        pairs = zip(passages[doc_id][start : end - rule.words + 1], passages[source_id][source_start:])
+        assert source_id < doc_id and min(jaccard(*pair) for pair in pairs) == least
+        found.update((doc_id, at) for at in range(start, end - rule.words + 1))
+    assert len(found) >= 0.998 * len(similar)
+    assert agreeing <= found <= similar
+
+
 def test_odd_rows_and_a_passage_in_most_documents(spark):
     passage, ending = prose(60, 1), " ".join(words(30_000, 999)[-50:])
     unplaced = [(None, passage), (7, passage), (7, f"{passage} more")]
