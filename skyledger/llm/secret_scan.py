@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, owners_of, streaks
 from skyledger.llm.crf import ChainCrf
-from skyledger.llm.frames import bounded_sample, text_bytes
+from skyledger.llm.frames import bounded_sample
 from skyledger.llm.secret_examples import Example, planted_examples
 from skyledger.llm.secret_features import tokenize
 from skyledger.llm.spans import Finding, findings_of, redact
@@ -53,17 +53,39 @@ def scan_column(tagger: ChainCrf, column: pa.Array) -> Iterator[list[Finding]]:
         yield from scan(texts, tagger)
 
 
-def tagger_for(docs: DataFrame, sample_size: int = 800, seed: int = 0) -> ChainCrf:
+def tagger_for(
+    docs: DataFrame, sample_size: int = 800, seed: int = 0, excerpt_characters: int = EXCERPT_CHARACTERS
+) -> ChainCrf:
     """A tagger that knows the ordinary words of a corpus, from excerpts of at most `sample_size` documents.
 
-    The sample serves only as background for planted examples. Excerpts in which a pattern matches are not used.
+    Each excerpt is `excerpt_characters` long, or a whole shorter text, and may stand anywhere in its text. They serve
+    only as background for planted examples; longer ones show the tagger more words, and take longer to fit.
     """
-    openings = docs.select(text_bytes(F.substring("text", 1, EXCERPT_CHARACTERS)).alias("text"))
-    sample = bounded_sample(openings, sample_size).collect()
-    excerpts = [excerpt for row in sample if (excerpt := decoded(row.text)) and not pattern_findings(excerpt)]
+    excerpts = sample_excerpts(docs, sample_size, excerpt_characters, seed)
     return fit_tagger(planted_examples(excerpts, 2 * sample_size, seed))
 
 
+def sample_excerpts(docs: DataFrame, sample_size: int, characters: int, seed: int = 0) -> list[str]:
+    """One excerpt, at a hashed offset, from each of at most `sample_size` distinct texts.
+
+    Those that touch a match of a pattern are left out. The whole text is searched, as a cut secret may match no more.
+    """
+    if characters < 1:
+        raise ValueError(f"An excerpt needs at least one character, not {characters}.")
+
+    def match_patterns(column: pa.Array) -> list[list[Finding]]:
+        return [pattern_findings(decoded(raw)) for raw in column.to_pylist()]
+
+    texts = docs.select(F.make_valid_utf8("text").alias("text"), F.xxhash64("text", F.lit(seed)).alias("digest"))
+    sample = texts.join(F.broadcast(bounded_sample(texts.select("digest"), sample_size)), "digest", "left_semi")
+    offset = F.pmod("digest", F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int")
+    sample = sample.withColumns({"start": offset, "findings": findings_of(F.col("text"), match_patterns)})
+    start = F.col("start")
+    leaks = F.exists("findings", lambda finding: (finding["start"] < start + characters) & (finding["end"] > start))
+    excerpts = sample.select("digest", F.when(~leaks, F.substring("text", start + 1, characters))).distinct()
+    return [excerpt for _, excerpt in sorted(excerpts.collect(), key=lambda row: row.digest) if excerpt]
+
+
 def fit_tagger(examples: Iterable[Example]) -> ChainCrf:
     """Fit a tagger to labelled texts, which must fit in memory."""
     examples = list(examples)
