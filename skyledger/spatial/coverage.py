@@ -1,11 +1,12 @@
 """Choosing new locations so that every known place has weather from nearby.
 
-This is greedy set cover: take the place that serves the most unserved ones, again and again. The globe is cut into
-large cubes of eight colours. Cubes of one colour lie too far apart to affect each other, so each runs the greedy choice
-over its places and a margin in a task of its own, and the next colour goes on with what is left.
+This is greedy set cover: take the place that serves the most unserved ones, again and again. Gains only fall, so a place
+that beats every rival for each place that it would serve is sure to be taken, and all such places are taken at once.
+Gains and rivals are worked out in tiles of bounded size, which spreads a crowded region over many tasks. The number of
+passes is the length of the longest chain of choices that wait for each other.
 """
 
-import heapq
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,71 +14,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import great_circle_matrix, is_valid_position
-from skyledger.operators.proximity import nearest_within, with_block
-from skyledger.operators.shuffles import spread_by
+from skyledger.operators.proximity import SPOTS_PER_TILE, nearest_within, tiles_around, with_block
 from skyledger.sources.scratch import materialize
 
-# In units of the radius. Places of one block are served together, which bounds the points of a cube.
-CUBE_EDGE, MARGIN, BLOCK_EDGE = 24, 6, 1 / 200
+# In units of the radius. Places of one block are served together, which bounds the points of a tile.
+BLOCK_EDGE = 1 / 200
+PAIRS_AT_ONCE = 2**20
 
 _POSITION = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
+_BLOCK = ["site_id", *_POSITION, "places", "extent_km"]
+_OFFER_SCHEMA = (
+    "site_id BIGINT, latitude DOUBLE, longitude DOUBLE, places BIGINT, extent_km DOUBLE, offer_id BIGINT, gain BIGINT"
+)
 
 
-def plan_sites(readings: DataFrame, gazetteer: DataFrame, radius_km: float = 10.0) -> DataFrame:
+def plan_sites(
+    readings: DataFrame, gazetteer: DataFrame, radius_km: float = 10.0, spots_per_tile: int = SPOTS_PER_TILE
+) -> DataFrame:
     """For each place without a reported position in range: the `site_id` of its nearest new site, and its distance."""
     reported = readings.where(F.isnotnull("location_id") & is_valid_position()).select(_POSITION).distinct()
     reported = materialize(reported.withColumn("spot", F.xxhash64(*_POSITION)))
     places = gazetteer.where(is_valid_position()).select("place_id", *_POSITION)
     unserved = materialize(places.join(nearest_within(places, reported, radius_km, "spot"), _POSITION, "left_anti"))
-    nearest = materialize(nearest_within(unserved, _choose_sites(unserved, radius_km), radius_km, "site_id"))
+    sites = _choose_sites(unserved, radius_km, spots_per_tile)
+    nearest = materialize(nearest_within(unserved, sites, radius_km, "site_id"))
     return unserved.join(nearest, _POSITION).select("place_id", "site_id", "distance_km")
 
 
-def _choose_sites(places: DataFrame, radius_km: float) -> DataFrame:
+def _choose_sites(places: DataFrame, radius_km: float, spots_per_tile: int) -> DataFrame:
     diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in _AXES))
-    first = F.min_by(F.struct(F.col("place_id").alias("site_id"), *_POSITION, *_AXES), "place_id")
+    first = F.min_by(F.struct(F.col("place_id").alias("site_id"), *_POSITION), "place_id")
     blocks = with_block(places, BLOCK_EDGE * radius_km).groupBy("block")
     blocks = blocks.agg(first.alias("first"), F.count("*").alias("places"), (1.001 * diagonal).alias("extent_km"))
     left = blocks = materialize(blocks.select("first.*", "places", "extent_km"))
+    tiles = materialize(tiles_around(blocks, radius_km, spots_per_tile))
 
-    def serve(cube: pa.Table) -> pa.Table:
-        return _serve_own_blocks(cube, radius_km)
+    def in_tiles(rows: DataFrame, step: Callable[[pa.Table, float], pa.Table]) -> DataFrame:
+        def run(tile: pa.Table) -> pa.Table:
+            return step(tile, radius_km)
+
+        return rows.join(tiles, _POSITION).groupBy("tile").applyInArrow(run, _OFFER_SCHEMA)
 
-    in_edges = [F.col(axis) / (CUBE_EDGE * radius_km) for axis in _AXES]
     sites = blocks.select("site_id").limit(0)
-    for colour in sorted(blocks.select([F.pmod(F.floor(place), F.lit(2)) for place in in_edges]).distinct().collect()):
-        # On each axis, the nearest cube of this colour and how far the block is from its centre.
-        index = [F.floor((place + 0.5 - parity) / 2) * 2 + parity for place, parity in zip(in_edges, colour)]
-        off_centre = F.greatest(*(F.abs(place - 0.5 - at) for place, at in zip(in_edges, index)))
-        placed = {"cube": F.array(*index), "is_own": F.array(*index) == F.array(*map(F.floor, in_edges))}
-        cubes = spread_by(left.where(off_centre <= 0.5 + MARGIN / CUBE_EDGE).withColumns(placed), "cube")
-        served = materialize(cubes.groupBy("cube").applyInArrow(serve, "site_id BIGINT, chosen BOOLEAN"))
-        sites = sites.union(served.where("chosen").select("site_id"))
-        left = left.join(served, "site_id", "left_anti")
+    while not (offers := materialize(in_tiles(in_tiles(left, _own_offers), _best_offers))).isEmpty():
+        takers = offers.groupBy("offer_id", "gain").agg(F.sum("places").alias("takers"))
+        chosen = takers.where(F.col("takers") == F.col("gain")).select("offer_id", F.lit(True).alias("served"))
+        sites = sites.union(chosen.select("offer_id"))
+        # A served block has no places left to count, but can still become a site.
+        unserved = F.when(F.col("served"), 0).otherwise(F.col("places"))
+        left = offers.join(chosen, "offer_id", "left").withColumn("places", unserved).select(_BLOCK)
     return materialize(blocks.join(sites, "site_id", "left_semi").select("site_id", *_POSITION))
 
 
-def _serve_own_blocks(cube: pa.Table, radius_km: float) -> pa.Table:
-    """The blocks that become served, and which of them are `chosen`. A site that serves only the margin is not."""
-    cube = cube.sort_by("latitude")
-    site_id, places, extent, is_own = (cube[name].to_numpy() for name in ("site_id", "places", "extent_km", "is_own"))
-    position = np.stack([cube[name].to_numpy() for name in _POSITION], 1)
-    band = np.searchsorted(position[:, 0], position[:, :1] + np.array([-1, 1]) * radius_km / 110)
-    is_open, served, chosen = np.ones(len(cube), bool), np.zeros(len(cube), bool), np.zeros(len(cube), bool)
-
-    def reach_of(block: int) -> np.ndarray:
-        near = band[block, 0] + np.flatnonzero(is_open[slice(*band[block])])
-        return near[great_circle_matrix(position[[block]], position[near])[0] + extent[near] <= radius_km - 1e-9]
-
-    # Gains only fall, so a block whose gain is as it was when queued is the best.
-    queue = sorted((-places[reach_of(block)].sum(), site_id[block], block) for block in range(len(cube)))
-    while queue:
-        queued_gain, _, block = heapq.heappop(queue)
-        reached = reach_of(block)
-        if (gain := places[reached].sum()) == -queued_gain:
-            is_open[reached] = False
-            served[reached] = chosen[block] = is_own[reached].any()
-        elif gain:
-            heapq.heappush(queue, (-gain, site_id[block], block))
-    return pa.table({"site_id": site_id, "chosen": chosen}).filter(served | chosen)
+def _own_offers(tile: pa.Table, radius_km: float) -> pa.Table:
+    """The tile's home blocks that would serve some place as a site, with the number of those as their `gain`."""
+    home, waiting = tile.filter(tile["is_home"]), tile.filter(tile["places"].to_numpy() > 0)
+    gain, places = np.zeros(len(home), np.int64), waiting["places"].to_numpy()
+    for rows, reached in _reach(waiting, home, radius_km):
+        gain += places[rows] @ reached
+    return _with_offers(home, home["site_id"].to_numpy(), gain).filter(pa.array(gain > 0))
+
+
+def _best_offers(tile: pa.Table, radius_km: float) -> pa.Table:
+    """The tile's home blocks, each with the greatest gain of a site that would serve it. Ties go to the lower id."""
+    home, sites = tile.filter(tile["is_home"]), tile.sort_by([("gain", "descending"), ("site_id", "ascending")])
+    best = np.zeros(len(home), np.int64)
+    for rows, reached in _reach(home, sites, radius_km):
+        best[rows] = reached.argmax(axis=1)
+    return _with_offers(home, sites["site_id"].to_numpy()[best], sites["gain"].to_numpy()[best])
+
+
+def _with_offers(blocks: pa.Table, offer_id: np.ndarray, gain: np.ndarray) -> pa.Table:
+    return blocks.select(_BLOCK).append_column("offer_id", pa.array(offer_id)).append_column("gain", pa.array(gain))
+
+
+def _reach(blocks: pa.Table, sites: pa.Table, radius_km: float) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some blocks at a time, whether each site has all the places of each block in range."""
+    ours, theirs = (np.stack([side[name].to_numpy() for name in _POSITION], 1) for side in (blocks, sites))
+    extent, step = blocks["extent_km"].to_numpy(), 1 + PAIRS_AT_ONCE // (1 + len(sites))
+    for first in range(0, len(blocks), step):
+        rows = slice(first, first + step)
+        yield rows, great_circle_matrix(ours[rows], theirs) + extent[rows, None] <= radius_km - 1e-9

@@ -195,6 +195,23 @@ def test_new_sites_serve_every_place_and_are_about_as_few_as_a_plain_greedy_choi
     assert len(sites) <= 1.1 * greedy
 
 
+@pytest.mark.parametrize("tiling", [{}, {"spots_per_tile": 5}], ids=["whole cubes", "split cubes"])
+def test_the_sites_of_a_crowded_region_are_the_greedy_choice_however_it_is_split(spark, tiling):
+    chance = random.Random(3)
+    spots = [(north / 200, east / 200) for north, east in chance.sample(list(permutations(range(-40, 40), 2)), 150)]
+    # Along this road each choice decides the next, from its far end inwards.
+    spots += [(1.0, (110 - 9 * step) / KM_PER_DEGREE) for step in range(22)]
+    gazetteer = frame(spark, "gazetteer", [place(key, *spot) for key, spot in enumerate(spots)])
+    plan = plan_sites(landed(spark, [reading(1, latitude=50.0, longitude=50.0)]), gazetteer, **tiling).collect()
+
+    reach = [{key for key, other in enumerate(spots) if in_range(spot, other)} for spot in spots]
+    unserved, greedy = set(range(len(spots))), set()
+    while unserved:
+        site = max(range(len(spots)), key=lambda key: len(reach[key] & unserved))
+        unserved, greedy = unserved - reach[site], greedy | {site}
+    assert len(plan) == len(spots) and {row.site_id for row in plan} == greedy
+
+
 def test_homogenized_series_have_every_complete_day_and_end_at_their_own_level(spark, medium_dir):
     series = jobs.series_homogenization(spark, medium_dir).orderBy("local_day").collect()
     placed = {row[0] for row in defined_rows(medium_dir, "location_positions")}
