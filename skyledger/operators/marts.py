@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, month_of
 from skyledger.functions.numbers import nan_to_null, rounded_total
+from skyledger.operators.shuffles import group_mostly_unique
 from skyledger.schema import LANDING_COLUMNS
 
 DAILY_KEY = ("Date", "location_id")
@@ -55,7 +56,7 @@ def daily_versions(arrived: DataFrame) -> DataFrame:
     """
     air, felt = nan_to_null("temperature_2m"), nan_to_null("apparent_temperature")
     parts = [(F.max, air), (F.min, air), (F.max, felt), (F.min, felt), (F.sum, nan_to_null("precipitation"))]
-    firsts = arrived.groupBy(*LANDING_COLUMNS).agg(F.min(day_of("appended_at")).alias("valid_from"))
+    firsts = group_mostly_unique(arrived, LANDING_COLUMNS).agg(F.min(day_of("appended_at")).alias("valid_from"))
     refreshes = firsts.groupBy(day_of("date_local").alias("Date"), "location_id", "valid_from")
     added = refreshes.agg(*[total(value).alias(name) for name, (total, value) in zip(DAILY_MEASURES, parts)])
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,18 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def group_mostly_unique(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for keys that seldom repeat, although one of them may still hold a large share of the rows.
+
+    A partial aggregate over such keys keeps nearly all that its task reads, and a file split unpacks to many times its
+    size. Rebalancing first cuts the tasks to the advisory partition size. It goes by a struct of the keys, because on
+    the keys themselves Spark would skip the aggregate's own shuffle and so could not split a much repeated key.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    shares = rows.select(F.struct(*keys).alias("_keys"), *others).hint("rebalance", "_keys")
+    return shares.select("_keys.*", *others).groupBy(*keys)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition compact rows that are about to be unpacked.
 
