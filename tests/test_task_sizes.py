@@ -17,6 +17,7 @@ REMOVING_REPLAYS = [
     "daily_model_history",
     "landing_compaction",
     "approx_measure_quantiles",
+    "dedup_rows",
 ]
 
 
