@@ -18,6 +18,7 @@ REMOVING_REPLAYS = [
     "landing_compaction",
     "approx_measure_quantiles",
     "dedup_rows",
+    "incremental_daily_refresh",
 ]
 
 
