@@ -19,6 +19,7 @@ REMOVING_REPLAYS = [
     "approx_measure_quantiles",
     "dedup_rows",
     "incremental_daily_refresh",
+    "key_and_clock_audit",
 ]
 
 
