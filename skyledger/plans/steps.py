@@ -172,7 +172,7 @@ def materialize_table(
 ) -> DataFrame:
     """Rebuild both model tables straight from the landed rows, and report the rows and locations in each."""
     tables = Site.in_folder(spark, output_dir, namespace).warehouse
-    built = warehouse.rebuild_model_tables(staging.to_staging(read_readings(spark, data_dir)), tables)
+    built = warehouse.rebuild_from_landed(read_readings(spark, data_dir), tables)
     sizes = [F.count("*").alias("row_count"), F.count_distinct("location_id").alias("locations")]
     reports = [table.agg(F.lit(name).alias("table_name"), *sizes) for name, table in built.items()]
     return reduce(DataFrame.union, reports)

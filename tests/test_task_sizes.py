@@ -20,6 +20,7 @@ REMOVING_REPLAYS = [
     "dedup_rows",
     "incremental_daily_refresh",
     "key_and_clock_audit",
+    "materialize_table",
 ]
 
 
@@ -50,3 +51,7 @@ def test_copies_meet_whatever_their_nulls_and_signs_of_zero(spark):
     alike = [reading(None, None, precipitation=zero, elevation=NAN) for zero in (0.0, -0.0)]
     rows = landed(spark, [*alike, reading(city=""), reading(city=None)])
     assert column(count_copies(rows), "copies") == [1, 1, 2]
+
+
+def test_only_the_daily_model_shuffles_whole_readings(spark, one_reading_dir):
+    assert plans_of(JOBS["materialize_table"], spark, one_reading_dir).count("REBALANCE_PARTITIONS_BY_COL") == 1
