@@ -184,7 +184,7 @@ def materialize_view(
     """Expose the fact view over models of everything known: the landed rows and the messages still on the topic."""
     tables = Site.in_folder(spark, output_dir, namespace).warehouse
     sent = messages.decode_messages(read_spread(spark, data_dir, "topic_messages"))
-    warehouse.rebuild_model_tables(staging.to_staging(read_readings(spark, data_dir).unionByName(sent)), tables)
+    warehouse.rebuild_from_landed(read_readings(spark, data_dir).unionByName(sent), tables)
     return warehouse.expose_fact(spark, tables)
 
 

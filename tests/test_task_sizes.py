@@ -21,6 +21,7 @@ REMOVING_REPLAYS = [
     "incremental_daily_refresh",
     "key_and_clock_audit",
     "materialize_table",
+    "materialize_view",
 ]
 
 
