@@ -23,6 +23,7 @@ REMOVING_REPLAYS = [
     "materialize_table",
     "materialize_view",
     "warehouse_replace",
+    "stg_temperatures",
 ]
 
 
