@@ -24,6 +24,7 @@ REMOVING_REPLAYS = [
     "materialize_view",
     "warehouse_replace",
     "stg_temperatures",
+    "topic_publish",
 ]
 
 
