@@ -25,6 +25,7 @@ REMOVING_REPLAYS = [
     "warehouse_replace",
     "stg_temperatures",
     "topic_publish",
+    "fact_weather_resolved",
 ]
 
 
