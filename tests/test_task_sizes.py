@@ -25,6 +25,7 @@ REMOVING_REPLAYS = [
     "warehouse_replace",
     "stg_temperatures",
     "topic_publish",
+    "model_tests",
     "fact_weather_resolved",
 ]
 
@@ -60,3 +61,8 @@ def test_copies_meet_whatever_their_nulls_and_signs_of_zero(spark):
 
 def test_only_the_daily_model_shuffles_whole_readings(spark, one_reading_dir):
     assert plans_of(JOBS["materialize_table"], spark, one_reading_dir).count("REBALANCE_PARTITIONS_BY_COL") == 1
+
+
+def test_no_task_holds_the_message_keys_of_a_whole_split(spark, one_reading_dir):
+    plans = plans_of(JOBS["model_tests"], spark, one_reading_dir)
+    assert re.search(r"keys=\[msg_key#\d+\], functions=\[partial_count.*\n.*Project .*\n.*REBALANCE", plans)
