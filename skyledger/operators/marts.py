@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of, month_of
 from skyledger.functions.numbers import nan_to_null, rounded_total
-from skyledger.operators.shuffles import group_mostly_unique
+from skyledger.operators.shuffles import aggregate_mostly_unique
 from skyledger.schema import LANDING_COLUMNS
 
 DAILY_KEY = ("Date", "location_id")
@@ -56,7 +56,7 @@ def daily_versions(arrived: DataFrame) -> DataFrame:
     """
     air, felt = nan_to_null("temperature_2m"), nan_to_null("apparent_temperature")
     parts = [(F.max, air), (F.min, air), (F.max, felt), (F.min, felt), (F.sum, nan_to_null("precipitation"))]
-    firsts = group_mostly_unique(arrived, LANDING_COLUMNS).agg(F.min(day_of("appended_at")).alias("valid_from"))
+    firsts = aggregate_mostly_unique(arrived, LANDING_COLUMNS, F.min(day_of("appended_at")).alias("valid_from"))
     refreshes = firsts.groupBy(day_of("date_local").alias("Date"), "location_id", "valid_from")
     added = refreshes.agg(*[total(value).alias(name) for name, (total, value) in zip(DAILY_MEASURES, parts)])
 
@@ -89,8 +89,13 @@ def dashboard(daily: DataFrame, locations: DataFrame, cities: Sequence[str | Non
     )
 
 
+def month_ends(month: date) -> tuple[Column, Column]:
+    """The first and last day of a month."""
+    first_day = F.lit(month.replace(day=1))
+    return first_day, F.last_day(first_day)
+
+
 def month_chart(daily: DataFrame, locations: DataFrame, month: date, city: str | None = None) -> DataFrame:
     """The dashboard of one month, for one city or all."""
-    first_day = F.lit(month.replace(day=1))
-    days = daily.where(F.col("Date").between(first_day, F.last_day(first_day)))
+    days = daily.where(F.col("Date").between(*month_ends(month)))
     return dashboard(days, locations, None if city is None else [city])

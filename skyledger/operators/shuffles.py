@@ -1,10 +1,19 @@
 """Steering shuffles where adaptive execution needs help."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The Spark setting for the number of rows that a task should hold in memory, and its default.
+ROWS_PER_TASK_SETTING = "spark.skyledger.rowsPerTask"
+ROWS_PER_TASK = 200_000
+MAX_STRETCH = 5
+
+# Keys are counted in this many slots of their hash, which bounds the count whatever the size of the table.
+_KEY_SLOTS = 4096
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold a large share, to an aggregate over the same keys.
@@ -16,16 +25,30 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def group_mostly_unique(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """`groupBy` for keys that seldom repeat, although one of them may still hold a large share of the rows.
+def aggregate_mostly_unique(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys that seldom repeat, although one of them may still hold a large share of the rows.
 
-    A partial aggregate over such keys keeps nearly all that its task reads, and a file split unpacks to many times its
-    size. Rebalancing first cuts the tasks to the advisory partition size. It goes by a struct of the keys, because on
-    the keys themselves Spark would skip the aggregate's own shuffle and so could not split a much repeated key.
+    Such an aggregate keeps nearly all that its task reads, so the number of tasks follows the rows, not the session's
+    shuffle partitions. The rows are counted at once for that: filter them first, and store them if they are costly to
+    make. The count also finds the much repeated keys, each of which is collapsed by several tasks.
     """
-    others = [name for name in rows.columns if name not in keys]
-    shares = rows.select(F.struct(*keys).alias("_keys"), *others).hint("rebalance", "_keys")
-    return shares.select("_keys.*", *others).groupBy(*keys)
+
+    def aggregated(shares: DataFrame) -> DataFrame:
+        groups = shares.groupBy(*keys)
+        return groups.agg(*aggregates) if aggregates else groups.agg({})
+
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total, share = sum(sizes.values()), _rows_per_task(rows.sparkSession)
+    if total <= share:
+        return aggregated(_rebalanced(rows, keys))
+    crowded = {number: size for number, size in sizes.items() if size > max(share, 2 * total / _KEY_SLOTS)}
+    tasks = _tasks_for(rows.sparkSession, total - sum(crowded.values()))
+    if not crowded:
+        return aggregated(rows.repartition(tasks, *keys))
+    is_crowded = slot.isin(list(crowded))
+    ordinary = aggregated(rows.where(~is_crowded).repartition(tasks, *keys))
+    return ordinary.unionByName(aggregated(_rebalanced(rows.where(is_crowded), keys)))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -34,3 +57,30 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would size the tasks by the bytes shuffled, and so give far too few for the work that follows.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _rebalanced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut rows with few distinct keys into tasks of the advisory partition size, for a partial aggregate.
+
+    This goes by a struct of the keys, because on the keys themselves Spark would skip the aggregate's own shuffle and
+    so could not split a much repeated key.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    shares = rows.select(F.struct(*keys).alias("_keys"), *others).hint("rebalance", "_keys")
+    return shares.select("_keys.*", *others)
+
+
+def _tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share rows that they hold in memory. Every core gets one.
+
+    Past the bypass threshold, the tasks that write a shuffle buffer all their output, so the shares may grow by
+    `MAX_STRETCH` before more tasks than that are used.
+    """
+    context = spark.sparkContext
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    wanted = ceil(row_count / _rows_per_task(spark))
+    return max(context.defaultParallelism, min(wanted, unbuffered), ceil(wanted / MAX_STRETCH))
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.text import numeric_key
-from skyledger.operators.shuffles import group_mostly_unique
+from skyledger.operators.shuffles import aggregate_mostly_unique
 from skyledger.schema import FOREIGN_NAMES, LANDING_COLUMNS, STAGING_SCHEMA
 
 
@@ -16,12 +16,12 @@ def with_own_names(rows: DataFrame) -> DataFrame:
 
 def distinct_readings(landed: DataFrame) -> DataFrame:
     """Remove replays: rows equal in all 22 columns. A revision differs somewhere, so it stays beside the original."""
-    return group_mostly_unique(landed, LANDING_COLUMNS).agg({})
+    return aggregate_mostly_unique(landed, LANDING_COLUMNS)
 
 
 def count_copies(landed: DataFrame) -> DataFrame:
     """The distinct readings, with the number of `copies` of each."""
-    return group_mostly_unique(landed, LANDING_COLUMNS).agg(F.count("*").alias("copies"))
+    return aggregate_mostly_unique(landed, LANDING_COLUMNS, F.count("*").alias("copies"))
 
 
 def with_staging_types(landed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.plans.site import Site
 from skyledger.schema import LANDING_SCHEMA, RECORD_COLUMNS
 from skyledger.sources.csv_files import read_csv, write_csv
 from skyledger.sources.database import landing_database
-from skyledger.sources.scratch import cached, output_folder
+from skyledger.sources.scratch import cached, materialize, output_folder
 from skyledger.sources.tables import read_readings, read_spread, read_table, stream_table
 from skyledger.streaming.landing import Ingest, TopicArchive
 
@@ -157,7 +157,7 @@ def jdbc_append(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def jdbc_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, url: str | None = None) -> DataFrame:
     """Only read the landing table at a URL into staging rows; without one, fill an embedded database and read that."""
     landed = landing_database(spark, url).read(spark) if url else jdbc_append(spark, data_dir, output_dir)
-    return staging.to_staging(landed)
+    return staging.to_staging(materialize(landed))
 
 
 def warehouse_scan(
@@ -183,7 +183,7 @@ def materialize_view(
 ) -> DataFrame:
     """Expose the fact view over models of everything known: the landed rows and the messages still on the topic."""
     tables = Site.in_folder(spark, output_dir, namespace).warehouse
-    sent = messages.decode_messages(read_spread(spark, data_dir, "topic_messages"))
+    sent = materialize(messages.decode_messages(read_spread(spark, data_dir, "topic_messages")))
     warehouse.rebuild_from_landed(read_readings(spark, data_dir).unionByName(sent), tables)
     return warehouse.expose_fact(spark, tables)
 

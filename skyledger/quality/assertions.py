@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import marts
-from skyledger.operators.shuffles import group_mostly_unique
+from skyledger.operators.shuffles import aggregate_mostly_unique
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LOCATION_ATTRIBUTES
 from skyledger.sources.scratch import materialize
@@ -16,7 +16,7 @@ from skyledger.sources.tables import store
 
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The keys that stand on more than one row, with their `count`. Null is a key like any other."""
-    return group_mostly_unique(rows, key).count().where(F.col("count") > 1)
+    return aggregate_mostly_unique(rows, key, F.count("*").alias("count")).where(F.col("count") > 1)
 
 
 def unfilled(rows: DataFrame, column: str) -> DataFrame:

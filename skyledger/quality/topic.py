@@ -22,7 +22,7 @@ def reconcile(messages: DataFrame, landed: DataFrame) -> DataFrame:
     decoded = decode_messages(messages, ["msg_offset", *LANDING_COLUMNS])
     # Hashes are compact and let null keys match. The exact comparisons follow.
     sent_keys = materialize(messages.select(F.xxhash64(utf8_text("msg_key")).alias("sent_key")).distinct())
-    relevant = landed.join(sent_keys, F.xxhash64("msg_key") == F.col("sent_key"), "left_semi")
+    relevant = materialize(landed.join(sent_keys, F.xxhash64("msg_key") == F.col("sent_key"), "left_semi"))
     # Whole rows are compared as structs, in which nulls equal nulls.
     row = F.struct(*LANDING_COLUMNS).alias("row")
     copies = count_copies(relevant).select(row, "copies")

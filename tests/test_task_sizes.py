@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.cli import find_jobs
-from skyledger.operators.staging import count_copies
+from skyledger.operators.staging import count_copies, distinct_readings
 from skyledger.sources.tables import table_path
 from tests.builders import NAN, column, frame, landed, message, reading
 from tests.plan_text import assert_replays_are_removed_in_bounded_tasks, plans_of
@@ -66,3 +66,61 @@ def test_only_the_daily_model_shuffles_whole_readings(spark, one_reading_dir):
 def test_no_task_holds_the_message_keys_of_a_whole_split(spark, one_reading_dir):
     plans = plans_of(JOBS["model_tests"], spark, one_reading_dir)
     assert re.search(r"keys=\[msg_key#\d+\], functions=\[partial_count.*\n.*Project .*\n.*REBALANCE", plans)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session whose shuffle partitions are far too few for the rows that a task may hold."""
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.shuffle.partitions", 1)
+    strict.conf.set("spark.skyledger.rowsPerTask", 500)
+    return strict
+
+
+def numbered_readings(spark, count: int, location_id: str = "id"):
+    rows = spark.range(count, numPartitions=8).crossJoin(F.broadcast(landed(spark, [reading(elevation=NAN)])))
+    return rows.withColumn("location_id", F.expr(location_id))
+
+
+@pytest.fixture(scope="module")
+def many_readings_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("many_readings"))
+    numbered_readings(spark, 2000).drop("id").write.parquet(table_path(folder, "weather_data"))
+    revisions = [message(number, reading(number, precipitation=7.0)) for number in range(600)]
+    frame(spark, "topic_messages", revisions).write.parquet(table_path(folder, "topic_messages"))
+    return folder
+
+
+@pytest.mark.parametrize("count", [2000, 20_000])
+def test_a_task_holds_no_more_readings_as_the_table_grows(small_tasks, count):
+    distinct = distinct_readings(numbered_readings(small_tasks, count))
+    shares = column(distinct.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == count
+    assert max(shares) < 600
+
+
+def test_a_much_repeated_reading_is_split_off_from_many_distinct_ones(small_tasks, capsys):
+    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    counted = count_copies(numbered_readings(small_tasks, 50_000, "IF(id % 10 = 0, id, NULL)"))
+    assert sorted(row.copies for row in counted.collect()) == [1] * 5000 + [45_000]
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert re.search("AQEShuffleRead.* skewed", plan)
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_copies_meet_in_a_table_of_many_tasks(small_tasks):
+    rows = numbered_readings(small_tasks, 4000, "nullif(id DIV 2, 0)")
+    rows = rows.withColumn("precipitation", F.when(F.col("id") % 2 == 0, 0.0).otherwise(-0.0))
+    assert column(count_copies(rows), "copies") == [2] * 2000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_rows",
+    ],
+)
+def test_the_rows_decide_how_many_tasks_remove_replays(small_tasks, many_readings_dir, name):
+    plans = plans_of(JOBS[name], small_tasks, many_readings_dir)
+    assert set(re.findall(r"Exchange hashpartitioning\(msg_key#.*\), ([A-Z_]+)", plans)) == {"REPARTITION_BY_NUM"}
