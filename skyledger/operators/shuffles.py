@@ -25,6 +25,12 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def with_keys_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that match one of the distinct `wanted` keys. Tasks hold only keys; a merge join would sort the rows."""
+    are_few = wanted.count() <= _rows_per_task(rows.sparkSession)
+    return join_skewed(rows, wanted.hint("broadcast" if are_few else "shuffle_hash"), keys, "left_semi")
+
+
 def aggregate_mostly_unique(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by keys that seldom repeat, although one of them may still hold a large share of the rows.
 

@@ -1,5 +1,8 @@
 """The daily model as a stored table that takes new readings without a full rebuild."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from skyledger.operators.constants import constants_of
 from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import on_local_days, placed_in_time
-from skyledger.operators.shuffles import join_skewed
+from skyledger.operators.shuffles import with_keys_among
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from skyledger.sources.files import SharedPath
@@ -45,17 +48,15 @@ class DailyTable:
 
     def merge(self, readings: DataFrame) -> None:
         """Bring the location-days of new readings up to date."""
-        with cached(distinct_readings(placed_in_time(readings))) as new:
-            touched = _location_days(new)
-            self._days.upsert(self._recompute(new, touched), DAILY_KEY, touched)
+        with self._recompute(readings) as (touched, days):
+            self._days.upsert(days, DAILY_KEY, touched)
 
     def merge_and_compare(self, readings: DataFrame) -> DataFrame:
         """Merge, and return the table with each row's `change_kind`: 'inserted', 'updated' or 'unchanged'."""
         measures = F.struct(*DAILY_MEASURES)
-        with cached(distinct_readings(placed_in_time(readings))) as new:
-            touched = _location_days(new)
+        with self._recompute(readings) as (touched, days):
             before = self._days.read_for_update(near=touched).select(*DAILY_KEY, measures.alias("before"))
-            compared = self._recompute(new, touched).join(before, list(DAILY_KEY), "left")
+            compared = days.join(before, list(DAILY_KEY), "left")
             kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
             changes = compared.where(~measures.eqNullSafe(F.col("before"))).withColumn("change_kind", kind)
             changes = store(changes.drop("before"), self._changes_path)
@@ -73,16 +74,23 @@ class DailyTable:
             self._last_offset.write_text(str(newest))
         return compared
 
-    def _recompute(self, new: DataFrame, touched: DataFrame) -> DataFrame:
-        """Keep the new readings, and compute the touched location-days from all their readings."""
+    @contextmanager
+    def _recompute(self, readings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Keep the new readings, and give the touched location-days and their figures from all their readings."""
+        with cached(placed_in_time(readings).select(*LANDING_COLUMNS)) as sent, cached(distinct_readings(sent)) as new:
+            touched = _location_days(sent)
+            earlier = self._earlier_readings(new, touched)
+            self._merged.append_new(new, earlier)
+            with cached(earlier.unionByName(new)) as known:
+                yield touched, daily_model(distinct_readings(known))
+
+    def _earlier_readings(self, new: DataFrame, touched: DataFrame) -> DataFrame:
         earlier = self._merged.read_for_update(near=new)
         if self._history is not None:
             # As constants, the first and last day let the scan skip the rest of the history.
             first_day, last_day = constants_of(touched, F.min("Date"), F.max("Date"))
             earlier = earlier.unionByName(on_local_days(self._history, first_day, last_day))
-        earlier = join_skewed(earlier.withColumn("Date", day_of("date_local")), touched, DAILY_KEY, "left_semi")
-        self._merged.append_new(new, earlier)
-        return daily_model(distinct_readings(earlier.drop("Date").unionByName(new)))
+        return with_keys_among(earlier.withColumn("Date", day_of("date_local")), touched, DAILY_KEY).drop("Date")
 
 
 def _location_days(readings: DataFrame) -> DataFrame:

@@ -119,8 +119,15 @@ def test_copies_meet_in_a_table_of_many_tasks(small_tasks):
     "name",
     [
         "dedup_rows",
+        "incremental_daily_refresh",
     ],
 )
 def test_the_rows_decide_how_many_tasks_remove_replays(small_tasks, many_readings_dir, name):
     plans = plans_of(JOBS[name], small_tasks, many_readings_dir)
     assert set(re.findall(r"Exchange hashpartitioning\(msg_key#.*\), ([A-Z_]+)", plans)) == {"REPARTITION_BY_NUM"}
+
+
+def test_a_refresh_does_not_sort_the_history(small_tasks, many_readings_dir):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans = plans_of(JOBS["incremental_daily_refresh"], small_tasks, many_readings_dir)
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"ShuffledHashJoin"}
