@@ -8,8 +8,10 @@ from skyledger.functions.numbers import finite, rounded_total
 from skyledger.operators import archive
 from skyledger.operators.locations import latest_cities
 from skyledger.operators.series import by_day, placed_in_time, plausible_temperature
+from skyledger.operators.shuffles import aggregate_mostly_unique
 from skyledger.operators.staging import distinct_readings
 from skyledger.schema import MEASURES
+from skyledger.sources.scratch import materialize
 
 SOURCES_TYPE = "ARRAY<STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>>"
 
@@ -23,14 +25,18 @@ def resolved_days(readings: DataFrame) -> DataFrame:
     `overcount_mm` is what the plain daily model adds by counting every revision. `city` is the name that the
     location last had on or before the day.
     """
-    hours = (
-        distinct_readings(placed_in_time(readings))
-        .groupBy("location_id", hour_number("date_local").alias("hour_no"))
-        .agg(
-            F.max(plausible_temperature()).alias("temperature"),
-            F.max(finite("precipitation")).alias("precipitation"),
-            F.sum(finite("precipitation")).alias("all_versions"),
-        )
+    values = distinct_readings(placed_in_time(readings)).select(
+        "location_id",
+        hour_number("date_local").alias("hour_no"),
+        plausible_temperature().alias("temperature"),
+        finite("precipitation").alias("precipitation"),
+    )
+    hours = aggregate_mostly_unique(
+        materialize(values),
+        ["location_id", "hour_no"],
+        F.max("temperature").alias("temperature"),
+        F.max("precipitation").alias("precipitation"),
+        F.sum("precipitation").alias("all_versions"),
     )
     days = hours.groupBy("location_id", day_of_hour("hour_no").alias("local_day")).agg(
         F.round(F.max("temperature"), 2).alias("max_temperature"),

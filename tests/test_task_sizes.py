@@ -120,6 +120,7 @@ def test_copies_meet_in_a_table_of_many_tasks(small_tasks):
     [
         "dedup_rows",
         "incremental_daily_refresh",
+        "fact_weather_resolved",
     ],
 )
 def test_the_rows_decide_how_many_tasks_remove_replays(small_tasks, many_readings_dir, name):
@@ -131,3 +132,8 @@ def test_a_refresh_does_not_sort_the_history(small_tasks, many_readings_dir):
     small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     plans = plans_of(JOBS["incremental_daily_refresh"], small_tasks, many_readings_dir)
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"ShuffledHashJoin"}
+
+
+def test_the_rows_decide_how_many_tasks_resolve_hours(small_tasks, many_readings_dir):
+    plans = plans_of(JOBS["fact_weather_resolved"], small_tasks, many_readings_dir)
+    assert set(re.findall(r"Exchange hashpartitioning\(.*hour_no#.*\), ([A-Z_]+)", plans)) == {"REPARTITION_BY_NUM"}
