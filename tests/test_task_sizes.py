@@ -122,6 +122,7 @@ def test_copies_meet_in_a_table_of_many_tasks(small_tasks):
         "incremental_daily_refresh",
         "key_and_clock_audit",
         "warehouse_replace",
+        "stg_temperatures",
         "fact_weather_resolved",
     ],
 )
