@@ -123,6 +123,7 @@ def test_copies_meet_in_a_table_of_many_tasks(small_tasks):
         "key_and_clock_audit",
         "warehouse_replace",
         "stg_temperatures",
+        "topic_publish",
         "fact_weather_resolved",
     ],
 )
