@@ -134,6 +134,13 @@ def test_database_is_read_in_balanced_parts_despite_outliers(spark):
     assert max(read.rdd.glom().map(len).collect()) < 100
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_every_spelling_of_a_folder_names_the_same_embedded_database(spark, folder, scheme):
+    rows = landed(spark, [reading(1, hour(0)), reading(2, hour(1))])
+    landing_database(spark, folder=scheme + folder).append(rows)
+    assert_same_rows(landing_database(spark, folder=folder).read(spark), rows)
+
+
 def test_database_login_comes_from_the_environment_and_is_not_shown(spark, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("SKYLEDGER_DB_PASSWORD", "made-up")
