@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.plans import steps
 from skyledger.schema import LANDING_SCHEMA
 from skyledger.sources.load_table import LoadTable
 from skyledger.sources.tables import read_readings, read_table, stream_table, table_path
@@ -17,7 +18,7 @@ from skyledger.streaming.delivery import DeliveryCheck
 from skyledger.streaming.landing import DeadLetterRouter, Ingest, ReadingUpsert
 from skyledger.streaming.live_tables import CurrentConditions, DailyRollup
 from skyledger.streaming.monitoring import FeedOutages, IngestMetrics
-from tests.builders import body, column, frame, hour, message, reading
+from tests.builders import body, column, frame, hour, landed, message, reading
 from tests.compare import assert_matches_definition, assert_same_rows
 
 STREAM_JOBS = {
@@ -219,3 +220,12 @@ def test_a_storm_of_retries_is_matched_across_the_parts_of_a_slot(spark, folder)
     job = DeliveryCheck(spark, folder)
     job.write_batch(job.transform(posts, messages), "storm")
     assert_same_rows(job.result(), expected)
+
+
+def test_the_database_consumer_resumes_in_a_folder_given_as_a_file_url(spark, folder):
+    rows = [reading(1), reading(2)]
+    for offset, row in enumerate(rows):
+        sent = frame(spark, "topic_messages", [message(offset, row)])
+        sent.write.mode("append").parquet(table_path(folder, "topic_messages"))
+        stored = steps.jdbc_append(spark, folder, f"file://{folder}/site")
+        assert_same_rows(stored, landed(spark, rows[: offset + 1]))
