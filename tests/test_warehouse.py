@@ -17,7 +17,7 @@ from skyledger.schema import FOREIGN_NAMES
 from skyledger.sources.database import landing_database
 from skyledger.sources.scratch import shared_root
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import NAN, column, day, hour, landed, reading
+from tests.builders import NAN, column, day, frame, hour, landed, message, reading
 from tests.compare import assert_same_rows
 
 FEBRUARY = date(2024, 2, 1)
@@ -86,6 +86,13 @@ def test_a_database_with_wire_names_is_loaded_without_being_written(spark):
     assert source.read(spark).count() == len(ROWS)
 
 
+def test_a_database_is_scanned_in_a_folder_given_as_a_file_url(spark, folder):
+    sent = [message(0, reading(1)), message(1, reading(1)), message(2, reading(2))]
+    frame(spark, "topic_messages", sent).write.parquet(f"{folder}/topic_messages.parquet")
+    staged = steps.jdbc_scan(spark, folder, f"file://{folder}/site")
+    assert_same_rows(staged, with_staging_types(landed(spark, [reading(1), reading(2)])))
+
+
 def test_the_dashboard_opens_one_month_of_the_stored_models(spark, capsys):
     tables = Warehouse("served")
     warehouse.load_staging(landed(spark, ROWS), tables)
