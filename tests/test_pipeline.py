@@ -230,3 +230,10 @@ def test_compaction_keeps_every_distinct_row_and_a_second_one_removes_nothing(sp
     assert_same_rows(once, readings.distinct())
     assert Path(folder, "once", "local_month=2024-03-01").is_dir()
     assert compact_landing(once, f"{folder}/twice").where("rows_before != rows_after").isEmpty()
+
+
+def test_the_database_round_trip_keeps_every_copy_when_scratch_space_is_a_file_url(spark, folder, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.scratch.shared_root", lambda _: f"file://{folder}/shared")
+    landed(spark, [reading(1), reading(1), reading(None, None)]).write.parquet(f"{folder}/weather_data.parquet")
+    counted = jobs.landing_database_round_trip(spark, folder)
+    assert_same_rows(counted, [(*reading(1).values(), 2), (*reading(None, None).values(), 1)])
