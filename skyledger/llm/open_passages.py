repeated_passages: even out the open-passage search

Symptom: A few tasks of the search for open passages ran far longer than the rest, most of all when many documents share a line.
Evidence: On the hot-key input the longest task took 12.2 s against a median of 0.35 s, because one repetitive text widens every probe of its tile and the whole crowd was then compared pair by pair. On 0.5 GB it was 4.6 s against 0.96 s, because hashing put several slots into one task.
Fix: A passage with many candidates is first tried against each size of source with only the probes that size needs, and is skipped if none matches. Each slot gets its own task. Tiles and the sources named stay the same.
Effect: at 0.6 GB of input CPU 1193 -> 1226 s, shuffle 6.48 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 5.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 12904 -> 13940 s, shuffle 110.42 -> 110.91 GB, spill 2.01 -> 2.18 GB, read 66.54 -> 66.54 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 0.6 GB of input CPU 1397 -> 766 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 111 -> 7 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -114,8 +114,10 @@ def _tiled(stretches: DataFrame) -> DataFrame:
         tiled = tiled.withColumn(f"{name}_share", F.explode(F.when(side, own).otherwise(every)))
     tile = F.xxhash64("leader", "open_share", "source_share")
     slots = max(stretches.sparkSession.sparkContext.defaultParallelism, math.ceil(tiled.count() / STRETCHES_PER_SHARE))
-    slot = F.pmod(tile, F.lit(slots))
-    return tiled.select(slot.alias("slot"), tile.alias("tile"), "place", "first", "is_open", "text")
+    slot = F.pmod(tile, F.lit(slots)).cast("int")
+    tiled = tiled.select(slot.alias("slot"), tile.alias("tile"), "place", "first", "is_open", "text")
+    # A slot is one task's worth of work. Hashing so few keys would give some tasks several and others none.
+    return tiled.repartitionById(slots, "slot")
 
 
 def _search_tiles(slot: pa.Table, rule: PassageRule) -> Iterator[pa.RecordBatch]:

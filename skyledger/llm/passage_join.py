@@ -12,6 +12,7 @@ from skyledger.llm.arrays import bounds_of, chain, owners_of, portions, ranges,
 from skyledger.llm.compact_windows import LOW_HALF, PASSAGES_AT_ONCE, PassageRule, passage_jaccard
 
 PAIRS_AT_ONCE = 2**19
+MANY_POSTINGS = 2**8
 DEAD = LOW_HALF
 
 
@@ -51,21 +52,40 @@ def join_passages(stretches: Stretches, rule: PassageRule) -> tuple[np.ndarray,
     holder, term, their_bits = terms.rarest(starts[theirs], n_probes[theirs])
     postings = np.sort(term << 32 | holder)
     n_earlier = np.searchsorted(turn[owner[theirs]], turn[owner[ours]])
-    at, end = np.searchsorted(postings, probe << 32), np.searchsorted(postings, probe << 32 | n_earlier[seeker])
-
-    # Postings are read in growing steps until a passage has a source or they run out.
-    found, step = np.full(len(ours), len(theirs)), 1
-    while (going := (at < end) & (found[seeker] == len(theirs))).any():
-        seeker, at, end = seeker[going], at[going], end[going]
-        taken = np.minimum(end - at, step)
-        for rows in portions(taken, PAIRS_AT_ONCE):
-            a, b = np.repeat(seeker[rows], taken[rows]), postings[ranges(at[rows], taken[rows])] & LOW_HALF
-            most = (n_live[ours[a]] + n_live[theirs[b]] - np.bitwise_count(our_bits[a] ^ their_bits[b])) // 2
-            pairs = np.unique((a << 32 | b)[most >= part * (size[ours[a]] + size[theirs[b]])])
-            a, b = pairs >> 32, pairs & LOW_HALF
-            similarity = passage_jaccard(shingles, starts[ours[a]], shingles, starts[theirs[b]], rule.span)
-            np.minimum.at(found, a, np.where(similarity >= rule.threshold, b, len(theirs)))
-        at, step = at + taken, 2 * step
+
+    def earlier_postings(seeker: np.ndarray, probe: np.ndarray, postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.searchsorted(postings, probe << 32), np.searchsorted(postings, probe << 32 | n_earlier[seeker])
+
+    def search(seeker: np.ndarray, probe: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        """Postings are read in growing steps until a passage has a source or they run out."""
+        at, end = earlier_postings(seeker, probe, postings)
+        found, step = np.full(len(ours), len(theirs)), 1
+        while (going := (at < end) & (found[seeker] == len(theirs))).any():
+            seeker, at, end = seeker[going], at[going], end[going]
+            taken = np.minimum(end - at, step)
+            for rows in portions(taken, PAIRS_AT_ONCE):
+                a, b = np.repeat(seeker[rows], taken[rows]), postings[ranges(at[rows], taken[rows])] & LOW_HALF
+                most = (n_live[ours[a]] + n_live[theirs[b]] - np.bitwise_count(our_bits[a] ^ their_bits[b])) // 2
+                pairs = np.unique((a << 32 | b)[most >= part * (size[ours[a]] + size[theirs[b]])])
+                a, b = pairs >> 32, pairs & LOW_HALF
+                similarity = passage_jaccard(shingles, starts[ours[a]], shingles, starts[theirs[b]], rule.span)
+                np.minimum.at(found, a, np.where(similarity >= rule.threshold, b, len(theirs)))
+            at, step = at + taken, 2 * step
+        return found
+
+    # The probes suffice for the tile's smallest passage, so one repetitive text makes them reach shingles that a whole
+    # crowd has. Sources of one size need fewer, and that rules out a passage without a source before it reads them all.
+    at, end = earlier_postings(seeker, probe, postings)
+    sourceless = np.bincount(seeker, end - at, len(ours)) > MANY_POSTINGS
+    live_left = n_live[ours[seeker]] - ranges(0, np.bincount(seeker))
+    posted_size = size[theirs[postings & LOW_HALF]]
+    for their_size in np.unique(posted_size)[::-1]:
+        asked = np.flatnonzero(sourceless[seeker])
+        asked = asked[np.minimum(live_left[asked], their_size) >= part * (size[ours[seeker[asked]]] + their_size)]
+        sourceless &= search(seeker[asked], probe[asked], postings[posted_size == their_size]) == len(theirs)
+
+    asked = ~sourceless[seeker]
+    found = search(seeker[asked], probe[asked], postings)
     matched = found < len(theirs)
     return starts[ours[matched]], starts[theirs[found[matched]]]
 

@@ -5,8 +5,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import chain, mix
+from skyledger.llm import open_passages, passage_join
+from skyledger.llm.arrays import chain, mix, portions
 from skyledger.llm.compact_windows import PassageRule, compact_windows
 from skyledger.llm.passage_dedup import passage_matches, remove_repeated_passages
 from skyledger.llm.texts import Texts
@@ -153,3 +155,65 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
     expected += [(doc_id, "", 60, [10]) for doc_id, _ in shared[1:]]
     expected += [(2000, "", 50, [1007]), (2000, "", 50, [1007]), (2001, "", 70, [1004])]
     assert bag(found.select("doc_id", "text", "n_removed", "source_ids").collect()) == bag(expected)
+
+
+def crowd_around_a_line(count):
+    """Made up for the test: texts that share a line too short to be a repeat, some revised, and two repetitive ones."""
+    line = prose(43, 1)
+    texts = [f"{prose(7, 1000 + n)} {line} {prose(7, 5000 + n)}" for n in range(count)]
+    texts += [f"{prose(7, 9000 + n)} {line} {prose(1, 5000 + n)} {prose(6, 13_000 + n)}" for n in range(count)]
+    texts += [edited(text, 1, seed) for seed, text in enumerate(texts[count - 20 : count])]
+    return [*texts, "ab cd " * 30, "ab cd " * 30]
+
+
+def join_in_one_tile(texts, rule):
+    """Every text is both a source and open."""
+    shingles, counts = Texts.of(pa.array(np.repeat(texts, 2))).shingles(rule.shingle_words)
+    place, is_open = np.divmod(np.arange(len(counts)), 2)
+    stretches = passage_join.Stretches(shingles, counts, np.zeros_like(place), place, is_open == 1)
+    return [side.tolist() for side in passage_join.join_passages(stretches, rule)]
+
+
+def test_texts_that_share_only_a_line_are_not_compared_pair_by_pair(monkeypatch):
+    pairs = Counter()
+
+    def counting_portions(sizes, limit):
+        pairs[count] += sizes.sum()
+        return portions(sizes, limit)
+
+    monkeypatch.setattr(passage_join, "portions", counting_portions)
+    for count in (100, 400):
+        join_in_one_tile(crowd_around_a_line(count), PassageRule())
+    assert 0 < pairs[400] < 6 * pairs[100]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_ruling_passages_out_by_size_changes_no_source(monkeypatch, threshold):
+    # Made up for the test: a few lines repeat within each text, so passages come in many sizes.
+    chance, rule = random.Random(2), PassageRule(words=20, shingle_words=2, threshold=threshold)
+    lines = [prose(chance.randint(2, 12), seed) for seed in range(6)]
+    texts = [edited(" ".join(chance.choices(lines, k=12)), seed % 3, seed) for seed in range(60)]
+    monkeypatch.setattr(passage_join, "MANY_POSTINGS", np.inf)
+    searched_in_full = join_in_one_tile(texts, rule)
+    monkeypatch.setattr(passage_join, "MANY_POSTINGS", 0)
+    assert searched_in_full[0]
+    assert join_in_one_tile(texts, rule) == searched_in_full
+
+
+def test_each_slot_of_tiles_has_a_task_to_itself(spark, monkeypatch, capsys):
+    monkeypatch.setattr(open_passages, "STRETCHES_PER_SHARE", 100)
+    columns = ["id DIV 2 AS leader", "id % 2 = 0 AS is_open", "binary('') AS text", "id AS place", "0L AS first"]
+    tiled = open_passages._tiled(spark.range(3000).selectExpr(*columns))
+    assert sorted(tiled.select("slot", F.spark_partition_id()).distinct().collect()) == [(n, n) for n in range(30)]
+    tiled.groupBy("slot").applyInArrow(lambda rows: rows, tiled.schema).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_odd_rows_in_a_crowd_change_nothing_for_the_others(spark):
+    rows = list(enumerate(crowd_around_a_line(40), 10))
+    unplaced = [(None, rows[0][1]), (1, rows[0][1]), (1, rows[1][1]), (2, None), (3, "")]
+    _, similar = by_all_passages(rows, PassageRule())
+    everything = [*unplaced, *rows, rows[-3]]
+    found = remove_repeated_passages(corpus(spark, everything)).collect()
+    expected = [(doc_id, sorted(similar[doc_id])) for doc_id, _ in everything]
+    assert bag((row.doc_id, sorted(removed_words(row))) for row in found) == bag(expected)
