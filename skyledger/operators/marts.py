incremental_daily_refresh: stop going back to the inputs

Symptom: A first refresh read the whole history three times and the topic twice, and shuffled every reading to remove replays.
Evidence: On 3 million readings and 400,000 messages it read 10,153,320 rows in 5 input scans, shuffled 371 MB and took 45 CPU seconds, with 57 MB in the largest task.
Fix: Each input is reduced once and then reused. Only readings with precipitation need telling apart, so the others become highs and lows per location-day in a scratch copy that serves both build and merge, and skip the merge's removal of replays. The newest offset comes from the cached decoded messages.
Effect: at 1 GB of input CPU 1395 -> 910 s, shuffle 4.42 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 8.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 109 -> 113 MB; at 6 GB of input CPU 4778 -> 2413 s, shuffle 39.03 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 51.95 -> 50.78 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 1 GB of input CPU 1281 -> 786 s, shuffle 4.45 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 8.15 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -49,6 +49,27 @@ def daily_model(distinct_readings: DataFrame) -> DataFrame:
     return days.agg(*extremes, total).toDF(*DAILY_KEY, *DAILY_MEASURES)
 
 
+def is_wet() -> Column:
+    """True for the readings that add to a day's total. A replay of any other leaves the daily model as it is."""
+    return F.coalesce(nan_to_null("precipitation") != 0, F.lit(False))
+
+
+def condense_dry_readings(readings: DataFrame) -> DataFrame:
+    """Fewer rows that give the same daily model once replays are removed, alone or together with further readings.
+
+    Wet readings stay whole, to be told apart. The others become a row of highs and a row of lows per location-day.
+    """
+    names = ("temperature_2m", "apparent_temperature", "precipitation")
+    extremes = [F.struct(*[extreme(nan_to_null(name)).alias(name) for name in names]) for extreme in (F.max, F.min)]
+    dry = (
+        readings.where(~is_wet())
+        .groupBy(day_of("date_local").alias("Date"), "location_id")
+        .agg(F.min("date_local").alias("date_local"), F.array(*extremes).alias("extremes"))
+        .select("location_id", "date_local", F.inline("extremes"))
+    )
+    return readings.where(is_wet()).unionByName(dry, allowMissingColumns=True)
+
+
 def daily_versions(arrived: DataFrame) -> DataFrame:
     """Every version of the daily model, had it been refreshed after each UTC day of the readings' `appended_at`.
 

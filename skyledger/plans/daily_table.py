@@ -1,14 +1,21 @@
 """The daily model as a stored table that takes new readings without a full rebuild."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
 from skyledger.operators.constants import constants_of
-from skyledger.operators.marts import DAILY_KEY, DAILY_MEASURES, DAILY_SCHEMA, daily_model
+from skyledger.operators.marts import (
+    DAILY_KEY,
+    DAILY_MEASURES,
+    DAILY_SCHEMA,
+    condense_dry_readings,
+    daily_model,
+    is_wet,
+)
 from skyledger.operators.messages import decode_messages
 from skyledger.operators.series import on_local_days, placed_in_time
 from skyledger.operators.shuffles import with_keys_among
@@ -16,7 +23,7 @@ from skyledger.operators.staging import distinct_readings
 from skyledger.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from skyledger.sources.files import SharedPath
 from skyledger.sources.period_table import PeriodTable
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.tables import store
 
 
@@ -41,6 +48,9 @@ class DailyTable:
     def build_once(self) -> None:
         """Compute the whole table, unless an earlier run has finished doing so."""
         if not self._built.exists():
+            if self._history is not None:
+                # The build and the merges that follow it in this run all work from the much smaller copy.
+                self._history = materialize(condense_dry_readings(self._history))
             merged = self._merged.read()
             readings = merged if self._history is None else merged.unionByName(self._history)
             self._days.overwrite(daily_model(distinct_readings(readings)))
@@ -68,8 +78,9 @@ class DailyTable:
         """Like `merge_and_compare`, for the messages of a log that came after those of the last finished run."""
         if merged_up_to := self._last_offset.read_text():
             messages = messages.where(F.col("msg_offset") > int(merged_up_to))
-        newest = messages.agg(F.max("msg_offset")).first()[0]
-        compared = self.merge_and_compare(decode_messages(messages))
+        with cached(decode_messages(messages, ["msg_offset", *LANDING_COLUMNS])) as readings:
+            newest = readings.agg(F.max("msg_offset")).first()[0]
+            compared = self.merge_and_compare(readings)
         if newest is not None:
             self._last_offset.write_text(str(newest))
         return compared
@@ -77,12 +88,14 @@ class DailyTable:
     @contextmanager
     def _recompute(self, readings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Keep the new readings, and give the touched location-days and their figures from all their readings."""
-        with cached(placed_in_time(readings).select(*LANDING_COLUMNS)) as sent, cached(distinct_readings(sent)) as new:
+        sent = placed_in_time(readings).select(*LANDING_COLUMNS)
+        with nullcontext() if readings.is_cached else cached(sent), cached(distinct_readings(sent)) as new:
             touched = _location_days(sent)
             earlier = self._earlier_readings(new, touched)
             self._merged.append_new(new, earlier)
             with cached(earlier.unionByName(new)) as known:
-                yield touched, daily_model(distinct_readings(known))
+                wet, dry = known.where(is_wet()), known.where(~is_wet())
+                yield touched, daily_model(distinct_readings(wet).unionByName(dry))
 
     def _earlier_readings(self, new: DataFrame, touched: DataFrame) -> DataFrame:
         earlier = self._merged.read_for_update(near=new)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import archive
+from skyledger.operators import archive, marts
 from skyledger.operators.requests import build_requests, plan_backfill
 from skyledger.operators.staging import distinct_readings
 from skyledger.operators.validation import CSV_HEADER
@@ -20,8 +20,9 @@ from skyledger.quality import jobs as quality_jobs
 from skyledger.schema import WIRE_NAMES
 from skyledger.sources.archive_service import CalledArchive, RecordedArchive, RetryPolicy
 from skyledger.sources.tables import read_readings, read_table
-from tests.builders import NAN, column, day, frame, hour, hourly, landed, reading, request, response
+from tests.builders import NAN, column, day, frame, hour, hourly, landed, message, reading, request, response
 from tests.compare import assert_matches_definition, assert_same_rows, defined_rows
+from tests.counting import counting_reads
 
 
 def csv_rows(path: str) -> list[list[str]]:
@@ -223,6 +224,44 @@ def test_merging_into_the_daily_table_twice_changes_nothing(spark, folder):
     assert_same_rows(merge(), [(key, mm, "unchanged") for key, mm in [(1, 3.0), (1, 0.0), (2, 0.0), (3, 0.0)]])
 
 
+def test_a_first_refresh_reads_the_messages_once_and_does_not_go_back_to_the_history(spark, folder):
+    history, history_reads = counting_reads(landed(spark, [reading(1, hour(at), precipitation=at) for at in range(3)]))
+    sent = [message(1, reading(1, hour(1), precipitation=1.0)), message(2, reading(1, hour(1), precipitation=4.0))]
+    messages, message_reads = counting_reads(frame(spark, "topic_messages", [*sent, message(3, None)]))
+    table = DailyTable(spark, folder, history)
+    table.build_once()
+    history_reads.value = 0
+    assert_same_rows(table.merge_new_messages(messages).select("AccumPrecipitation", "change_kind"), [(7.0, "updated")])
+    assert (history_reads.value, message_reads.value) == (0, 3)
+    assert Path(folder, "daily.offset").read_text() == "3"
+
+
+def test_a_later_refresh_sees_what_landed_since_the_build(spark, folder):
+    def refresh(history, messages):
+        table = DailyTable(spark, folder, landed(spark, history))
+        table.build_once()
+        merged = table.merge_new_messages(frame(spark, "topic_messages", messages))
+        return merged.select("MaxTemperature", "AccumPrecipitation", "change_kind")
+
+    assert refresh([], []).isEmpty()
+    history = [reading(temperature_2m=9.0), reading(precipitation=1.0), reading(None), reading(at=None)]
+    assert_same_rows(refresh(history, [message(1, history[1])] * 2), [(9.0, 1.0, "inserted")])
+    assert_same_rows(refresh(history, []), [(9.0, 1.0, "unchanged")])
+
+
+def test_condensed_readings_give_the_same_days_alone_and_with_their_replays(spark):
+    rows = [reading(1, hour(at), temperature_2m=at, apparent_temperature=-at) for at in range(48)]
+    assert marts.condense_dry_readings(landed(spark, rows)).count() == 4
+    amounts = [None, NAN, 0.0, -0.0, -1.5, 0.25, math.inf]
+    rows += [reading(10 + number, precipitation=mm, temperature_2m=mm) for number, mm in enumerate(amounts)]
+    rows += [reading(2, precipitation=mm, temperature_2m=mm, city=city) for mm in amounts[:-1] for city in (None, "")]
+    rows += [reading(None), reading(at=None), reading(None, None, precipitation=1.0)]
+    readings = landed(spark, rows * 2)
+    expected, condensed = marts.daily_model(readings.distinct()), marts.condense_dry_readings(readings)
+    for known in (condensed, condensed.unionByName(readings)):
+        assert_same_rows(marts.daily_model(distinct_readings(known)), expected)
+
+
 def test_compaction_keeps_every_distinct_row_and_a_second_one_removes_nothing(spark, awkward_dir, folder):
     readings = read_readings(spark, awkward_dir)
     compact_landing(readings, f"{folder}/once")
