@@ -56,6 +56,11 @@ def malformed(responses: DataFrame) -> DataFrame:
     return successful(responses).withColumn("reason", shape_verdict()).where(F.col("reason") != "ok")
 
 
+def due_on(responses: DataFrame, days: tuple[date, date]) -> DataFrame:
+    """The responses that an extract of these local days has to open: those that reach into them, and malformed ones."""
+    return successful(responses).where(_reaches(_seconds_of(days)) | (shape_verdict() != "ok"))
+
+
 def unnest(responses: DataFrame, keep: Sequence[str] = ("response_id", "location_id")) -> DataFrame:
     """One row per well-formed response and instant: the `keep` columns, `date_utc` and the twelve measures."""
     return _convert_measures(_zip_arrays(responses, keep))
@@ -74,9 +79,8 @@ def hourly_records(
     """
     responses, seconds = successful(responses), None
     if days:
-        first, last = ((day - date(1970, 1, 1)).days * _DAY_SECONDS - offset_seconds for day in days)
-        seconds = range(first, last + _DAY_SECONDS)
-        responses = responses.where(f"hourly.time_start < {seconds.stop} AND hourly.time_end > {seconds.start}")
+        seconds = _seconds_of(days, offset_seconds)
+        responses = responses.where(_reaches(seconds))
     # The city is looked up before unnesting multiplies the rows.
     named = with_nearest_place(_with_zone(responses), gazetteer, "city")
     hours = _zip_arrays(named, ("response_id", *RESPONSE_ATTRIBUTES), seconds)
@@ -90,6 +94,15 @@ def sample_records(responses: DataFrame, gazetteer: DataFrame, size: int, seed:
     return _as_records(_convert_measures(with_nearest_place(materialize(drawn), gazetteer, "city")))
 
 
+def _seconds_of(days: tuple[date, date], offset_seconds: int = LOCAL_OFFSET_SECONDS) -> range:
+    first, last = ((day - date(1970, 1, 1)).days * _DAY_SECONDS - offset_seconds for day in days)
+    return range(first, last + _DAY_SECONDS)
+
+
+def _reaches(seconds: range) -> Column:
+    return F.expr(f"hourly.time_start < {seconds.stop} AND hourly.time_end > {seconds.start}")
+
+
 def _zip_arrays(responses: DataFrame, keep: Sequence[str], seconds: range | None = None) -> DataFrame:
     arrays = [f"hourly.variables[{position}] AS {name}" for position, name in enumerate(MEASURES)]
     zipped, skipped = f"arrays_zip({', '.join(MEASURES)})", "0"

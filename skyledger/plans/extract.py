@@ -14,7 +14,7 @@ from skyledger.sources.archive_batches import BatchService
 from skyledger.sources.archive_service import HTTP_OK, ArchiveService
 from skyledger.sources.csv_files import read_csv, write_csv
 from skyledger.sources.parallel import side_by_side
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.tables import read_if_present, spread, store
 
 
@@ -43,18 +43,17 @@ class ResponseCache:
         """
         stored = self.read().groupBy("parameters").agg(F.min("response_id").alias("stored_id"))
         asked = join_skewed(_questions(requests), stored, ["parameters"], "left")
-        answers = service.answer(asked.where(F.col("stored_id").isNull()).drop("stored_id"))
         answered_id = F.when(F.col("http_status") == HTTP_OK, F.col("response_id")).alias("answered_id")
-        tried = materialize(asked.join(answers.select("request_id", "calls", answered_id), "request_id", "left"))
-
         turn = F.struct("requested_at", "request_id")
-        first_successes = materialize(
-            tried.where(F.col("answered_id").isNotNull())
-            .groupBy("parameters")
-            .agg(F.min(turn).alias("first_turn"), F.min_by("answered_id", turn).alias("response_id"))
-        )
-        fetched = answers.join(first_successes, "response_id")
-        fetched.select(*self._schema.names).write.mode("append").parquet(self._path)
+        with cached(service.answer(asked.where(F.col("stored_id").isNull()).drop("stored_id"))) as answers:
+            tried = materialize(asked.join(answers.select("request_id", "calls", answered_id), "request_id", "left"))
+            first_successes = materialize(
+                tried.where(F.col("answered_id").isNotNull())
+                .groupBy("parameters")
+                .agg(F.min(turn).alias("first_turn"), F.min_by("answered_id", turn).alias("response_id"))
+            )
+            fetched = answers.join(first_successes, "response_id")
+            fetched.select(*self._schema.names).write.mode("append").parquet(self._path)
 
         from_cache = F.col("stored_id").isNotNull() | (turn > F.col("first_turn"))
         outcome = F.when(from_cache, "cached").when(turn == F.col("first_turn"), "fetched").otherwise("failed")

@@ -48,17 +48,16 @@ def publish_responses(
         published = read_if_present(spark, site.path("published_responses"), _PUBLISHED_SCHEMA)
         covering = published.where((F.col("first_day") <= first_day) & (F.col("last_day") >= last_day))
         responses = responses.join(covering, "response_id", "left_anti")
-    records, _ = side_by_side(
-        spark,
-        lambda: archive.hourly_records(responses, gazetteer, days=days),
-        lambda: append_missing(archive.malformed(responses), site.path("malformed_responses"), "response_id"),
-    )
-    with cached(to_wire(records)) as wire_records:
-        side_by_side(
-            spark,
-            lambda: write_csv(wire_records, site.path("hourly_csv")),
-            lambda: publish_records(wire_records, site.topic, site.path("rejected_records")),
-        )
+    # Each cache is filled by one step before the others read it. Steps that start together would each compute it.
+    with cached(archive.due_on(responses, days)) as due:
+        records = archive.hourly_records(due, gazetteer, days=days)
+        with cached(to_wire(records)) as wire_records:
+            side_by_side(
+                spark,
+                lambda: write_csv(wire_records, site.path("hourly_csv")),
+                lambda: append_missing(archive.malformed(due), site.path("malformed_responses"), "response_id"),
+            )
+            publish_records(wire_records, site.topic, site.path("rejected_records"))
     notes = responses.select("response_id", F.lit(first_day).alias("first_day"), F.lit(last_day).alias("last_day"))
     notes.write.mode("append").parquet(site.path("published_responses"))
 

@@ -2,20 +2,24 @@
 
 import io
 import json
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 from skyledger.operators import archive
 from skyledger.plans import jobs
 from skyledger.plans.extract import ResponseCache
+from skyledger.plans.pipeline import publish_responses
 from skyledger.plans.redrive import redrive
+from skyledger.plans.site import Site
 from skyledger.schema import MEASURES
 from skyledger.sources import archive_http
 from skyledger.sources.archive_batches import CalledBatches
-from skyledger.sources.archive_service import CalledArchive
+from skyledger.sources.archive_service import CalledArchive, RecordedArchive
 from skyledger.sources.topic import FolderTopic
 from skyledger.streaming.landing import DeadLetterRouter
 from tests.builders import body, column, day, frame, hour, hourly, landed, message, reading, request, response
 from tests.compare import assert_same_rows
+from tests.counting import counting_reads
 
 ARCHIVE = archive_http.HttpCall("https://archive.invalid")
 
@@ -30,6 +34,36 @@ def test_a_second_extract_adds_no_message_and_no_reject(spark, awkward_dir, fold
     assert all(first) and sizes() == first
 
 
+def test_the_answers_of_a_service_are_computed_once(spark, folder):
+    requests = frame(spark, "archive_requests", [request(1, latitude=None), request(2, latitude=None), request(3)])
+    recorded = RecordedArchive(frame(spark, "archive_responses", [response(1), response(2), response(3, 3, 429)]))
+    answers, reads = counting_reads(recorded.answer(requests))
+    outcomes = ResponseCache(spark, f"{folder}/responses").fetch(requests, SimpleNamespace(answer=lambda _: answers))
+    assert_same_rows(outcomes, [(1, "fetched", 1, 1), (2, "cached", 0, 1), (3, "failed", 1, None)])
+    assert reads.value == 3
+
+
+def test_responses_are_read_once_for_their_content_and_once_for_their_ids(spark, folder):
+    responses, reads = counting_reads(frame(spark, "archive_responses", [response(1), response(2, hourly=None)]))
+    gazetteer = frame(spark, "gazetteer", [(1, 34.0, 131.2, [("city", "Aoba")])])
+    publish_responses(responses, gazetteer, day(0), day(0), Site.in_folder(spark, folder))
+    assert reads.value == 2 * 2
+
+
+def test_odd_responses_and_those_of_other_days_are_all_accounted_for(spark, folder):
+    sound = [response(1), response(1), response(2, hourly=hourly(first_hour=24)), response(3, hourly=hourly([]))]
+    odd = [response(4, latitude=None), response(5, hourly=None), response(6, http_status=500)]
+    odd += [response(7, hourly=hourly(first_hour=24, variables=[])), response(8, hourly=hourly(time_end=None))]
+    site, gazetteer = Site.in_folder(spark, folder), frame(spark, "gazetteer", [])
+    for rows in ([], sound + odd):
+        publish_responses(frame(spark, "archive_responses", rows), gazetteer, day(0), day(0), site)
+    assert site.topic.read(spark).count() == 6
+    assert column(spark.read.parquet(site.path("rejected_records")), "errors") == ["latitude"] * 3
+    malformed = spark.read.parquet(site.path("malformed_responses")).select("response_id", "reason")
+    assert_same_rows(malformed, [(5, "no_hourly"), (7, "wrong_count"), (8, "bad_axis")])
+    assert column(spark.read.parquet(site.path("published_responses")), "response_id") == [1, *range(1, 9)]
+
+
 def test_a_range_of_days_is_cut_out_before_the_arrays_are_unnested(spark, capsys):
     quarter_days = hourly(range(12), first_hour=-7, step_seconds=21600, time_end=hourly()["time_start"] + 65 * 3600)
     responses = [response(1, hourly=hourly(range(96))), response(2, hourly=quarter_days), response(3)]
